@@ -1,0 +1,48 @@
+"""Run a cross-check statement on DuckDB and compare a job's result with it."""
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tapeline.sources.tables import TABLES
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run ``statement`` with the tables of the local ``data_dir`` as views."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def differences(result: DataFrame, expected: pa.Table, limit: int = 5) -> list[str]:
+    """Describe the first differences in columns, types or rows. Row order does not matter."""
+    actual = result.toArrow()
+    shapes = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    if shapes[0] != shapes[1]:
+        return [f"columns {shapes[0]} instead of {shapes[1]}"]
+    found = [] if len(actual) == len(expected) else [f"{len(actual)} rows, not {len(expected)}"]
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        if len(found) < limit and not all(map(_agree, got, wanted)):
+            found.append(f"{got} instead of {wanted}")
+    return found
+
+
+def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
+    return zip(*ordered.to_pydict().values())
+
+
+def _agree(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
