@@ -3,16 +3,16 @@ SELECT
     average + width AS upper_band,
     average - width AS lower_band,
     CASE
-        -- In whole numbers where they fit 128 bits: (sum of distances)² > 16 * sum of their squares.
-        WHEN NOT coalesce(
-            try(list_sum(distances) * list_sum(distances) > 16 * list_sum([d * d FOR d IN distances])),
-            abs(close - average) > width
-        ) THEN 'inside'
-        WHEN list_sum(distances) > 0 THEN 'above'
+        -- In whole numbers. If the left side overflows 128 bits, it is the greater.
+        WHEN try(abs(lead)::UHUGEINT * abs(lead)::UHUGEINT) <= 16::UHUGEINT * squares THEN 'inside'
+        WHEN lead > 0 THEN 'above'
         ELSE 'below'
     END AS position
 FROM (
-    SELECT *, [close_units - other FOR other IN closes] AS distances
+    SELECT
+        *,
+        list_sum([close_units - c FOR c IN closes]) AS lead,
+        list_sum([(close_units - c) * (close_units - c) FOR c IN closes])::UHUGEINT AS squares
     FROM (
         SELECT
             *,

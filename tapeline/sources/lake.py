@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tapeline.functions.folders import path_value, unescaped
+from tapeline.functions.folders import DEFAULT_PARTITION, path_value, unescaped
 from tapeline.functions.times import date_and_hour, plausible_time
 from tapeline.schemas import LAKE_FILE, LAKE_TRADE
 from tapeline.sources.folder import ParquetFolder, Written, file_stream
@@ -22,7 +22,10 @@ class Lake:
 
     def append(self, trades: DataFrame, write_id: str | None = None) -> Written:
         """File ``trades`` under their own trade time, however late, once per ``write_id``."""
-        return self._folder.append(with_date_and_hour(trades), write_id)
+        # These symbols share the folder of null, and a task fails if it opens one folder twice.
+        symbol = F.when(~F.col("symbol").isin("", DEFAULT_PARTITION), F.col("symbol"))
+        rows = with_date_and_hour(trades).withColumn("symbol", symbol)
+        return self._folder.append(rows, write_id)
 
     def trades(self) -> DataFrame:
         """Read trades with symbol, date and hour as columns; filters on these skip folders."""
