@@ -1,4 +1,4 @@
-"""The command line: run ingestion stages as services, or a job once."""
+"""Run ingestion stages as services, look after their storage, or run a job once."""
 
 import argparse
 import inspect
@@ -18,14 +18,21 @@ from tapeline.settings import Settings
 from tapeline.streaming.ingestion import Ingestion, run_until
 
 _SERVICES = {
-    "produce": ("publish the landed feed to the topic", [Ingestion.producer]),
-    "write-lake": ("decode the topic into the lake", [Ingestion.lake_writer]),
-    "load-curated": ("load new lake files into the curated table", [Ingestion.curated_loader]),
+    "produce": ("Publish the landed feed to the topic.", [Ingestion.producer]),
+    "write-lake": ("Decode the topic into the lake.", [Ingestion.lake_writer]),
+    "load-curated": ("Load new lake files into the curated table.", [Ingestion.curated_loader]),
     "ingest": (
-        "run all three stages",
+        "Run all three stages.",
         [Ingestion.producer, Ingestion.lake_writer, Ingestion.curated_loader],
     ),
 }
+_UPKEEP = {
+    "progress": Ingestion.progress,
+    "backfill-lake": Ingestion.backfill_lake,
+    "merge-curated": Ingestion.merge_curated,
+    "compact-curated": Ingestion.compact_curated,
+}
+_LOG_LEVELS = ("debug", "info", "warning", "error")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands and their flags."""
     parser = argparse.ArgumentParser(prog="tapeline", description=__doc__)
-    parser.add_argument("--log-level", default="info", choices=["debug", "info", "warning", "error"])
+    parser.add_argument("--log-level", default="info", choices=_LOG_LEVELS)
     commands = parser.add_subparsers(required=True, dest="command")
 
     for name, (purpose, stages) in _SERVICES.items():
@@ -48,12 +55,13 @@ def build_parser() -> argparse.ArgumentParser:
         service.set_defaults(run=_serve, stages=stages)
         _add_settings(service)
 
-    progress = commands.add_parser("progress", help="report the stages' batches and backlogs")
-    progress.set_defaults(run=_report_progress)
-    _add_settings(progress)
-    _add_output(progress)
+    for name, task in _UPKEEP.items():
+        upkeep = commands.add_parser(name, help=task.__doc__)
+        upkeep.set_defaults(run=_look_after, task=task)
+        _add_settings(upkeep)
+        _add_output(upkeep)
 
-    job_command = commands.add_parser("job", help="run a job on a data directory")
+    job_command = commands.add_parser("job", help="Run a job on a data directory.")
     jobs = job_command.add_subparsers(required=True, metavar="NAME")
     for name, job in all_jobs().items():
         _add_job(jobs.add_parser(name, help=job.__doc__.replace("%", "%%")), job)
@@ -77,7 +85,7 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     options = list(inspect.signature(job).parameters.values())[2:]
     parser.set_defaults(run=_run_job, job=job, options=[option.name for option in options])
-    parser.add_argument("--data-dir", required=True, help="folder that holds the input tables")
+    parser.add_argument("--data-dir", required=True, help="folder of tables, or an ingestion root")
     _add_output(parser)
     for option in options:
         parse = {datetime: _moment, int: int, float: float}.get(type(option.default), str)
@@ -96,7 +104,8 @@ def _ingestion(arguments: argparse.Namespace) -> Ingestion:
         settings = Settings.gather(vars(arguments), os.environ)
     except ValueError as error:
         raise SystemExit(f"tapeline: {error}") from error
-    return Ingestion(build_session(f"tapeline {arguments.command}", settings.spark_conf()), settings)
+    spark = build_session(f"tapeline {arguments.command}", settings.spark_conf())
+    return Ingestion(spark, settings)
 
 
 def _serve(arguments: argparse.Namespace) -> None:
@@ -111,8 +120,8 @@ def _serve(arguments: argparse.Namespace) -> None:
     run_until(stop, stages, ingestion.settings.trigger_seconds)
 
 
-def _report_progress(arguments: argparse.Namespace) -> None:
-    _deliver(_ingestion(arguments).progress(), arguments.output)
+def _look_after(arguments: argparse.Namespace) -> None:
+    _deliver(arguments.task(_ingestion(arguments)), arguments.output)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

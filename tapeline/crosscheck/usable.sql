@@ -4,5 +4,7 @@ SELECT
     raw_trades.price AS price_text,
     raw_trades.quantity AS quantity_text
 FROM raw_trades
-WHERE regexp_full_match(price, '[0-9]{1,10}(\.[0-9]{1,8})?') AND regexp_matches(price, '[1-9]')
-  AND regexp_full_match(quantity, '[0-9]{1,10}(\.[0-9]{1,8})?') AND regexp_matches(quantity, '[1-9]')
+WHERE regexp_full_match(price, '[0-9]{1,10}(\.[0-9]{1,8})?')
+  AND regexp_matches(price, '[1-9]')
+  AND regexp_full_match(quantity, '[0-9]{1,10}(\.[0-9]{1,8})?')
+  AND regexp_matches(quantity, '[1-9]')

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpointed(edges.select("a", "b").union(edges.select("b", "a")))
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     while not links.isEmpty():
-        hooks = links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("parent"))
+        hooks = links.groupBy("a").agg(F.min(F.least("a", "b"))).toDF("node", "parent")
         roots = _flattened(hooks)
         labels = _renamed(labels, "component", roots)
         contracted = _renamed(_renamed(links, "a", roots), "b", roots)

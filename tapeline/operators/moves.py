@@ -31,9 +31,9 @@ def find_moves(rows: DataFrame, slices: Slices, value: str, percent: int) -> Dat
     Adds ``row_no``, a row's place among all rows of its key, counted from 1.
     """
     group = [*slices.keys, SLICE]
-    labelled = slices.label(rows)
+    sliced = slices.distribute(slices.label(rows))
     entries = _map_groups(
-        labelled.select(*group, *slices.order, value),
+        sliced,
         group,
         slices.order,
         partial(_entries, value=value, percent=percent),
@@ -41,14 +41,14 @@ def find_moves(rows: DataFrame, slices: Slices, value: str, percent: int) -> Dat
     )
     # One row per cut that runs through a key, so the broadcast is bounded by the number of slices.
     beginnings = _map_groups(
-        entries,
+        entries.repartition(*slices.keys),
         slices.keys,
         [SLICE, *slices.order],
         partial(_beginnings, value=value, percent=percent),
         adds=["anchor", "rows_before"],
     ).select(*group, "anchor", "rows_before")
     moves = _map_groups(
-        labelled.join(F.broadcast(beginnings), group, "left").fillna(0, ["anchor", "rows_before"]),
+        sliced.join(F.broadcast(beginnings), group, "left").fillna(0, ["anchor", "rows_before"]),
         group,
         slices.order,
         partial(_moves, value=value, percent=percent),
@@ -64,14 +64,17 @@ def _map_groups(
     function: Callable[[_Batches], _Batches],
     adds: Sequence[str],
 ) -> DataFrame:
-    """Stream each group's batches in order through a function that picks rows and adds longs."""
+    """Stream each group's batches in order through a function that picks rows and adds longs.
+
+    The rows of a group must be in one partition already.
+    """
 
     def apply(batches: _Batches) -> Iterator[pa.RecordBatch]:
         for pieces in _grouped(batches, group):
             yield from function(pieces)
 
     schema = StructType([*rows.schema.toNullable(), *(StructField(n, LongType()) for n in adds)])
-    return rows.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(apply, schema)
+    return rows.sortWithinPartitions(*group, *order).mapInArrow(apply, schema)
 
 
 def _grouped(batches: _Batches, columns: Sequence[str]) -> Iterator[_Batches]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
-from tapeline.functions.columns import ColumnOrName, column
+from tapeline.functions.columns import ColumnOrName, column, evaluated_once
 
 SLICE = "_slice"
 
@@ -113,7 +113,11 @@ class Slices:
             middle = self._literal(self._cuts[stride // 2 - 1 :: stride])[F.col(SLICE)]
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + (position >= middle).cast("int"))
             stride //= 2
-        return rows
+        return rows.withColumn(SLICE, evaluated_once(F.col(SLICE)))
+
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Give each slice a task of its own; hashing would let several collide in one."""
+        return labelled.repartitionById(len(self._cuts) + 1, F.col(SLICE))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, as a window over each whole key would."""
@@ -125,7 +129,7 @@ class Slices:
                 Window.unboundedPreceding, Window.unboundedFollowing
             ),
         }
-        inside = labelled.withColumns(
+        inside = self.distribute(labelled).withColumns(
             {name: c.aggregate(c.value).over(frames[c.span]) for name, c in columns.items()}
         )
         same_slice = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in (SLICE, *self.keys)]
@@ -145,7 +149,7 @@ class Slices:
         """
         labelled = self.label(rows)
         backwards = Window.partitionBy(SLICE, *self.keys).orderBy(*map(F.desc, self.order))
-        ranked = labelled.withColumn("_from_end", F.row_number().over(backwards))
+        ranked = self._of_cut_keys(labelled).withColumn("_from_end", F.row_number().over(backwards))
         tails = ranked.where(F.col("_from_end") <= depth)
         # Slices can be shorter than the depth, so a row may be context to several of them.
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, depth)
@@ -154,15 +158,18 @@ class Slices:
             *rows.columns, F.explode("_reached").alias(SLICE), F.lit(True).alias("_is_context")
         )
         extended = labelled.withColumn("_is_context", F.lit(False)).unionByName(context)
-        return extended.withColumns(columns).where(~F.col("_is_context")).drop(SLICE, "_is_context")
+        computed = self.distribute(extended).withColumns(columns)
+        return computed.where(~F.col("_is_context")).drop(SLICE, "_is_context")
 
     def _carries(self, labelled: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Summarise what each slice of a key must know about the key's other slices.
 
         Only keys that a cut runs through need this, so there are at most two rows per cut.
         """
-        place = F.struct(*self.order)
-        summaries = labelled.groupBy(SLICE, *self.keys).agg(
+        # Spark aggregates by hashing if the order is a plain column, and by sorting otherwise.
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        pieces = self._of_cut_keys(labelled).groupBy(SLICE, *self.keys)
+        summaries = pieces.agg(
             *(
                 F.max_by(c.value, F.when(c.value.isNotNull(), place)).alias(name)
                 if c.needs_order
@@ -180,11 +187,16 @@ class Slices:
             .alias(name)
             for name, running in columns.items()
         ]
-        carries = summaries.select(
-            F.struct(SLICE, *self.keys, *carried).alias("_carry"),
-            F.count("*").over(whole).alias("_slices"),
-        )
-        return carries.where(F.col("_slices") > 1).select("_carry")
+        return summaries.select(F.struct(SLICE, *self.keys, *carried).alias("_carry"))
+
+    def _of_cut_keys(self, labelled: DataFrame) -> DataFrame:
+        """Keep the rows whose key is that of a cut at either end of their slice."""
+        if not self.keys:
+            return labelled
+        key = F.struct(*self._position(labelled)[: len(self.keys)])
+        cut_keys = self._literal(self._cuts, len(self.keys))
+        lower, upper = F.get(cut_keys, F.col(SLICE) - 1), F.get(cut_keys, F.col(SLICE))
+        return labelled.where((key == lower) | (key == upper))
 
     def _position(self, rows: DataFrame) -> list[Column]:
         return [
@@ -194,9 +206,10 @@ class Slices:
             for name in (*self.keys, *self.order)
         ]
 
-    def _literal(self, cuts: list[Row]) -> Column:
+    def _literal(self, cuts: list[Row], width: int | None = None) -> Column:
+        """Make a constant array of ``cuts``, or of their first ``width`` fields."""
         text = json.dumps([cut.asDict() for cut in cuts], default=str)
-        return F.from_json(F.lit(text), ArrayType(self._position_type))
+        return F.from_json(F.lit(text), ArrayType(self._position_type[:width]))
 
 
 def _slice_count(source: DataFrame, size: int) -> int:

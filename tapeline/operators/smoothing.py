@@ -41,7 +41,10 @@ def decayed_sums(
             *keys,
             (F.col("_block") + ahead).alias("_block"),
             F.lit(-1).alias("_offset"),
-            *((F.col(n) * F.pow(decay, ahead * length)).alias(n) for n, (_, decay) in terms.items()),
+            *(
+                (F.col(name) * F.pow(decay, ahead * length)).alias(name)
+                for name, (_, decay) in terms.items()
+            ),
         )
     )
     block = Window.partitionBy(*keys, "_block").orderBy(offset)

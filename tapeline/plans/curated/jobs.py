@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.plans.curated import upkeep
-from tapeline.plans.curated.conversion import converts_faithfully, to_curated
-from tapeline.schemas import CURATED, LAKE_ROW
+from tapeline.schemas import CURATED
 from tapeline.session import new_workspace
 from tapeline.sources.curated import CuratedTable
-from tapeline.sources.folder import ParquetFolder
 from tapeline.sources.tables import read_table
 
 
@@ -42,9 +40,7 @@ def curated_upsert_from_lake(
     work_dir = work_dir or new_workspace(spark, "curated_upsert")
     table = _stored_trades(spark, data_dir, work_dir)
     lake_rows = read_table(spark, data_dir, "lake_rows")
-    refused = ParquetFolder(spark, f"{work_dir}/refused", LAKE_ROW)
-    refused.replace_all(lake_rows.where(~converts_faithfully()))
-    changes = upkeep.merge(table, to_curated(lake_rows.where(converts_faithfully())))
+    changes = upkeep.merge_lake(table, lake_rows, f"{work_dir}/quarantine")
     merged = table.read().join(changes, upkeep.TRADE_KEY, "left")
     return merged.select(*CURATED.names, F.coalesce("action", F.lit("kept")).alias("action"))
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tapeline.schemas import CURATED
+from tapeline.plans.curated.conversion import converts_faithfully, to_curated
+from tapeline.schemas import CURATED, LAKE_ROW
 from tapeline.session import checkpointed
 from tapeline.sources.curated import PARTITION_COLUMNS, CuratedTable
+from tapeline.sources.folder import ParquetFolder
+
+SMALL_FILE_BYTES = 16 * 2**20
 
 # The id comes first because Spark's sort compares a prefix of the first key only.
 TRADE_KEY = ["agg_trade_id", "symbol"]
@@ -45,7 +49,8 @@ def merge(table: CuratedTable, incoming: DataFrame) -> DataFrame:
     incoming or a repeated trade are rewritten, and a merge that was interrupted can simply be run
     again. Returns the keys that changed, with the ``action`` ``inserted`` or ``updated``.
     """
-    stored = table.read_for_rewrite()
+    table.finish_rewrites()
+    stored = table.read_with_files()
     stored_keys = stored.select(*TRADE_KEY)
     occurrences = stored_keys.union(incoming.select(*TRADE_KEY)).groupBy(*TRADE_KEY).count()
     contested = occurrences.where(F.col("count") > 1)
@@ -70,15 +75,34 @@ def merge(table: CuratedTable, incoming: DataFrame) -> DataFrame:
     return outcome.where("winner.is_incoming").select(*TRADE_KEY, action.alias("action"))
 
 
-def compact(table: CuratedTable, small_file_bytes: int = 32 * 2**20) -> int:
-    """Join the small files that the loader's batches leave in each partition; return how many."""
-    files = table.read_for_rewrite().where(F.col("file_bytes") < small_file_bytes)
-    small = files.select(*PARTITION_COLUMNS, "file").distinct()
-    crowded = small.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") > 1)
-    old_files = _file_names(small.join(crowded, list(PARTITION_COLUMNS), "left_semi"))
+def merge_lake(table: CuratedTable, lake_rows: DataFrame, quarantine: str) -> DataFrame:
+    """:func:`merge` lake rows, setting those with nulls or implausible clocks aside."""
+    refused = ParquetFolder(lake_rows.sparkSession, quarantine, LAKE_ROW)
+    refused.replace_all(lake_rows.where(~converts_faithfully()))
+    return merge(table, to_curated(lake_rows.where(converts_faithfully())))
+
+
+def compact(table: CuratedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Join the small files that the loader's batches leave in each partition.
+
+    Large files are not even opened, and the loader may go on meanwhile. Returns each partition's
+    files and bytes before and after.
+    """
+    partition = list(PARTITION_COLUMNS)
+
+    def totals(files: DataFrame, moment: str) -> DataFrame:
+        return files.groupBy(*partition).agg(
+            F.count("*").alias(f"files_{moment}"), F.sum("file_bytes").alias(f"bytes_{moment}")
+        )
+
+    table.finish_rewrites()
+    before = checkpointed(table.inventory())
+    small = before.where(F.col("file_bytes") < small_file_bytes)
+    crowded = small.groupBy(*partition).count().where(F.col("count") > 1)
+    old_files = _file_names(small.join(crowded, partition, "left_semi"))
     if old_files:
         table.replace(table.read(old_files), old_files)
-    return len(old_files)
+    return totals(before, "before").join(totals(table.inventory(), "after"), partition)
 
 
 def _file_names(rows: DataFrame) -> list[str]:

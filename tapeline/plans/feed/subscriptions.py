@@ -11,7 +11,8 @@ STREAM_SUFFIX = "@aggTrade"
 
 def stream_names(symbols: Column) -> Column:
     """Turn an array of symbols into stream names, in order and with repeats; nulls are skipped."""
-    return F.transform(F.array_compact(symbols), lambda s: F.concat(F.lower(s), F.lit(STREAM_SUFFIX)))
+    given = F.array_compact(symbols)
+    return F.transform(given, lambda symbol: F.concat(F.lower(symbol), F.lit(STREAM_SUFFIX)))
 
 
 def combined_urls(configs: DataFrame) -> DataFrame:

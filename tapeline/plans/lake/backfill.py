@@ -5,28 +5,28 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.folders import folder_spelling
 from tapeline.plans.topic.records import decoded_trades
-from tapeline.schemas import TRADE
+from tapeline.schemas import TRADE, RecordSchema
 from tapeline.session import checkpointed
 from tapeline.sources.lake import Lake, with_date_and_hour, with_path_symbol
 
 
-def missing_trades(records: DataFrame, lake_rows: DataFrame) -> DataFrame:
-    """Find the topic's trades that the lake lacks, each from its earliest ingested record."""
+def missing_trades(decoded: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """Find the decoded trades that the lake lacks, each from its earliest ingested record."""
     fields = [name for name in TRADE.names if name not in ("symbol", "agg_trade_id")]
     precedence = F.struct("ingestion_time", "partition_no", "offset_no")
     offered = (
-        decoded_trades(records)
-        .groupBy("agg_trade_id", "symbol")
+        decoded.groupBy("agg_trade_id", "symbol")
         .agg(F.min(F.struct(precedence, F.struct(*fields).alias("trade"))).alias("first"))
-        .select("symbol", "agg_trade_id", "first.trade.*", folder_spelling("symbol").alias("folder"))
+        .select("symbol", "agg_trade_id", "first.trade.*")
+        .withColumn("folder", folder_spelling("symbol"))
     )
     held = with_path_symbol(lake_rows).select(F.col("symbol").alias("folder"), "agg_trade_id")
     missing = offered.join(held.distinct(), ["folder", "agg_trade_id"], "left_anti")
     return missing.select(*TRADE.names)
 
 
-def backfill(lake: Lake, records: DataFrame) -> DataFrame:
-    """Append the missing trades to ``lake`` and return them. A second run adds none."""
-    missing = checkpointed(missing_trades(records, lake.rows()))
+def backfill(lake: Lake, records: DataFrame, schema: RecordSchema | None = None) -> DataFrame:
+    """Append the trades that ``lake`` lacks and return them. A second run adds none."""
+    missing = checkpointed(missing_trades(decoded_trades(records, schema), lake.rows()))
     lake.append(missing)
     return with_date_and_hour(missing)

@@ -10,7 +10,7 @@ from tapeline.functions.folders import folder_spelling, parent_folder, path_valu
 from tapeline.schemas import LAKE_FILE
 from tapeline.session import checkpointed
 from tapeline.sources.folder import ParquetFolder
-from tapeline.sources.lake import PARTITION_COLUMNS, rows_with_paths
+from tapeline.sources.lake import LAKE_FOLDER, PARTITION_COLUMNS, rows_with_paths
 from tapeline.sources.storage import Storage
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -27,26 +27,21 @@ class Compaction:
     """A copy of ``lake_rows`` under ``target`` in which each row stays in the folder it was in.
 
     The source is never touched, and a run that was interrupted is completed by running it again
-    with the same target. ``layout_root`` is the part of ``file_path`` before ``symbol=``.
+    with the same target. Compacting in place would make the curated loader take the rows again.
     """
 
     def __init__(
-        self,
-        lake_rows: DataFrame,
-        target: str,
-        layout_root: str = "trades",
-        target_file_bytes: int = TARGET_FILE_BYTES,
+        self, lake_rows: DataFrame, target: str, target_file_bytes: int = TARGET_FILE_BYTES
     ) -> None:
         self._spark = lake_rows.sparkSession
         self._storage = Storage(self._spark, target)
         self._target = self._storage.qualified(target)
-        self._layout_root = layout_root
         self._rows = lake_rows.withColumn("folder", parent_folder("file_path"))
         self._folders = checkpointed(self._plan(lake_rows, target_file_bytes))
 
     def run(self) -> None:
         """Write the compacted files."""
-        self._write(self._folders.where("in_layout"), self._layout_root, PARTITION_COLUMNS)
+        self._write(self._folders.where("in_layout"), LAKE_FOLDER, PARTITION_COLUMNS)
         strays = self._folders.where(~F.col("in_layout"))
         if strays.isEmpty():
             return
@@ -82,7 +77,7 @@ class Compaction:
         )
         folder = F.col("folder")
         levels = [F.concat(F.lit(f"{key}="), folder_spelling(key)) for key in PARTITION_COLUMNS]
-        respelled = F.concat_ws("/", F.lit(self._layout_root), *levels)
+        respelled = F.concat_ws("/", F.lit(LAKE_FOLDER), *levels)
         in_layout = (folder == respelled) & ~folder.contains("%00")
         hashed = F.concat(F.lit(f"{_UNPLACED}/folder_hash="), "folder_hash")
         location = F.when(in_layout | folder.rlike(_SAFE_FOLDER), folder).otherwise(hashed)

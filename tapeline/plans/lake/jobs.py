@@ -9,17 +9,14 @@ from tapeline.session import new_workspace
 from tapeline.sources.lake import Lake
 from tapeline.sources.tables import read_table
 
-# Where the symbol folders begin in the paths of the lake_rows table.
-_LAYOUT_ROOT = "lake/trades"
-
 
 def lake_backfill_from_topic(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store ``lake_rows`` as a lake, add the topic's trades that it lacks and return those."""
     work_dir = work_dir or new_workspace(spark, "lake_backfill")
-    Compaction(read_table(spark, data_dir, "lake_rows"), work_dir, _LAYOUT_ROOT).run()
-    return backfill(Lake(spark, f"{work_dir}/lake"), read_table(spark, data_dir, "topic_records"))
+    Compaction(read_table(spark, data_dir, "lake_rows"), work_dir).run()
+    return backfill(Lake(spark, work_dir), read_table(spark, data_dir, "topic_records"))
 
 
 def lake_compaction(
@@ -31,7 +28,7 @@ def lake_compaction(
     """Rewrite each lake folder as few large files, and describe the result."""
     work_dir = work_dir or new_workspace(spark, "lake_compaction")
     lake_rows = read_table(spark, data_dir, "lake_rows")
-    compaction = Compaction(lake_rows, work_dir, _LAYOUT_ROOT, target_file_bytes)
+    compaction = Compaction(lake_rows, work_dir, target_file_bytes)
     compaction.run()
     return compaction.report()
 

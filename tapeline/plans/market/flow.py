@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.amounts import exact_sum, ratio, summand
@@ -108,11 +108,14 @@ def markouts(curated: DataFrame, horizons: Sequence[int] = (1, 10, 60)) -> DataF
         entries = trades.withColumn("horizon_seconds", F.explode(F.lit([0, *horizons])))
         return entries.withColumn("moment", plus_seconds("trade_time", horizon))
 
+    def of_quote(name: str) -> Column:
+        return F.when(horizon == 0, F.col(name))
+
     slices = Slices(curated, ["symbol"], ["moment", "horizon_seconds", "agg_trade_id"], timeline)
     marked = slices.scan(
         timeline(clean_trades(curated)),
-        mark=latest(F.when(horizon == 0, F.col("price"))),
-        last_traded=running_max("trade_time", Span.WHOLE),
+        mark=latest(of_quote("price")),
+        last_traded=running_max(of_quote("moment"), Span.WHOLE),
     )
     gain = (F.col("mark") - F.col("price")).cast("double") * F.coalesce(bought(), -sold())
     return (

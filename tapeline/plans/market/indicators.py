@@ -82,7 +82,8 @@ def ema_and_rsi(curated: DataFrame) -> DataFrame:
     for name, move in (("gain", change), ("loss", -change)):
         terms[name] = (F.greatest(move, F.lit(0.0)) / RSI_SPAN, 1 - 1 / RSI_SPAN)
 
-    smoothed = decayed_sums(series.withColumn("step", F.col("count") - 1), ["symbol"], "step", terms)
+    numbered = series.withColumn("step", F.col("count") - 1)
+    smoothed = decayed_sums(numbered, ["symbol"], "step", terms)
     strength = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
     return smoothed.select(
         "symbol", "minute_start", "close", *averages, strength.alias(f"rsi_{RSI_SPAN}")

@@ -113,8 +113,9 @@ def conversion_routes(curated: DataFrame, markets: DataFrame, home: str = HOME_A
     routes = shortest_routes(links, dates.withColumn("node", F.lit(home)), ["date"])
 
     listed = markets.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
-    every_asset = listed.agg(F.collect_set("asset")).scalar()
-    wanted = dates.withColumn("assets", every_asset).select("date", F.explode("assets").alias("node"))
+    # The listing does not grow with trading, and the result has a row for each of its assets.
+    with_assets = dates.withColumn("assets", listed.agg(F.collect_set("asset")).scalar())
+    wanted = with_assets.select("date", F.explode("assets").alias("node"))
     return wanted.join(routes, ["date", "node"], "left").select(
         "date",
         F.col("node").alias("asset"),

@@ -9,7 +9,8 @@ links AS (
     SELECT date, symbol, quote_asset, base_asset, 1 / price FROM prices
 ),
 routes AS (
-    SELECT DISTINCT date, 'MUNT' AS asset, []::VARCHAR[] AS names, 1::DOUBLE AS rate, ['MUNT'] AS seen
+    SELECT DISTINCT
+        date, 'MUNT' AS asset, []::VARCHAR[] AS names, 1::DOUBLE AS rate, ['MUNT'] AS seen
     FROM prices
     UNION ALL
     SELECT l.date, l.asset, [l.symbol] || names, factor * rate, seen || [l.asset]

@@ -56,7 +56,7 @@ def backtest_activity(curated: DataFrame, train_until: datetime, hours: int = 24
 
 
 def _examples(counts: DataFrame) -> DataFrame:
-    """Describe each symbol's hours by the counts before them; hours with none at all are left out."""
+    """Describe each symbol's hours by the counts before them, leaving out hours with none."""
     age, count = F.col("age"), F.col("count")
 
     def remembered(rows: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def _examples(counts: DataFrame) -> DataFrame:
         return F.sum(F.when(ages, count).otherwise(0))
 
     usual = F.avg(F.when(age > 0, count))
+    at_this_hour = F.avg(F.when((age > 0) & (age % 24 == 0), count))
     market = (
         remembered(counts.groupBy("hour").agg(F.sum(count).alias("count")))
         .groupBy("hour")
@@ -74,7 +75,7 @@ def _examples(counts: DataFrame) -> DataFrame:
             total(age > 0).alias("market_history"),
             total(age == 1).alias("market_now"),
             usual.alias("market_usual"),
-            F.coalesce(F.avg(F.when((age > 0) & (age % 24 == 0), count)), usual).alias("market_clock"),
+            F.coalesce(at_this_hour, usual).alias("market_clock"),
         )
     )
     own = (
@@ -89,7 +90,8 @@ def _examples(counts: DataFrame) -> DataFrame:
     )
     share = F.try_divide("history", "market_history")
     views = {f"by_{name}": share * F.col(name) for name in market.columns[2:]}
-    return own.join(market, "hour").withColumns(views).select("symbol", "hour", "actual", *_FEATURES)
+    described = own.join(market, "hour").withColumns(views)
+    return described.select("symbol", "hour", "actual", *_FEATURES)
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -102,6 +104,7 @@ def _fit(examples: DataFrame) -> Column:
     )
     for _ in range(_REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(forecast - F.col("actual")), F.lit(1.0))
-        model = regression.fit(with_feature_vector(examples.withColumn("weight", weight), _FEATURES))
+        weighted = examples.withColumn("weight", weight)
+        model = regression.fit(with_feature_vector(weighted, _FEATURES))
         forecast = F.greatest(weighted_sum(_FEATURES, model.coefficients), F.lit(0.0))
     return forecast

@@ -33,7 +33,7 @@ _QUARTILE_RANGE, _NINTH_DECILE = 1.349, 1.645
 
 
 def unusual_episodes(curated: DataFrame, period_seconds: int = 5 * MINUTE) -> DataFrame:
-    """List runs of unusual periods. ``score`` is the peak evidence, in robust standard deviations."""
+    """List runs of unusual periods. ``score`` is the peak evidence, in robust deviations."""
     periods = checkpointed(_measure(curated, period_seconds))
     evidence = F.explode(_evidence()).alias("kind", "score")
     flagged = checkpointed(

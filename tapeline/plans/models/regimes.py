@@ -37,12 +37,10 @@ def market_regimes(curated: DataFrame, markets: DataFrame, regimes: int = 4) ->
 
 
 def _cluster(points: DataFrame, regimes: int, variance: float) -> KMeansModel:
+    kmeans = KMeans(featuresCol="scaled", predictionCol="regime", k=regimes, tol=0.005, maxIter=60)
     models = []
     for seed in range(_MAX_STARTS):
-        clustering = KMeans(
-            featuresCol="scaled", predictionCol="regime", k=regimes, seed=seed, tol=0.005, maxIter=60
-        )
-        models.append(clustering.fit(points))
+        models.append(kmeans.setSeed(seed).fit(points))
         summary = models[-1].summary
         if all(summary.clusterSizes) and summary.trainingCost <= _GOOD_FIT * variance:
             break

@@ -59,7 +59,8 @@ def _fit(patterns: DataFrame) -> Column:
         family="binomial", weightCol="trades", regParam=1e-3, tol=1e-3
     ).fit(with_feature_vector(patterns.withColumn("label", share), _SIDES))
     log_odds = weighted_sum(_SIDES, model.coefficients) + model.intercept
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
+    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
 
 
 def _log_loss(probability: Column) -> Column:

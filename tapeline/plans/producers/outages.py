@@ -44,11 +44,12 @@ def explain_gaps(gaps: DataFrame, outages: DataFrame, configs: DataFrame) -> Dat
 
     An outage bears on a gap if it starts by ``time_after`` and ends no sooner than ``time_before``.
     """
-    subscribers = configs.select("config_id", F.explode(F.array_distinct("symbols")).alias("symbol"))
+    symbol = F.explode(F.array_distinct("symbols")).alias("symbol")
     spans = checkpointed(
         outages.where(F.isnotnull("up_at"))
-        .join(broadcast_if_small(subscribers), "config_id")
-        .select("symbol", F.unix_micros("down_at").alias("low"), F.unix_micros("up_at").alias("high"))
+        .join(broadcast_if_small(configs.select("config_id", symbol)), "config_id")
+        .withColumns({"low": F.unix_micros("down_at"), "high": F.unix_micros("up_at")})
+        .select("symbol", "low", "high")
     )
     before, after = F.unix_micros("time_before"), F.unix_micros("time_after")
     gaps = checkpointed(gaps.select(*_GAP, before.alias("before"), after.alias("after")))

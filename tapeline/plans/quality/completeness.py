@@ -1,15 +1,9 @@
-"""Find lost trades: within the curated table, and between the stages."""
-
-from functools import reduce
+"""Find the trades and fills that are missing from the curated table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.folders import folder_spelling
 from tapeline.operators.slices import Slices, previous
-from tapeline.plans.feed.parsing import accepted_trades, parse_messages
-from tapeline.plans.topic.records import decoded_trades
-from tapeline.sources.lake import with_path_symbol
 
 
 def id_gaps(curated: DataFrame) -> DataFrame:
@@ -53,33 +47,3 @@ def fill_range_breaks(curated: DataFrame) -> DataFrame:
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
     )
-
-
-def reconcile_stages(
-    messages: DataFrame, records: DataFrame, lake_rows: DataFrame, curated: DataFrame
-) -> DataFrame:
-    """Count each symbol's trades by the combination of stages that hold them.
-
-    Symbols are compared in folder spelling, which the lake and the curated table use already.
-    """
-    spelled = folder_spelling("symbol")
-    stages = {
-        "in_feed": accepted_trades(parse_messages(messages)).withColumn("symbol", spelled),
-        "in_topic": decoded_trades(records).withColumn("symbol", spelled),
-        "in_lake": with_path_symbol(lake_rows).where(F.isnotnull("agg_trade_id")),
-        "in_curated": curated,
-    }
-    sightings = reduce(
-        DataFrame.union,
-        (
-            rows.select("symbol", "agg_trade_id", F.lit(1 << bit).alias("stage"))
-            for bit, rows in enumerate(stages.values())
-        ),
-    )
-    trades = sightings.groupBy("symbol", "agg_trade_id").agg(F.bit_or("stage").alias("stages"))
-    flags = [(F.getbit("stages", F.lit(bit)) == 1).alias(name) for bit, name in enumerate(stages)]
-    return trades.groupBy("symbol", *flags).agg(
-        F.count("*").alias("trades"),
-        F.min("agg_trade_id").alias("min_id"),
-        F.max("agg_trade_id").alias("max_id"),
-    )

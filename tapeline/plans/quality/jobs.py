@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.plans.quality import completeness, timeliness, values
+from tapeline.plans.quality import completeness, stages, timeliness, values
 from tapeline.sources.tables import read_table
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which stages hold each trade, to locate losses and backlog between them."""
-    stages = ("feed_messages", "topic_records", "lake_rows", "raw_trades")
-    return completeness.reconcile_stages(*(read_table(spark, data_dir, name) for name in stages))
+    return stages.reconcile(_sightings(spark, data_dir))
+
+
+def stage_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trades whose values differ between stages, to catch changes on the way."""
+    return stages.value_conflicts(_sightings(spark, data_dir))
+
+
+def gap_recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each id gap an earlier stage can fill, and what must be fetched again."""
+    return stages.gap_recovery(_sightings(spark, data_dir))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,11 @@ def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.latency_percentiles(read_table(spark, data_dir, "raw_trades"))
 
 
+def topic_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report exact percentiles of the delay from receipt to topic, to spot slow partitions."""
+    return timeliness.publish_lag(read_table(spark, data_dir, "topic_records"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trades missed at each allowed lateness, to decide when an hour is complete."""
     return timeliness.lateness_profile(read_table(spark, data_dir, "raw_trades"))
@@ -42,3 +56,8 @@ def subscription_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subscribed symbols that have gone silent or never delivered a trade."""
     configs = read_table(spark, data_dir, "producer_configs")
     return timeliness.subscription_freshness(read_table(spark, data_dir, "raw_trades"), configs)
+
+
+def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("feed_messages", "topic_records", "lake_rows", "raw_trades")
+    return stages.stage_sightings(*(read_table(spark, data_dir, name) for name in tables))

@@ -8,15 +8,7 @@ FROM (
         bool_or(stage = 'topic') AS in_topic,
         bool_or(stage = 'lake') AS in_lake,
         bool_or(stage = 'curated') AS in_curated
-    FROM (
-        SELECT 'curated' AS stage, symbol, agg_trade_id FROM raw_trades
-        UNION ALL
-        SELECT 'lake', symbol, agg_trade_id FROM lake_trades WHERE agg_trade_id IS NOT NULL
-        UNION ALL
-        SELECT 'topic', spelled, agg_trade_id FROM topic_trades JOIN spellings USING (symbol)
-        UNION ALL
-        SELECT 'feed', spelled, agg_trade_id FROM feed_trades JOIN spellings USING (symbol)
-    )
+    FROM sightings
     GROUP BY ALL
 )
 GROUP BY ALL

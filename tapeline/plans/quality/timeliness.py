@@ -1,47 +1,77 @@
 """How soon trades arrive, and whether they still do. Every stored row counts, repeats too."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import HOUR, millis_between, period_start
+from tapeline.functions.times import HOUR, millis_between, period_start, plausible_time
 from tapeline.operators.slices import Slices, Span, running_max, running_sum
+from tapeline.plans.topic.records import decoded_trades
 
+PERCENTS = (50, 95, 99)
 
-def latency_percentiles(curated: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Report exact nearest-rank percentiles of the delay to receipt, per symbol and hour.
 
-    They are read off a histogram whose running count is taken in slices, so unlike ``percentile``
-    no task has to hold a whole group.
-    """
-    hour = ["symbol", "hour_start"]
+def latency_percentiles(curated: DataFrame) -> DataFrame:
+    """Report percentiles of the delay from trade to receipt, per symbol and hour of receipt."""
 
-    def latencies(rows: DataFrame) -> DataFrame:
+    def delays(rows: DataFrame) -> DataFrame:
         return rows.select(
             "symbol",
             period_start("ingestion_time", HOUR).alias("hour_start"),
-            (F.unix_millis("ingestion_time") - F.unix_millis("trade_time")).alias("latency"),
+            (F.unix_millis("ingestion_time") - F.unix_millis("trade_time")).alias("delay"),
+        )
+
+    return _delay_percentiles(curated, delays, ["symbol", "hour_start"])
+
+
+def publish_lag(records: DataFrame) -> DataFrame:
+    """Report percentiles of the delay from receipt to topic, per partition and hour of sending.
+
+    Records that do not decode, or whose ingestion time is implausible, are left out.
+    """
+
+    def delays(rows: DataFrame) -> DataFrame:
+        dated = decoded_trades(rows).where(plausible_time("ingestion_time").isNotNull())
+        return dated.select(
+            "partition_no",
+            period_start("sent_at", HOUR).alias("hour_start"),
+            (F.unix_millis("sent_at") - F.col("ingestion_time")).alias("delay"),
         )
 
-    histogram = Slices(latencies(curated), hour, ["latency"]).scan(
-        latencies(curated).groupBy(*hour, "latency").count(),
+    return _delay_percentiles(records, delays, ["partition_no", "hour_start"])
+
+
+def _delay_percentiles(
+    source: DataFrame, delays: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Take exact nearest-rank percentiles of each group's ``delay``.
+
+    They are read off a histogram whose running count is taken in slices, so unlike ``percentile``
+    no task has to hold a whole group.
+    """
+    histogram = Slices(source, keys, ["delay"], delays).scan(
+        delays(source).groupBy(*keys, "delay").count(),
         rank=running_sum("count"),
         total=running_sum("count", Span.WHOLE),
     )
-    latency = F.col("latency")
+    delay = F.col("delay")
     percentiles = [
-        F.min(F.when(F.col("rank") * 100 >= F.col("total") * p, latency)).alias(f"p{p}_ms")
-        for p in percents
+        F.min(F.when(F.col("rank") * 100 >= F.col("total") * p, delay)).alias(f"p{p}_ms")
+        for p in PERCENTS
     ]
-    return histogram.groupBy(*hour).agg(
+    return histogram.groupBy(*keys).agg(
         F.sum("count").alias("row_count"),
         *percentiles,
-        F.max(latency).alias("max_ms"),
-        F.sum(F.when(latency < 0, F.col("count")).otherwise(0)).alias("negative_rows"),
+        F.max(delay).alias("max_ms"),
+        _rows_where(delay < 0).alias("negative_rows"),
     )
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def lateness_profile(
     curated: DataFrame, allowances: Sequence[int] = (1, 30, 300, 3600)
 ) -> DataFrame:
@@ -58,7 +88,7 @@ def lateness_profile(
     late = [
         F.struct(
             F.lit(seconds).alias("allowed_seconds"),
-            F.sum(F.when(lateness > seconds * 1000, F.col("count")).otherwise(0)).alias("late_rows"),
+            _rows_where(lateness > seconds * 1000).alias("late_rows"),
         )
         for seconds in allowances
     ]

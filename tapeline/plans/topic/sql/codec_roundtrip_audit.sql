@@ -7,7 +7,8 @@ SELECT
 FROM (
     SELECT
         symbol,
-        5 + strlen(symbol || price || quantity) + if(is_buyer_maker IS NULL, NULL, 1) + list_reduce([
+        5 + strlen(symbol || price || quantity) + if(is_buyer_maker IS NULL, NULL, 1)
+        + list_reduce([
             (len(bin(if(n < 0, -2 * n::HUGEINT - 1, 2 * n::HUGEINT))) + 6) // 7
             FOR n IN [
                 strlen(symbol), agg_trade_id, strlen(price), strlen(quantity), first_trade_id,

@@ -22,10 +22,18 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that only a new session can take.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows planning several times over.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and the cluster's size come from ``spark-submit``."""
-    return with_defaults(SparkSession.builder.appName(name).config(map=conf or {}).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(conf or {})})
+    return with_defaults(builder.getOrCreate())
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:

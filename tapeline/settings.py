@@ -4,14 +4,14 @@ Each can be given as a command-line flag (``--schema-id``) or as an environment
 (``TAPELINE_SCHEMA_ID``); the flag wins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any
 
 ENVIRONMENT_PREFIX = "TAPELINE_"
 
 
-def _setting(default: Any, meaning: str, choices: tuple[str, ...] = (), secret: bool = False) -> Any:
+def _setting(default: Any, meaning: str, choices: Sequence[str] = (), secret: bool = False) -> Any:
     return field(default=default, repr=not secret, metadata={"help": meaning, "choices": choices})
 
 
@@ -63,6 +63,21 @@ class Settings:
                 given[setting.name] = setting.type(value)
         return cls(**given)
 
+    @property
+    def feed_folder(self) -> str:
+        """Where feed messages land."""
+        return self.feed or f"{self.root}/feed"
+
+    @property
+    def topic_folder(self) -> str:
+        """Where the topic is kept if there are no brokers."""
+        return f"{self.root}/topics/{self.topic}"
+
+    @property
+    def table_folder(self) -> str:
+        """Where the curated table is kept."""
+        return f"{self.root}/curated/{self.table}"
+
     def spark_conf(self) -> dict[str, str]:
         """Return the session settings that give access to the object store."""
         s3a = {

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tapeline.functions.folders import DEFAULT_PARTITION, unescaped
 from tapeline.functions.times import utc_month
 from tapeline.schemas import CURATED
-from tapeline.sources.folder import ParquetFolder, Written
+from tapeline.sources.folder import ParquetFolder, Written, file_stream
 
 PARTITION_COLUMNS = ("symbol", "trade_month")
 
@@ -44,26 +44,38 @@ class CuratedTable:
         return self._announce(self._folder.append(_as_stored(rows), write_id))
 
     def replace(self, rows: DataFrame, old_files: Sequence[str]) -> Written:
-        """Put ``rows`` in the place of ``old_files``, which came from :meth:`read_for_rewrite`."""
+        """Put ``rows`` in the place of ``old_files``, chosen after :meth:`finish_rewrites`."""
         return self._announce(self._folder.replace(_as_stored(rows), old_files))
 
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the table's only content."""
         return self._announce(self._folder.replace_all(_as_stored(rows)))
 
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that was interrupted."""
+        if self._folder.finish_rewrites() and self.name:
+            self._spark.catalog.recoverPartitions(self.name)
+
+    def inventory(self) -> DataFrame:
+        """List each ``file`` with its symbol, month and ``file_bytes``."""
+        return _unguarded(self._folder.inventory())
+
     def read(self, files: Sequence[str] | None = None) -> DataFrame:
         """Read the table, or only ``files``. Filters on symbol and ``trade_month`` skip folders."""
-        return self._as_read(self._folder.read(files))
+        return _unguarded(self._folder.read(files).select(*self._folder.schema.names))
 
-    def read_for_rewrite(self) -> DataFrame:
-        """Complete any interrupted rewrite, then read with each row's ``file`` and its size."""
-        if self._folder.finish_rewrites() and self.name:
-            self._spark.catalog.recoverPartitions(self.name)
-        return self._as_read(
-            self._folder.read(),
-            unescaped("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-        )
+    def read_with_files(self) -> DataFrame:
+        """Read the table with the address of each row's ``file``."""
+        file = unescaped("_metadata.file_path").alias("file")
+        return _unguarded(self._folder.read().select(*self._folder.schema.names, file))
+
+    def stream(self) -> DataFrame:
+        """Stream the table, taking each file once. Rewritten files count as new."""
+        schema = self._folder.schema
+        # Spark puts partition columns last once it finds folders; an empty table must agree.
+        ordered = StructType(sorted(schema, key=lambda field: field.name in PARTITION_COLUMNS))
+        files = file_stream(self._spark).schema(ordered).parquet(self.path)
+        return _unguarded(files.select(*schema.names))
 
     def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
         """Read a symbol's trades from ``start`` until before ``end``, opening no other folder."""
@@ -75,10 +87,6 @@ class CuratedTable:
         )
         return self.read().where(wanted).drop("trade_month")
 
-    def _as_read(self, stored: DataFrame, *extras: Column) -> DataFrame:
-        rows = stored.select(*self._folder.schema.names, *extras)
-        return rows.withColumn("symbol", _unguarded(F.col("symbol")))
-
     def _create_in_catalog(self) -> None:
         names = {"database": self.name.rpartition(".")[0], "table": self.name}
         self._spark.sql(
@@ -108,5 +116,7 @@ def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"symbol": guarded, "trade_month": utc_month("trade_time")})
 
 
-def _unguarded(symbol: Column) -> Column:
-    return F.when(symbol.startswith(_GUARD), F.substr(symbol, F.lit(2))).otherwise(symbol)
+def _unguarded(stored: DataFrame) -> DataFrame:
+    symbol = F.col("symbol")
+    plain = F.when(symbol.startswith(_GUARD), F.substr(symbol, F.lit(2))).otherwise(symbol)
+    return stored.withColumn("symbol", plain)

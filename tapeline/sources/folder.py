@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from tapeline.sources.storage import Storage
 
+# The fixed columns of Spark's binaryFile source.
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -65,17 +68,25 @@ class ParquetFolder:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*([self.path] if paths is None else paths))
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> Written:
-        """Add ``rows``, unless a write with this ``write_id`` has added them already."""
-        home = f"{self.path}/_appends/{write_id or uuid.uuid4().hex}"
-        if not self.storage.exists(f"{home}/sealed.json"):
-            self._stage(rows, home, supersedes=[])
-        return self._publish(home)
-
     def files(self) -> list[str]:
         """List the addresses of the data files."""
         return [unquote(uri) for uri in self.read().inputFiles()]
 
+    def inventory(self) -> DataFrame:
+        """List each data ``file`` with its partition and ``file_bytes``, without opening it."""
+        listing = StructType.fromDDL(_FILE_LISTING)
+        schema = StructType([*listing, *(self.schema[name] for name in self.partition_by)])
+        files = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        size = F.col("length").alias("file_bytes")
+        return files.select(*self.partition_by, F.col("path").alias("file"), size)
+
+    def append(self, rows: DataFrame, write_id: str | None = None) -> Written:
+        """Add ``rows``, unless a write with this ``write_id`` has added them already."""
+        home = f"{self.path}/_appends/{write_id or uuid.uuid4().hex}"
+        if self.storage.exists(f"{home}/sealed.json"):
+            return self._publish(home)
+        return self._write(rows, home, supersedes=[])
+
     def replace(self, rows: DataFrame, old_files: Sequence[str]) -> Written:
         """Put ``rows`` in the place of ``old_files``.
 
@@ -84,26 +95,41 @@ class ParquetFolder:
         """
         names = [self.storage.qualified(file).removeprefix(f"{self.path}/") for file in old_files]
         home = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
-        self._stage(rows, home, supersedes=names)
-        return self._finish_rewrite(home)
+        written = self._write(rows, home, supersedes=names)
+        self.storage.write_json(f"{home}/finished.json", {})
+        return written
 
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the folder's only content."""
         self.finish_rewrites()
         return self.replace(rows, self.files())
 
-    def finish_rewrites(self) -> list[Written]:
-        """Complete each :meth:`replace` that was interrupted after its new files were sealed."""
+    def finish_rewrites(self) -> int:
+        """Complete each :meth:`replace` that was interrupted after sealing; return how many."""
         rewrites = f"{self.path}/_rewrites"
         names = self.storage.children(rewrites) if self.storage.exists(rewrites) else ()
-        return [
-            self._finish_rewrite(f"{rewrites}/{name}")
+        interrupted = [
+            f"{rewrites}/{name}"
             for name in names
             if not self.storage.exists(f"{rewrites}/{name}/finished.json")
             and self.storage.exists(f"{rewrites}/{name}/sealed.json")
         ]
-
-    def _stage(self, rows: DataFrame, home: str, supersedes: list[str]) -> None:
+        for home in interrupted:
+            self._publish(home)
+            self.storage.write_json(f"{home}/finished.json", {})
+        return len(interrupted)
+
+    def _write(self, rows: DataFrame, home: str, supersedes: list[str]) -> Written:
+        with self.storage.staging_folder(home) as attempt:
+            note = {
+                "attempt": attempt.removeprefix(f"{home}/"),
+                "rows": self._stage(rows, attempt),
+                "supersedes": supersedes,
+            }
+            self.storage.write_json(f"{home}/sealed.json", note)
+            return self._publish(home)
+
+    def _stage(self, rows: DataFrame, attempt: str) -> int:
         rows = rows.select(*self.schema.names)
         if self.partition_by and self.rebalance:
             # Few files per folder, while adaptive execution splits a hot folder over many tasks.
@@ -112,18 +138,14 @@ class ParquetFolder:
         rows = rows.observe(tally, F.count("*").alias("rows"))
         if self.partition_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{home}/{attempt}", partitionBy=self.partition_by, compression="snappy")
-        note = {"attempt": attempt, "rows": tally.get["rows"], "supersedes": supersedes}
-        self.storage.write_json(f"{home}/sealed.json", note)
+        rows.write.parquet(attempt, partitionBy=self.partition_by, compression="snappy")
+        return tally.get["rows"]
 
     def _publish(self, home: str) -> Written:
         note = self.storage.read_json(f"{home}/sealed.json")
-        paths = self.storage.merge_tree(f"{home}/{note['attempt']}", self.path)
+        attempt = f"{home}/{note['attempt']}"
+        # Spark writes a file even for no rows, which would pile up with every quiet batch.
+        is_pending = note["rows"] > 0 and self.storage.exists(attempt)
+        paths = self.storage.merge_tree(attempt, self.path) if is_pending else []
         self.storage.move_files(note["supersedes"], self.path, f"{home}/backup-{uuid.uuid4().hex}")
         return Written(note["rows"], paths)
-
-    def _finish_rewrite(self, home: str) -> Written:
-        written = self._publish(home)
-        self.storage.write_json(f"{home}/finished.json", {})
-        return written

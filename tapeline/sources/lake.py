@@ -10,14 +10,16 @@ from tapeline.schemas import LAKE_FILE, LAKE_TRADE
 from tapeline.sources.folder import ParquetFolder, Written, file_stream
 
 PARTITION_COLUMNS = ("symbol", "date", "hour")
+# Where the symbol folders begin, below the storage root and in every ``file_path``.
+LAKE_FOLDER = "lake/trades"
 
 
 class Lake:
-    """The append-only lake under ``root``."""
+    """The append-only lake in the folder :data:`LAKE_FOLDER` of ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._folder = ParquetFolder(spark, f"{root}/trades", LAKE_TRADE, PARTITION_COLUMNS)
+        self._folder = ParquetFolder(spark, f"{root}/{LAKE_FOLDER}", LAKE_TRADE, PARTITION_COLUMNS)
         self.path = self._folder.path
 
     def append(self, trades: DataFrame, write_id: str | None = None) -> Written:
@@ -33,11 +35,11 @@ class Lake:
 
     def rows(self) -> DataFrame:
         """Read every file, even one outside the layout, with its ``file_path`` as a column."""
-        return rows_with_paths(self._spark.read, self.path, "trades/")
+        return rows_with_paths(self._spark.read, self.path, f"{LAKE_FOLDER}/")
 
     def stream_rows(self, max_files: int | None = None) -> DataFrame:
         """Stream :meth:`rows`, taking each file once."""
-        return rows_with_paths(file_stream(self._spark, max_files), self.path, "trades/")
+        return rows_with_paths(file_stream(self._spark, max_files), self.path, f"{LAKE_FOLDER}/")
 
 
 def with_date_and_hour(trades: DataFrame) -> DataFrame:

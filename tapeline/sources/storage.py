@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import chain
 from typing import Any
 
@@ -13,7 +15,10 @@ _PARALLEL_MOVES = 16
 
 
 class Storage:
-    """The file system that holds ``location``. Nothing here deletes or overwrites a file."""
+    """The file system that holds ``location``.
+
+    Nothing here overwrites a file, or removes anything but a staging folder that it has just made.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -32,6 +37,13 @@ class Storage:
         """Create a folder and its parents unless they exist."""
         self._files.mkdirs(self._path(path))
 
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """Name a new folder in ``parent``, and remove what is left of it if the block succeeds."""
+        folder = f"{parent}/attempt-{uuid.uuid4().hex}"
+        yield folder
+        self._files.delete(self._path(folder), True)
+
     def children(self, folder: str) -> dict[str, bool]:
         """Map the names in ``folder`` to whether they are folders themselves."""
         listing = self._files.listStatus(self._path(folder))

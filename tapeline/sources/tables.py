@@ -1,9 +1,18 @@
-"""Read the tables of a data directory, each a Parquet file or folder named ``<table>.parquet``."""
+"""Read the tables of a data directory, each a Parquet file or folder named ``<table>.parquet``.
+
+The root of an ingestion with default names is a data directory too: its feed, topic, lake and
+curated table are read where no such file exists.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline import schemas
 from tapeline.session import with_defaults
+from tapeline.settings import Settings
+from tapeline.sources.curated import CuratedTable
+from tapeline.sources.folder import file_stream
+from tapeline.sources.lake import LAKE_FOLDER, Lake
+from tapeline.sources.storage import Storage
 
 TABLES = {
     "feed_messages": schemas.FEED_MESSAGE,
@@ -18,11 +27,36 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a whole table with its declared schema."""
-    return with_defaults(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    store = _ingested_store(with_defaults(spark), data_dir, name)
+    if store and name == "lake_rows":
+        return Lake(spark, data_dir).rows()
+    if store and name == "raw_trades":
+        return CuratedTable(spark, store).read().drop("trade_month")
+    return spark.read.schema(TABLES[name]).parquet(store or f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that takes each of its files once."""
+    store = _ingested_store(with_defaults(spark), data_dir, name)
+    if store and name == "lake_rows":
+        return Lake(spark, data_dir).stream_rows()
+    if store and name == "raw_trades":
+        return CuratedTable(spark, store).stream().drop("trade_month")
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return with_defaults(spark).readStream.schema(TABLES[name]).parquet(pattern)
+    return file_stream(spark).schema(TABLES[name]).parquet(store or pattern)
+
+
+def _ingested_store(spark: SparkSession, root: str, name: str) -> str | None:
+    """Return the folder in which an ingestion keeps the table, if that is where it is."""
+    layout = Settings(root)
+    store = {
+        "feed_messages": layout.feed_folder,
+        "topic_records": layout.topic_folder,
+        "lake_rows": f"{root}/{LAKE_FOLDER}",
+        "raw_trades": layout.table_folder,
+    }.get(name)
+    storage = Storage(spark, root)
+    if store and not storage.exists(f"{root}/{name}.parquet") and storage.exists(store):
+        return store
+    return None

@@ -36,22 +36,31 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    A stream without saved progress begins at ``start_from``, ``earliest`` or ``latest``.
+    """
 
     def __init__(
-        self, spark: SparkSession, brokers: str, name: str, max_records: int | None = None
+        self,
+        spark: SparkSession,
+        brokers: str,
+        name: str,
+        start_from: str = "earliest",
+        max_records: int | None = None,
     ) -> None:
         self._spark = spark
         self.write_options = {"kafka.bootstrap.servers": brokers, "topic": name}
         self.read_options = {
             "kafka.bootstrap.servers": brokers,
             "subscribe": name,
-            "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             # Keying by symbol makes partitions uneven; this reads a hot one in several tasks.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
-        self.batch_limit = {"maxOffsetsPerTrigger": str(max_records)} if max_records else {}
+        self.stream_options = {**self.read_options, "startingOffsets": start_from}
+        if max_records:
+            self.stream_options["maxOffsetsPerTrigger"] = str(max_records)
 
     def publish(self, records: DataFrame, write_id: str | None = None) -> int:
         """Send binary ``key`` and ``value``; return how many.
@@ -68,9 +77,9 @@ class KafkaTopic:
         return from_kafka(self._spark.read.format("kafka").options(**self.read_options).load())
 
     def stream(self) -> DataFrame:
-        """Stream the records from the oldest one retained."""
+        """Stream the records."""
         reader = self._spark.readStream.format("kafka")
-        return from_kafka(reader.options(**self.read_options, **self.batch_limit).load())
+        return from_kafka(reader.options(**self.stream_options).load())
 
 
 Topic = FolderTopic | KafkaTopic

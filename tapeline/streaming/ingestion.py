@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.plans.curated import upkeep
+from tapeline.plans.lake.backfill import backfill
 from tapeline.schemas import RecordSchema
 from tapeline.session import with_defaults, workspace_database
 from tapeline.settings import Settings
@@ -48,7 +50,7 @@ class Ingestion:
     @cached_property
     def feed_path(self) -> str:
         """The folder in which feed messages land."""
-        path = self.settings.feed or f"{self.settings.root}/feed"
+        path = self.settings.feed_folder
         Storage(self.spark, path).make_folder(path)
         return path
 
@@ -57,20 +59,21 @@ class Ingestion:
         """The topic on Kafka or, without brokers, its stand-in."""
         given = self.settings
         if given.brokers:
-            return KafkaTopic(self.spark, given.brokers, given.topic, given.batch_limit)
-        return FolderTopic(self.spark, f"{given.root}/topics/{given.topic}", given.batch_limit)
+            return KafkaTopic(
+                self.spark, given.brokers, given.topic, given.start_from, given.batch_limit
+            )
+        return FolderTopic(self.spark, given.topic_folder, given.batch_limit)
 
     @cached_property
     def lake(self) -> Lake:
         """The lake."""
-        return Lake(self.spark, f"{self.settings.root}/lake")
+        return Lake(self.spark, self.settings.root)
 
     @cached_property
     def table(self) -> CuratedTable:
         """The curated table, created in the catalog if absent."""
         given = self.settings
-        name = f"{given.database}.{given.table}"
-        return CuratedTable(self.spark, f"{given.root}/curated/{given.table}", name)
+        return CuratedTable(self.spark, given.table_folder, f"{given.database}.{given.table}")
 
     def producer(self, messages: DataFrame | None = None) -> Producer:
         """Set up the stage from feed to topic."""
@@ -122,6 +125,19 @@ class Ingestion:
         history = reduce(DataFrame.union, (stage.history() for stage in stages))
         return progress_report(history, arrived, self.settings.trigger_seconds)
 
+    def backfill_lake(self) -> DataFrame:
+        """Add the topic's retained trades that the lake lacks, and return them."""
+        return backfill(self.lake, self.topic.read(), self._schema)
+
+    def merge_curated(self) -> DataFrame:
+        """Merge the lake into the curated table by trade key, and return the changed keys."""
+        quarantine = f"{self.settings.root}/quarantine/lake"
+        return upkeep.merge_lake(self.table, self.lake.rows(), quarantine)
+
+    def compact_curated(self) -> DataFrame:
+        """Join the curated table's small files, and report each partition before and after."""
+        return upkeep.compact(self.table)
+
     def _checkpoint(self, stage: type[Stage]) -> str:
         folder = self.settings.checkpoints or f"{self.settings.root}/checkpoints"
         return f"{folder}/{stage.name}"

@@ -10,6 +10,7 @@ from tapeline.session import new_workspace
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topic import printable
 from tapeline.streaming import views
+from tapeline.streaming.candles import MinuteCandles
 from tapeline.streaming.delivery import DeliveryMatch
 from tapeline.streaming.ingestion import Ingestion
 from tapeline.streaming.interval_views import OpenGaps, TradingBursts
@@ -61,7 +62,9 @@ def feed_to_curated(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return ingestion.table.read()
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count accepted and rejected messages per producer and 30 seconds."""
     home = work_dir or new_workspace(spark, "feed_health")
     return _caught_up(views.feed_health(stream_table(spark, data_dir, "feed_messages"), home))
@@ -80,7 +83,7 @@ def stream_minute_candles(
 ) -> DataFrame:
     """Keep minute candles current as lake files arrive, correcting them for late trades."""
     home = work_dir or new_workspace(spark, "minute_candles")
-    return _caught_up(views.minute_candles(stream_table(spark, data_dir, "lake_rows"), home))
+    return _caught_up(MinuteCandles(stream_table(spark, data_dir, "lake_rows"), home))
 
 
 def stream_last_trade(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ class LakeWriter(Stage):
         return Tally(written, written, malformed)
 
     def commit_report(self, records: DataFrame) -> DataFrame:
-        """Compare each partition's ``records`` with what was found malformed and what was loaded."""
+        """Compare each partition's ``records`` with those found malformed and those loaded."""
         offered = records.groupBy("partition_no").agg(F.count("*").alias("records"))
         culprits = self.quarantine.read().groupBy("partition_no")
         loaded = self.ledger.read().groupBy("partition_no")

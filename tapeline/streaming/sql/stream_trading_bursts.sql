@@ -7,7 +7,9 @@ SELECT
     min(agg_trade_id) AS min_id,
     max(agg_trade_id) AS max_id
 FROM (
-    SELECT *, count(*) FILTER (pause > 30000000) OVER (PARTITION BY symbol ORDER BY trade_time) AS burst
+    SELECT
+        *,
+        count(*) FILTER (pause > 30000000) OVER (PARTITION BY symbol ORDER BY trade_time) AS burst
     FROM (
         SELECT *, epoch_us(trade_time)
             - lag(epoch_us(trade_time)) OVER (PARTITION BY symbol ORDER BY trade_time) AS pause

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.amounts import exact_sum
-from tapeline.functions.times import MINUTE, period_start, plausible_time
+from tapeline.functions.times import period_start
 from tapeline.plans.feed.parsing import parse_messages
 from tapeline.plans.market.trades import usable_rows
 from tapeline.plans.topic.records import decoded_trades
@@ -18,12 +17,13 @@ from tapeline.schemas import TRADE
 from tapeline.session import cached
 from tapeline.sources.folder import ParquetFolder
 from tapeline.sources.keyed import KeyedTable
-from tapeline.sources.lake import with_path_symbol
 from tapeline.streaming.stage import Batch, LiveView, Tally
 
 
 class StatefulView(LiveView):
-    """Stores the output of a stream that has state in Spark."""
+    """Stores the changed rows of a streaming aggregation."""
+
+    output_mode = "update"
 
     def __init__(self, name: str, output: DataFrame, home: str) -> None:
         super().__init__(output, home)
@@ -39,8 +39,6 @@ class StatefulView(LiveView):
 class UpsertedView(StatefulView):
     """A streaming aggregation whose changed rows are upserted by ``keys`` with each batch."""
 
-    output_mode = "update"
-
     def __init__(self, name: str, output: DataFrame, home: str, keys: Sequence[str]) -> None:
         super().__init__(name, output, home)
         self._table = KeyedTable(self.spark, self.table_path, output.schema, keys)
@@ -66,6 +64,22 @@ class AppendedView(StatefulView):
         return self._folder.read()
 
 
+def first_sightings(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Let each distinct ``content`` of a stream through once; other columns take their least value.
+
+    ``dropDuplicates`` would send all copies of a row to one task. In an aggregation they collapse
+    before the shuffle, and a row is new as long as only one batch has seen it.
+    """
+    others = [F.min(name).alias(name) for name in rows.columns if name not in content]
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*content)
+        .agg(*others, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*rows.columns)
+    )
+
+
 def feed_health(messages: DataFrame, home: str, window_seconds: int = 30) -> UpsertedView:
     """Count each producer's accepted and rejected messages per window of receipt."""
     window_start = period_start("received_at", window_seconds).alias("window_start")
@@ -84,31 +98,10 @@ def feed_health(messages: DataFrame, home: str, window_seconds: int = 30) -> Ups
 def distinct_trades(records: DataFrame, home: str) -> AppendedView:
     """Let each trade through once. Records that differ only in ingestion time are repeats."""
     content = [name for name in TRADE.names if name != "ingestion_time"]
-    trades = decoded_trades(records).select(*TRADE.names).dropDuplicates(content)
+    trades = first_sightings(decoded_trades(records).select(*TRADE.names), content)
     return AppendedView("distinct_trades", trades, home)
 
 
-def minute_candles(lake_rows: DataFrame, home: str) -> UpsertedView:
-    """Keep minute candles current, counting equal rows once and correcting for late ones."""
-    trades = (
-        with_path_symbol(usable_rows(lake_rows))
-        .withColumn("trade_time", plausible_time("trade_time"))
-        .select("symbol", "agg_trade_id", "trade_time", "price", "quantity")
-        .dropna()
-        .dropDuplicates()
-    )
-    order = F.struct("trade_time", "agg_trade_id", "price")
-    candles = trades.groupBy("symbol", period_start("trade_time", MINUTE).alias("open_time")).agg(
-        F.min(order)["price"].alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max(order)["price"].alias("close"),
-        exact_sum("quantity").alias("volume"),
-        F.count("*").alias("trades"),
-    )
-    return UpsertedView("minute_candles", candles, home, ["symbol", "open_time"])
-
-
 def last_trades(records: DataFrame, home: str) -> UpsertedView:
     """Keep each symbol's trade with the greatest id, which no late or resent record sets back."""
     shown = ["agg_trade_id", "price", "quantity", "trade_time", "is_buyer_maker"]

@@ -53,7 +53,10 @@ ODD_SYMBOLS = [
     "_x",
     "null",
 ]
-BAD_AMOUNTS = ["", "0", "0.00", "-1", "+1", "1e2", " 1", "1\n", "1,5", "NaN", ".5", "5.", "١", "9" * 11]
+BAD_AMOUNTS = [
+    *("", "0", "0.00", "-1", "+1", "1e2", " 1", "1\n", "1,5", "NaN", ".5", "5.", "١"),
+    *("9" * 11, "0" * 10 + "1", "1." + "0" * 9),
+]
 EXTREME_AMOUNTS = ["0.00000001", "9999999999.99999999", "9999999999.99999998", "1", "1.0", "01.00"]
 MARKETS = [
     ("AAA", "MUNT"),
