@@ -5,10 +5,10 @@ An interval is a row with the long columns ``low`` and ``high``, both included.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.operators.slices import Slices, Span, previous, running_max
+from tapeline.operators.slices import CARRY, SLICE, Slices, previous
 
 Measures = Mapping[str, Callable[[str], Column]]
 
@@ -58,15 +58,36 @@ def merge_intervals(
     ``measures`` maps further columns to the aggregate that combines them. The input is read
     several times, so it should be stored or cached.
     """
+    combiners = {"high": F.max, **(measures or {})}
+    totals = [combine(name).alias(name) for name, combine in combiners.items()]
     slices = Slices(intervals, keys, ["low", "high"])
-    covered = slices.scan(intervals, covered=running_max("high", Span.BEFORE))
-    distance = F.col("low").cast("decimal(20,0)") - F.col("covered")
-    opens = F.isnull("covered") | (distance > reach)
-    grouped = slices.scan(covered, opening=running_max(F.when(opens, F.col("low"))))
-    return grouped.groupBy(*keys, F.col("opening").alias("low")).agg(
-        F.max("high").alias("high"),
-        *(combine(name).alias(name) for name, combine in (measures or {}).items()),
+    chained = _chained(slices.distribute(slices.label(intervals)), slices.window, reach)
+    pieces = chained.groupBy(SLICE, *keys, "low").agg(*totals)
+
+    # Of the pieces merged within a slice, only the last can reach into later slices.
+    of_key = Window.partitionBy(*keys).orderBy(SLICE)
+    earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
+    last = {"low": F.max("low"), "high": F.max("high")}
+    last_pieces = slices.of_cut_keys(pieces).groupBy(SLICE, *keys)
+    last_pieces = last_pieces.agg(*(end.alias(name) for name, end in last.items()))
+    arriving = _chained(last_pieces, of_key, reach).withColumns(
+        {name: end.over(earlier) for name, end in last.items()}
     )
+    carry = F.col(CARRY)
+    low = F.when(_is_reached(carry["high"], reach), carry["low"]).otherwise(F.col("low"))
+    return slices.hand_over(pieces, arriving).groupBy(*keys, low.alias("low")).agg(*totals)
+
+
+def _chained(intervals: DataFrame, window: WindowSpec, reach: int) -> DataFrame:
+    """Give each interval the ``low`` of the first in its unbroken chain along ``window``."""
+    covered = F.max("high").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(_is_reached(covered, reach), None).otherwise(F.col("low"))
+    opened = intervals.withColumn("_opening", opening)
+    return opened.withColumn("low", F.max("_opening").over(window)).drop("_opening")
+
+
+def _is_reached(high: Column, reach: int) -> Column:
+    return F.col("low").cast("decimal(20,0)") - high <= reach
 
 
 def holes(merged: DataFrame, keys: Sequence[str]) -> DataFrame:

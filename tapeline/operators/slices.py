@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from tapeline.functions.columns import ColumnOrName, column, evaluated_once
 
-SLICE = "_slice"
+SLICE, CARRY = "_slice", "_carry"
 
 # Session setting that fixes the number of slices instead of deriving it from the input's size.
 SLICES_SETTING = "spark.tapeline.slices"
@@ -93,7 +93,7 @@ class Slices:
         count = _slice_count(source, size)
         fraction = min(1.0, count * SAMPLES_PER_SLICE / max(size, 1))
         sample = shape(source.sample(fraction, seed=0))
-        positions = sample.select(*self._position(sample))
+        positions = sample.select(*_comparable(sample, self.keys + self.order))
         self._position_type: StructType = positions.schema
         ranked = sorted(positions.collect(), key=lambda row: [(v is not None, v) for v in row])
         self._cuts = [ranked[len(ranked) * n // count] for n in range(1, count)] if ranked else []
@@ -105,7 +105,7 @@ class Slices:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column :data:`SLICE`, which never falls along the order."""
-        position = F.struct(*self._position(rows))
+        position = F.struct(*_comparable(rows, self.keys + self.order))
         rows = rows.withColumn(SLICE, F.lit(0))
         # A binary search: each step halves every slice at the cut in its middle.
         stride = len(self._cuts) + 1
@@ -119,6 +119,27 @@ class Slices:
         """Give each slice a task of its own; hashing would let several collide in one."""
         return labelled.repartitionById(len(self._cuts) + 1, F.col(SLICE))
 
+    def of_cut_keys(self, labelled: DataFrame) -> DataFrame:
+        """Keep the rows whose key is that of a cut at either end of their slice.
+
+        All other keys lie wholly inside one slice and need nothing from the others.
+        """
+        if not self.keys:
+            return labelled
+        key = F.struct(*_comparable(labelled, self.keys))
+        cut_keys = self._literal(self._cuts, len(self.keys))
+        lower, upper = F.get(cut_keys, F.col(SLICE) - 1), F.get(cut_keys, F.col(SLICE))
+        return labelled.where((key == lower) | (key == upper))
+
+    def hand_over(self, labelled: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Attach the summary of each row's slice and key as the struct :data:`CARRY`.
+
+        The summaries are broadcast. Made from :meth:`of_cut_keys`, they are at most two per cut.
+        """
+        carries = summaries.select(F.struct(*summaries.columns).alias(CARRY))
+        same_piece = [F.col(key).eqNullSafe(F.col(CARRY)[key]) for key in (SLICE, *self.keys)]
+        return labelled.join(F.broadcast(carries), same_piece, "left")
+
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, as a window over each whole key would."""
         labelled = self.label(rows)
@@ -132,15 +153,14 @@ class Slices:
         inside = self.distribute(labelled).withColumns(
             {name: c.aggregate(c.value).over(frames[c.span]) for name, c in columns.items()}
         )
-        same_slice = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in (SLICE, *self.keys)]
-        joined = inside.join(F.broadcast(self._carries(labelled, columns)), same_slice, "left")
         completed = {
-            name: F.coalesce(F.col("_carry")[name], name)
+            name: F.coalesce(F.col(CARRY)[name], name)
             if running.span is Span.WHOLE
-            else running.combine(F.col(name), F.col("_carry")[name])
+            else running.combine(F.col(name), F.col(CARRY)[name])
             for name, running in columns.items()
         }
-        return joined.withColumns(completed).drop(SLICE, "_carry")
+        joined = self.hand_over(inside, self._carries(labelled, columns))
+        return joined.withColumns(completed).drop(SLICE, CARRY)
 
     def look_back(self, rows: DataFrame, depth: int, **columns: Column) -> DataFrame:
         """Add expressions over :attr:`window` that reach at most ``depth`` rows back.
@@ -149,7 +169,7 @@ class Slices:
         """
         labelled = self.label(rows)
         backwards = Window.partitionBy(SLICE, *self.keys).orderBy(*map(F.desc, self.order))
-        ranked = self._of_cut_keys(labelled).withColumn("_from_end", F.row_number().over(backwards))
+        ranked = self.of_cut_keys(labelled).withColumn("_from_end", F.row_number().over(backwards))
         tails = ranked.where(F.col("_from_end") <= depth)
         # Slices can be shorter than the depth, so a row may be context to several of them.
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, depth)
@@ -162,13 +182,10 @@ class Slices:
         return computed.where(~F.col("_is_context")).drop(SLICE, "_is_context")
 
     def _carries(self, labelled: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """Summarise what each slice of a key must know about the key's other slices.
-
-        Only keys that a cut runs through need this, so there are at most two rows per cut.
-        """
+        """Summarise what each slice of a key must know about the key's other slices."""
         # Spark aggregates by hashing if the order is a plain column, and by sorting otherwise.
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        pieces = self._of_cut_keys(labelled).groupBy(SLICE, *self.keys)
+        pieces = self.of_cut_keys(labelled).groupBy(SLICE, *self.keys)
         summaries = pieces.agg(
             *(
                 F.max_by(c.value, F.when(c.value.isNotNull(), place)).alias(name)
@@ -187,24 +204,7 @@ class Slices:
             .alias(name)
             for name, running in columns.items()
         ]
-        return summaries.select(F.struct(SLICE, *self.keys, *carried).alias("_carry"))
-
-    def _of_cut_keys(self, labelled: DataFrame) -> DataFrame:
-        """Keep the rows whose key is that of a cut at either end of their slice."""
-        if not self.keys:
-            return labelled
-        key = F.struct(*self._position(labelled)[: len(self.keys)])
-        cut_keys = self._literal(self._cuts, len(self.keys))
-        lower, upper = F.get(cut_keys, F.col(SLICE) - 1), F.get(cut_keys, F.col(SLICE))
-        return labelled.where((key == lower) | (key == upper))
-
-    def _position(self, rows: DataFrame) -> list[Column]:
-        return [
-            F.unix_micros(name).alias(name)
-            if rows.schema[name].dataType == TimestampType()
-            else F.col(name)
-            for name in (*self.keys, *self.order)
-        ]
+        return summaries.select(SLICE, *self.keys, *carried)
 
     def _literal(self, cuts: list[Row], width: int | None = None) -> Column:
         """Make a constant array of ``cuts``, or of their first ``width`` fields."""
@@ -212,6 +212,16 @@ class Slices:
         return F.from_json(F.lit(text), ArrayType(self._position_type[:width]))
 
 
+def _comparable(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Select columns with timestamps as numbers, which no time zone can reorder."""
+    return [
+        F.unix_micros(name).alias(name)
+        if rows.schema[name].dataType == TimestampType()
+        else F.col(name)
+        for name in names
+    ]
+
+
 def _slice_count(source: DataFrame, size: int) -> int:
     """Choose a power of two that keeps slices small and all cores busy."""
     spark = source.sparkSession

@@ -70,7 +70,7 @@ class ParquetFolder:
 
     def files(self) -> list[str]:
         """List the addresses of the data files."""
-        return [unquote(uri) for uri in self.read().inputFiles()]
+        return [self.storage.qualified(unquote(uri)) for uri in self.read().inputFiles()]
 
     def inventory(self) -> DataFrame:
         """List each data ``file`` with its partition and ``file_bytes``, without opening it."""
