@@ -1,9 +1,10 @@
 """Builders for small inputs. All values in them are made up for the tests."""
 
 import json
+import time
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapeline.sources.tables import TABLES
 
@@ -113,6 +115,13 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def rows_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Make a DataFrame of tuples; going through Arrow spares every action a Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> Path:
     """Let one more file with rows of the table ``name`` appear in ``folder``."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -148,3 +157,10 @@ def data_files(folder: Path) -> list[Path]:
         for path in folder.rglob("*.parquet")
         if not any(part.startswith(("_", ".")) for part in path.relative_to(folder).parts)
     )
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.1)

@@ -1,7 +1,9 @@
 """Run a cross-check statement on DuckDB and compare a job's result with it."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def differences(result: DataFrame, expected: pa.Table, limit: int = 5) -> list[s
     return found
 
 
+def physical_plan(result: DataFrame) -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -1,14 +1,20 @@
-"""Every job that plain SQL can restate returns exactly what that SQL returns."""
+"""Every job that plain SQL can restate returns what that SQL returns, by a plan that scales."""
+
+import re
 
 import pytest
 
 from tapeline.catalog import all_jobs
 from tapeline.crosscheck import crosscheck_sql
-from tests.compare import differences, run_sql
+from tests.compare import differences, physical_plan, run_sql
 
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if crosscheck_sql(job)}
+# Joins of all pairs, Python called row by row, and a sort of everything in one task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
 def test_job_agrees_with_its_sql(spark, data_dir, job):
-    assert differences(job(spark, data_dir), run_sql(crosscheck_sql(job), data_dir)) == []
+    result = job(spark, data_dir)
+    assert re.findall(UNSCALABLE, physical_plan(result)) == []
+    assert differences(result, run_sql(crosscheck_sql(job), data_dir)) == []
