@@ -28,7 +28,8 @@ def folder_spelling(text: ColumnOrName) -> Column:
 
 def unescaped(text: ColumnOrName) -> Column:
     """Resolve the %XX escapes in a path or folder name; null if one is broken."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(column(text).contains("%"), decoded).otherwise(column(text))
 
 
 def path_value(path: ColumnOrName, key: str) -> Column:

@@ -8,11 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeline.functions.bitmaps import block_of, mask_of, set_places
 from tapeline.operators.slices import CARRY, SLICE, Slices, previous
 
 Measures = Mapping[str, Callable[[str], Column]]
 
-_WORD_BITS = 6
 # Grid cells for point lookups grow 16-fold from level to level, up to half the range of a long.
 _CELL_BITS = (*range(3, 63, 4), 63)
 
@@ -20,36 +20,24 @@ _CELL_BITS = (*range(3, 63, 4), 63)
 def number_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Cover each key's distinct numbers with intervals, which may still touch one another.
 
-    Numbers are packed into 64-bit masks before the shuffle, so dense ranges and repeats cost
-    almost nothing. A run is therefore cut at every multiple of 64.
+    Numbers are packed into masks before the shuffle, so a run is cut at the end of every block.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _low_bits(number).cast("int"))
-    words = rows.groupBy(*keys, (F.col(number) - _low_bits(number)).alias("base")).agg(
-        F.bit_or(bit).alias("mask")
-    )
+    blocks = rows.groupBy(*keys, block_of(number)).agg(mask_of(number))
 
     def edges(neighbours: Column) -> Column:
         return F.col("mask").bitwiseAND(F.bitwise_not(neighbours))
 
-    def places(mask: str) -> Column:
-        every_place = F.sequence(F.lit(0), F.lit(2**_WORD_BITS - 1))
-        return F.filter(every_place, lambda place: F.getbit(mask, place) == 1)
-
-    marked = words.withColumns(
+    marked = blocks.withColumns(
         {"starts": edges(F.shiftleft("mask", 1)), "ends": edges(F.shiftrightunsigned("mask", 1))}
     )
-    runs = F.arrays_zip(places("starts").alias("first"), places("ends").alias("last"))
-    return marked.select(*keys, "base", F.inline(runs)).select(
+    runs = F.arrays_zip(set_places("starts").alias("first"), set_places("ends").alias("last"))
+    return marked.select(*keys, "block", F.inline(runs)).select(
         *keys,
-        (F.col("base") + F.col("first")).alias("low"),
-        (F.col("base") + F.col("last")).alias("high"),
+        (F.col("block") + F.col("first")).alias("low"),
+        (F.col("block") + F.col("last")).alias("high"),
     )
 
 
-def _low_bits(number: str) -> Column:
-    return F.col(number).bitwiseAND(2**_WORD_BITS - 1)
-
-
 def merge_intervals(
     intervals: DataFrame, keys: Sequence[str], reach: int, measures: Measures | None = None
 ) -> DataFrame:

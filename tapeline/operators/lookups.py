@@ -1,4 +1,4 @@
-"""Joining large tables to listings and configurations."""
+"""Joining large tables to listings, configurations and their own summaries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, one of which may be hot on the other side.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Passing the
+    rows through a generator hides their partitioning, so that the join shuffles them anew.
+    """
+    return summary.select(F.inline(F.array(F.struct(*summary.columns))))

@@ -106,14 +106,15 @@ class Slices:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column :data:`SLICE`, which never falls along the order."""
         position = F.struct(*_comparable(rows, self.keys + self.order))
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
         # A binary search: each step halves every slice at the cut in its middle.
         stride = len(self._cuts) + 1
         while stride > 1:
             middle = self._literal(self._cuts[stride // 2 - 1 :: stride])[F.col(SLICE)]
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + (position >= middle).cast("int"))
+            in_upper_half = (F.col("_position") >= middle).cast("int")
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + in_upper_half)
             stride //= 2
-        return rows.withColumn(SLICE, evaluated_once(F.col(SLICE)))
+        return rows.withColumn(SLICE, evaluated_once(F.col(SLICE))).drop("_position")
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give each slice a task of its own; hashing would let several collide in one."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tapeline.functions.bitmaps import block_of, mask_of
 from tapeline.plans.curated.conversion import converts_faithfully, to_curated
 from tapeline.schemas import CURATED, LAKE_ROW
 from tapeline.session import checkpointed
@@ -45,17 +46,12 @@ def deduplicate(curated: DataFrame) -> DataFrame:
 def merge(table: CuratedTable, incoming: DataFrame) -> DataFrame:
     """Merge curated rows into ``table`` so that it holds each trade once, as last ingested.
 
-    Ties go to the stored row, then to the least by the table's columns. Only files that hold an
-    incoming or a repeated trade are rewritten, and a merge that was interrupted can simply be run
+    Ties go to the stored row, then to the least by the table's columns. Only files around an
+    updated or a repeated trade are rewritten, and a merge that was interrupted can simply be run
     again. Returns the keys that changed, with the ``action`` ``inserted`` or ``updated``.
     """
     table.finish_rewrites()
-    stored = table.read_with_files()
-    stored_keys = stored.select(*TRADE_KEY)
-    occurrences = stored_keys.union(incoming.select(*TRADE_KEY)).groupBy(*TRADE_KEY).count()
-    contested = occurrences.where(F.col("count") > 1)
-    holders = stored.select(*TRADE_KEY, "file").distinct().join(contested, TRADE_KEY, "left_semi")
-    old_files = _file_names(holders)
+    old_files = _contested_files(table, incoming)
 
     def contenders(rows: DataFrame, is_incoming: bool) -> DataFrame:
         return rows.select(*CURATED.names, F.lit(is_incoming).alias("is_incoming"))
@@ -75,6 +71,22 @@ def merge(table: CuratedTable, incoming: DataFrame) -> DataFrame:
     return outcome.where("winner.is_incoming").select(*TRADE_KEY, action.alias("action"))
 
 
+def _contested_files(table: CuratedTable, incoming: DataFrame) -> list[str]:
+    """Find the files that share in a block of ids which, merged, would have more rows than ids."""
+    block = ["symbol", "block"]
+    stored = checkpointed(table.id_blocks())
+    offered = incoming.groupBy("symbol", block_of("agg_trade_id")).agg(
+        mask_of("agg_trade_id"), F.count("*").alias("rows")
+    )
+    contested = (
+        offered.unionByName(stored.drop("file"))
+        .groupBy(*block)
+        .agg((F.sum("rows") > F.bit_count(F.bit_or("mask"))).alias("has_repeats"))
+        .where("has_repeats")
+    )
+    return _file_names(stored.join(contested, block, "left_semi"))
+
+
 def merge_lake(table: CuratedTable, lake_rows: DataFrame, quarantine: str) -> DataFrame:
     """:func:`merge` lake rows, setting those with nulls or implausible clocks aside."""
     refused = ParquetFolder(lake_rows.sparkSession, quarantine, LAKE_ROW)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.folders import path_value
 from tapeline.functions.times import HOUR, period_start, plausible_time, utc_date, utc_hour
+from tapeline.operators.lookups import broadcast_if_small, splittable
 from tapeline.schemas import LAKE_FILE
 from tapeline.session import checkpointed
 from tapeline.sources.lake import PARTITION_COLUMNS, with_path_symbol
@@ -53,7 +54,7 @@ def duplicate_files(lake_rows: DataFrame) -> DataFrame:
     identity = ["symbol", "row_count", "fingerprint"]
     originals = files.groupBy(*identity).agg(F.min("file_path").alias("original_path"))
     nominees = checkpointed(
-        files.join(originals, identity)
+        files.join(splittable(originals), identity)
         .where(F.col("file_path") != F.col("original_path"))
         .select("file_path", "original_path", "row_count")
     )
@@ -63,10 +64,12 @@ def duplicate_files(lake_rows: DataFrame) -> DataFrame:
 def _differing_files(lake_rows: DataFrame, nominees: DataFrame) -> DataFrame:
     """List the nominees that hold some row a different number of times than their original."""
     row = F.struct(*LAKE_FILE.names).alias("row")
-    in_copies = lake_rows.join(nominees, "file_path").groupBy("file_path", "original_path", row)
+    copied_rows = lake_rows.join(broadcast_if_small(nominees), "file_path")
+    in_copies = copied_rows.groupBy("file_path", "original_path", row)
+    originals = splittable(nominees.select("original_path").distinct())
     in_originals = (
         lake_rows.withColumnRenamed("file_path", "original_path")
-        .join(nominees.select("original_path").distinct(), "original_path", "left_semi")
+        .join(broadcast_if_small(originals), "original_path", "left_semi")
         .groupBy("original_path", row)
     )
     tally = ["original_path", "row", "count"]

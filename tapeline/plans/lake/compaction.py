@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tapeline.functions.bitmaps import block_of, mask_of
 from tapeline.functions.folders import folder_spelling, parent_folder, path_value, unescaped
+from tapeline.operators.lookups import broadcast_if_small
 from tapeline.schemas import LAKE_FILE
 from tapeline.session import checkpointed
 from tapeline.sources.folder import ParquetFolder
@@ -57,16 +59,29 @@ class Compaction:
     def report(self) -> DataFrame:
         """Describe each folder from the rewritten files, beside its number of files before."""
         rewritten = rows_with_paths(self._spark.read, self._target)
-        found = rewritten.groupBy(parent_folder("file_path").alias("location")).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("agg_trade_id").alias("trade_ids"),
-            F.min("trade_time").alias("min_trade_time"),
-            F.max("trade_time").alias("max_trade_time"),
+        # Ids are counted as bits of masks, which keeps the shuffle far smaller than the lake.
+        blocks = rewritten.groupBy("file_path", block_of("agg_trade_id")).agg(
+            mask_of("agg_trade_id"),
+            F.count("*").alias("rows"),
+            F.min("trade_time").alias("earliest"),
+            F.max("trade_time").alias("latest"),
+        )
+        located = blocks.withColumn("location", parent_folder("file_path"))
+        found = located.groupBy("location").agg(
+            F.sum("rows").alias("row_count"),
+            F.min("earliest").alias("min_trade_time"),
+            F.max("latest").alias("max_trade_time"),
             F.count_distinct("file_path").alias("files_after"),
         )
-        return self._folders.join(found, "location").select(
-            "folder", "files_before", *found.columns[1:]
+        ids = (
+            located.groupBy("location", "block")
+            .agg(F.bit_count(F.bit_or("mask")).alias("ids"))
+            .groupBy("location")
+            .agg(F.coalesce(F.sum("ids"), F.lit(0)).alias("trade_ids"))
         )
+        figures = ["row_count", "trade_ids", "min_trade_time", "max_trade_time", "files_after"]
+        described = self._folders.join(found, "location").join(ids, "location")
+        return described.select("folder", "files_before", *figures)
 
     def _plan(self, lake_rows: DataFrame, target_file_bytes: int) -> DataFrame:
         """Decide for each folder how many files it gets and where they are written."""
@@ -90,7 +105,7 @@ class Compaction:
         schema = StructType([*LAKE_FILE, *(StructField(key, StringType()) for key in partition_by)])
         # Each slot of a folder becomes one file, so a large folder is written by many tasks.
         slot = F.pmod(F.xxhash64("file_path", "agg_trade_id"), "slots")
-        rows = self._rows.join(folders, "folder").repartition("folder", slot)
+        rows = self._rows.join(broadcast_if_small(folders), "folder").repartition("folder", slot)
         output = ParquetFolder(
             self._spark, f"{self._target}/{root}", schema, partition_by, rebalance=False
         )

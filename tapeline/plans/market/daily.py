@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.amounts import exact_sum, floor_quotient, ratio, summand, units
 from tapeline.functions.columns import whole_quotient
 from tapeline.functions.times import DAY, MICROS, MINUTE, utc_date
+from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import previous, running_sum
 from tapeline.plans.market.trades import (
     clean_trades,
@@ -79,7 +80,7 @@ def volume_profile(curated: DataFrame, bins: int = 20) -> DataFrame:
     step = whole_quotient((F.col("price") - F.col("floor")) * bins, F.col("height"))
     bin_no = F.when(F.col("height") > 0, F.least(step, F.lit(bins - 1))).otherwise(0)
     profile = (
-        levels.join(ranges, SYMBOL_DAY)
+        levels.join(splittable(ranges), SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, bin_no.cast("int").alias("bin"))
         .agg(
             F.min("price").alias("low"),

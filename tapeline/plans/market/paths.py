@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.amounts import from_units, ratio, units
 from tapeline.functions.columns import whole_quotient
+from tapeline.operators.lookups import splittable
 from tapeline.operators.moves import find_moves
 from tapeline.operators.slices import previous, running_max, running_sum
 from tapeline.plans.market.trades import TRADE_ORDER, clean_trades, trade_slices
@@ -47,7 +48,7 @@ def max_drawdown(curated: DataFrame) -> DataFrame:
     recovery = F.when(place > F.col("trough.place"), F.col("trade_time"))
     return (
         landmarks.where(at_peak)
-        .join(troughs, "symbol")
+        .join(splittable(troughs), "symbol")
         .groupBy("symbol", "trough")
         .agg(F.min(summit).alias("peak_time"), F.min(recovery).alias("recovered_time"))
         .select(

@@ -97,7 +97,7 @@ def _examples(counts: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """Minimise the absolute error by least squares, reweighted with the errors of the last fit."""
     forecast = (F.col("last_hour") + F.col("by_market_usual")) / 2
-    if examples.where(F.col("actual") > 0).select("actual").distinct().limit(2).count() < 2:
+    if examples.where(F.col("actual") > 0).select("actual").distinct().count() < 2:
         return forecast
     regression = LinearRegression(
         labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"

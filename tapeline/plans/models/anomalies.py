@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, period_number
 from tapeline.operators.intervals import merge_intervals
+from tapeline.operators.lookups import splittable
 from tapeline.plans.market.trades import TRADE_ORDER, clean_trades
 from tapeline.session import checkpointed
 
@@ -37,7 +38,7 @@ def unusual_episodes(curated: DataFrame, period_seconds: int = 5 * MINUTE) -> Da
     periods = checkpointed(_measure(curated, period_seconds))
     evidence = F.explode(_evidence()).alias("kind", "score")
     flagged = checkpointed(
-        periods.join(_normal_trading(periods), "symbol")
+        periods.join(splittable(_normal_trading(periods)), "symbol")
         .select("*", evidence)
         .where(F.isnotnull("score"))
         .withColumns({"low": F.col("period"), "high": F.col("period")})

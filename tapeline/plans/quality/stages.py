@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.folders import folder_spelling
+from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import Slices, previous
 from tapeline.plans.feed.parsing import accepted_trades, parse_messages
 from tapeline.plans.topic.records import decoded_trades
@@ -63,7 +64,7 @@ def value_conflicts(sightings: DataFrame) -> DataFrame:
         .where(F.col("any_version") != F.col("all_versions"))
     )
     return (
-        versions.join(disputed, _KEY)
+        versions.join(splittable(disputed), _KEY)
         .withColumn("others", F.col("any_version") - F.col("stages"))
         .where(F.col("others") != 0)
         .withColumns({"held_by": _names("stages"), "lacking_in": _names("others")})

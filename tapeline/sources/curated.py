@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tapeline.functions.bitmaps import block_of, mask_of
 from tapeline.functions.folders import DEFAULT_PARTITION, unescaped
 from tapeline.functions.times import utc_month
 from tapeline.schemas import CURATED
@@ -64,10 +65,14 @@ class CuratedTable:
         """Read the table, or only ``files``. Filters on symbol and ``trade_month`` skip folders."""
         return _unguarded(self._folder.read(files).select(*self._folder.schema.names))
 
-    def read_with_files(self) -> DataFrame:
-        """Read the table with the address of each row's ``file``."""
-        file = unescaped("_metadata.file_path").alias("file")
-        return _unguarded(self._folder.read().select(*self._folder.schema.names, file))
+    def id_blocks(self) -> DataFrame:
+        """Sum up each ``file`` by symbol and ``block`` of ids: their ``mask`` and ``rows``."""
+        file = F.col("_metadata.file_path").alias("file")
+        blocks = self._folder.read().select("symbol", "agg_trade_id", file)
+        summed = blocks.groupBy("symbol", block_of("agg_trade_id"), "file").agg(
+            mask_of("agg_trade_id"), F.count("*").alias("rows")
+        )
+        return _unguarded(summed).withColumn("file", unescaped("file"))
 
     def stream(self) -> DataFrame:
         """Stream the table, taking each file once. Rewritten files count as new."""

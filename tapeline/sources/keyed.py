@@ -13,7 +13,8 @@ class KeyedTable:
     """Upserts on plain Parquet, at a cost that depends on the changes and not on the table.
 
     Each upsert appends its rows under a rising version, and readers see the newest row of each
-    key. Every ``fold_every`` versions the files are rewritten without the outdated rows.
+    key. Every ``fold_every`` versions the files are rewritten without the outdated rows. They are
+    ordered by ``sort_by``, so that a filter on those columns skips most of their content.
     """
 
     def __init__(
@@ -22,10 +23,11 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        sort_by: Sequence[str] = (),
         fold_every: int = 100,
     ) -> None:
         marks = [StructField("version", LongType()), StructField("retracted", BooleanType())]
-        self._folder = ParquetFolder(spark, path, StructType([*schema, *marks]))
+        self._folder = ParquetFolder(spark, path, StructType([*schema, *marks]), sort_by=sort_by)
         self._columns = schema.names
         self._keys = list(keys)
         self._fold_every = fold_every

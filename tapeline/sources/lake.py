@@ -8,6 +8,7 @@ from tapeline.functions.folders import DEFAULT_PARTITION, path_value, unescaped
 from tapeline.functions.times import date_and_hour, plausible_time
 from tapeline.schemas import LAKE_FILE, LAKE_TRADE
 from tapeline.sources.folder import ParquetFolder, Written, file_stream
+from tapeline.sources.storage import Storage
 
 PARTITION_COLUMNS = ("symbol", "date", "hour")
 # Where the symbol folders begin, below the storage root and in every ``file_path``.
@@ -19,6 +20,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
+        self._root = root
         self._folder = ParquetFolder(spark, f"{root}/{LAKE_FOLDER}", LAKE_TRADE, PARTITION_COLUMNS)
         self.path = self._folder.path
 
@@ -35,11 +37,11 @@ class Lake:
 
     def rows(self) -> DataFrame:
         """Read every file, even one outside the layout, with its ``file_path`` as a column."""
-        return rows_with_paths(self._spark.read, self.path, f"{LAKE_FOLDER}/")
+        return rows_with_paths(self._spark.read, self._root, LAKE_FOLDER)
 
     def stream_rows(self, max_files: int | None = None) -> DataFrame:
         """Stream :meth:`rows`, taking each file once."""
-        return rows_with_paths(file_stream(self._spark, max_files), self.path, f"{LAKE_FOLDER}/")
+        return rows_with_paths(file_stream(self._spark, max_files), self._root, LAKE_FOLDER)
 
 
 def with_date_and_hour(trades: DataFrame) -> DataFrame:
@@ -48,18 +50,17 @@ def with_date_and_hour(trades: DataFrame) -> DataFrame:
 
 
 def rows_with_paths(
-    reader: DataFrameReader | DataStreamReader, root: str, prefix: str = ""
+    reader: DataFrameReader | DataStreamReader, root: str, folder: str = ""
 ) -> DataFrame:
-    """Read all lake files under the qualified address ``root``.
+    """Read all lake files under ``folder`` of ``root``.
 
-    In ``file_path`` the root is replaced by ``prefix``, so no part of its own name can be mistaken
-    for a partition.
+    ``file_path`` is relative to the root, so no part of its name can be mistaken for a partition.
     """
     files = reader.schema(LAKE_FILE).parquet(
-        root, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        f"{root}/{folder}", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    depth = sum(1 for segment in root.split("/") if segment)
-    relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", prefix)
+    prefix = Storage(files.sparkSession, root).uri(root).rstrip("/") + "/"
+    relative = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
     return files.select(unescaped(relative).alias("file_path"), *LAKE_FILE.names)
 
 

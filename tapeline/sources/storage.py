@@ -29,6 +29,10 @@ class Storage:
         """Return ``path`` as an absolute address with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """Return ``path`` with its scheme and escapes, as Spark's file metadata spells it."""
+        return self._path(self.qualified(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Tell whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))

@@ -30,7 +30,8 @@ class MinuteCandles(StatefulView):
             .dropna()
         )
         super().__init__("minute_candles", first_sightings(trades, _TRADE), home)
-        self._table = KeyedTable(self.spark, self.table_path, _candles(trades).schema, _CANDLE)
+        schema = _candles(trades).schema
+        self._table = KeyedTable(self.spark, self.table_path, schema, _CANDLE, ["open_time"])
 
     def process(self, batch: Batch) -> Tally:
         with cached(_candles(batch.rows)) as fresh:

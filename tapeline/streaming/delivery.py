@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import Slices, running_min, running_sum
 from tapeline.plans.feed.parsing import accepted_trades, parse_messages
 from tapeline.plans.topic.records import decoded_trades
@@ -61,7 +62,8 @@ class DeliveryMatch(LiveView):
             recent = self._sightings.read().where(
                 F.col("micros").between(first - self._patience, until)
             )
-            with cached(recent.join(fresh.select(*_TRADE).distinct(), _TRADE, "semi")) as touched:
+            trades = splittable(fresh.select(*_TRADE).distinct())
+            with cached(recent.join(trades, _TRADE, "left_semi")) as touched:
                 changed = self._table.upsert(self._count(touched), batch.number, batch.write_id)
         return Tally(seen, changed)
 

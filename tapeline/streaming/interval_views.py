@@ -31,7 +31,7 @@ class IntervalView(LiveView):
         super().__init__(source, home)
         numbers = ", ".join(f"{name} long" for name in ("low", "high", *self.measures))
         schema = StructType.fromDDL(f"symbol string, {numbers}")
-        self._table = KeyedTable(self.spark, self.table_path, schema, _IDENTITY)
+        self._table = KeyedTable(self.spark, self.table_path, schema, _IDENTITY, sort_by=["high"])
         self._reach = reach
 
     @abstractmethod

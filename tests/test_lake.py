@@ -80,7 +80,7 @@ def test_compaction_keeps_every_row_in_its_folder_even_if_interrupted(spark, dat
     report = jobs.lake_compaction(spark, data_dir, str(tmp_path))
 
     assert differences(report, run_sql(FOLDERS_AS_ONE_FILE_EACH, data_dir)) == []
-    rewritten = rows_with_paths(spark.read, f"file:{tmp_path}")
+    rewritten = rows_with_paths(spark.read, str(tmp_path))
     given = read_table(spark, data_dir, "lake_rows")
     assert tuples(rewritten, *LAKE_FILE.names) == tuples(given, *LAKE_FILE.names)
 

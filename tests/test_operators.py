@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import graphs, intervals
 from tapeline.operators.correlation import pairwise_correlations
-from tapeline.operators.lookups import broadcast_if_small
+from tapeline.operators.lookups import broadcast_if_small, splittable
 from tapeline.operators.moves import find_moves
 from tapeline.operators.slices import SLICES_SETTING, Slices
 from tapeline.operators.smoothing import decayed_sums
@@ -156,3 +156,13 @@ def test_only_a_lookup_within_the_bound_is_broadcast(spark, configure):
 
     assert "Broadcast" in plan(10)
     assert "Broadcast" not in plan(9)
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(40_000, numPartitions=8).withColumn("key", F.least("id", F.lit(800)))
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id"), F.max("count"))
+    assert max(task[1] for task in tasks.collect()) <= 10_000
