@@ -12,13 +12,16 @@ from pathlib import Path
 _SHARED = {path.stem: path for path in sorted(Path(__file__).parent.glob("*.sql"))}
 
 
-def crosscheck_sql(job: Callable) -> str | None:
-    """Return the complete statement for ``job``, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
+def crosscheck_sql(job: Callable, name: str | None = None) -> str | None:
+    """Return the complete statement for ``job``, or None if SQL cannot state its result.
 
+    For such a job, ``name`` picks a statement beside it that gives the exact part of the result.
+    """
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{name or job.__name__}.sql"
+    return _with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
 
-def with_definitions(statement: str) -> str:
+
+def _with_definitions(statement: str) -> str:
     """Prefix ``statement`` with the shared definitions that it uses, directly or not."""
     definitions: dict[str, str] = {}
 

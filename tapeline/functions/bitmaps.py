@@ -7,21 +7,32 @@ cost nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapeline.functions.columns import ColumnOrName, column
+
 BLOCK_SIZE = 64
 
 
-def block_of(number: str) -> Column:
+def block_of(number: ColumnOrName) -> Column:
     """Select, as ``block``, the first number of the block that holds ``number``."""
-    return F.col(number).bitwiseAND(-BLOCK_SIZE).alias("block")
+    return column(number).bitwiseAND(-BLOCK_SIZE).alias("block")
+
+
+def mask_of(number: ColumnOrName, name: str = "mask") -> Column:
+    """Aggregate the numbers of one block into a mask; nulls add nothing."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place(number))
+    return F.bit_or(F.coalesce(bit, F.lit(0))).alias(name)
 
 
-def mask_of(number: str) -> Column:
-    """Aggregate the numbers of one block into its ``mask``."""
-    place = F.col(number).bitwiseAND(BLOCK_SIZE - 1).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("mask")
+def holds(mask: ColumnOrName, number: ColumnOrName) -> Column:
+    """Tell whether ``number`` is in the ``mask`` of its block; a null mask holds nothing."""
+    return F.getbit(mask, _place(number)).eqNullSafe(1)
 
 
-def set_places(mask: str) -> Column:
+def set_places(mask: ColumnOrName) -> Column:
     """List the places of the bits that are set in ``mask``, lowest first."""
     every_place = F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))
     return F.filter(every_place, lambda place: F.getbit(mask, place) == 1)
+
+
+def _place(number: ColumnOrName) -> Column:
+    return column(number).bitwiseAND(BLOCK_SIZE - 1).cast("int")

@@ -78,14 +78,21 @@ def _is_reached(high: Column, reach: int) -> Column:
     return F.col("low").cast("decimal(20,0)") - high <= reach
 
 
-def holes(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """List the intervals that lie between each key's disjoint, non-touching intervals."""
-    paired = Slices(merged, keys, ["low"]).scan(merged, before=previous("high"))
-    return paired.where(F.isnotnull("before")).select(
-        *keys, (F.col("before") + 1).alias("low"), (F.col("low") - 1).alias("high")
+def holes(disjoint: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """List the intervals that lie between each key's disjoint intervals."""
+    paired = Slices(disjoint, keys, ["low"]).scan(disjoint, before=previous("high"))
+    start = F.col("before") + 1
+    return paired.where(start < F.col("low")).select(
+        *keys, start.alias("low"), (F.col("low") - 1).alias("high")
     )
 
 
+def gap_columns() -> list[Column]:
+    """Present a hole as a gap in ids. ``missing`` is null beyond 64 bits."""
+    missing = F.try_add(F.try_subtract("high", "low"), F.lit(1)).alias("missing")
+    return [F.col("low").alias("gap_start"), F.col("high").alias("gap_end"), missing]
+
+
 def join_containing(
     points: DataFrame, point: str, intervals: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup of short rows for broadcast, after counting them.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast if its rows, measured as JSON, take at most ``max_bytes``.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= max_bytes else splittable(lookup)
 
 
 def splittable(summary: DataFrame) -> DataFrame:

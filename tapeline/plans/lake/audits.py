@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.bitmaps import block_of, holds, mask_of
 from tapeline.functions.folders import path_value
 from tapeline.functions.times import HOUR, period_start, plausible_time, utc_date, utc_hour
 from tapeline.operators.lookups import broadcast_if_small, splittable
@@ -66,7 +67,7 @@ def _differing_files(lake_rows: DataFrame, nominees: DataFrame) -> DataFrame:
     row = F.struct(*LAKE_FILE.names).alias("row")
     copied_rows = lake_rows.join(broadcast_if_small(nominees), "file_path")
     in_copies = copied_rows.groupBy("file_path", "original_path", row)
-    originals = splittable(nominees.select("original_path").distinct())
+    originals = nominees.select("original_path").distinct()
     in_originals = (
         lake_rows.withColumnRenamed("file_path", "original_path")
         .join(broadcast_if_small(originals), "original_path", "left_semi")
@@ -80,10 +81,10 @@ def load_status(lake_rows: DataFrame, curated: DataFrame) -> DataFrame:
     """Tell for each file how many of its rows have a trade with their key in the curated table."""
     loaded_id = F.coalesce("agg_trade_id", F.lit(0)).alias("agg_trade_id")
     wanted = lake_rows.groupBy("file_path", loaded_id).agg(
-        F.count("*").alias("count"), F.max("ingestion_time").alias("newest_ingestion")
+        F.count("*").alias("count"), F.max("ingestion_time").alias("ingestion_time")
     )
-    stored = curated.select("symbol", "agg_trade_id").distinct().withColumn("found", F.lit(True))
-    row_count, found_rows = F.sum("count"), _rows_where(F.col("found"))
+    stored = curated.groupBy("symbol", block_of("agg_trade_id")).agg(mask_of("agg_trade_id"))
+    row_count, found_rows = F.sum("count"), _rows_where(holds("mask", "agg_trade_id"))
     status = (
         F.when(found_rows == row_count, "loaded")
         .when(found_rows == 0, "pending")
@@ -91,12 +92,13 @@ def load_status(lake_rows: DataFrame, curated: DataFrame) -> DataFrame:
     )
     return (
         with_path_symbol(wanted)
-        .join(stored, ["symbol", "agg_trade_id"], "left")
+        .withColumn("block", block_of("agg_trade_id"))
+        .join(splittable(stored), ["symbol", "block"], "left")
         .groupBy("file_path", "symbol")
         .agg(
             row_count.alias("row_count"),
             found_rows.alias("found_rows"),
             status.alias("status"),
-            F.max("newest_ingestion").alias("newest_ingestion"),
+            F.max("ingestion_time").alias("newest_ingestion"),
         )
     )

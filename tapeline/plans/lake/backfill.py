@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.bitmaps import block_of, holds, mask_of
 from tapeline.functions.folders import folder_spelling
 from tapeline.plans.topic.records import decoded_trades
 from tapeline.schemas import TRADE, RecordSchema
@@ -18,11 +19,15 @@ def missing_trades(decoded: DataFrame, lake_rows: DataFrame) -> DataFrame:
         decoded.groupBy("agg_trade_id", "symbol")
         .agg(F.min(F.struct(precedence, F.struct(*fields).alias("trade"))).alias("first"))
         .select("symbol", "agg_trade_id", "first.trade.*")
-        .withColumn("folder", folder_spelling("symbol"))
+        .withColumns({"folder": folder_spelling("symbol"), "block": block_of("agg_trade_id")})
     )
-    held = with_path_symbol(lake_rows).select(F.col("symbol").alias("folder"), "agg_trade_id")
-    missing = offered.join(held.distinct(), ["folder", "agg_trade_id"], "left_anti")
-    return missing.select(*TRADE.names)
+    held = (
+        with_path_symbol(lake_rows)
+        .groupBy(F.col("symbol").alias("folder"), block_of("agg_trade_id"))
+        .agg(mask_of("agg_trade_id"))
+    )
+    looked_up = offered.join(held, ["folder", "block"], "left")
+    return looked_up.where(~holds("mask", "agg_trade_id")).select(*TRADE.names)
 
 
 def backfill(lake: Lake, records: DataFrame, schema: RecordSchema | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ class Compaction:
             located.groupBy("location", "block")
             .agg(F.bit_count(F.bit_or("mask")).alias("ids"))
             .groupBy("location")
-            .agg(F.coalesce(F.sum("ids"), F.lit(0)).alias("trade_ids"))
+            .agg(F.sum("ids").alias("trade_ids"))
         )
         figures = ["row_count", "trade_ids", "min_trade_time", "max_trade_time", "files_after"]
         described = self._folders.join(found, "location").join(ids, "location")

@@ -112,10 +112,10 @@ def conversion_routes(curated: DataFrame, markets: DataFrame, home: str = HOME_A
     dates = traded.select("date").distinct()
     routes = shortest_routes(links, dates.withColumn("node", F.lit(home)), ["date"])
 
-    listed = markets.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
-    # The listing does not grow with trading, and the result has a row for each of its assets.
-    with_assets = dates.withColumn("assets", listed.agg(F.collect_set("asset")).scalar())
-    wanted = with_assets.select("date", F.explode("assets").alias("node"))
+    assets = markets.select(F.explode(F.array("base_asset", "quote_asset")).alias("node"))
+    # The calendar bounds the list of dates, however much is traded.
+    dated = assets.distinct().withColumn("dates", dates.agg(F.collect_set("date")).scalar())
+    wanted = dated.select(F.explode("dates").alias("date"), "node")
     return wanted.join(routes, ["date", "node"], "left").select(
         "date",
         F.col("node").alias("asset"),

@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.slices import Slices, previous
+from tapeline.operators.intervals import gap_columns, holes, number_runs
+from tapeline.operators.lookups import broadcast_if_small
+from tapeline.session import checkpointed
 
 
 def id_gaps(curated: DataFrame) -> DataFrame:
-    """List the ranges of ids that each symbol lacks, with the trade times on both sides."""
-    ids = curated.groupBy("symbol", "agg_trade_id").agg(F.min("trade_time").alias("time_after"))
-    paired = Slices(curated, ["symbol"], ["agg_trade_id"]).scan(
-        ids, id_before=previous("agg_trade_id"), time_before=previous("time_after")
+    """List the ranges of ids that each symbol lacks, with the trade times on both sides.
+
+    The gaps are found among runs of ids rather than rows; a second scan fetches the times.
+    """
+    runs = checkpointed(number_runs(curated, ["symbol"], "agg_trade_id"))
+    trade_id, low, high = F.col("agg_trade_id"), F.col("low"), F.col("high")
+    neighbours = checkpointed(
+        holes(runs, ["symbol"]).withColumn("agg_trade_id", F.explode(F.array(low - 1, high + 1)))
     )
-    gap_start, gap_end = F.col("id_before") + 1, F.col("agg_trade_id") - 1
-    return paired.where(gap_start < F.col("agg_trade_id")).select(
-        "symbol",
-        gap_start.alias("gap_start"),
-        gap_end.alias("gap_end"),
-        F.try_subtract("agg_trade_id", gap_start).alias("missing"),
-        "time_before",
-        "time_after",
+    return (
+        curated.join(broadcast_if_small(neighbours), ["symbol", "agg_trade_id"])
+        .groupBy("symbol", *gap_columns())
+        .agg(
+            F.min(F.when(trade_id < low, F.col("trade_time"))).alias("time_before"),
+            F.min(F.when(trade_id > high, F.col("trade_time"))).alias("time_after"),
+        )
     )
 
 

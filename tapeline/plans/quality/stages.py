@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.bitmaps import block_of, mask_of, set_places
 from tapeline.functions.folders import folder_spelling
 from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import Slices, previous
@@ -46,12 +47,27 @@ def stage_sightings(
 
 def reconcile(sightings: DataFrame) -> DataFrame:
     """Count each symbol's trades by the combination of stages that hold them."""
-    flags = [_includes("stages", stage).alias(f"in_{stage}") for stage in STAGES]
-    combinations = _holders(sightings, *_KEY).groupBy("symbol", *flags)
-    return combinations.agg(
-        F.count("*").alias("trades"),
-        F.min("agg_trade_id").alias("min_id"),
-        F.max("agg_trade_id").alias("max_id"),
+    masks = [
+        mask_of(F.when(_includes("stages", stage), F.col("agg_trade_id")), stage)
+        for stage in STAGES
+    ]
+    blocks = sightings.groupBy("symbol", block_of("agg_trade_id")).agg(*masks)
+    # A combination has the ids that are in the masks of its stages and in none of the others.
+    terms = [
+        F.when(_includes("stages", stage), F.col(stage)).otherwise(F.bitwise_not(stage))
+        for stage in STAGES
+    ]
+    return (
+        blocks.withColumn("stages", F.explode(F.lit(list(range(1, 2 ** len(STAGES))))))
+        .withColumn("mask", reduce(lambda ids, term: ids.bitwiseAND(term), terms))
+        .where(F.col("mask") != 0)
+        .withColumn("places", set_places("mask"))
+        .groupBy("symbol", *(_includes("stages", stage).alias(f"in_{stage}") for stage in STAGES))
+        .agg(
+            F.sum(F.size("places")).alias("trades"),
+            F.min(F.col("block") + F.array_min("places")).alias("min_id"),
+            F.max(F.col("block") + F.array_max("places")).alias("max_id"),
+        )
     )
 
 

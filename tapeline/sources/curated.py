@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tapeline.functions.bitmaps import block_of, mask_of
-from tapeline.functions.folders import DEFAULT_PARTITION, unescaped
+from tapeline.functions.folders import DEFAULT_PARTITION, folder_spelling, unescaped
 from tapeline.functions.times import utc_month
 from tapeline.schemas import CURATED
 from tapeline.sources.folder import ParquetFolder, Written, file_stream
@@ -84,13 +84,12 @@ class CuratedTable:
 
     def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
         """Read a symbol's trades from ``start`` until before ``end``, opening no other folder."""
-        last_instant = end - timedelta(microseconds=1)
-        wanted = (
-            (F.col("symbol") == symbol)
-            & F.col("trade_month").between(utc_month(F.lit(start)), utc_month(F.lit(last_instant)))
-            & F.col("trade_time").between(start, last_instant)
-        )
-        return self.read().where(wanted).drop("trade_month")
+        spelled = self._spark.range(1).select(folder_spelling(_guarded(F.lit(symbol)))).first()[0]
+        folder = f"{self.path}/symbol={spelled}"
+        rows = self.read([folder] if self._folder.storage.exists(folder) else [])
+        first, last = F.lit(start), F.lit(end - timedelta(microseconds=1))
+        in_months = F.col("trade_month").between(utc_month(first), utc_month(last))
+        return rows.where(in_months & F.col("trade_time").between(first, last)).drop("trade_month")
 
     def _create_in_catalog(self) -> None:
         names = {"database": self.name.rpartition(".")[0], "table": self.name}
@@ -115,10 +114,13 @@ class CuratedTable:
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
-    symbol = F.col("symbol")
+    month = utc_month("trade_time")
+    return rows.withColumns({"symbol": _guarded(F.col("symbol")), "trade_month": month})
+
+
+def _guarded(symbol: Column) -> Column:
     ambiguous = symbol.isin("", DEFAULT_PARTITION) | symbol.startswith(_GUARD)
-    guarded = F.when(ambiguous, F.concat(F.lit(_GUARD), symbol)).otherwise(symbol)
-    return rows.withColumns({"symbol": guarded, "trade_month": utc_month("trade_time")})
+    return F.when(ambiguous, F.concat(F.lit(_GUARD), symbol)).otherwise(symbol)
 
 
 def _unguarded(stored: DataFrame) -> DataFrame:

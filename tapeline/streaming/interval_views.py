@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.functions.times import MICROS, period_start
-from tapeline.operators.intervals import Measures, holes, merge_intervals, number_runs
+from tapeline.operators.intervals import Measures, gap_columns, holes, merge_intervals, number_runs
 from tapeline.plans.topic.records import decoded_trades
 from tapeline.session import cached
 from tapeline.sources.keyed import KeyedTable
@@ -112,10 +112,5 @@ class OpenGaps(IntervalView):
         return number_runs(decoded_trades(rows), ["symbol"], "agg_trade_id")
 
     def read(self) -> DataFrame:
-        """Read the gaps as of the last finished batch. ``missing`` is null beyond 64 bits."""
-        return holes(self._table.read(), ["symbol"]).select(
-            "symbol",
-            F.col("low").alias("gap_start"),
-            F.col("high").alias("gap_end"),
-            F.try_add(F.try_subtract("high", "low"), F.lit(1)).alias("missing"),
-        )
+        """Read the gaps as of the last finished batch."""
+        return holes(self._table.read(), ["symbol"]).select("symbol", *gap_columns())

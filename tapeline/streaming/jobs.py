@@ -1,6 +1,7 @@
 """Run a streaming job over all that a data directory holds, and return what it has stored.
 
 Given the same ``work_dir`` again, a job resumes from its checkpoint and takes only new files.
+To keep the stages running until they are stopped, see :mod:`tapeline.streaming.ingestion`.
 """
 
 from pyspark.errors import StreamingQueryException

@@ -3,7 +3,6 @@
 import json
 import time
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -146,10 +145,6 @@ def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(rows, column)]
 
 
-def bag(rows: DataFrame, *columns: str) -> Counter:
-    return Counter(tuples(rows, *columns))
-
-
 def data_files(folder: Path) -> list[Path]:
     """List the Parquet files that a reader of ``folder`` sees."""
     return sorted(

@@ -25,6 +25,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """Return the result of :func:`run_sql` as tuples."""
+    return list(zip(*run_sql(statement, data_dir).to_pydict().values()))
+
+
 def differences(result: DataFrame, expected: pa.Table, limit: int = 5) -> list[str]:
     """Describe the first differences in columns, types or rows. Row order does not matter."""
     actual = result.toArrow()

@@ -56,6 +56,15 @@ def test_a_range_read_opens_no_file_of_another_symbol_or_month(spark, table, tmp
     assert values(found, "agg_trade_id") == [0, 2]
 
 
+def test_a_range_read_finds_symbols_that_folder_names_mangle(spark, table):
+    symbols = ["", "~", "007", "x=y:{z}*[?] ä/%"]
+    table.append(curated(spark, *(curated_row(symbol=symbol) for symbol in symbols)))
+    span = moment(START_MS), moment(START_MS + 1)
+    for symbol in symbols:
+        assert values(table.read_range(symbol, *span), "symbol") == [symbol]
+    assert table.read_range("7", *span).isEmpty()
+
+
 def test_sql_users_see_every_append_and_opening_again_harms_nothing(spark, tmp_path):
     name, path = f"test_{uuid.uuid4().hex}.trades", str(tmp_path / "trades")
     for count, symbol in enumerate(["A", "A", "B"], start=1):

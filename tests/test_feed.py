@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tapeline.crosscheck import with_definitions
+from tapeline.crosscheck import crosscheck_sql
 from tapeline.plans.feed import drift, jobs, subscriptions
 from tapeline.plans.feed.parsing import FEED_FIELDS, accepted_trades, parse_messages
 from tapeline.schemas import TRADE
@@ -103,7 +103,7 @@ def test_the_batch_job_stamps_every_valid_message_with_its_own_clock(spark, data
     trades = jobs.feed_parse_batch(spark, data_dir)
     stamps = {row.ingestion_time for row in trades.collect()}
     assert before <= min(stamps) <= max(stamps) <= time.time_ns() // 1_000_000
-    statement = with_definitions("SELECT * EXCLUDE (received_at, ingestion_time) FROM feed_trades")
+    statement = crosscheck_sql(jobs.feed_parse_batch, "trades_without_stamp")
     assert differences(trades.drop("ingestion_time"), run_sql(statement, data_dir)) == []
 
 

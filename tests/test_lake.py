@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from tapeline.crosscheck import crosscheck_sql
 from tapeline.plans.lake import jobs
 from tapeline.plans.lake.backfill import backfill
 from tapeline.plans.lake.compaction import BYTES_PER_ROW
@@ -22,19 +23,6 @@ from tests.builders import (
 from tests.compare import differences, run_sql
 from tests.crashes import crash_before
 
-FOLDERS_AS_ONE_FILE_EACH = """
-    SELECT
-        regexp_extract(file_path, '^(.*)/', 1) AS folder,
-        count(DISTINCT file_path) AS files_before,
-        count(*) AS row_count,
-        count(DISTINCT agg_trade_id) AS trade_ids,
-        min(trade_time) AS min_trade_time,
-        max(trade_time) AS max_trade_time,
-        1::BIGINT AS files_after
-    FROM lake_rows
-    GROUP BY folder
-"""
-
 
 def test_symbol_date_and_hour_are_in_the_path_only(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
@@ -79,7 +67,8 @@ def test_compaction_keeps_every_row_in_its_folder_even_if_interrupted(spark, dat
         jobs.lake_compaction(spark, data_dir, str(tmp_path))
     report = jobs.lake_compaction(spark, data_dir, str(tmp_path))
 
-    assert differences(report, run_sql(FOLDERS_AS_ONE_FILE_EACH, data_dir)) == []
+    statement = crosscheck_sql(jobs.lake_compaction, "folders_as_one_file_each")
+    assert differences(report, run_sql(statement, data_dir)) == []
     rewritten = rows_with_paths(spark.read, str(tmp_path))
     given = read_table(spark, data_dir, "lake_rows")
     assert tuples(rewritten, *LAKE_FILE.names) == tuples(given, *LAKE_FILE.names)
@@ -87,8 +76,9 @@ def test_compaction_keeps_every_row_in_its_folder_even_if_interrupted(spark, dat
 
 def test_a_folder_beyond_the_target_size_is_split(spark, tmp_path):
     folder = "lake/trades/symbol=A/date=2024-12-30/hour=0"
-    add_rows(tmp_path, "lake_rows", [lake_row(f"{folder}/{n % 50}.parquet", n) for n in range(9_000)])
+    rows = [lake_row(f"{folder}/{number % 50}.parquet", number) for number in range(9_000)]
+    add_rows(tmp_path, "lake_rows", rows)
     report = jobs.lake_compaction(spark, str(tmp_path), target_file_bytes=1_500 * BYTES_PER_ROW)
-    ((files_before, files_after, rows),) = tuples(report, "files_before", "files_after", "row_count")
-    assert (files_before, rows) == (50, 9_000)
-    assert 1 < files_after <= 6
+    (described,) = report.collect()
+    assert (described.files_before, described.row_count) == (50, 9_000)
+    assert 1 < described.files_after <= 6

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tapeline.crosscheck import crosscheck_sql, with_definitions
+from tapeline.crosscheck import crosscheck_sql
 from tapeline.streaming import jobs
 from tests.builders import SECOND, START_MS, add_rows, curated_row, topic_record, trade, tuples
-from tests.compare import differences, run_sql
+from tests.compare import differences, run_sql, sql_rows
 from tests.crashes import crash_before_batch_is_done
 
 INPUTS = {
@@ -50,13 +50,11 @@ def test_repeated_trades_are_dropped_across_batches_and_crashes(spark, awkward_d
     job = jobs.stream_dedup_trades
     result = run_in_two_batches(spark, job, ["topic_records"], awkward_dir, tmp_path)
 
-    def decoded(columns: list[str]):
-        statement = f"SELECT DISTINCT {', '.join(columns)} FROM topic_trades"
-        return run_sql(with_definitions(statement), awkward_dir)
-
-    content = result.drop("ingestion_time")
-    assert differences(content, decoded(content.columns)) == []
-    assert set(tuples(result)) <= set(zip(*decoded(result.columns).to_pydict().values()))
+    expected = sql_rows(crosscheck_sql(job, "trades_with_all_receipts"), awkward_dir)
+    receipts = {row[:-1]: row[-1] for row in expected}
+    for row in tuples(result):
+        assert row[-1] in receipts.pop(row[:-1])
+    assert receipts == {}
 
 
 def test_late_ids_split_shrink_and_close_a_gap(spark, tmp_path):

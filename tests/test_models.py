@@ -6,30 +6,21 @@ import random
 import numpy as np
 import pytest
 
-from tapeline.crosscheck import with_definitions
+from tapeline.crosscheck import crosscheck_sql
 from tapeline.plans.models import jobs
 from tapeline.plans.models.activity import backtest_activity
 from tapeline.plans.models.anomalies import unusual_episodes
 from tapeline.plans.models.taker_side import backtest_taker_side
 from tests.builders import DAY, HOUR, MINUTE, SECOND, START_MS, curated_row, frame, moment, tuples
-from tests.compare import differences, run_sql
+from tests.compare import differences, run_sql, sql_rows
 
 SPLIT_MS = START_MS + DAY
-HOURLY_TRAITS = """
-    SELECT
-        symbol,
-        date_trunc('hour', trade_time) AS hour_start,
-        ln(count(*)) AS log_trades,
-        ln(max(price)::DOUBLE / min(price)::DOUBLE) AS log_range,
-        sum(if(is_buyer_maker, 0, quantity))::DOUBLE / sum(quantity)::DOUBLE AS buy_share
-    FROM trades SEMI JOIN markets USING (symbol)
-    GROUP BY ALL
-"""
 
 
 def test_the_taker_side_model_beats_the_usual_share(spark, larger_dir, tmp_path):
     scored = jobs.next_taker_side_model(spark, larger_dir, str(tmp_path)).collect()
-    trades = run_sql(with_definitions("SELECT * FROM trades"), larger_dir).to_pandas()
+    statement = crosscheck_sql(jobs.next_taker_side_model, "taker_sides")
+    trades = run_sql(statement, larger_dir).to_pandas()
     is_training = trades["trade_time"] < jobs.TRAIN_UNTIL
     held_out = trades.loc[~is_training, ["symbol", "agg_trade_id", "is_buyer_maker"]]
     assert sorted(row[:3] for row in scored) == sorted(held_out.itertuples(index=False))
@@ -62,11 +53,8 @@ def test_a_side_never_informs_its_own_or_an_earlier_prediction(spark):
 
 
 def test_the_activity_forecast_keeps_up_with_both_baselines(spark, larger_dir, tmp_path):
-    statement = """
-        SELECT symbol, floor(epoch(trade_time) / 3600)::BIGINT, count(DISTINCT agg_trade_id)
-        FROM raw_trades GROUP BY ALL
-    """
-    counts = {row[:2]: row[2] for row in zip(*run_sql(statement, larger_dir).to_pydict().values())}
+    statement = crosscheck_sql(jobs.hourly_activity_forecast, "hourly_trade_counts")
+    counts = {(symbol, hour): count for symbol, hour, count in sql_rows(statement, larger_dir)}
     first = SPLIT_MS // HOUR
     forecasts = tuples(jobs.hourly_activity_forecast(spark, larger_dir, str(tmp_path)))
     assert len(forecasts) == 24 * len({symbol for symbol, hour in counts if hour < first})
@@ -77,7 +65,8 @@ def test_the_activity_forecast_keeps_up_with_both_baselines(spark, larger_dir, t
         assert actual == counts.get((symbol, hour), 0)
         assert 0 <= forecast < math.inf
         mean = np.mean([counts.get((symbol, past), 0) for past in range(first - 96, first)])
-        errors.append(np.abs(np.array([forecast, counts.get((symbol, hour - 1), 0), mean]) - actual))
+        last_hour = counts.get((symbol, hour - 1), 0)
+        errors.append([abs(guess - actual) for guess in (forecast, last_hour, mean)])
     model, *baselines = np.mean(errors, axis=0)
     assert model <= 1.15 * min(baselines)
     (reported,) = tuples(spark.read.parquet(str(tmp_path / "errors")))
@@ -101,7 +90,7 @@ def test_an_hour_never_informs_its_own_or_an_earlier_forecast(spark):
 
 def test_regimes_are_tight_clusters_of_the_hourly_traits(spark, data_dir):
     regimes = jobs.market_regime_clusters(spark, data_dir)
-    traits = run_sql(with_definitions(HOURLY_TRAITS), data_dir)
+    traits = run_sql(crosscheck_sql(jobs.market_regime_clusters, "hourly_traits"), data_dir)
     assert differences(regimes.drop("regime"), traits) == []
 
     hours = regimes.drop("symbol", "hour_start").toPandas()

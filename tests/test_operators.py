@@ -150,12 +150,12 @@ def test_routes_take_the_fewest_links_and_then_the_least_names(spark):
 def test_only_a_lookup_within_the_bound_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
-    def plan(max_rows: int) -> str:
-        lookup = broadcast_if_small(spark.range(10), max_rows)
+    def plan(rows: int) -> str:
+        lookup = broadcast_if_small(spark.range(rows), max_bytes=9 * len('{"id":0}'))
         return physical_plan(spark.range(99).join(lookup, "id"))
 
-    assert "Broadcast" in plan(10)
-    assert "Broadcast" not in plan(9)
+    assert "Broadcast" in plan(9)
+    assert "Broadcast" not in plan(10)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure):

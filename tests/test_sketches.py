@@ -6,19 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.crosscheck import with_definitions
+from tapeline.crosscheck import crosscheck_sql
 from tapeline.plans.market import jobs
 from tapeline.sources.tables import read_table
 from tests.builders import DAY, START_MS
-from tests.compare import run_sql
-
-EXACT_DISTINCT_TRADES = """
-    SELECT
-        ['symbol_date', 'symbol', 'date', 'all'][grouping(symbol, day) + 1], symbol, day,
-        count(*), count(DISTINCT (symbol, agg_trade_id))
-    FROM (SELECT *, trade_time::DATE AS day FROM raw_trades)
-    GROUP BY CUBE (symbol, day)
-"""
+from tests.compare import sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +34,9 @@ def crowded_dir(spark, awkward_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def sizes(crowded_dir) -> dict[tuple[str, str], list]:
     """The usable quantities of each symbol and period, in rising order."""
-    statement = "SELECT symbol, trade_time::DATE::VARCHAR, quantity::DECIMAL(18, 8) FROM usable"
-    rows = run_sql(with_definitions(statement), crowded_dir)
+    statement = crosscheck_sql(jobs.approx_trade_size_quantiles, "usable_trade_sizes")
     groups = defaultdict(list)
-    for symbol, day, quantity in zip(*rows.to_pydict().values()):
+    for symbol, day, quantity in sql_rows(statement, crowded_dir):
         groups[symbol, day].append(quantity)
         groups[symbol, "all"].append(quantity)
     return {group: sorted(quantities) for group, quantities in groups.items()}
@@ -66,8 +57,8 @@ def test_quantiles_are_real_sizes_close_to_their_rank(spark, crowded_dir, sizes)
 
 
 def test_distinct_counts_are_within_three_percent(spark, crowded_dir):
-    counted = zip(*run_sql(EXACT_DISTINCT_TRADES, crowded_dir).to_pydict().values())
-    exact = {row[:3]: row[3:] for row in counted}
+    statement = crosscheck_sql(jobs.approx_distinct_trades, "exact_distinct_trades")
+    exact = {row[:3]: row[3:] for row in sql_rows(statement, crowded_dir)}
     estimates = jobs.approx_distinct_trades(spark, crowded_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
