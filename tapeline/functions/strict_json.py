@@ -41,6 +41,12 @@ def typed(value: ColumnOrName, sql_type: str) -> Column:
     )
 
 
+def numeric(value: ColumnOrName) -> Column:
+    """Unwrap a variant that was sent as any number to a double; otherwise null."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+
+
 def json_type(variant_schema: Column) -> Column:
     """Name the JSON type that a result of ``schema_of_variant`` stands for."""
     return (

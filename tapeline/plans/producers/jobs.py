@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.plans.producers import logs, outages
+from tapeline.plans.producers import logs, outages, reconnects
 from tapeline.plans.quality.completeness import id_gaps
 from tapeline.sources.tables import read_table
 
@@ -17,6 +17,11 @@ def connection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.connection_outages(read_table(spark, data_dir, "producer_logs"))
 
 
+def reconnect_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each producer waits as long as it should before reconnecting."""
+    return reconnects.backoff_audit(read_table(spark, data_dir, "producer_logs"))
+
+
 def gaps_during_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which gaps in trade ids coincide with a lost connection and which are unexplained."""
     return outages.explain_gaps(

@@ -2,42 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import evaluated_once
-from tapeline.functions.strict_json import member, typed, with_document
+from tapeline.functions.strict_json import member, numeric, typed, with_document
 from tapeline.functions.times import HOUR, period_start
 
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?Z\z"
 
 
-def log_events(logs: DataFrame, events: Sequence[str]) -> DataFrame:
-    """Parse the lines that report one of ``events`` into ``event``, ``logged_at`` and ``error``.
+def log_events(
+    logs: DataFrame, events: Sequence[str], texts: Sequence[str] = (), numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Parse the lines that report one of ``events`` into ``event``, ``logged_at`` and fields.
 
     A line counts once however often it was shipped, and only if it is a strict JSON object with a
-    valid UTC timestamp.
+    valid UTC timestamp. The fields in ``texts`` and ``numbers`` are null unless of that type.
     """
     # A line can name an event only by containing it or by escaping part of it.
     candidates = logs.where(F.col("line").rlike("|".join([*events, r"\\"])))
-
-    def text(key: str) -> Column:
-        return typed(member("document", key), "string").alias(key)
-
-    entry = evaluated_once(F.struct(text("event"), text("timestamp"), text("error")))
-    stamp = F.col("entry.timestamp")
+    strings = ["event", "timestamp", *texts]
+    entry = F.struct(
+        *(typed(member("document", key), "string").alias(key) for key in strings),
+        *(numeric(member("document", key)).alias(key) for key in numbers),
+    )
+    stamp = F.col("timestamp")
     return (
         with_document(candidates, "line", "document")
-        .withColumn("entry", entry)
-        .select(
-            "line_id",
-            "process_id",
-            "config_id",
-            "entry.event",
-            F.when(stamp.rlike(_TIMESTAMP), stamp.try_cast("timestamp")).alias("logged_at"),
-            "entry.error",
-        )
+        .withColumn("entry", evaluated_once(entry))
+        .select("line_id", "process_id", "config_id", "entry.*")
+        .withColumn("logged_at", F.when(stamp.rlike(_TIMESTAMP), stamp.try_cast("timestamp")))
         .where(F.col("event").isin(*events) & F.isnotnull("logged_at"))
+        .drop("timestamp")
         .distinct()
     )
 
@@ -52,7 +49,7 @@ def delivery_report(logs: DataFrame) -> DataFrame:
     hour_start = period_start("logged_at", HOUR).alias("hour_start")
     error = F.when(F.col("event") != outcomes["delivered"], F.col("error")).alias("error")
     per_error = (
-        log_events(logs, list(outcomes.values()))
+        log_events(logs, list(outcomes.values()), texts=["error"])
         .groupBy("config_id", hour_start, error)
         .agg(*(F.count_if(F.col("event") == event).alias(n) for n, event in outcomes.items()))
     )

@@ -17,7 +17,7 @@ _GAP_END, _OUTAGE_EDGE, _GAP_START = range(3)
 
 def connection_outages(logs: DataFrame) -> DataFrame:
     """List each process's outages: from the first of a run of closes to the next connection."""
-    events = checkpointed(log_events(logs, ["ws_closed", "ws_connected"]).drop("error"))
+    events = checkpointed(log_events(logs, ["ws_closed", "ws_connected"]))
     closed = F.col("event") == "ws_closed"
     connected = (~closed).cast("long")
     process = ["process_id", "config_id"]

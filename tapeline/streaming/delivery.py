@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeline.functions.times import DAY, MICROS, period_number
 from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import Slices, running_min, running_sum
 from tapeline.plans.feed.parsing import accepted_trades, parse_messages
@@ -43,7 +44,8 @@ class DeliveryMatch(LiveView):
         )
         sent = decoded_trades(records).select(*_sighting("sent_at", published=True))
         super().__init__(received.unionByName(sent, allowMissingColumns=True), home)
-        self._sightings = ParquetFolder(self.spark, f"{home}/sightings", _SIGHTING)
+        columns = f"{_SIGHTING}, day long"
+        self._sightings = ParquetFolder(self.spark, f"{home}/sightings", columns, ["day"])
         schema = StructType.fromDDL(_MATCH)
         self._table = KeyedTable(self.spark, self.table_path, schema, ["message_id"])
         self._patience = patience // timedelta(microseconds=1)
@@ -52,21 +54,24 @@ class DeliveryMatch(LiveView):
         return self._table.read()
 
     def process(self, batch: Batch) -> Tally:
+        day = period_number(F.timestamp_micros("micros"), DAY)
         with cached(batch.rows) as fresh:
-            seen = self._sightings.append(fresh, batch.write_id).rows
+            seen = self._sightings.append(fresh.withColumn("day", day), batch.write_id).rows
             if not seen:
                 return Tally(0, 0)
-            first, last = fresh.agg(F.min("micros"), F.max("micros")).first()
-            # Messages that the batch can affect, and all records that can match those.
-            until = F.when(F.col("published"), last + self._patience).otherwise(last)
-            recent = self._sightings.read().where(
-                F.col("micros").between(first - self._patience, until)
-            )
+            recent = self._around(*fresh.agg(F.min("micros"), F.max("micros")).first())
             trades = splittable(fresh.select(*_TRADE).distinct())
             with cached(recent.join(trades, _TRADE, "left_semi")) as touched:
                 changed = self._table.upsert(self._count(touched), batch.number, batch.write_id)
         return Tally(seen, changed)
 
+    def _around(self, first: int, last: int) -> DataFrame:
+        """Read the messages that sightings in this span can affect, and all their records."""
+        start, end = first - self._patience, last + self._patience
+        until = F.when(F.col("published"), end).otherwise(last)
+        days = F.col("day").between(start // (DAY * MICROS), end // (DAY * MICROS))
+        return self._sightings.read().where(days & F.col("micros").between(start, until))
+
     def _count(self, sightings: DataFrame) -> DataFrame:
         """Walk each trade backwards in time, counting records between deadline and receipt."""
         step = F.col("step")

@@ -299,14 +299,16 @@ def _lake(chance: random.Random, trades: list[dict]) -> Iterator[dict]:
 
 def _logs(chance: random.Random) -> Iterator[dict]:
     events = ["ws_closed"] * 3 + ["ws_connected"] * 2 + ["delivered", "Delivered", "ws_error"]
-    events += ["delivery_failed", "message_processing_failed"]
+    events += ["delivery_failed", "message_processing_failed"] + ["ws_reconnect"] * 3
     bad_times = ["2024-02-30T00:00:00Z", "2024-12-30T24:00:00Z", "2024-12-30T00:00:60Z", "unset", 5]
     bad_times += ["2024-12-30T00:00:00", "2024-12-30T00:00:00.5Z", "2024-12-30T00:00:00Z\n", None]
-    for line_id in range(900):
+    for line_id in range(1_200):
         logged = moment(START_MS + chance.randrange(200) * 20 * MINUTE)
         stamp = logged.strftime("%Y-%m-%dT%H:%M:%S") + chance.choice(["Z", "Z", ".000999Z"])
         entry = {
             "error": chance.choice(["b", "a", "Ä", "", None, 5]),
+            "retry_in": chance.choice([0.5, 1.0, 2, 2.9, 60.4, None]),
+            "backoff": chance.choice([1, 2.0, 32.0, 60.0, 64.0, "2", True]),
             "event": chance.choice(events),
             "timestamp": chance.choice([stamp] * 80 + bad_times),
         }

@@ -148,6 +148,18 @@ def test_the_loader_takes_each_file_name_once_through_a_crash(spark, started, tm
     assert loaded == [("", 1), ("", 2), ("AAAMUNT", 1), ("AAAMUNT", 2)]
 
 
+def test_a_hot_folder_of_a_batch_is_written_by_several_tasks(started, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.files.minPartitionNum", 8)
+    for first in range(0, 20_000, 5_000):
+        publish(tmp_path, *range(first, first + 5_000))
+    started().lake_writer().catch_up()
+
+    files = data_files(tmp_path / "lake")
+    assert len({path.parent for path in files}) == 1 < len(files)
+    assert started().lake.trades().count() == 20_000
+
+
 def test_running_stages_pass_trades_on_and_are_drained_on_stop(spark, started, tmp_path):
     ingestion, stop = started(start_from="latest"), threading.Event()
     receive(tmp_path, 1)
