@@ -93,6 +93,7 @@ class Compaction:
         folder = F.col("folder")
         levels = [F.concat(F.lit(f"{key}="), folder_spelling(key)) for key in PARTITION_COLUMNS]
         respelled = F.concat_ws("/", F.lit(LAKE_FOLDER), *levels)
+        # Only the first level can be written with NUL, so such folders take the way of the strays.
         in_layout = (folder == respelled) & ~folder.contains("%00")
         hashed = F.concat(F.lit(f"{_UNPLACED}/folder_hash="), "folder_hash")
         location = F.when(in_layout | folder.rlike(_SAFE_FOLDER), folder).otherwise(hashed)

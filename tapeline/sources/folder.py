@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tapeline.sources.storage import Storage
 
@@ -131,6 +131,8 @@ class ParquetFolder:
 
     def _stage(self, rows: DataFrame, attempt: str) -> int:
         rows = rows.select(*self.schema.names)
+        if self.partition_by and self.schema[self.partition_by[0]].dataType == StringType():
+            rows = rows.withColumn(self.partition_by[0], _nul_escaped(self.partition_by[0]))
         if self.partition_by and self.rebalance:
             # Few files per folder, while adaptive execution splits a hot folder over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -139,8 +141,17 @@ class ParquetFolder:
         if self.partition_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.parquet(attempt, partitionBy=self.partition_by, compression="snappy")
+        if self.partition_by:
+            self._undo_double_escapes(attempt)
         return tally.get["rows"]
 
+    def _undo_double_escapes(self, attempt: str) -> None:
+        """Shorten the names in which Spark has escaped the result of :func:`_nul_escaped` again."""
+        # Short names go first, since one folder's final name can be another's staged name.
+        for name in sorted(self.storage.children(attempt), key=len):
+            if "%25" in name:
+                self.storage.rename(f"{attempt}/{name}", f"{attempt}/{name.replace('%25', '%')}")
+
     def _publish(self, home: str) -> Written:
         note = self.storage.read_json(f"{home}/sealed.json")
         attempt = f"{home}/{note['attempt']}"
@@ -149,3 +160,8 @@ class ParquetFolder:
         paths = self.storage.merge_tree(attempt, self.path) if is_pending else []
         self.storage.move_files(note["supersedes"], self.path, f"{home}/backup-{uuid.uuid4().hex}")
         return Written(note["rows"], paths)
+
+
+def _nul_escaped(name: str) -> Column:
+    """Escape NUL, which Spark would put into a folder name as it is, failing the whole write."""
+    return F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("\0"), F.lit("%00"))

@@ -70,7 +70,7 @@ class Storage:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self._rename(draft, path)
+        self.rename(draft, path)
 
     def move_files(self, names: list[str], source: str, target: str) -> None:
         """Move those of the relative paths ``names`` that are still in ``source`` to ``target``."""
@@ -78,7 +78,7 @@ class Storage:
         def move(name: str) -> None:
             if self.exists(f"{source}/{name}"):
                 self.make_folder(f"{target}/{name}".rpartition("/")[0])
-                self._rename(f"{source}/{name}", f"{target}/{name}")
+                self.rename(f"{source}/{name}", f"{target}/{name}")
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(move, names))
@@ -98,7 +98,7 @@ class Storage:
                 if not is_folder and name.startswith(("_", ".")):
                     continue
                 if not self.exists(target + child):
-                    self._rename(source + child, target + child)
+                    self.rename(source + child, target + child)
                     created.append(target + child)
                 elif is_folder:
                     shared.append(child)
@@ -110,6 +110,7 @@ class Storage:
                 level = list(chain.from_iterable(pool.map(merge_level, level)))
         return created
 
-    def _rename(self, source: str, target: str) -> None:
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to the unused path ``target``."""
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

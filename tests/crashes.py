@@ -17,14 +17,14 @@ class Crash(Exception):
 @contextmanager
 def crash_before(marker: str, spared: int = 0) -> Iterator[None]:
     """Expect the block to die on putting a path with ``marker`` in place, after ``spared`` such."""
-    rename, seen = Storage._rename, count()
+    rename, seen = Storage.rename, count()
 
     def fragile_rename(storage: Storage, source: str, target: str) -> None:
         if marker in target and next(seen) >= spared:
             raise Crash("made-up crash")
         rename(storage, source, target)
 
-    with patch.object(Storage, "_rename", fragile_rename):
+    with patch.object(Storage, "rename", fragile_rename):
         with pytest.raises(Exception, match="made-up crash"):
             yield
 

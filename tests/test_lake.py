@@ -7,7 +7,7 @@ from tapeline.plans.lake import jobs
 from tapeline.plans.lake.backfill import backfill
 from tapeline.plans.lake.compaction import BYTES_PER_ROW
 from tapeline.schemas import LAKE_FILE, TRADE
-from tapeline.sources.lake import Lake, rows_with_paths
+from tapeline.sources.lake import Lake, rows_with_paths, with_path_symbol
 from tapeline.sources.tables import read_table
 from tests.builders import (
     GREATEST_LONG,
@@ -42,6 +42,14 @@ def test_symbol_date_and_hour_are_in_the_path_only(spark, tmp_path):
     assert values(lake.trades(), "symbol") == ["007", "A/B", None]
 
 
+def test_symbols_with_nul_or_percent_signs_survive_their_folder_names(spark, tmp_path):
+    spellings = {"\0": "%00", "%": "%25", "%00": "%2500", "%2500": "%252500"}
+    lake = Lake(spark, str(tmp_path))
+    lake.append(spark.createDataFrame([trade(symbol=symbol) for symbol in spellings], TRADE))
+    assert values(lake.trades(), "symbol") == list(spellings)
+    assert values(with_path_symbol(lake.rows()), "symbol") == list(spellings.values())
+
+
 def test_the_name_of_the_root_is_no_part_of_a_file_path(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "symbol=DECOY" / "a b"))
     lake.append(spark.createDataFrame([trade(symbol="A/B c")], TRADE))
