@@ -53,12 +53,11 @@ def merge_intervals(
     pieces = chained.groupBy(SLICE, *keys, "low").agg(*totals)
 
     # Of the pieces merged within a slice, only the last can reach into later slices.
-    of_key = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.across.rowsBetween(Window.unboundedPreceding, -1)
     last = {"low": F.max("low"), "high": F.max("high")}
     last_pieces = slices.of_cut_keys(pieces).groupBy(SLICE, *keys)
     last_pieces = last_pieces.agg(*(end.alias(name) for name, end in last.items()))
-    arriving = _chained(last_pieces, of_key, reach).withColumns(
+    arriving = _chained(last_pieces, slices.across, reach).withColumns(
         {name: end.over(earlier) for name, end in last.items()}
     )
     carry = F.col(CARRY)

@@ -103,6 +103,14 @@ class Slices:
         """The rows of one key inside one slice, in order."""
         return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
+    @property
+    def across(self) -> WindowSpec:
+        """One key's summaries in order: a row per slice, so at most :data:`MAX_SLICES` in a task.
+
+        Without keys all slices form one group, which keeps Spark from warning of a global window.
+        """
+        return Window.partitionBy(*(self.keys or [F.col(SLICE) >= 0])).orderBy(SLICE)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column :data:`SLICE`, which never falls along the order."""
         position = F.struct(*_comparable(rows, self.keys + self.order))
@@ -195,9 +203,8 @@ class Slices:
                 for name, c in columns.items()
             )
         )
-        of_key = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
-        whole = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+        whole = self.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = [
             running.aggregate(F.col(name))
             .over(whole if running.span is Span.WHOLE else earlier)
