@@ -47,11 +47,10 @@ def duplicate_files(lake_rows: DataFrame) -> DataFrame:
     # Spark's hash skips nulls, so their places are hashed too.
     content = [*LAKE_FILE.names, *map(F.isnull, LAKE_FILE.names)]
     sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")) for seed in (1, 2)]
-    files = with_path_symbol(
-        lake_rows.groupBy("file_path").agg(
-            F.count("*").alias("row_count"), F.array(*sums).alias("fingerprint")
-        )
+    fingerprints = lake_rows.groupBy("file_path").agg(
+        F.count("*").alias("row_count"), F.array(*sums).alias("fingerprint")
     )
+    files = checkpointed(with_path_symbol(fingerprints))
     identity = ["symbol", "row_count", "fingerprint"]
     originals = files.groupBy(*identity).agg(F.min("file_path").alias("original_path"))
     nominees = checkpointed(

@@ -79,8 +79,9 @@ def volume_profile(curated: DataFrame, bins: int = 20) -> DataFrame:
     )
     step = whole_quotient((F.col("price") - F.col("floor")) * bins, F.col("height"))
     bin_no = F.when(F.col("height") > 0, F.least(step, F.lit(bins - 1))).otherwise(0)
+    # An inner join would add a null filter to one side, and the two could not share a shuffle.
     profile = (
-        levels.join(splittable(ranges), SYMBOL_DAY)
+        levels.join(splittable(ranges), SYMBOL_DAY, "left")
         .groupBy(*SYMBOL_DAY, bin_no.cast("int").alias("bin"))
         .agg(
             F.min("price").alias("low"),

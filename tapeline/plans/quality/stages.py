@@ -73,7 +73,7 @@ def reconcile(sightings: DataFrame) -> DataFrame:
 
 def value_conflicts(sightings: DataFrame) -> DataFrame:
     """List each version of a trade that some stage lacks although it holds another version."""
-    versions = _holders(sightings, *_KEY, *_CONTENT)
+    versions = checkpointed(_holders(sightings, *_KEY, *_CONTENT))
     disputed = (
         versions.groupBy(*_KEY)
         .agg(F.bit_or("stages").alias("any_version"), F.bit_and("stages").alias("all_versions"))
