@@ -1,4 +1,4 @@
-"""Find the jobs: the public functions of every ``jobs`` module in the package."""
+"""Find the jobs: the public functions of the ``jobs`` modules for plans and streaming."""
 
 import importlib
 import inspect
@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tapeline
+from tapeline import plans, streaming
 
 Job = Callable[..., DataFrame]
 
@@ -16,9 +16,10 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Map each job's name to its function of a session, a data directory and options."""
     jobs = {}
-    for module in pkgutil.walk_packages(tapeline.__path__, f"{tapeline.__name__}."):
-        if module.name.endswith(".jobs"):
-            jobs.update(jobs_in(importlib.import_module(module.name)))
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".jobs"):
+                jobs.update(jobs_in(importlib.import_module(module.name)))
     return jobs
 
 
