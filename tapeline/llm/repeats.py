@@ -11,7 +11,8 @@ is a run of windows with one anchor. The work takes four steps:
 4. Each bin cuts the reported intervals out of its documents.
 
 Hot content is spread out: the windows of a frequent anchor are each routed by their own hash, and
-a bin sends only its first copy of a passage there. Its other copies go to the bin's own shard.
+a bin sends a passage there only from the first document that has it. The later copies meet that
+first one in the bin's own shard.
 """
 
 from dataclasses import dataclass
@@ -135,16 +136,18 @@ class _Steps:
 
         texts = held.excerpts(starts, lengths).combine_chunks()
         copy_of = pc.dictionary_encode(texts).indices.to_numpy()
-        _, firsts, copies = np.unique(copy_of, return_index=True, return_counts=True)
-        repeated = np.flatnonzero(copies[copy_of] > 1)
-        sent = np.concatenate([firsts, repeated])
-        document = np.searchsorted(held.offsets, starts[sent], side="right") - 1
+        first_copy = np.unique(copy_of, return_index=True)[1][copy_of]
+        doc_ids = held.doc_ids.take(np.searchsorted(held.offsets, starts, "right") - 1).to_numpy()
+        is_later = doc_ids > doc_ids[first_copy]
+        away = np.flatnonzero(~is_later)
+        local = np.union1d(np.flatnonzero(is_later), first_copy[is_later])
+        sent = np.concatenate([away, local])
         return pa.table(
             {
-                "shard": np.concatenate([home[firsts], np.full(len(repeated), held.number)]),
+                "shard": np.concatenate([home[away], np.full(len(local), held.number)]),
                 "bin": np.full(len(sent), held.number),
                 "start": starts[sent],
-                "doc_id": held.doc_ids.take(document),
+                "doc_id": doc_ids[sent],
                 "text": texts.take(sent),
             }
         )
