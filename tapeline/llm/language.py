@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tapeline.llm.arrays import owners, ranges
 from tapeline.llm.tasks import per_text, share
 from tapeline.llm.texts import utf8
+from tapeline.operators.lookups import broadcast_if_small
+from tapeline.session import checkpointed
 
 UNDETERMINED = "und"
 # A new phrase opens at least this often, so that all stretches of a text are parsed side by side.
@@ -144,22 +146,28 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit a model on a bounded sample of the columns ``text`` and ``lang``.
 
-    Each language gives up to ``sample_rows`` excerpts of ``excerpt_chars``, picked by hash from the
-    whole table, of which ``sample_bytes`` are kept, or an equal share of ``total_sample_bytes`` if
-    that is less. The model takes at most 8 bytes per sample byte and letter of the alphabet.
-    Rows without a label or a letter are ignored, and equal excerpts count once.
+    Each language gives up to ``sample_rows`` distinct texts, picked by hash from the whole table,
+    and each text an excerpt of ``excerpt_chars`` from a place picked likewise. Of these,
+    ``sample_bytes`` are kept, or an equal share of ``total_sample_bytes`` if that is less. The
+    model takes at most 8 bytes per sample byte and letter of the alphabet. Rows without a label or
+    a letter are ignored.
     """
-    excerpt = F.make_valid_utf8(F.substring("text", 1, excerpt_chars))
-    rows = labelled.select("lang", excerpt.alias("text"), F.xxhash64("*").alias("draw"))
-    usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
-    drawn = usable.withColumn("place", F.row_number().over(by_draw))
-    distinct = drawn.where(F.col("place") <= sample_rows).groupBy("lang", "text")
-    languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("draw")
+    )
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    ranked = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(by_draw))
+    drawn = checkpointed(ranked.where(F.col("place") <= sample_rows).drop("place"))
+    languages = drawn.agg(F.count_distinct("lang")).first()[0]
     allowance = min(sample_bytes, total_sample_bytes // max(languages, 1))
+
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
+    excerpt = F.make_valid_utf8(F.substr("text", start, F.lit(excerpt_chars)))
     # Normalising shortens the excerpts, so twice the allowance is fetched.
     needed = (
-        distinct.agg(F.min("draw").alias("draw"))
+        rows.join(broadcast_if_small(drawn), ["lang", "draw"])
+        .withColumn("text", excerpt)
+        .distinct()
         .withColumn("before", F.sum(F.octet_length("text")).over(by_draw) - F.octet_length("text"))
         .where(F.col("before") < 2 * allowance)
     )
