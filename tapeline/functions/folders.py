@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.columns import ColumnOrName, column
 
+# The longest name that common file systems take.
+MAX_NAME_BYTES = 255
+# A value that is too long for a folder name is filed under this prefix and its SHA-256.
+STAND_IN = "long-"
 # Hive's folder name for null and empty values, and the characters that it writes as %XX.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = r"""[\x00-\x1F\x7F"#%'*/:=?\[\\\]^{]"""
@@ -26,6 +30,16 @@ def folder_spelling(text: ColumnOrName) -> Column:
     )
 
 
+def spelled_bytes(text: Column) -> Column:
+    """Return the size of a text's :func:`folder_spelling` without building it."""
+    return F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+
+
+def stand_in(text: ColumnOrName) -> Column:
+    """Return the short name under which a long value is filed."""
+    return F.concat(F.lit(STAND_IN), F.sha2(text, 256))
+
+
 def unescaped(text: ColumnOrName) -> Column:
     """Resolve the %XX escapes in a path or folder name; null if one is broken."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -13,7 +13,7 @@ from tapeline.plans.curated.conversion import converts_faithfully, to_curated
 from tapeline.schemas import CURATED, LAKE_ROW
 from tapeline.session import checkpointed
 from tapeline.sources.curated import PARTITION_COLUMNS, CuratedTable
-from tapeline.sources.folder import ParquetFolder
+from tapeline.sources.folder import FILES_PER_STEP, ParquetFolder, file_groups
 
 SMALL_FILE_BYTES = 16 * 2**20
 
@@ -43,35 +43,51 @@ def deduplicate(curated: DataFrame) -> DataFrame:
     return trades.select("*", "first.row.*").select(*DEDUPLICATED.names)
 
 
-def merge(table: CuratedTable, incoming: DataFrame) -> DataFrame:
+def merge(
+    table: CuratedTable, incoming: DataFrame, files_per_step: int = FILES_PER_STEP
+) -> DataFrame:
     """Merge curated rows into ``table`` so that it holds each trade once, as last ingested.
 
-    Ties go to the stored row, then to the least by the table's columns. Only files around an
-    updated or a repeated trade are rewritten, and a merge that was interrupted can simply be run
-    again. Returns the keys that changed, with the ``action`` ``inserted`` or ``updated``.
+    Ties go to the stored row, then to the least by the table's columns. Incoming winners are
+    appended, and then only the files that lose a row are rewritten, ``files_per_step`` at a time.
+    A merge that was interrupted can simply be run again. Returns the keys that changed, with the
+    ``action`` ``inserted`` or ``updated``.
     """
     table.finish_rewrites()
-    old_files = _contested_files(table, incoming)
+    contenders = incoming.select(*CURATED.names, F.lit(None).cast("string").alias("file"))
+    for files in file_groups(_contested_files(table, incoming), files_per_step):
+        stored = table.read(files, with_file=True).select(*contenders.columns)
+        contenders = contenders.union(checkpointed(stored))
 
-    def contenders(rows: DataFrame, is_incoming: bool) -> DataFrame:
-        return rows.select(*CURATED.names, F.lit(is_incoming).alias("is_incoming"))
-
-    age = (-F.unix_micros("ingestion_time")).alias("age")
+    age, is_incoming = (-F.unix_micros("ingestion_time")).alias("age"), F.isnull("file")
+    entry = F.struct(age, is_incoming.alias("is_incoming"), F.struct(*_VALUES).alias("row"), "file")
     outcome = checkpointed(
-        contenders(table.read(old_files), False)
-        .union(contenders(incoming, True))
-        .groupBy(*TRADE_KEY)
-        .agg(
-            F.min(F.struct(age, "is_incoming", F.struct(*_VALUES).alias("row"))).alias("winner"),
-            F.min("is_incoming").alias("is_new"),
-        )
+        contenders.groupBy(*TRADE_KEY)
+        .agg(F.min(entry).alias("winner"), F.count("file").alias("stored"))
+        .select(*TRADE_KEY, "winner.row.*", "winner.file", "stored")
+        .where(is_incoming | (F.col("stored") > 1))
+    )
+    table.append(outcome.where(is_incoming))
+    _drop_losers(table, contenders, outcome.where(F.col("stored") > 0), files_per_step)
+    action = F.when(F.col("stored") == 0, "inserted").otherwise("updated")
+    return outcome.where(is_incoming).select(*TRADE_KEY, action.alias("action"))
+
+
+def _drop_losers(
+    table: CuratedTable, contenders: DataFrame, winners: DataFrame, files_per_step: int
+) -> None:
+    """Rewrite the files that hold any row of the ``winners``' trades other than the winner."""
+    copies = contenders.where(F.isnotnull("file")).groupBy(*TRADE_KEY, "file").count()
+    losing = copies.join(winners.select(*TRADE_KEY, F.col("file").alias("home")), TRADE_KEY).where(
+        (F.col("count") > 1) | ~F.col("file").eqNullSafe(F.col("home"))
     )
-    table.replace(outcome.select(*TRADE_KEY, "winner.row.*"), old_files)
-    action = F.when(F.col("is_new"), "inserted").otherwise("updated")
-    return outcome.where("winner.is_incoming").select(*TRADE_KEY, action.alias("action"))
+    for files in file_groups(losing, files_per_step):
+        undisputed = table.read(files).join(winners, TRADE_KEY, "left_anti").select(*CURATED.names)
+        staying = winners.where(F.col("file").isin(files)).select(*CURATED.names)
+        table.replace(undisputed.union(staying), files)
 
 
-def _contested_files(table: CuratedTable, incoming: DataFrame) -> list[str]:
+def _contested_files(table: CuratedTable, incoming: DataFrame) -> DataFrame:
     """Find the files that share in a block of ids which, merged, would have more rows than ids."""
     block = ["symbol", "block"]
     stored = checkpointed(table.id_blocks())
@@ -84,7 +100,7 @@ def _contested_files(table: CuratedTable, incoming: DataFrame) -> list[str]:
         .agg((F.sum("rows") > F.bit_count(F.bit_or("mask"))).alias("has_repeats"))
         .where("has_repeats")
     )
-    return _file_names(stored.join(contested, block, "left_semi"))
+    return stored.join(contested, block, "left_semi")
 
 
 def merge_lake(table: CuratedTable, lake_rows: DataFrame, quarantine: str) -> DataFrame:
@@ -94,11 +110,15 @@ def merge_lake(table: CuratedTable, lake_rows: DataFrame, quarantine: str) -> Da
     return merge(table, to_curated(lake_rows.where(converts_faithfully())))
 
 
-def compact(table: CuratedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def compact(
+    table: CuratedTable,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    files_per_step: int = FILES_PER_STEP,
+) -> DataFrame:
     """Join the small files that the loader's batches leave in each partition.
 
-    Large files are not even opened, and the loader may go on meanwhile. Returns each partition's
-    files and bytes before and after.
+    Large files are not even opened, and the loader may go on meanwhile. The work is committed in
+    steps of ``files_per_step``. Returns each partition's files and bytes before and after.
     """
     partition = list(PARTITION_COLUMNS)
 
@@ -111,12 +131,6 @@ def compact(table: CuratedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> Da
     before = checkpointed(table.inventory())
     small = before.where(F.col("file_bytes") < small_file_bytes)
     crowded = small.groupBy(*partition).count().where(F.col("count") > 1)
-    old_files = _file_names(small.join(crowded, partition, "left_semi"))
-    if old_files:
-        table.replace(table.read(old_files), old_files)
+    for files in file_groups(small.join(crowded, partition, "left_semi"), files_per_step):
+        table.replace(table.read(files), files)
     return totals(before, "before").join(totals(table.inventory(), "after"), partition)
-
-
-def _file_names(rows: DataFrame) -> list[str]:
-    """Fetch distinct file addresses: a subset of the listing that Spark holds to plan the scan."""
-    return [row.file for row in rows.select("file").distinct().collect()]

@@ -2,27 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tapeline.functions.bitmaps import block_of, mask_of
-from tapeline.functions.folders import folder_spelling, parent_folder, path_value, unescaped
+from tapeline.functions.folders import (
+    MAX_NAME_BYTES,
+    folder_spelling,
+    parent_folder,
+    path_value,
+    unescaped,
+)
 from tapeline.operators.lookups import broadcast_if_small
 from tapeline.schemas import LAKE_FILE
 from tapeline.session import checkpointed
 from tapeline.sources.folder import ParquetFolder
-from tapeline.sources.lake import LAKE_FOLDER, PARTITION_COLUMNS, rows_with_paths
+from tapeline.sources.lake import (
+    LAKE_FOLDER,
+    PARTITION_COLUMNS,
+    RESPELLED_FOLDER,
+    WHOLE_ROOT_MARK,
+    Lake,
+)
 from tapeline.sources.storage import Storage
 
 TARGET_FILE_BYTES = 256 * 2**20
 # What a lake row takes in Snappy Parquet, for turning a file size into a number of rows.
 BYTES_PER_ROW = 40
 
-_UNPLACED = "unplaced"
-# A relative path that stays below its root and that Spark does not take for hidden.
-_SAFE_SEGMENT = r"[^/._:\x00][^/:\x00]{0,80}"
-_SAFE_FOLDER = rf"\A(?!{_UNPLACED}/){_SAFE_SEGMENT}(?:/{_SAFE_SEGMENT}){{0,10}}\z"
+# A relative path that stays below its root, that Hadoop accepts and that Spark does not hide.
+_PLAIN_NAME = r"\A[^._:\x00][^:\x00]*(?<!\._COPYING_)\z"
+# Object stores allow 1,024 bytes for the root, the folder and the file name together.
+_MAX_FOLDER_BYTES = 640
 
 
 class Compaction:
@@ -30,6 +42,8 @@ class Compaction:
 
     The source is never touched, and a run that was interrupted is completed by running it again
     with the same target. Compacting in place would make the curated loader take the rows again.
+    A folder whose name no storage can hold is kept under a reversible spelling, and
+    :meth:`Lake.rows <tapeline.sources.lake.Lake.rows>` shows it under its own name.
     """
 
     def __init__(
@@ -38,27 +52,30 @@ class Compaction:
         self._spark = lake_rows.sparkSession
         self._storage = Storage(self._spark, target)
         self._target = self._storage.qualified(target)
-        self._rows = lake_rows.withColumn("folder", parent_folder("file_path"))
+        self._rows = lake_rows.withColumn("origin", parent_folder("file_path"))
         self._folders = checkpointed(self._plan(lake_rows, target_file_bytes))
 
     def run(self) -> None:
         """Write the compacted files."""
+        if not self._storage.exists(f"{self._target}/{WHOLE_ROOT_MARK}"):
+            self._storage.write_json(f"{self._target}/{WHOLE_ROOT_MARK}", {})
         self._write(self._folders.where("in_layout"), LAKE_FOLDER, PARTITION_COLUMNS)
         strays = self._folders.where(~F.col("in_layout"))
         if strays.isEmpty():
             return
         # Spark can only write key=value folders, so the odd folder outside the layout is written
-        # under its hash and then moved. One whose name is unsafe as a path stays under the hash.
-        self._write(strays, _UNPLACED, ["folder_hash"])
-        movable = strays.where(F.col("location") == F.col("folder")).select("folder_hash", "folder")
-        for folder_hash, folder in movable.toLocalIterator(prefetchPartitions=True):
-            place = f"{self._target}/{folder}"
+        # under its hash and then moved.
+        movable, digest = _is_storable(F.col("origin")), F.sha2("origin", 256)
+        name = F.when(movable, digest).otherwise(F.concat("origin", F.lit("/")))
+        self._write(strays.withColumn("folder", name), RESPELLED_FOLDER, ["folder"])
+        for staged, origin in strays.where(movable).select(digest, "origin").toLocalIterator(True):
+            place = f"{self._target}/{origin}"
             self._storage.make_folder(place)
-            self._storage.merge_tree(f"{self._target}/{_UNPLACED}/folder_hash={folder_hash}", place)
+            self._storage.merge_tree(f"{self._target}/{RESPELLED_FOLDER}/folder={staged}", place)
 
     def report(self) -> DataFrame:
         """Describe each folder from the rewritten files, beside its number of files before."""
-        rewritten = rows_with_paths(self._spark.read, self._target)
+        rewritten = Lake(self._spark, self._target).rows()
         # Ids are counted as bits of masks, which keeps the shuffle far smaller than the lake.
         blocks = rewritten.groupBy("file_path", block_of("agg_trade_id")).agg(
             mask_of("agg_trade_id"),
@@ -66,48 +83,55 @@ class Compaction:
             F.min("trade_time").alias("earliest"),
             F.max("trade_time").alias("latest"),
         )
-        located = blocks.withColumn("location", parent_folder("file_path"))
-        found = located.groupBy("location").agg(
+        located = blocks.withColumn("origin", parent_folder("file_path"))
+        found = located.groupBy("origin").agg(
             F.sum("rows").alias("row_count"),
             F.min("earliest").alias("min_trade_time"),
             F.max("latest").alias("max_trade_time"),
             F.count_distinct("file_path").alias("files_after"),
         )
         ids = (
-            located.groupBy("location", "block")
+            located.groupBy("origin", "block")
             .agg(F.bit_count(F.bit_or("mask")).alias("ids"))
-            .groupBy("location")
+            .groupBy("origin")
             .agg(F.sum("ids").alias("trade_ids"))
         )
         figures = ["row_count", "trade_ids", "min_trade_time", "max_trade_time", "files_after"]
-        described = self._folders.join(found, "location").join(ids, "location")
-        return described.select("folder", "files_before", *figures)
+        described = self._folders.join(found, "origin").join(ids, "origin")
+        return described.select(F.col("origin").alias("folder"), "files_before", *figures)
 
     def _plan(self, lake_rows: DataFrame, target_file_bytes: int) -> DataFrame:
         """Decide for each folder how many files it gets and where they are written."""
         files = lake_rows.groupBy("file_path").count()
         by_size = F.ceil(F.sum("count") * BYTES_PER_ROW / target_file_bytes)
-        folders = files.groupBy(parent_folder("file_path").alias("folder")).agg(
+        folders = files.groupBy(parent_folder("file_path").alias("origin")).agg(
             F.count("*").alias("files_before"), F.least(by_size, F.count("*")).alias("slots")
         )
-        folder = F.col("folder")
+        folder = F.col("origin")
         levels = [F.concat(F.lit(f"{key}="), folder_spelling(key)) for key in PARTITION_COLUMNS]
         respelled = F.concat_ws("/", F.lit(LAKE_FOLDER), *levels)
-        # Only the first level can be written with NUL, so such folders take the way of the strays.
-        in_layout = (folder == respelled) & ~folder.contains("%00")
-        hashed = F.concat(F.lit(f"{_UNPLACED}/folder_hash="), "folder_hash")
-        location = F.when(in_layout | folder.rlike(_SAFE_FOLDER), folder).otherwise(hashed)
+        # Only the first level can hold any value, so other oddities take the way of the strays.
+        lower_levels = F.substring_index(folder, "/", -2)
+        is_tame = ~lower_levels.contains("%00") & (F.octet_length(lower_levels) <= MAX_NAME_BYTES)
         values = {key: unescaped(path_value(folder, key)) for key in PARTITION_COLUMNS}
-        return folders.withColumns({**values, "folder_hash": F.sha2(folder, 256)}).withColumns(
-            {"in_layout": in_layout, "location": location}
-        )
+        return folders.withColumns(values).withColumn("in_layout", (folder == respelled) & is_tame)
 
     def _write(self, folders: DataFrame, root: str, partition_by: Sequence[str]) -> None:
         schema = StructType([*LAKE_FILE, *(StructField(key, StringType()) for key in partition_by)])
-        # Each slot of a folder becomes one file, so a large folder is written by many tasks.
-        slot = F.pmod(F.xxhash64("file_path", "agg_trade_id"), "slots")
-        rows = self._rows.join(broadcast_if_small(folders), "folder").repartition("folder", slot)
+        # Each slot of a folder goes to a task of its own and becomes one file.
+        most_slots = folders.agg(F.max("slots")).first()[0] or 1
+        tasks = max(most_slots, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        slot = F.pmod(F.xxhash64("file_path", *LAKE_FILE.names), "slots")
+        task = F.pmod(F.hash("origin") + slot, F.lit(tasks)).cast("int")
+        rows = self._rows.join(broadcast_if_small(folders), "origin").repartitionById(tasks, task)
         output = ParquetFolder(
             self._spark, f"{self._target}/{root}", schema, partition_by, rebalance=False
         )
         output.append(rows, write_id="compaction")
+
+
+def _is_storable(folder: Column) -> Column:
+    """Tell whether a folder can be stored, and will be found again, under its own name."""
+    names = F.split(folder, "/")
+    plain = F.forall(names, lambda n: n.rlike(_PLAIN_NAME) & (F.octet_length(n) <= MAX_NAME_BYTES))
+    return plain & (names[0] != RESPELLED_FOLDER) & (F.octet_length(folder) <= _MAX_FOLDER_BYTES)

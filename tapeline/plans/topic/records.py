@@ -1,5 +1,7 @@
 """Convert between trades and topic records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,21 @@ DEFAULT_SCHEMA_ID = 1
 
 
 def encode_trades(
-    trades: DataFrame, schema: RecordSchema | None = None, schema_id: int = DEFAULT_SCHEMA_ID
+    trades: DataFrame,
+    schema: RecordSchema | None = None,
+    schema_id: int = DEFAULT_SCHEMA_ID,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Make a binary ``key`` and ``value`` of each trade. A null field fails the job."""
+    """Make a binary ``key`` and ``value`` of each trade, beside the columns ``keep``.
+
+    A null field fails the job.
+    """
     body = F.coalesce(
         wire.encoded(schema or RecordSchema.load()),
         F.raise_error("a trade lacks a field that the record schema requires"),
     )
-    return trades.select(
-        F.col("symbol").cast("binary").alias("key"), wire.framed(body, schema_id).alias("value")
-    )
+    key, value = F.col("symbol").cast("binary"), wire.framed(body, schema_id)
+    return trades.select(key.alias("key"), value.alias("value"), *keep)
 
 
 def decode_records(records: DataFrame, schema: RecordSchema | None = None) -> DataFrame:

@@ -38,9 +38,11 @@ def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSess
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of :data:`DEFAULTS` that the session's owner has left unset."""
-    defaults = dict(DEFAULTS)
+    defaults, cores = dict(DEFAULTS), spark.sparkContext.defaultParallelism
+    # Spark would list each path in a task of its own, which takes longer than the listing.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(2 * cores)
     if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

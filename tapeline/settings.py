@@ -22,7 +22,8 @@ class Settings:
     root: str = _setting("", "address that holds lake, curated table and quarantines")
     checkpoints: str = _setting("", "folder for saved progress; default ROOT/checkpoints")
     trigger_seconds: float = _setting(30.0, "time between batches")
-    batch_limit: int = _setting(0, "most files, or Kafka records, in a batch; 0 for all")
+    batch_limit: int = _setting(0, "most files, notices or Kafka records in a batch; 0 for default")
+    sweep_seconds: float = _setting(3600.0, "time between searches for other writers' lake files")
 
     feed: str = _setting("", "folder in which feed messages land; default ROOT/feed")
     feed_format: str = _setting("parquet", "format of the landed files", ("parquet", "text"))

@@ -1,30 +1,34 @@
 """The curated table: trades partitioned by symbol and month, each file in time order."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tapeline.functions.bitmaps import block_of, mask_of
-from tapeline.functions.folders import DEFAULT_PARTITION, folder_spelling, unescaped
+from tapeline.functions.folders import DEFAULT_PARTITION, STAND_IN, folder_spelling, stand_in
 from tapeline.functions.times import utc_month
 from tapeline.schemas import CURATED
-from tapeline.sources.folder import ParquetFolder, Written, file_stream
+from tapeline.sources.folder import FULL_NAME, ParquetFolder, Written
 
 PARTITION_COLUMNS = ("symbol", "trade_month")
 
 # Spark reads the folders of two symbols back as null: empty text and the default partition's
 # name. These two, and symbols that begin with the guard, are stored behind a guard character.
 _GUARD = "~"
+_UNGUARDED = f"if(startswith({{0}}, '{_GUARD}'), substr({{0}}, 2), {{0}})"
 
 
 class CuratedTable:
     """The curated table stored at ``path``.
 
     With a ``name`` of the form ``database.table`` it is also kept in the session's catalog for SQL
-    users. Database and table are created only if absent, so opening never harms loaded rows.
+    users: ``<name>_stored`` is the table with symbols as their folders hold them, and ``name`` a
+    view with the true ones. All are created only if absent, so opening never harms loaded rows.
     """
 
     def __init__(
@@ -37,6 +41,7 @@ class CuratedTable:
         )
         self.path = self._folder.path
         self.name = name
+        self._stored_name = f"{name}_stored"
         if name:
             self._create_in_catalog()
 
@@ -55,63 +60,88 @@ class CuratedTable:
     def finish_rewrites(self) -> None:
         """Complete any rewrite that was interrupted."""
         if self._folder.finish_rewrites() and self.name:
-            self._spark.catalog.recoverPartitions(self.name)
+            self._spark.catalog.recoverPartitions(self._stored_name)
 
     def inventory(self) -> DataFrame:
         """List each ``file`` with its symbol, month and ``file_bytes``."""
         return _unguarded(self._folder.inventory())
 
-    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+    def read(self, files: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
         """Read the table, or only ``files``. Filters on symbol and ``trade_month`` skip folders."""
-        return _unguarded(self._folder.read(files).select(*self._folder.schema.names))
+        return _unguarded(self._folder.read(files, with_file))
 
     def id_blocks(self) -> DataFrame:
         """Sum up each ``file`` by symbol and ``block`` of ids: their ``mask`` and ``rows``."""
-        file = F.col("_metadata.file_path").alias("file")
-        blocks = self._folder.read().select("symbol", "agg_trade_id", file)
-        summed = blocks.groupBy("symbol", block_of("agg_trade_id"), "file").agg(
-            mask_of("agg_trade_id"), F.count("*").alias("rows")
-        )
-        return _unguarded(summed).withColumn("file", unescaped("file"))
+        blocks = self.read(with_file=True).groupBy("symbol", block_of("agg_trade_id"), "file")
+        return blocks.agg(mask_of("agg_trade_id"), F.count("*").alias("rows"))
 
     def stream(self) -> DataFrame:
         """Stream the table, taking each file once. Rewritten files count as new."""
-        schema = self._folder.schema
-        # Spark puts partition columns last once it finds folders; an empty table must agree.
-        ordered = StructType(sorted(schema, key=lambda field: field.name in PARTITION_COLUMNS))
-        files = file_stream(self._spark).schema(ordered).parquet(self.path)
-        return _unguarded(files.select(*schema.names))
+        return _unguarded(self._folder.stream())
 
     def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
         """Read a symbol's trades from ``start`` until before ``end``, opening no other folder."""
-        spelled = self._spark.range(1).select(folder_spelling(_guarded(F.lit(symbol)))).first()[0]
-        folder = f"{self.path}/symbol={spelled}"
-        rows = self.read([folder] if self._folder.storage.exists(folder) else [])
+        stored = _guarded(F.lit(symbol))
+        spellings = self._spark.range(1).select(folder_spelling(stored), stand_in(stored)).first()
+        rows = _unguarded(self._folder.read_partitions(spellings)).where(F.col("symbol") == symbol)
         first, last = F.lit(start), F.lit(end - timedelta(microseconds=1))
         in_months = F.col("trade_month").between(utc_month(first), utc_month(last))
         return rows.where(in_months & F.col("trade_time").between(first, last)).drop("trade_month")
 
     def _create_in_catalog(self) -> None:
-        names = {"database": self.name.rpartition(".")[0], "table": self.name}
+        if self._spark.catalog.tableExists(self.name):
+            return
         self._spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :home",
-            {**names, "home": self.path.rpartition("/")[0]},
+            {"database": self.name.rpartition(".")[0], "home": self.path.rpartition("/")[0]},
         )
+        table, columns = _quoted(self._stored_name), self._folder.stored_schema.toDDL()
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self._folder.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) "
             f"USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION :path",
-            {**names, "path": self.path},
+            {"path": self.path},
+        )
+        self._spark.catalog.recoverPartitions(self._stored_name)
+        others = ", ".join(_quoted(name) for name in self._folder.schema.names if name != "symbol")
+        scans = " UNION ALL ".join(
+            f"SELECT {_UNGUARDED.format(symbol)} AS symbol, {others} FROM {table} "
+            f"WHERE startswith(symbol, '{STAND_IN}') = {stands_in}"
+            for symbol, stands_in in (("symbol", False), (f"coalesce({FULL_NAME}, symbol)", True))
         )
-        self._spark.catalog.recoverPartitions(self.name)
+        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(self.name)} AS {scans}")
 
     def _announce(self, written: Written) -> Written:
         """Tell the catalog about new files and, if the write created any, new partitions."""
-        if self.name and any(not path.endswith(".parquet") for path in written.paths):
-            self._spark.catalog.recoverPartitions(self.name)
-        elif self.name:
-            self._spark.catalog.refreshTable(self.name)
+        if not self.name:
+            return written
+        if written.resumed:
+            self._spark.catalog.recoverPartitions(self._stored_name)
+        elif partitions := list(self._new_partitions(written.paths)):
+            clause = "PARTITION (symbol = {}, trade_month = {}) LOCATION {}"
+            clauses = " ".join(clause.format(*map(_literal, partition)) for partition in partitions)
+            self._spark.sql(f"ALTER TABLE {_quoted(self._stored_name)} ADD IF NOT EXISTS {clauses}")
+        self._spark.catalog.refreshTable(self._stored_name)
         return written
 
+    def _new_partitions(self, paths: Sequence[str]) -> Iterator[tuple[str, str, str]]:
+        """Yield the symbol, month and address of each partition among or under new paths."""
+        for path in paths:
+            levels = [level.partition("=")[2] for level in path[len(self.path) + 1 :].split("/")]
+            if len(levels) == 1:
+                months = self._folder.storage.children(path)
+                yield from self._new_partitions([f"{path}/{month}" for month in months])
+            elif len(levels) == 2:
+                yield unquote(levels[0]), levels[1], path
+
+
+def _literal(text: str) -> str:
+    """Quote any text as a SQL string."""
+    return "'" + re.sub(r"[\x00-\x1F'\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part.strip('`').replace('`', '``')}`" for part in name.split("."))
+
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     month = utc_month("trade_time")
@@ -124,6 +154,4 @@ def _guarded(symbol: Column) -> Column:
 
 
 def _unguarded(stored: DataFrame) -> DataFrame:
-    symbol = F.col("symbol")
-    plain = F.when(symbol.startswith(_GUARD), F.substr(symbol, F.lit(2))).otherwise(symbol)
-    return stored.withColumn("symbol", plain)
+    return stored.withColumn("symbol", F.expr(_UNGUARDED.format("symbol")))

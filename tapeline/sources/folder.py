@@ -8,27 +8,56 @@ jobs can add to it.
 """
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tapeline.functions.folders import MAX_NAME_BYTES, STAND_IN, spelled_bytes, stand_in, unescaped
 from tapeline.sources.storage import Storage
 
+# The further column of files in a stand-in folder, with the value that the folder stands for.
+FULL_NAME = "full_name"
+# The most file names that one step holds in memory.
+FILES_PER_STEP = 10_000
 # The fixed columns of Spark's binaryFile source.
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
 class Written:
-    """The number of rows in a write, and the files or folders that this call put in place."""
+    """The number of rows in a write, and the files or folders that this call put in place.
+
+    If the call ``resumed`` an earlier one, that may have put further paths in place.
+    """
 
     rows: int
     paths: list[str]
+    resumed: bool = False
+
+
+class WriteId(str):
+    """A write id whose owner will know when the write can no longer be repeated.
+
+    Closing ``receipts`` then removes the notes that were made under the id.
+    """
+
+    receipts: ExitStack
+
+    def __new__(cls, name: str, receipts: ExitStack) -> "WriteId":
+        write_id = super().__new__(cls, name)
+        write_id.receipts = receipts
+        return write_id
+
+    def part(self, number: int) -> "WriteId":
+        """Return the id for one of several writes to the same folder."""
+        return WriteId(f"{self}-{number}", self.receipts)
 
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -38,11 +67,29 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
+def literal_paths(spark: SparkSession) -> DataFrameReader:
+    """Return a reader that does not take the characters of a path for wildcards."""
+    return spark.read.option("__globPaths__", False)
+
+
+def file_listing(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """List the ``path``, ``modificationTime`` and ``length`` of files without opening them."""
+    return reader.format("binaryFile").schema(_FILE_LISTING).load(paths).drop("content")
+
+
+def file_groups(rows: DataFrame, size: int = FILES_PER_STEP) -> Iterator[list[str]]:
+    """Fetch the distinct values of ``file`` in order, ``size`` at a time."""
+    names = (row.file for row in rows.select("file").distinct().sort("file").toLocalIterator())
+    while group := list(islice(names, size)):
+        yield group
+
+
 class ParquetFolder:
     """Snappy Parquet under ``path``, in ``partition_by`` folders, files ordered by ``sort_by``.
 
     Rows are gathered by folder before they are written, unless ``rebalance`` is off because the
-    caller has distributed them.
+    caller has distributed them. If the first partition column is text, it can hold any value: one
+    that is too long for a folder name is filed under a stand-in and kept inside the files.
     """
 
     def __init__(
@@ -61,30 +108,66 @@ class ParquetFolder:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.rebalance = rebalance
+        is_named = partition_by and self.schema[partition_by[0]].dataType == StringType()
+        self._named_by = partition_by[0] if is_named else None
+        fields = [*self.schema, StructField(FULL_NAME, StringType())] if is_named else self.schema
+        # Spark puts partition columns last once it finds folders; an empty folder must agree.
+        self.stored_schema = StructType(sorted(fields, key=lambda f: f.name in partition_by))
         self.storage.make_folder(self.path)
 
-    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """Read the whole folder as it is now, or only the files and folders ``paths`` in it."""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*([self.path] if paths is None else paths))
+    def read(self, paths: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
+        """Read the whole folder as it is now, or only the files and folders ``paths`` in it.
+
+        ``with_file`` adds the address of each row's ``file``.
+        """
+        reader = literal_paths(self.spark).schema(self.stored_schema).option("basePath", self.path)
+        stored = reader.parquet(*([self.path] if paths is None else paths))
+        file = {"file": unescaped("_metadata.file_path")} if with_file else {}
+        stored = stored.withColumns(file) if file else stored
+        if self._named_by:
+            # As two scans, filters on the column still skip all ordinary folders.
+            stands_in = F.col(self._named_by).startswith(STAND_IN).eqNullSafe(True)
+            stored = stored.where(~stands_in).union(self._restored(stored.where(stands_in)))
+        return stored.select(*self.schema.names, *file)
+
+    def read_partitions(self, values: Sequence[int | str]) -> DataFrame:
+        """Read the top folders with these values, as spelled there, and list no other."""
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in set(values))
+        return self.read(list(filter(self.storage.exists, folders)))
+
+    def stream(self) -> DataFrame:
+        """Stream the rows, taking each file once."""
+        stored = file_stream(self.spark).schema(self.stored_schema).parquet(self.path)
+        return (self._restored(stored) if self._named_by else stored).select(*self.schema.names)
+
+    def _restored(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn(self._named_by, F.coalesce(FULL_NAME, self._named_by))
 
     def files(self) -> list[str]:
         """List the addresses of the data files."""
         return [self.storage.qualified(unquote(uri)) for uri in self.read().inputFiles()]
 
     def inventory(self) -> DataFrame:
-        """List each data ``file`` with its partition and ``file_bytes``, without opening it."""
+        """List each data ``file`` with its partition and ``file_bytes``; open only stand-ins."""
         listing = StructType.fromDDL(_FILE_LISTING)
         schema = StructType([*listing, *(self.schema[name] for name in self.partition_by)])
         files = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         size = F.col("length").alias("file_bytes")
-        return files.select(*self.partition_by, F.col("path").alias("file"), size)
+        files = files.select(*self.partition_by, F.col("path").alias("file"), size)
+        if not self._named_by:
+            return files
+        stored = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        stand_ins = stored.where(F.col(self._named_by).startswith(STAND_IN))
+        names = stand_ins.select(unescaped("_metadata.file_path").alias("file"), FULL_NAME)
+        return self._restored(files.join(names.distinct(), "file", "left")).select(*files.columns)
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> Written:
         """Add ``rows``, unless a write with this ``write_id`` has added them already."""
         home = f"{self.path}/_appends/{write_id or uuid.uuid4().hex}"
         if self.storage.exists(f"{home}/sealed.json"):
-            return self._publish(home)
+            return replace(self._publish(home), resumed=True)
+        if isinstance(write_id, WriteId) and not self.storage.exists(home):
+            write_id.receipts.enter_context(self.storage.own_folder(home))
         return self._write(rows, home, supersedes=[])
 
     def replace(self, rows: DataFrame, old_files: Sequence[str]) -> Written:
@@ -120,7 +203,7 @@ class ParquetFolder:
         return len(interrupted)
 
     def _write(self, rows: DataFrame, home: str, supersedes: list[str]) -> Written:
-        with self.storage.staging_folder(home) as attempt:
+        with self.storage.own_folder(f"{home}/attempt-{uuid.uuid4().hex}") as attempt:
             note = {
                 "attempt": attempt.removeprefix(f"{home}/"),
                 "rows": self._stage(rows, attempt),
@@ -130,9 +213,24 @@ class ParquetFolder:
             return self._publish(home)
 
     def _stage(self, rows: DataFrame, attempt: str) -> int:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by and self.schema[self.partition_by[0]].dataType == StringType():
-            rows = rows.withColumn(self.partition_by[0], _nul_escaped(self.partition_by[0]))
+        rows, key = rows.select(*self.schema.names), self._named_by
+        if not key:
+            return self._save(rows, attempt)
+        room = MAX_NAME_BYTES - len(f"{key}=")
+        # No character grows to more than five bytes, which spares most values the closer look.
+        too_long = (F.octet_length(key) > room // 5) & (spelled_bytes(_nul_escaped(key)) > room)
+        tally = Observation()
+        counted = rows.observe(tally, F.count_if(too_long).alias("rows"))
+        usual = counted.where(~too_long.eqNullSafe(True)).withColumn(key, _nul_escaped(key))
+        saved = self._save(usual, attempt)
+        self._undo_double_escapes(attempt)
+        # Spark may drop the count from a plan whose shuffle turns out to be empty.
+        if not saved or tally.get["rows"]:
+            filed = rows.where(too_long).withColumns({FULL_NAME: F.col(key), key: stand_in(key)})
+            saved += self._save(filed, attempt)
+        return saved
+
+    def _save(self, rows: DataFrame, attempt: str) -> int:
         if self.partition_by and self.rebalance:
             # Few files per folder, while adaptive execution splits a hot folder over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -140,9 +238,7 @@ class ParquetFolder:
         rows = rows.observe(tally, F.count("*").alias("rows"))
         if self.partition_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.parquet(attempt, partitionBy=self.partition_by, compression="snappy")
-        if self.partition_by:
-            self._undo_double_escapes(attempt)
+        rows.write.parquet(attempt, "append", self.partition_by, compression="snappy")
         return tally.get["rows"]
 
     def _undo_double_escapes(self, attempt: str) -> None:

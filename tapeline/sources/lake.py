@@ -1,47 +1,111 @@
 """The lake: every decoded record as Snappy Parquet under ``trades/symbol=/date=/hour=``."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-
-from tapeline.functions.folders import DEFAULT_PARTITION, path_value, unescaped
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tapeline.functions.folders import (
+    DEFAULT_PARTITION,
+    folder_spelling,
+    parent_folder,
+    path_value,
+    stand_in,
+    unescaped,
+)
 from tapeline.functions.times import date_and_hour, plausible_time
 from tapeline.schemas import LAKE_FILE, LAKE_TRADE
-from tapeline.sources.folder import ParquetFolder, Written, file_stream
+from tapeline.sources.folder import (
+    FULL_NAME,
+    ParquetFolder,
+    Written,
+    file_listing,
+    file_stream,
+    literal_paths,
+)
 from tapeline.sources.storage import Storage
 
 PARTITION_COLUMNS = ("symbol", "date", "hour")
 # Where the symbol folders begin, below the storage root and in every ``file_path``.
 LAKE_FOLDER = "lake/trades"
+# A folder whose own name cannot be stored lies here as ``folder=<its name and a slash, escaped>``.
+RESPELLED_FOLDER = "respelled"
+# A root with this file holds nothing but lake files, also outside the lake folder.
+WHOLE_ROOT_MARK = "_all_lake.json"
+NOTICE_SCHEMA = "paths array<string>, rows long"
+
+_ALL_PARQUET_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
 class Lake:
-    """The append-only lake in the folder :data:`LAKE_FOLDER` of ``root``."""
+    """The append-only lake in the folder :data:`LAKE_FOLDER` of ``root``.
+
+    Each append leaves a notice of its new paths, so that a loader need not list the whole lake.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
         self._folder = ParquetFolder(spark, f"{root}/{LAKE_FOLDER}", LAKE_TRADE, PARTITION_COLUMNS)
+        self._storage = self._folder.storage
         self.path = self._folder.path
+        self.notice_folder = f"{self.path}/_notices/new"
+
+    @property
+    def _extent(self) -> str:
+        return self._root if self._storage.exists(f"{self._root}/{WHOLE_ROOT_MARK}") else self.path
 
     def append(self, trades: DataFrame, write_id: str | None = None) -> Written:
         """File ``trades`` under their own trade time, however late, once per ``write_id``."""
         # These symbols share the folder of null, and a task fails if it opens one folder twice.
         symbol = F.when(~F.col("symbol").isin("", DEFAULT_PARTITION), F.col("symbol"))
         rows = with_date_and_hour(trades).withColumn("symbol", symbol)
-        return self._folder.append(rows, write_id)
+        written = self._folder.append(rows, write_id)
+        if written.resumed:
+            self.announce_all()
+        elif written.paths:
+            self._announce(written.paths, written.rows)
+        return written
 
     def trades(self) -> DataFrame:
         """Read trades with symbol, date and hour as columns; filters on these skip folders."""
-        return self._folder.read().select(*LAKE_TRADE.names)
+        return self._folder.read()
 
-    def rows(self) -> DataFrame:
-        """Read every file, even one outside the layout, with its ``file_path`` as a column."""
-        return rows_with_paths(self._spark.read, self._root, LAKE_FOLDER)
+    def rows(self, files: list[str] | None = None) -> DataFrame:
+        """Read ``files`` or every file, even one outside the layout, with its ``file_path``."""
+        return rows_with_paths(literal_paths(self._spark), self._root, files or [self._extent])
 
     def stream_rows(self, max_files: int | None = None) -> DataFrame:
-        """Stream :meth:`rows`, taking each file once."""
-        return rows_with_paths(file_stream(self._spark, max_files), self._root, LAKE_FOLDER)
+        """Stream :meth:`rows`, taking each file once. Every batch lists the whole lake."""
+        return rows_with_paths(file_stream(self._spark, max_files), self._root, [self._extent])
+
+    def files(self, paths: list[str]) -> DataFrame:
+        """List the address of each lake ``file`` at or under ``paths``."""
+        reader = literal_paths(self._spark).options(**_ALL_PARQUET_FILES)
+        whole = self._extent
+        present = [whole] if whole in paths else list(filter(self._storage.exists, paths))
+        return file_listing(reader, present).select(F.col("path").alias("file")).distinct()
+
+    def stream_notices(self, max_notices: int) -> DataFrame:
+        """Stream the notices. Spark archives those that are done, so it lists only the new ones."""
+        reader = self._spark.readStream.schema(NOTICE_SCHEMA).options(
+            maxFilesPerTrigger=max_notices,
+            ignoreMissingFiles=True,
+            cleanSource="archive",
+            sourceArchiveDir=f"{self.path}/_notices/done",
+        )
+        self._storage.make_folder(self.notice_folder)
+        return reader.json(self.notice_folder)
+
+    def announce_all(self) -> None:
+        """Leave a notice of the whole lake, by which files from other writers are found."""
+        self._announce([self._extent], 0)
+
+    def _announce(self, paths: list[str], rows: int) -> None:
+        notice = f"{self.notice_folder}/{uuid.uuid4().hex}.json"
+        self._storage.write_json(notice, {"paths": paths, "rows": rows})
 
 
 def with_date_and_hour(trades: DataFrame) -> DataFrame:
@@ -50,18 +114,31 @@ def with_date_and_hour(trades: DataFrame) -> DataFrame:
 
 
 def rows_with_paths(
-    reader: DataFrameReader | DataStreamReader, root: str, folder: str = ""
+    reader: DataFrameReader | DataStreamReader, root: str, paths: list[str] | None = None
 ) -> DataFrame:
-    """Read all lake files under ``folder`` of ``root``.
+    """Read all lake files in ``root``, or those at or under ``paths``.
 
     ``file_path`` is relative to the root, so no part of its name can be mistaken for a partition.
+    It shows a folder's own name, also where that had to be stored under another.
     """
-    files = reader.schema(LAKE_FILE).parquet(
-        f"{root}/{folder}", recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
+    schema = StructType([*LAKE_FILE, StructField(FULL_NAME, StringType())])
+    files = reader.schema(schema).options(**_ALL_PARQUET_FILES).parquet(*(paths or [root]))
     prefix = Storage(files.sparkSession, root).uri(root).rstrip("/") + "/"
-    relative = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
-    return files.select(unescaped(relative).alias("file_path"), *LAKE_FILE.names)
+    relative = unescaped(F.substr("_metadata.file_path", F.lit(len(prefix) + 1)))
+    path, full_name = F.col("file_path"), F.col(FULL_NAME)
+    in_full = F.replace(path, stand_in(full_name), folder_spelling(full_name))
+    return (
+        files.withColumn("file_path", relative)
+        .withColumn("file_path", F.when(full_name.isNull(), path).otherwise(in_full))
+        .select(_spelled_back(path).alias("file_path"), *LAKE_FILE.names)
+    )
+
+
+def _spelled_back(path: Column) -> Column:
+    prefix = f"{RESPELLED_FOLDER}/folder="
+    folder = unescaped(F.substr(parent_folder(path), F.lit(len(prefix) + 1)))
+    original = F.concat(folder, F.substring_index(path, "/", -1))
+    return F.when(path.startswith(prefix), original).otherwise(path)
 
 
 def with_path_symbol(lake_rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _PARALLEL_MOVES = 16
 class Storage:
     """The file system that holds ``location``.
 
-    Nothing here overwrites a file, or removes anything but a staging folder that it has just made.
+    Nothing here overwrites a file, or removes anything but a folder that it has made itself.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -42,9 +42,10 @@ class Storage:
         self._files.mkdirs(self._path(path))
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """Name a new folder in ``parent``, and remove what is left of it if the block succeeds."""
-        folder = f"{parent}/attempt-{uuid.uuid4().hex}"
+    def own_folder(self, folder: str) -> Iterator[str]:
+        """Claim an unused path for a folder, and remove the folder if the block succeeds."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
         yield folder
         self._files.delete(self._path(folder), True)
 

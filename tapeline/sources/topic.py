@@ -4,26 +4,62 @@ Both give records the columns of :data:`~tapeline.schemas.TOPIC_RECORD`, and bot
 going when records expire before they were read.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.operators.slices import Slices, running_sum
 from tapeline.schemas import TOPIC_RECORD
+from tapeline.session import cached
 from tapeline.sources.folder import ParquetFolder, file_stream
 
+FOLDER_PARTITIONS = 12
+
 
 class FolderTopic:
-    """A topic kept as Parquet files. Records published to it have no partition or offset."""
+    """A topic kept as Parquet files, in :data:`FOLDER_PARTITIONS` partitions chosen by the key."""
 
     def __init__(self, spark: SparkSession, path: str, max_files: int | None = None) -> None:
         self._spark = spark
-        self._folder = ParquetFolder(spark, path, "key binary, value binary, sent_at timestamp")
+        self._folder = ParquetFolder(spark, path, TOPIC_RECORD)
+        self._storage = self._folder.storage
         self._max_files = max_files
         self.path = self._folder.path
 
     def publish(self, records: DataFrame, write_id: str | None = None) -> int:
-        """Append binary ``key`` and ``value`` once per ``write_id``; return how many."""
-        stamped = records.withColumn("sent_at", F.current_timestamp())
-        return self._folder.append(stamped, write_id).rows
+        """Append binary ``key`` and ``value`` once per ``write_id``; return how many.
+
+        A partition's offsets count on without gaps, in the order of any further columns.
+        """
+        order = [*(name for name in records.columns if name not in ("key", "value")), "_arrival"]
+        partition = F.coalesce(F.crc32("key") % FOLDER_PARTITIONS, F.lit(0))
+        placed = {"partition_no": partition, "_arrival": F.monotonically_increasing_id()}
+        with cached(records.withColumns(placed)) as rows:
+            sizes = dict(rows.groupBy("partition_no").count().collect())
+            if not sizes:
+                return 0
+            starts = F.lit(self._reserve_offsets(sizes, write_id))[F.col("partition_no")]
+            numbered = Slices(rows, ["partition_no"], order).scan(rows, _nth=running_sum(F.lit(1)))
+            stamps = {"offset_no": starts + F.col("_nth") - 1, "sent_at": F.current_timestamp()}
+            return self._folder.append(numbered.withColumns(stamps), write_id).rows
+
+    def _reserve_offsets(self, sizes: dict[int, int], write_id: str | None) -> list[int]:
+        """Return each partition's first offset for a write; a repeated write gets the same ones."""
+
+        def note(number: int) -> str:
+            return f"{self.path}/_offsets/{number}.json"
+
+        # The notes are numbered without gaps, so the last is found without listing them.
+        count = bisect_left(range(2**32), True, key=lambda n: not self._storage.exists(note(n)))
+        last = self._storage.read_json(note(count - 1)) if count else {}
+        if write_id and last.get("write_id") == write_id:
+            return last["starts"]
+        starts = last.get("ends", [0] * FOLDER_PARTITIONS)
+        ends = [start + sizes.get(partition, 0) for partition, start in enumerate(starts)]
+        reservation = {"write_id": write_id, "starts": starts, "ends": ends}
+        self._storage.write_json(note(count), reservation)
+        return starts
 
     def read(self) -> DataFrame:
         """Read all retained records."""

@@ -1,14 +1,25 @@
 """Third stage: from the lake to the curated table."""
 
+import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.plans.curated.conversion import to_curated
+from tapeline.session import cached
 from tapeline.sources.curated import CuratedTable
+from tapeline.sources.folder import ParquetFolder, file_groups
+from tapeline.sources.lake import Lake
 from tapeline.streaming.stage import Batch, Stage, Tally
 
+DEFAULT_SWEEP_SECONDS = 3600
+DEFAULT_MAX_NOTICES = 100
+_LEDGER = "file string, batch_id long, shelf int"
+
 
 class CuratedLoader(Stage):
-    """Inserts every row of each new lake file once. Equal files under two names load twice."""
+    """Inserts every row of a stream of lake rows once."""
 
     name = "curated_loader"
 
@@ -19,3 +30,58 @@ class CuratedLoader(Stage):
     def process(self, batch: Batch) -> Tally:
         inserted = self.table.append(to_curated(batch.rows), batch.write_id).rows
         return Tally(inserted, inserted)
+
+
+class LakeLoader(CuratedLoader):
+    """Inserts each file of a lake once. Equal files under two names load twice.
+
+    A batch looks only at the paths in the lake's new notices, and at the part of its ledger of
+    loaded files that covers the same hours. So it costs the same however old the lake is. Files
+    from other writers are found by a sweep of the whole lake, at each start and then every
+    ``sweep_seconds``.
+    """
+
+    def __init__(
+        self,
+        lake: Lake,
+        table: CuratedTable,
+        checkpoint: str,
+        sweep_seconds: float = DEFAULT_SWEEP_SECONDS,
+        max_notices: int | None = None,
+    ) -> None:
+        super().__init__(lake.stream_notices(max_notices or DEFAULT_MAX_NOTICES), table, checkpoint)
+        self._lake = lake
+        self._ledger = ParquetFolder(self.spark, f"{checkpoint}/ledger", _LEDGER, ["shelf"])
+        self._sweep_seconds = sweep_seconds
+        self._next_sweep = 0.0
+
+    def tend(self) -> None:
+        if time.monotonic() >= self._next_sweep:
+            self._sweep()
+
+    def process(self, batch: Batch) -> Tally:
+        inserted = 0
+        for step, files in enumerate(file_groups(self._claim_files(batch))):
+            part = Batch(self._lake.rows(files), batch.number, batch.write_id.part(step))
+            inserted += super().process(part).rows_written
+        return Tally(inserted, inserted)
+
+    def _claim_files(self, batch: Batch) -> DataFrame:
+        """Enter the batch's new files in the ledger and return them, the same in a replay."""
+        paths = [path for notice in batch.rows.collect() for path in notice.paths]
+        shelf = F.hash(F.regexp_extract("file", "/date=[^/]*/hour=[^/]*", 0))
+        with cached(self._lake.files(paths).withColumn("shelf", shelf)) as listed:
+            shelves = [row.shelf for row in listed.select("shelf").distinct().collect()]
+            new = listed.join(self._ledger.read_partitions(shelves), "file", "left_anti")
+            claims = new.withColumn("batch_id", F.lit(batch.number).cast("long"))
+            written = self._ledger.append(claims, batch.write_id)
+        entered = self._ledger.read(None if written.resumed else written.paths)
+        return entered.where(F.col("batch_id") == batch.number)
+
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        self._sweep()
+        return super()._launch(**trigger)
+
+    def _sweep(self) -> None:
+        self._lake.announce_all()
+        self._next_sweep = time.monotonic() + self._sweep_seconds

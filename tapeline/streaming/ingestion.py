@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,13 @@ from tapeline.settings import Settings
 from tapeline.sources.curated import CuratedTable
 from tapeline.sources.feed import landed_messages
 from tapeline.sources.folder import file_stream
-from tapeline.sources.lake import Lake
+from tapeline.sources.lake import NOTICE_SCHEMA, Lake
 from tapeline.sources.storage import Storage
 from tapeline.sources.topic import FolderTopic, KafkaTopic, Topic
-from tapeline.streaming.curated_loader import CuratedLoader
+from tapeline.streaming.curated_loader import CuratedLoader, LakeLoader
 from tapeline.streaming.lake_writer import LakeWriter
 from tapeline.streaming.producer import Producer
-from tapeline.streaming.progress import arrivals, progress_report
+from tapeline.streaming.progress import file_arrivals, progress_report, upstream_arrivals
 from tapeline.streaming.stage import Stage
 
 _WATCH_SECONDS = 0.2
@@ -105,25 +105,28 @@ class Ingestion:
 
     def curated_loader(self, lake_rows: DataFrame | None = None) -> CuratedLoader:
         """Set up the stage from lake to curated table."""
-        if lake_rows is None:
-            lake_rows = self.lake.stream_rows(self.settings.batch_limit)
-        return CuratedLoader(lake_rows, self.table, self._checkpoint(CuratedLoader))
+        given, checkpoint = self.settings, self._checkpoint(CuratedLoader)
+        if lake_rows is not None:
+            return CuratedLoader(lake_rows, self.table, checkpoint)
+        return LakeLoader(self.lake, self.table, checkpoint, given.sweep_seconds, given.batch_limit)
 
     def stages(self, messages: DataFrame | None = None) -> list[Stage]:
         """Set up all three stages, in the order in which trades pass them."""
         return [self.producer(messages), self.lake_writer(), self.curated_loader()]
 
     def progress(self) -> DataFrame:
-        """Report every finished batch of the three stages, also while they run elsewhere."""
+        """Report the batches and backlogs of the three stages, also while they run elsewhere."""
         producer, lake_writer, loader = stages = self.stages()
-        messages = landed_messages(self.spark.read, self.feed_path, self.settings.feed_format)
-        arrived = (
-            arrivals(producer, messages)
-            .union(arrivals(lake_writer, self.topic.read(), "sent_at"))
-            .union(arrivals(loader, self.lake.rows()))
-        )
-        history = reduce(DataFrame.union, (stage.history() for stage in stages))
-        return progress_report(history, arrived, self.settings.trigger_seconds)
+        given, notices = self.settings, self.lake.notice_folder
+        read_feed = partial(landed_messages, file_format=given.feed_format)
+        arrivals = [
+            file_arrivals(producer, self.feed_path, read_feed),
+            upstream_arrivals(lake_writer, producer)
+            if given.brokers
+            else file_arrivals(lake_writer, given.topic_folder),
+            file_arrivals(loader, notices, lambda r, path: r.json(path, NOTICE_SCHEMA), "rows"),
+        ]
+        return progress_report(stages, arrivals, given.trigger_seconds)
 
     def backfill_lake(self) -> DataFrame:
         """Add the topic's retained trades that the lake lacks, and return them."""
@@ -155,6 +158,8 @@ def run_until(stop: threading.Event, stages: Sequence[Stage], trigger_seconds: f
             for query in queries:
                 if error := query.exception():
                     raise error
+            for stage in stages:
+                stage.tend()
         for stage in stages:
             stage.drain()
     finally:

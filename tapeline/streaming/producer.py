@@ -11,6 +11,8 @@ from tapeline.session import cached
 from tapeline.sources.topic import Topic
 from tapeline.streaming.stage import Batch, Stage, Tally
 
+_ORDER_OF_RECEIPT = ("ingestion_time", "message_id")
+
 
 class Producer(Stage):
     """Publishes each valid message as framed Avro keyed by symbol, and quarantines the others.
@@ -47,6 +49,7 @@ class Producer(Stage):
         text = F.when(F.isnotnull("reason"), F.col("value"))
         with cached(parsed.withColumn("value", text).drop("stream")) as rows:
             failed = self.rejects.append(parsing.rejected_messages(rows), batch.write_id).rows
-            records = encode_trades(parsing.accepted_trades(rows), self._schema, self._schema_id)
+            trades = parsing.accepted_trades(rows)
+            records = encode_trades(trades, self._schema, self._schema_id, _ORDER_OF_RECEIPT)
             delivered = self.topic.publish(records, batch.write_id)
         return Tally(delivered + failed, delivered, failed)

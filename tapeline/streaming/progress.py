@@ -1,45 +1,122 @@
-"""Turn the batch history of a stage into rates, backlogs and a warning."""
+"""Turn the batch history of stages into rates, backlogs and warnings."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from tapeline.operators.slices import Slices, running_sum
+from tapeline.operators.slices import Slices, Span, running_sum
 from tapeline.session import checkpointed
+from tapeline.sources.folder import file_listing
+from tapeline.sources.storage import Storage
 from tapeline.streaming.stage import DEFAULT_TRIGGER_SECONDS, Stage
 
-FILE_ARRIVAL = "_metadata.file_modification_time"
+# The entries of the log in which Spark's file source notes the files of each batch.
+_SOURCE_LOG = "path string, timestamp long, batchId long"
 
 
-def arrivals(stage: Stage, source_rows: DataFrame, arrived_at: str = FILE_ARRIVAL) -> DataFrame:
-    """Count by moment the rows that ``stage`` is due to read, given a batch read of its source."""
-    counted = source_rows.groupBy(F.unix_millis(arrived_at).alias("moment_ms")).count()
-    return counted.where(F.col("moment_ms") >= stage.skipped_until_ms()).select(
-        F.lit(stage.name).alias("stage"), "moment_ms", F.col("count").alias("rows")
-    )
+def file_arrivals(
+    stage: Stage,
+    folder: str,
+    read: Callable[[DataFrameReader, str], DataFrame] = DataFrameReader.parquet,
+    weight: str | None = None,
+) -> DataFrame:
+    """Count by moment the rows that have arrived in the ``folder`` which ``stage`` streams.
+
+    What the stage has read is known from its history and counts as arrived with each batch's newest
+    file. Only unread files are opened, by ``read``; a row there counts as its column ``weight``.
+    """
+    spark, log_folder = stage.spark, f"{stage.checkpoint}/sources/0"
+    logs = [log_folder] if Storage(spark, log_folder).exists(log_folder) else []
+    log = spark.read.schema(_SOURCE_LOG).json(logs).withColumnRenamed("batchId", "batch_id")
+    done = log.join(stage.history(), "batch_id")
+    batches = done.groupBy("batch_id", "rows_read").agg(F.max("timestamp").alias("moment_ms"))
+    arrived = batches.select("moment_ms", "rows_read")
+
+    def unread(files: DataFrame, rows: Column) -> DataFrame:
+        moment = F.unix_millis("_metadata.file_modification_time").alias("moment_ms")
+        return (
+            files.groupBy(_without_scheme("_metadata.file_path"), moment)
+            .agg(F.sum(rows).alias("rows"))
+            .where(F.col("moment_ms") >= stage.skipped_until_ms())
+            .join(done.select(_without_scheme("path")), "file", "left_anti")
+            .drop("file")
+        )
+
+    waiting = unread(file_listing(spark.read, folder), F.lit(0))
+    oldest_ms = waiting.agg(F.min("moment_ms")).first()[0]
+    if oldest_ms is not None:
+        since = f"{datetime.fromtimestamp(oldest_ms // 1000 - 1, UTC):%Y-%m-%dT%H:%M:%S}"
+        reader = spark.read.options(modifiedAfter=since, timeZone="UTC", ignoreMissingFiles=True)
+        arrived = arrived.union(unread(read(reader, folder), F.col(weight) if weight else F.lit(1)))
+    return arrived.select(F.lit(stage.name), "*").toDF("stage", "moment_ms", "arrived")
+
+
+def _without_scheme(address: str) -> Column:
+    return F.regexp_replace(address, r"^[^/]*:/+", "").alias("file")
+
+
+def upstream_arrivals(stage: Stage, upstream: Stage) -> DataFrame:
+    """Count by moment the rows that ``upstream`` has written for ``stage``, from its history."""
+    written = upstream.history().select(F.lit(stage.name), _finished_ms(), "rows_written")
+    arrived = written.toDF("stage", "moment_ms", "arrived")
+    return arrived.where(F.col("moment_ms") >= stage.skipped_until_ms())
+
+
+def _finished_ms() -> Column:
+    return F.unix_millis("started_at") + F.col("duration_ms")
 
 
 def progress_report(
-    history: DataFrame, arrived: DataFrame, trigger_seconds: float = DEFAULT_TRIGGER_SECONDS
+    stages: Sequence[Stage],
+    arrivals: Sequence[DataFrame],
+    trigger_seconds: float = DEFAULT_TRIGGER_SECONDS,
 ) -> DataFrame:
-    """Add rate and backlog to the ``history`` of stages, given their :func:`arrivals`.
+    """Report each batch, with the ``status`` ``finished`` or ``failed``, and each stage now.
 
-    ``backlog_rows`` had arrived by the end of the batch but were still unread. A stage is
-    ``falling_behind`` if, at the batch's rate, the batch and that backlog together take longer
-    than one trigger interval.
+    ``backlog_rows`` had arrived by the end of the batch but were still unread. A finished batch is
+    ``falling_behind`` if, at its rate, the batch and that backlog together take longer than one
+    trigger interval; a failed one always is. The row with the status ``current`` has the present
+    backlog and the ``waiting_seconds`` of its oldest row. It is ``falling_behind`` after two
+    intervals, so a stage that has stalled or never started is flagged too.
     """
-    finished_ms = F.unix_millis("started_at") + F.col("duration_ms")
-    taken = history.withColumns({"moment_ms": finished_ms, "rows": -F.col("rows_read")})
-    movements = checkpointed(taken.unionByName(arrived, allowMissingColumns=True))
-    slices = Slices(movements, ["stage"], ["moment_ms"])
-    batches = slices.scan(movements, unread=running_sum("rows")).where(F.isnotnull("batch_id"))
+    attempts = reduce(DataFrame.union, (s.history().union(s.failures()) for s in stages))
+    now_ms = round(datetime.now(UTC).timestamp() * 1000)
+    status = F.when(F.isnull("error"), "finished").otherwise("failed")
+    present = attempts.sparkSession.range(1).select(
+        F.explode(F.lit([stage.name for stage in stages])).alias("stage"),
+        F.lit(now_ms).alias("moment_ms"),
+    )
+    ended = attempts.withColumns({"moment_ms": _finished_ms(), "status": status})
+    parts = [ended, present, *arrivals]
+    movements = checkpointed(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    timeline = Slices(movements, ["stage"], ["moment_ms"]).scan(
+        movements.fillna(0, ["arrived"]).withColumn("taken", F.coalesce("rows_read", F.lit(0))),
+        arrived_so_far=running_sum("arrived"),
+        taken_so_far=running_sum("taken"),
+        taken_by_now=running_sum("taken", Span.WHOLE),
+    )
 
-    backlog = F.greatest("unread", F.lit(0))
+    backlog = F.greatest(F.col("arrived_so_far") - F.col("taken_so_far"), F.lit(0))
     seconds = F.col("duration_ms") / 1000
     rate = F.try_divide("rows_read", seconds)
     seconds_needed = seconds + F.coalesce(F.try_divide(backlog, rate), F.lit(0))
-    return batches.select(
-        *history.columns,
+    batches = timeline.where(F.isnotnull("status")).select(
+        *attempts.columns,
+        "status",
         rate.alias("rows_per_second"),
         backlog.alias("backlog_rows"),
-        (seconds_needed > trigger_seconds).alias("falling_behind"),
+        (F.isnotnull("error") | (seconds_needed > trigger_seconds)).alias("falling_behind"),
+    )
+    still_unread = F.col("arrived_so_far") - F.col("taken_by_now")
+    waiting = (now_ms - F.min(F.when(still_unread > 0, F.col("moment_ms")))) / 1000
+    current = timeline.groupBy("stage").agg(
+        F.timestamp_millis(F.lit(now_ms)).alias("started_at"),
+        F.lit("current").alias("status"),
+        F.greatest(F.max(still_unread), F.lit(0)).alias("backlog_rows"),
+        (waiting > 2 * trigger_seconds).eqNullSafe(True).alias("falling_behind"),
+        waiting.alias("waiting_seconds"),
     )
+    return batches.unionByName(current, allowMissingColumns=True)

@@ -4,19 +4,22 @@ import json
 import logging
 import threading
 import time
+import uuid
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapeline.sources.folder import WriteId
 from tapeline.sources.storage import Storage
 
 DEFAULT_TRIGGER_SECONDS = 30
 HISTORY_SCHEMA = (
     "stage string, batch_id long, started_at timestamp, duration_ms long, "
-    "rows_read long, rows_written long, rows_rejected long"
+    "rows_read long, rows_written long, rows_rejected long, error string"
 )
 
 _log = logging.getLogger(__name__)
@@ -28,7 +31,7 @@ class Batch:
 
     rows: DataFrame
     number: int
-    write_id: str
+    write_id: WriteId
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,10 @@ class Tally:
     rows_rejected: int = 0
 
 
+class _Draining(Exception):
+    """Turns away a batch that was planned while the stage was being stopped."""
+
+
 class Stage(ABC):
     """A streaming job that saves its progress under ``checkpoint`` and resumes from there.
 
@@ -57,13 +64,18 @@ class Stage(ABC):
         self._skip_backlog = skip_backlog
         self._storage = Storage(self.spark, checkpoint)
         self._storage.make_folder(f"{checkpoint}/history")
+        self._storage.make_folder(f"{checkpoint}/failures")
         self._first_start = f"{checkpoint}/first_start.json"
         self._writing = threading.Lock()
+        self._draining = False
 
     @abstractmethod
     def process(self, batch: Batch) -> Tally:
         """Write one batch, in such a way that writing it again adds nothing."""
 
+    def tend(self) -> None:
+        """Do upkeep between batches; a service calls this often while the stage runs."""
+
     def start(self, trigger_seconds: float = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:
         """Process what has arrived every ``trigger_seconds``, until :meth:`drain` is called."""
         self.query = self._launch(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
@@ -80,6 +92,8 @@ class Stage(ABC):
         Unlike ``processAllAvailable``, this ends even while the source keeps growing.
         """
         if self.query is not None:
+            # From here on no batch begins to write, so stopping can cut none off half-way.
+            self._draining = True
             with self._writing:
                 _log.info("%s is draining", self.name)
             self.query.stop()
@@ -89,6 +103,10 @@ class Stage(ABC):
         """Read the finished batches of all runs, with their counts and durations."""
         return self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.checkpoint}/history")
 
+    def failures(self) -> DataFrame:
+        """Read the attempts at a batch that ended in an ``error``, like :meth:`history`."""
+        return self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.checkpoint}/failures")
+
     def skipped_until_ms(self) -> int:
         """Return the epoch millisecond before which the first start skipped all input, or 0."""
         if not self._storage.exists(self._first_start):
@@ -96,6 +114,7 @@ class Stage(ABC):
         return self._storage.read_json(self._first_start)["skipped_until_ms"]
 
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        self._draining = False
         if not self._storage.exists(self._first_start):
             skipped_until_ms = 0
             if self._skip_backlog:
@@ -116,17 +135,30 @@ class Stage(ABC):
         with self._writing:
             if self._storage.exists(entry):
                 return
-            started_at, clock = datetime.now(UTC), time.monotonic()
-            tally = self.process(Batch(rows, number, f"{query_id}-{number}"))
-            facts = {
-                "stage": self.name,
-                "batch_id": number,
-                "started_at": started_at.isoformat(),
-                "duration_ms": round((time.monotonic() - clock) * 1000),
-                **asdict(tally),
-            }
-            self._storage.write_json(entry, facts)
-            _log.info("%s", json.dumps(facts))
+            if self._draining:
+                raise _Draining(f"batch {number} is left for the final flush")
+            write_id, started_at = WriteId(f"{query_id}-{number}", ExitStack()), datetime.now(UTC)
+            try:
+                tally = self.process(Batch(rows, number, write_id))
+            except Exception as error:
+                failure = f"{self.checkpoint}/failures/{uuid.uuid4().hex}.json"
+                summary = f"{type(error).__name__}: {error}".splitlines()[0]
+                self._record(failure, number, started_at, error=summary)
+                raise
+            self._record(entry, number, started_at, **asdict(tally))
+            # A batch with an entry is never written again, so its sinks need not remember it.
+            write_id.receipts.close()
+
+    def _record(self, path: str, number: int, started_at: datetime, **outcome: object) -> None:
+        facts = {
+            "stage": self.name,
+            "batch_id": number,
+            "started_at": started_at.isoformat(),
+            "duration_ms": round((datetime.now(UTC) - started_at).total_seconds() * 1000),
+            **outcome,
+        }
+        self._storage.write_json(path, facts)
+        _log.info("%s", json.dumps(facts))
 
 
 class LiveView(Stage):

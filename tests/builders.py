@@ -1,6 +1,7 @@
 """Builders for small inputs. All values in them are made up for the tests."""
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -159,3 +160,13 @@ def wait_until(condition: Callable[[], object], seconds: float = 120) -> None:
     while not condition():
         assert time.monotonic() < deadline, "waited in vain"
         time.sleep(0.1)
+
+
+def damage(files: Iterable[Path]) -> dict[Path, bytes]:
+    """Overwrite files with made-up junk that fails any read, and return what they held."""
+    originals = {path: path.read_bytes() for path in files}
+    for path in originals:
+        written = path.stat()
+        path.write_text("made-up damage")
+        os.utime(path, ns=(written.st_atime_ns, written.st_mtime_ns))
+    return originals

@@ -57,7 +57,7 @@ def test_a_range_read_opens_no_file_of_another_symbol_or_month(spark, table, tmp
 
 
 def test_a_range_read_finds_symbols_that_folder_names_mangle(spark, table):
-    symbols = ["", "~", "007", "x=y:{z}*[?] ä/%"]
+    symbols = ["", "~", "007", "x=y:{z}*[?] ä/%", "L" * 300]
     table.append(curated(spark, *(curated_row(symbol=symbol) for symbol in symbols)))
     span = moment(START_MS), moment(START_MS + 1)
     for symbol in symbols:
@@ -116,3 +116,39 @@ def test_compaction_joins_small_files_and_keeps_every_row(spark, table, tmp_path
     assert tuples(upkeep.compact(table), *counts) == [("", 2, 1), ("ALONE", 1, 1)]
     assert tuples(table.read()) == rows
     assert data_files(tmp_path / "symbol=ALONE") == untouched
+
+
+def test_sql_users_see_true_symbols_without_a_partition_search(spark, tmp_path, monkeypatch):
+    name, path = f"test_{uuid.uuid4().hex}.trades", str(tmp_path / "trades")
+    symbols = sorted(["", "~", "__HIVE_DEFAULT_PARTITION__", "long-1", "a'/%\0", "L" * 300])
+    CuratedTable(spark, path, name)
+    monkeypatch.delattr(type(spark.catalog), "recoverPartitions")
+    table = CuratedTable(spark, path, name)
+    for time in (0, START_MS):
+        table.append(curated(spark, *(curated_row(symbol=s, trade_time=time) for s in symbols)))
+    assert tuples(spark.table(name)) == tuples(table.read())
+    for rows in (table.read(), table.inventory()):
+        assert values(rows, "symbol") == sorted(symbols * 2)
+
+
+def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, table, tmp_path):
+    files = []
+    for ids in ([1, 2], [3, 4], [5, 6]):
+        table.append(curated(spark, *map(curated_row, ids)))
+        files += set(data_files(tmp_path)) - set(files)
+    assert upkeep.merge(table, curated(spark, *map(curated_row, range(1, 7)))).isEmpty()
+    assert data_files(tmp_path) == sorted(files)
+
+    newer = curated_row(3, ingestion_time=START_MS + DAY)
+    upkeep.merge(table, curated(spark, curated_row(1), newer, curated_row(7)))
+    assert [path.exists() for path in files] == [True, False, True]
+    assert values(table.read(), "agg_trade_id") == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_merge_and_compaction_work_in_steps_of_few_files(spark, table):
+    for ids in ([1, 1, 2], [2, 3], [3, 4], [5]):
+        table.append(curated(spark, *map(curated_row, ids)))
+    report = upkeep.compact(table, files_per_step=2)
+    assert tuples(report, "files_before", "files_after") == [(4, 2)]
+    assert upkeep.merge(table, curated(spark), files_per_step=1).isEmpty()
+    assert values(table.read(), "agg_trade_id") == [1, 2, 3, 4, 5]

@@ -4,10 +4,13 @@ import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapeline.plans.curated.jobs import curated_dedup
+from tapeline.plans.topic.jobs import topic_partition_health
 from tapeline.plans.topic.records import decoded_trades
 from tapeline.schemas import TRADE, RecordSchema
 from tapeline.streaming import jobs
@@ -15,9 +18,11 @@ from tapeline.streaming.ingestion import Ingestion, run_until
 from tests.builders import (
     add_rows,
     avro_record,
+    damage,
     data_files,
     feed_message,
     feed_text,
+    lake_row,
     land,
     topic_record,
     trade,
@@ -182,8 +187,104 @@ def test_progress_shows_a_backlog_being_worked_off(started, tmp_path):
 
     shown = ["stage", "batch_id", "rows_written", "backlog_rows", "falling_behind"]
     assert tuples(started(trigger_seconds=3_600).progress(), *shown) == [
+        ("curated_loader", None, None, 0, False),
+        ("lake_writer", None, None, 6, False),
         ("producer", 0, 2, 4, False),
         ("producer", 1, 2, 2, False),
         ("producer", 2, 2, 0, False),
+        ("producer", None, None, 0, False),
     ]
-    assert all(values(started(trigger_seconds=0.001).progress(), "falling_behind"))
+    hurried = started(trigger_seconds=0.001).progress().where("status = 'finished'")
+    assert values(hurried, "falling_behind") == [True] * 3
+
+
+def test_progress_flags_failed_and_stalled_stages_without_reading_old_input(started, tmp_path):
+    done = receive(tmp_path, 1, 2, 3)
+    started().producer().catch_up()
+    started().lake_writer().catch_up()
+    receive(tmp_path, *range(10, 60))
+    with crash_before("sealed.json"):
+        started().producer().catch_up()
+    damage([done, *data_files(tmp_path / "topics"), *data_files(tmp_path / "lake")])
+
+    report = started(trigger_seconds=0.01).progress().where("status <> 'finished'")
+    assert tuples(report, "stage", "status", "error", "backlog_rows", "falling_behind") == [
+        ("curated_loader", "current", None, 3, True),
+        ("lake_writer", "current", None, 0, False),
+        ("producer", "current", None, 50, True),
+        ("producer", "failed", "Crash: made-up crash", 50, True),
+    ]
+
+
+def test_published_records_get_offsets_in_order_and_keep_them_on_replay(spark, started, tmp_path):
+    for first in (1, 4):
+        receive(tmp_path, first + 2)
+        receive(tmp_path, first, first + 1)
+        with crash_before("topics/trades/part-"):
+            started().producer().catch_up()
+        started().producer().catch_up()
+    topic = decoded_trades(started().topic.read())
+    assert tuples(topic, "offset_no", "agg_trade_id") == [(n, n + 1) for n in range(6)]
+
+    health = topic_partition_health(spark, str(tmp_path))
+    assert tuples(health, "records", "max_offset", "missing_offsets") == [(6, 5, 0)]
+    assert values(jobs.topic_to_lake_strict(spark, str(tmp_path)), "rows_committed") == [6]
+
+
+def test_a_stop_under_backlog_repeats_nothing_on_a_topic_without_write_ids(started, tmp_path):
+    for trade_id in range(4):
+        receive(tmp_path, trade_id)
+    producer, sent, sent_while_stopping = started(batch_limit=1).producer(), [], []
+
+    def publish_blindly(records, write_id):
+        sent.extend(values(records, "message_id"))
+        return 1
+
+    producer.topic = SimpleNamespace(publish=publish_blindly)
+    query = producer.start(trigger_seconds=0)
+
+    def stop_slowly(stop=query.stop):
+        before = len(sent)
+        wait_until(lambda: not query.isActive or len(sent) > before or len(sent) == 4)
+        sent_while_stopping.extend(sent[before:])
+        stop()
+
+    query.stop = stop_slowly
+    wait_until(lambda: sent)
+    producer.drain()
+    assert (sorted(sent), sent_while_stopping) == ([0, 1, 2, 3], [])
+
+
+def test_symbols_too_long_for_a_folder_name_pass_every_stage(spark, started, tmp_path):
+    spellings = {"/" * 60: "%2F" * 60, "A": "A", "L" * 300: "L" * 300, "é%" * 99: "é%25" * 99}
+    messages = [feed_message(n, feed_text(trade(symbol=s))) for n, s in enumerate(spellings)]
+    land(tmp_path / "feed", "feed_messages", messages)
+    for stage in (ingestion := started()).stages():
+        stage.catch_up()
+
+    assert values(ingestion.lake.trades(), "symbol") == list(spellings)
+    assert values(ingestion.table.read(), "symbol") == list(spellings.values())
+    for job in (jobs.lake_to_curated, curated_dedup):
+        assert values(job(spark, str(tmp_path)), "symbol") == list(spellings.values())
+    assert list(tmp_path.rglob("_appends/*")) == []
+
+
+def test_a_running_loader_lists_the_whole_lake_only_to_sweep(spark, started, tmp_path):
+    ingestion = started(sweep_seconds=0)
+    loader = ingestion.curated_loader()
+    query = loader.start(trigger_seconds=0)
+
+    def loaded() -> list[int]:
+        query.processAllAvailable()
+        return values(loader.table.read(), "agg_trade_id")
+
+    try:
+        assert loaded() == []
+        land(tmp_path / "lake" / "trades" / "foreign", "lake_rows", [lake_row("", 9)])
+        ingestion.lake.append(spark.createDataFrame([trade(1)], TRADE))
+        assert loaded() == [1]
+        loader.tend()
+        assert loaded() == [1, 9]
+    finally:
+        query.stop()
+    wait_until(lambda: len(list(tmp_path.glob("lake/trades/_notices/new/*.json"))) <= 1)

@@ -90,3 +90,30 @@ def test_a_folder_beyond_the_target_size_is_split(spark, tmp_path):
     (described,) = report.collect()
     assert (described.files_before, described.row_count) == (50, 9_000)
     assert 1 < described.files_after <= 6
+
+
+ODD_FOLDERS = [
+    f"lake/trades/{'x' * 82}/symbol=AAAMUNT",
+    "/".join(["lake", *"abcdefghij", "symbol=AAAMUNT"]),
+    "lake/trades/_old/symbol=AAAMUNT",
+    "lake/trades/symbol=AAAMUNT/date=2024-12-30/hour=00:00",
+    "restored/symbol=AAAMUNT",
+    f"{'y' * 300}/symbol=AAAMUNT",
+    "/../a%2Fb//{c}+/symbol=AAAMUNT",
+    "respelled/folder=z/symbol=AAAMUNT",
+]
+
+
+def test_rows_stay_readable_in_folders_of_any_name_and_are_not_backfilled(spark, tmp_path):
+    folders = [*ODD_FOLDERS, "", f"lake/trades/symbol={'L' * 300}/date=2024-12-30/hour=0"]
+    add_rows(tmp_path, "lake_rows", [lake_row(f"{f}/a.parquet", n) for n, f in enumerate(folders)])
+    offered = [*map(trade, range(len(ODD_FOLDERS))), trade(9, symbol="L" * 300), trade(99)]
+    add_rows(tmp_path, "topic_records", [topic_record(*item) for item in enumerate(offered)])
+    arguments = (spark, str(tmp_path), str(tmp_path / "work"))
+
+    assert values(jobs.lake_compaction(*arguments), "folder") == sorted(folders)
+    stored = tuples(Lake(spark, arguments[2]).rows(), "agg_trade_id", "file_path")
+    assert [path.rpartition("/")[0] for _, path in stored] == folders
+    assert all(data_files(tmp_path / "work" / folder) for folder in ODD_FOLDERS[:2])
+    assert values(jobs.lake_backfill_from_topic(*arguments), "agg_trade_id") == [99]
+    assert jobs.lake_backfill_from_topic(*arguments).isEmpty()
