@@ -1,8 +1,9 @@
 """A stored table with one current row per key, for the results of live views."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -13,8 +14,9 @@ class KeyedTable:
     """Upserts on plain Parquet, at a cost that depends on the changes and not on the table.
 
     Each upsert appends its rows under a rising version, and readers see the newest row of each
-    key. Every ``fold_every`` versions the files are rewritten without the outdated rows. They are
-    ordered by ``sort_by``, so that a filter on those columns skips most of their content.
+    key. Rows are stored in folders by ``shelf``, a coarse number computed from the keys, such as
+    the day. Every ``fold_every`` versions, the shelves written since the last time are rewritten
+    without their outdated rows.
     """
 
     def __init__(
@@ -23,19 +25,27 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        sort_by: Sequence[str] = (),
+        shelf: Column | None = None,
         fold_every: int = 100,
     ) -> None:
-        marks = [StructField("version", LongType()), StructField("retracted", BooleanType())]
-        self._folder = ParquetFolder(spark, path, StructType([*schema, *marks]), sort_by=sort_by)
+        marks = {"version": LongType(), "retracted": BooleanType(), "shelf": LongType()}
+        stored = StructType([*schema, *(StructField(*mark) for mark in marks.items())])
+        self._folder = ParquetFolder(spark, path, stored, ["shelf"])
         self._columns = schema.names
         self._keys = list(keys)
+        self._shelf = F.coalesce(F.lit(shelf), F.lit(0)).cast("long")
         self._fold_every = fold_every
+        self._unfolded: set[str] = set()
 
     def read(self) -> DataFrame:
         """Read the current rows."""
         return self._current(self._folder.read()).select(*self._columns)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """Read the current rows on the shelves where ``rows`` belong, and open no other."""
+        shelves = [shelf for (shelf,) in rows.select(self._shelf).distinct().collect()]
+        return self._current(self._folder.read_partitions(shelves)).select(*self._columns)
+
     def upsert(
         self, rows: DataFrame, version: int, write_id: str, retract: DataFrame | None = None
     ) -> int:
@@ -47,16 +57,19 @@ class KeyedTable:
         if retract is not None:
             withdrawn = retract.select(*self._keys, F.lit(True).alias("retracted"))
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        versioned = changes.withColumn("version", F.lit(version).cast("long"))
-        written = self._folder.append(versioned, write_id)
+        marks = {"version": F.lit(version).cast("long"), "shelf": self._shelf}
+        written = self._folder.append(changes.withColumns(marks), write_id)
+        prefix = f"{self._folder.path}/shelf="
+        self._unfolded.update(path.removeprefix(prefix).split("/")[0] for path in written.paths)
         if (version + 1) % self._fold_every == 0:
             self._fold()
         return written.rows
 
     def _fold(self) -> None:
         self._folder.finish_rewrites()
-        files = self._folder.files()
-        self._folder.replace(self._current(self._folder.read(files)), files)
+        stored = self._folder.read_partitions(sorted(self._unfolded))
+        self._folder.replace(self._current(stored), list(map(unquote, stored.inputFiles())))
+        self._unfolded.clear()
 
     def _current(self, stored: DataFrame) -> DataFrame:
         values = [name for name in stored.columns if name not in self._keys]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, period_start, plausible_time
+from tapeline.functions.times import DAY, MINUTE, period_number, period_start, plausible_time
 from tapeline.plans.market.trades import usable_rows
 from tapeline.schemas import VOLUME
 from tapeline.session import cached
@@ -31,14 +31,12 @@ class MinuteCandles(StatefulView):
         )
         super().__init__("minute_candles", first_sightings(trades, _TRADE), home)
         schema = _candles(trades).schema
-        self._table = KeyedTable(self.spark, self.table_path, schema, _CANDLE, ["open_time"])
+        day = period_number("open_time", DAY)
+        self._table = KeyedTable(self.spark, self.table_path, schema, _CANDLE, day)
 
     def process(self, batch: Batch) -> Tally:
         with cached(_candles(batch.rows)) as fresh:
-            # As a literal, the batch's first minute lets the scan skip files of settled history.
-            earliest = fresh.agg(F.min(F.unix_seconds("open_time"))).first()[0]
-            is_recent = F.col("open_time") >= F.timestamp_seconds(F.lit(earliest).cast("long"))
-            touched = self._table.read().where(is_recent).join(fresh, _CANDLE, "left_semi")
+            touched = self._table.read_beside(fresh).join(fresh, _CANDLE, "left_semi")
             candles = _merged(fresh.unionByName(touched))
             return Tally(None, self._table.upsert(candles, batch.number, batch.write_id))
 

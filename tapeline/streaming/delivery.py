@@ -1,12 +1,13 @@
 """Match the live feed against the live topic."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.functions.times import DAY, MICROS, period_number
+from tapeline.functions.times import HOUR, MICROS, period_number
 from tapeline.operators.lookups import splittable
 from tapeline.operators.slices import Slices, running_min, running_sum
 from tapeline.plans.feed.parsing import accepted_trades, parse_messages
@@ -18,7 +19,10 @@ from tapeline.streaming.stage import Batch, LiveView, Tally
 
 _TRADE = ["symbol", "agg_trade_id"]
 _SIGHTING = "symbol string, agg_trade_id long, micros long, published boolean, message_id long"
-_MATCH = "message_id long, symbol string, agg_trade_id long, matches long, first_sent_at timestamp"
+_MATCH = (
+    "message_id long, symbol string, agg_trade_id long, matches long, first_sent_at timestamp, "
+    "day long"
+)
 _DEADLINE, _RECORD, _RECEIPT = range(3)
 
 
@@ -44,33 +48,34 @@ class DeliveryMatch(LiveView):
         )
         sent = decoded_trades(records).select(*_sighting("sent_at", published=True))
         super().__init__(received.unionByName(sent, allowMissingColumns=True), home)
-        columns = f"{_SIGHTING}, day long"
-        self._sightings = ParquetFolder(self.spark, f"{home}/sightings", columns, ["day"])
-        schema = StructType.fromDDL(_MATCH)
-        self._table = KeyedTable(self.spark, self.table_path, schema, ["message_id"])
+        columns = f"{_SIGHTING}, hour long"
+        self._sightings = ParquetFolder(self.spark, f"{home}/sightings", columns, ["hour"])
+        schema, keys = StructType.fromDDL(_MATCH), ["message_id", "day"]
+        self._table = KeyedTable(self.spark, self.table_path, schema, keys, F.col("day"))
         self._patience = patience // timedelta(microseconds=1)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("day")
 
     def process(self, batch: Batch) -> Tally:
-        day = period_number(F.timestamp_micros("micros"), DAY)
-        with cached(batch.rows) as fresh:
-            seen = self._sightings.append(fresh.withColumn("day", day), batch.write_id).rows
+        hour = period_number(F.timestamp_micros("micros"), HOUR)
+        with cached(batch.rows.withColumn("hour", hour)) as fresh:
+            seen = self._sightings.append(fresh, batch.write_id).rows
             if not seen:
                 return Tally(0, 0)
-            recent = self._around(*fresh.agg(F.min("micros"), F.max("micros")).first())
+            recent = self._around(fresh.agg(F.collect_set("hour")).first()[0])
             trades = splittable(fresh.select(*_TRADE).distinct())
             with cached(recent.join(trades, _TRADE, "left_semi")) as touched:
                 changed = self._table.upsert(self._count(touched), batch.number, batch.write_id)
         return Tally(seen, changed)
 
-    def _around(self, first: int, last: int) -> DataFrame:
-        """Read the messages that sightings in this span can affect, and all their records."""
-        start, end = first - self._patience, last + self._patience
-        until = F.when(F.col("published"), end).otherwise(last)
-        days = F.col("day").between(start // (DAY * MICROS), end // (DAY * MICROS))
-        return self._sightings.read().where(days & F.col("micros").between(start, until))
+    def _around(self, hours: list[int]) -> DataFrame:
+        """Read the messages that sightings in these hours can affect, and all their records."""
+        reach = range(math.ceil(self._patience / (HOUR * MICROS)) + 1)
+        received = sorted({hour - step for hour in hours for step in reach})
+        sent = [hour + step for hour in received for step in reach]
+        nearby = self._sightings.read_partitions(sent)
+        return nearby.where(F.col("published") | F.col("hour").isin(received))
 
     def _count(self, sightings: DataFrame) -> DataFrame:
         """Walk each trade backwards in time, counting records between deadline and receipt."""
@@ -85,7 +90,8 @@ class DeliveryMatch(LiveView):
         )
         matches = F.max("records") - F.min("records")
         first_sent_at = F.when(matches > 0, F.timestamp_micros(F.min("next_sent")))
-        messages = walked.where(~F.col("published")).groupBy("message_id", *_TRADE)
+        day = F.floor(F.col("hour") / 24).alias("day")
+        messages = walked.where(~F.col("published")).groupBy("message_id", day, *_TRADE)
         return messages.agg(matches.alias("matches"), first_sent_at.alias("first_sent_at"))
 
 

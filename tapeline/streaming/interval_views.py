@@ -2,24 +2,26 @@
 
 Spark's session windows need a watermark and keep each key in one task. Here the state is a stored
 table instead: a batch is reduced to intervals, merged with the stored ones near them, and only the
-difference is written.
+difference is written. Intervals are stored in pieces, one for each shelf of the table that they
+cross, so that a batch opens only its own shelves; reading joins the pieces.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.functions.times import MICROS, period_start
+from tapeline.functions.times import DAY, MICROS, period_number, period_start
 from tapeline.operators.intervals import Measures, gap_columns, holes, merge_intervals, number_runs
 from tapeline.plans.topic.records import decoded_trades
-from tapeline.session import cached
+from tapeline.session import cached, checkpointed
 from tapeline.sources.keyed import KeyedTable
 from tapeline.streaming.stage import Batch, LiveView, Tally
 
 _IDENTITY = ["symbol", "low", "high"]
-_LEAST_LONG = -(2**63)
+# Runs of ids are shelved by symbol and by ranges of this many bits, in at most so many shelves.
+_ID_RANGE_BITS, _ID_SHELVES = 24, 2**16
 
 
 class IntervalView(LiveView):
@@ -27,12 +29,12 @@ class IntervalView(LiveView):
 
     measures: Measures = {}
 
-    def __init__(self, source: DataFrame, home: str, reach: int) -> None:
+    def __init__(self, source: DataFrame, home: str, reach: int, shelf: Column) -> None:
         super().__init__(source, home)
         numbers = ", ".join(f"{name} long" for name in ("low", "high", *self.measures))
         schema = StructType.fromDDL(f"symbol string, {numbers}")
-        self._table = KeyedTable(self.spark, self.table_path, schema, _IDENTITY, sort_by=["high"])
-        self._reach = reach
+        self._table = KeyedTable(self.spark, self.table_path, schema, _IDENTITY, shelf)
+        self._reach, self._shelf = reach, shelf
 
     @abstractmethod
     def intervals_of(self, rows: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ class IntervalView(LiveView):
 
     def _merge(self, intervals: DataFrame) -> DataFrame:
         measures = {**self.measures, "fresh": F.max}
-        return merge_intervals(intervals, ["symbol"], self._reach, measures)
+        shelved = intervals.withColumn("shelf", self._shelf)
+        return merge_intervals(shelved, ["symbol", "shelf"], self._reach, measures).drop("shelf")
 
     def _stored_near(self, fresh: DataFrame) -> DataFrame:
         wide = "decimal(20,0)"
@@ -62,9 +65,7 @@ class IntervalView(LiveView):
             & (F.col("high") >= F.col("start"))
             & (F.col("low") <= F.col("end"))
         )
-        # As a literal, the batch's lower end lets the scan skip files of settled history.
-        earliest = max((fresh.agg(F.min("low")).first()[0] or 0) - self._reach, _LEAST_LONG)
-        return self._table.read().where(F.col("high") >= earliest).join(spans, within_span, "semi")
+        return self._table.read_beside(fresh).join(spans, within_span, "semi")
 
 
 class TradingBursts(IntervalView):
@@ -74,7 +75,8 @@ class TradingBursts(IntervalView):
     measures = {"row_count": F.sum, "taker_buys": F.sum, "min_id": F.min, "max_id": F.max}
 
     def __init__(self, curated: DataFrame, home: str, pause_seconds: int = 30) -> None:
-        super().__init__(curated, home, reach=pause_seconds * MICROS)
+        day = period_number(F.timestamp_micros("low"), DAY)
+        super().__init__(curated, home, pause_seconds * MICROS, day)
         self._pause_seconds = pause_seconds
 
     def intervals_of(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ class TradingBursts(IntervalView):
 
     def read(self) -> DataFrame:
         """Read the bursts as of the last finished batch, those still going on included."""
-        return self._table.read().select(
+        pieces = checkpointed(self._table.read())
+        return merge_intervals(pieces, ["symbol"], self._reach, self.measures).select(
             "symbol",
             F.timestamp_micros("low").alias("start_time"),
             F.timestamp_micros("high").alias("end_time"),
@@ -106,7 +109,9 @@ class OpenGaps(IntervalView):
     name = "open_gaps"
 
     def __init__(self, records: DataFrame, home: str) -> None:
-        super().__init__(records.select("value"), home, reach=1)
+        id_range = F.shiftright("low", _ID_RANGE_BITS)
+        shelf = F.pmod(F.xxhash64("symbol", id_range), F.lit(_ID_SHELVES))
+        super().__init__(records.select("value"), home, 1, shelf)
 
     def intervals_of(self, rows: DataFrame) -> DataFrame:
         return number_runs(decoded_trades(rows), ["symbol"], "agg_trade_id")

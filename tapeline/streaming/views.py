@@ -6,10 +6,10 @@ with history and lives in RocksDB.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import period_start
+from tapeline.functions.times import DAY, period_number, period_start
 from tapeline.plans.feed.parsing import parse_messages
 from tapeline.plans.market.trades import usable_rows
 from tapeline.plans.topic.records import decoded_trades
@@ -39,9 +39,16 @@ class StatefulView(LiveView):
 class UpsertedView(StatefulView):
     """A streaming aggregation whose changed rows are upserted by ``keys`` with each batch."""
 
-    def __init__(self, name: str, output: DataFrame, home: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        name: str,
+        output: DataFrame,
+        home: str,
+        keys: Sequence[str],
+        shelf: Column | None = None,
+    ) -> None:
         super().__init__(name, output, home)
-        self._table = KeyedTable(self.spark, self.table_path, output.schema, keys)
+        self._table = KeyedTable(self.spark, self.table_path, output.schema, keys, shelf)
 
     def process(self, batch: Batch) -> Tally:
         return Tally(None, self._table.upsert(batch.rows, batch.number, batch.write_id))
@@ -92,7 +99,8 @@ def feed_health(messages: DataFrame, home: str, window_seconds: int = 30) -> Ups
             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes"),
         )
     )
-    return UpsertedView("feed_health", counts, home, ["config_id", "window_start"])
+    day = period_number("window_start", DAY)
+    return UpsertedView("feed_health", counts, home, ["config_id", "window_start"], day)
 
 
 def distinct_trades(records: DataFrame, home: str) -> AppendedView:
@@ -133,4 +141,5 @@ def price_move_alerts(
         .where(F.col("high") * 100 >= F.col("low") * (100 + percent))
         .select("symbol", F.col("window.start").alias("window_start"), *extremes)
     )
-    return UpsertedView("price_move_alerts", alerts, home, ["symbol", "window_start"])
+    day = period_number("window_start", DAY)
+    return UpsertedView("price_move_alerts", alerts, home, ["symbol", "window_start"], day)

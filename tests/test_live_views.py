@@ -7,7 +7,21 @@ import pytest
 
 from tapeline.crosscheck import crosscheck_sql
 from tapeline.streaming import jobs
-from tests.builders import SECOND, START_MS, add_rows, curated_row, topic_record, trade, tuples
+from tests.builders import (
+    DAY,
+    SECOND,
+    START_MS,
+    add_rows,
+    curated_row,
+    damage,
+    data_files,
+    feed_message,
+    feed_text,
+    lake_row,
+    topic_record,
+    trade,
+    tuples,
+)
 from tests.compare import differences, run_sql, sql_rows
 from tests.crashes import crash_before_batch_is_done
 
@@ -77,3 +91,35 @@ def test_a_late_trade_bridges_two_bursts(spark, tmp_path):
 
     assert bursts_after(0, 60, 91) == [(0, 0, 1), (60, 60, 1), (91, 91, 1)]
     assert bursts_after(30) == [(0, 60, 3), (91, 91, 1)]
+
+
+def test_a_burst_across_midnight_is_one_burst(spark, tmp_path):
+    for second in (-20, 5):
+        row = curated_row(second, trade_time=START_MS + second * SECOND)
+        add_rows(tmp_path, "raw_trades", [row])
+        bursts = jobs.stream_trading_bursts(spark, str(tmp_path), str(tmp_path / "work"))
+    assert tuples(bursts, "min_id", "max_id", "row_count") == [(-20, 5, 2)]
+
+
+ROW_AT = {
+    jobs.stream_minute_candles: lambda ms: lake_row("symbol=A/a.parquet", ms, trade_time=ms),
+    jobs.stream_trading_bursts: lambda ms: curated_row(ms, trade_time=ms),
+    jobs.stream_open_gaps: lambda ms: topic_record(ms, trade(ms)),
+    jobs.stream_delivery_match: lambda ms: feed_message(ms, feed_text(trade()), ms),
+}
+
+
+@pytest.mark.parametrize("job", ROW_AT, ids=lambda job: job.__name__)
+def test_a_row_from_1969_opens_none_of_the_days_in_between(spark, tmp_path, job):
+    def run(*times: int):
+        add_rows(tmp_path, INPUTS[job][0], map(ROW_AT[job], times))
+        return job(spark, str(tmp_path), str(tmp_path / "work"))
+
+    add_rows(tmp_path, "topic_records", [])
+    before = run(*(START_MS + day * DAY for day in range(10))).count()
+    history = damage(data_files(tmp_path / "work"))
+    with crash_before_batch_is_done():
+        run(-1, START_MS + 10 * DAY)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert run().count() == before + 2
