@@ -1,7 +1,8 @@
 """Flag episodes in which a symbol departs from its own normal trading.
 
 Each period is measured, and compared with quantiles of all the symbol's periods. Unlike means and
-deviations, quantiles are not dragged along by the episodes themselves.
+deviations, quantiles are not dragged along by the episodes themselves. The fewer periods a symbol
+has, the more its figures lean on those of the whole market, so every symbol is scored.
 
 ``pump``
     Heavy volume, mostly bought by takers, lifts the price by several normal moves.
@@ -9,6 +10,8 @@ deviations, quantiles are not dragged along by the episodes themselves.
     Heavy volume in sizes that are bought and sold again, and the price goes nowhere.
 ``broken_feed``
     Far more rows than usual are unusable, repeated or received at an implausible time.
+``silent_feed``
+    No sound trade arrives for many times the symbol's usual pause, or none since then at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +20,18 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import MINUTE, period_number
 from tapeline.operators.intervals import merge_intervals
 from tapeline.operators.lookups import splittable
+from tapeline.operators.slices import Slices, previous
 from tapeline.plans.market.trades import TRADE_ORDER, clean_trades
 from tapeline.session import checkpointed
 
-MIN_PERIODS = 12
+# The market's figures weigh as much as this many of a symbol's own periods.
+MARKET_WEIGHT = 4
 MIN_TRADES = 6
 HEAVY_VOLUME = 2.0
 PUMP_MOVE, PUMP_BUY_SHARE = 3.0, 0.7
 WASH_MOVE, WASH_MIRRORED_SHARE = 1.0, 0.6
 FAULT_EXCESS, FAULT_SHARE = 6.0, 0.3
+SILENT_PAUSES = 12.0
 PLAUSIBLE_DELAY_MS = (-1_000, 60_000)
 
 # For a normal distribution, the interquartile range and the 90th percentile of the absolute value
@@ -34,7 +40,10 @@ _QUARTILE_RANGE, _NINTH_DECILE = 1.349, 1.645
 
 
 def unusual_episodes(curated: DataFrame, period_seconds: int = 5 * MINUTE) -> DataFrame:
-    """List runs of unusual periods. ``score`` is the peak evidence, in robust deviations."""
+    """List runs of unusual periods. ``score`` is the peak evidence, in robust deviations.
+
+    For a silence it is the length in usual pauses.
+    """
     periods = checkpointed(_measure(curated, period_seconds))
     evidence = F.explode(_evidence()).alias("kind", "score")
     flagged = checkpointed(
@@ -47,7 +56,8 @@ def unusual_episodes(curated: DataFrame, period_seconds: int = 5 * MINUTE) -> Da
     episodes = merge_intervals(
         flagged, ["symbol", "kind"], 1, {"score": F.max, **dict.fromkeys(totals, F.sum)}
     )
-    return episodes.select(
+    silences = _silences(periods).withColumns(dict.fromkeys(totals, F.lit(0)))
+    return episodes.unionByName(silences).select(
         "symbol",
         "kind",
         F.timestamp_seconds(F.col("low") * period_seconds).alias("start_time"),
@@ -58,7 +68,7 @@ def unusual_episodes(curated: DataFrame, period_seconds: int = 5 * MINUTE) -> Da
         F.expm1("move").alias("price_change"),
         F.try_divide("bought", "volume").alias("buy_share"),
         F.try_divide("mirrored", "volume").alias("mirrored_share"),
-        (F.col("faulty_rows") / F.col("row_count")).alias("faulty_share"),
+        F.try_divide("faulty_rows", "row_count").alias("faulty_share"),
     )
 
 
@@ -100,14 +110,47 @@ def _normal_trading(periods: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx(F.log("volume"), [0.25, 0.5, 0.75])
     large_move = F.percentile_approx(F.when(F.col("trades") > 1, F.abs("move")), 0.9)
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
-    learned = periods.groupBy("symbol").agg(
-        F.count("*").alias("periods"),
-        quartiles[1].alias("usual_log_volume"),
-        F.greatest(spread, F.lit(0.25)).alias("log_volume_spread"),
-        F.greatest(large_move / _NINTH_DECILE, F.lit(0.0005)).alias("usual_move"),
-        ((F.sum("faulty_rows") + 1) / (F.sum("row_count") + 2)).alias("fault_rate"),
+    figures = {
+        "usual_log_volume": quartiles[1],
+        "log_volume_spread": F.greatest(spread, F.lit(0.25)),
+        "usual_move": F.greatest(large_move / _NINTH_DECILE, F.lit(0.0005)),
+        # A mean over periods, so that one flood of faulty rows cannot make itself look usual.
+        "fault_rate": F.avg(F.col("faulty_rows") / F.col("row_count")) * 0.998 + 0.001,
+    }
+    return _learned_per_symbol(periods, figures)
+
+
+def _learned_per_symbol(rows: DataFrame, figures: dict[str, Column]) -> DataFrame:
+    """Compute aggregates for each symbol, and shrink them towards the median of all symbols."""
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    own = checkpointed(rows.groupBy("symbol").agg(F.count("*").alias("n"), *aggregates))
+    market = own.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in figures)).first()
+    trust = F.col("n") / (F.col("n") + MARKET_WEIGHT)
+    shrunk = {name: trust * F.col(name) + (1 - trust) * (market[name] or 0) for name in figures}
+    return own.withColumns(shrunk).drop("n")
+
+
+def _silences(periods: DataFrame) -> DataFrame:
+    """Find the overlong pauses between a symbol's sound periods, and from its last until now."""
+    sound = periods.where(F.col("sound") > 0).select("symbol", "period")
+    paired = Slices(sound, ["symbol"], ["period"]).scan(sound, before=previous("period"))
+    pause = F.col("period") - F.col("before")
+    log_pause = F.percentile_approx(F.log(pause), 0.75)
+    last = sound.groupBy("symbol").agg(F.max("period").alias("before"))
+    now = (sound.agg(F.max("period")).first()[0] or 0) + 1
+    pauses = checkpointed(paired.unionByName(last.withColumn("period", F.lit(now))).dropna())
+    usual = _learned_per_symbol(pauses, {"log_pause": log_pause})
+    return (
+        pauses.join(usual, "symbol")
+        .select(
+            "symbol",
+            F.lit("silent_feed").alias("kind"),
+            (F.col("before") + 1).alias("low"),
+            (F.col("period") - 1).alias("high"),
+            (pause / F.exp("log_pause")).alias("score"),
+        )
+        .where(F.col("score") >= SILENT_PAUSES)
     )
-    return learned.where(F.col("periods") >= MIN_PERIODS)
 
 
 def _evidence() -> Column:

@@ -144,3 +144,26 @@ def test_planted_episodes_are_found_and_normal_trading_is_not(spark):
 def test_odd_rows_leave_model_outputs_finite(spark, awkward_dir, job, column):
     outputs = [row[column] for row in job(spark, awkward_dir).collect()]
     assert outputs and all(0 <= output < math.inf for output in outputs)
+
+
+def steady_trading(symbol: str, periods) -> list[dict]:
+    times = [START_MS + period * 5 * MINUTE + n * SECOND for period in periods for n in range(3)]
+    return [curated_row(time, symbol=symbol, trade_time=time) for time in times]
+
+
+def test_thin_symbols_are_scored_and_silences_are_flagged(spark):
+    rows = steady_trading("PAUSING", [*range(50), *range(86, 140)])
+    rows += steady_trading("DEAD", range(100)) + steady_trading("SPARSE", range(0, 140, 14))
+    rows += steady_trading("THIN", range(129, 140))
+    flood_ms = START_MS + 130 * 5 * MINUTE
+    rows += [curated_row(n, symbol="THIN", price="NaN", trade_time=flood_ms) for n in range(40)]
+
+    def span(first: int, end: int) -> tuple:
+        return moment(START_MS + first * 5 * MINUTE), moment(START_MS + end * 5 * MINUTE)
+
+    episodes = unusual_episodes(frame(spark, "raw_trades", rows))
+    assert tuples(episodes, "symbol", "kind", "start_time", "end_time") == [
+        ("DEAD", "silent_feed", *span(100, 140)),
+        ("PAUSING", "silent_feed", *span(50, 86)),
+        ("THIN", "broken_feed", *span(130, 131)),
+    ]
