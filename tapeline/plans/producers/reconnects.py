@@ -3,32 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import MICROS
 from tapeline.operators.slices import Slices, previous
 from tapeline.plans.producers.logs import log_events
 from tapeline.session import checkpointed
 
 # The producers' policy, in seconds: the first backoff, its ceiling and the most jitter added to it.
 FIRST_BACKOFF, MAX_BACKOFF, MAX_JITTER = 1.0, 60.0, 1.0
+# The backoff starts over after an attempt that has lasted this many seconds.
+HEALTHY_SECONDS = 5.0
+# Waits are logged to a tenth of a second, so they can be this much shorter than they look.
+ROUNDING = 0.05
+# Random jitter comes out the same so many times in a row about once in a hundred thousand.
+EQUAL_JITTERS = 6
 
 
 def backoff_audit(logs: DataFrame) -> DataFrame:
     """Sum up each process's waits before reconnecting, and count those that break the policy.
 
-    A backoff is ``off_schedule`` unless it starts over or doubles the one before, up to the
-    ceiling; a lost log line shows here too. ``bad_jitter`` counts waits that stray from it.
+    A backoff is ``off_schedule`` unless it doubles the one before, up to the ceiling, or starts
+    over after a healthy attempt; a lost log line shows here too. ``bad_jitter`` counts waits that
+    stray from their backoff, and ``fixed_jitter`` tells that they always exceed it by the same
+    amount. ``unreadable`` reconnects lack one of the two numbers and are not judged.
     """
-    retries = log_events(logs, ["ws_reconnect"], numbers=["retry_in", "backoff"])
-    retries = checkpointed(retries.dropna())
+    retries = checkpointed(log_events(logs, ["ws_reconnect"], numbers=["retry_in", "backoff"]))
+    backoff, wait = F.col("backoff"), F.col("retry_in")
+    readable = backoff.isNotNull() & wait.isNotNull()
     process = ["process_id", "config_id"]
     paired = Slices(retries, process, ["logged_at", "line_id"]).scan(
-        retries, before=previous("backoff")
+        retries, before=previous(F.when(readable, F.struct(backoff, wait, "logged_at")))
     )
-    backoff, wait = F.col("backoff"), F.col("retry_in")
-    doubled = F.least(F.coalesce(F.col("before") * 2, F.lit(FIRST_BACKOFF)), F.lit(MAX_BACKOFF))
+    since_before = (F.unix_micros("logged_at") - F.unix_micros("before.logged_at")) / MICROS
+    was_healthy = since_before - F.col("before.retry_in") >= HEALTHY_SECONDS - ROUNDING
+    doubled = F.coalesce(F.col("before.backoff") * 2, F.lit(FIRST_BACKOFF))
+    due = F.least(doubled, F.lit(MAX_BACKOFF))
+    on_schedule = (backoff == due) | ((backoff == FIRST_BACKOFF) & was_healthy)
+    jitter = wait - backoff
+    is_fixed = (F.count(jitter) >= EQUAL_JITTERS) & (F.max(jitter) - F.min(jitter) < ROUNDING)
     return paired.groupBy(*process).agg(
         F.count("*").alias("reconnects"),
         F.sum(wait).alias("waited_seconds"),
         F.max(backoff).alias("max_backoff"),
-        F.count_if(~backoff.isin(F.lit(FIRST_BACKOFF), doubled)).alias("off_schedule"),
+        F.count_if(readable & ~on_schedule).alias("off_schedule"),
         F.count_if(~wait.between(backoff, backoff + MAX_JITTER)).alias("bad_jitter"),
+        is_fixed.alias("fixed_jitter"),
+        F.count_if(~readable).alias("unreadable"),
     )
