@@ -14,6 +14,8 @@ def with_document(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
     """Add the variant column ``name``: ``text`` parsed, or null unless it is exactly one JSON text.
 
     Of a repeated key the last value counts, which needs a session setting that is made here.
+    As the JSON standard allows, Spark's parser refuses a number of over 1,000 digits and nesting
+    that is 1,000 levels deep; such a text gives null too.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first JSON value. Parsing the text in an array, followed

@@ -149,9 +149,18 @@ class Slices:
         same_piece = [F.col(key).eqNullSafe(F.col(CARRY)[key]) for key in (SLICE, *self.keys)]
         return labelled.join(F.broadcast(carries), same_piece, "left")
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates, as a window over each whole key would."""
+    def scan(self, rows: DataFrame, costly: bool = False, **columns: Running) -> DataFrame:
+        """Add running aggregates, as a window over each whole key would.
+
+        The slices' summaries take a second, narrower pass over ``rows``. If those are ``costly`` to
+        compute, the summaries read their shuffle again instead, which then holds every column.
+        """
         labelled = self.label(rows)
+        distributed = self.distribute(labelled)
+        if costly:
+            # No filter or projection sinks below a generator, so both passes share one exchange.
+            whole_row = F.inline(F.array(F.struct(*rows.columns)))
+            labelled = distributed = distributed.select(SLICE, whole_row)
         frames = {
             Span.BEFORE: self.window.rowsBetween(Window.unboundedPreceding, -1),
             Span.THROUGH: self.window.rangeBetween(Window.unboundedPreceding, Window.currentRow),
@@ -159,7 +168,7 @@ class Slices:
                 Window.unboundedPreceding, Window.unboundedFollowing
             ),
         }
-        inside = self.distribute(labelled).withColumns(
+        inside = distributed.withColumns(
             {name: c.aggregate(c.value).over(frames[c.span]) for name, c in columns.items()}
         )
         completed = {

@@ -1,12 +1,14 @@
 """Find the trades and fills that are missing from the curated table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.intervals import gap_columns, holes, number_runs
 from tapeline.operators.lookups import broadcast_if_small
 from tapeline.session import checkpointed
 
+_RANGE_BITS = 12
+
 
 def id_gaps(curated: DataFrame) -> DataFrame:
     """List the ranges of ids that each symbol lacks, with the trade times on both sides.
@@ -35,11 +37,14 @@ def fill_range_breaks(curated: DataFrame) -> DataFrame:
         first_seen["first_trade_id"].alias("first_trade_id"),
         first_seen["last_trade_id"].alias("last_trade_id"),
     )
-    predecessors = trades.select(
-        F.try_add("agg_trade_id", F.lit(1)).alias("agg_trade_id"),
-        "symbol",
-        F.col("last_trade_id").alias("previous_last_id"),
-    )
+    # Ids are sorted within ranges, and the last id of a range also visits the next one.
+    trade_id = F.col("agg_trade_id")
+    own = F.shiftright(trade_id, _RANGE_BITS)
+    following = F.shiftright(F.try_add(trade_id, F.lit(1)), _RANGE_BITS)
+    visits = trades.withColumn("id_range", F.explode(F.array_distinct(F.array(own, following))))
+    in_order = Window.partitionBy("id_range", "symbol").orderBy(trade_id)
+    is_adjacent = F.lag(trade_id).over(in_order) + 1 == trade_id
+    last_before = F.when(is_adjacent, F.lag("last_trade_id").over(in_order))
     first, previous_last = F.col("first_trade_id"), F.col("previous_last_id")
     problem = (
         F.when(first > F.col("last_trade_id"), "backwards")
@@ -47,7 +52,8 @@ def fill_range_breaks(curated: DataFrame) -> DataFrame:
         .when(first > previous_last + 1, "hole")
     )
     return (
-        trades.join(predecessors, ["agg_trade_id", "symbol"], "left")
+        visits.withColumn("previous_last_id", last_before)
+        .where(F.col("id_range") == own)
         .select("symbol", "agg_trade_id", first, "last_trade_id", previous_last)
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))

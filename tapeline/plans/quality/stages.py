@@ -4,13 +4,14 @@ A set of stages is a bit mask, so any number of copies collapses to one row befo
 """
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.bitmaps import block_of, mask_of, set_places
+from tapeline.functions.bitmaps import block_of, holds, mask_of, set_places
 from tapeline.functions.folders import folder_spelling
-from tapeline.operators.lookups import splittable
+from tapeline.operators.lookups import broadcast_if_small, splittable
 from tapeline.operators.slices import Slices, previous
 from tapeline.plans.feed.parsing import accepted_trades, parse_messages
 from tapeline.plans.topic.records import decoded_trades
@@ -47,11 +48,7 @@ def stage_sightings(
 
 def reconcile(sightings: DataFrame) -> DataFrame:
     """Count each symbol's trades by the combination of stages that hold them."""
-    masks = [
-        mask_of(F.when(_includes("stages", stage), F.col("agg_trade_id")), stage)
-        for stage in STAGES
-    ]
-    blocks = sightings.groupBy("symbol", block_of("agg_trade_id")).agg(*masks)
+    blocks = _id_masks(sightings)
     # A combination has the ids that are in the masks of its stages and in none of the others.
     terms = [
         F.when(_includes("stages", stage), F.col(stage)).otherwise(F.bitwise_not(stage))
@@ -72,8 +69,27 @@ def reconcile(sightings: DataFrame) -> DataFrame:
 
 
 def value_conflicts(sightings: DataFrame) -> DataFrame:
-    """List each version of a trade that some stage lacks although it holds another version."""
-    versions = checkpointed(_holders(sightings, *_KEY, *_CONTENT))
+    """List each version of a trade that some stage lacks although it holds another version.
+
+    Values are compared only for ids that two stages hold, in blocks whose stages differ by a sum
+    of their rows' hashes.
+    """
+    digest = F.xxhash64(*_KEY, *_CONTENT, *map(F.isnull, _CONTENT)).cast("decimal(20,0)")
+    sums = F.array(*(F.sum(F.when(_includes("stages", stage), digest)) for stage in STAGES))
+    in_both = (F.col(one).bitwiseAND(F.col(other)) for one, other in combinations(STAGES, 2))
+    suspects = checkpointed(
+        _id_masks(sightings, sums.alias("sums"))
+        .where(F.array_min("sums") != F.array_max("sums"))
+        .select("symbol", "block", reduce(lambda a, b: a.bitwiseOR(b), in_both).alias("shared"))
+        .where(F.col("shared") != 0)
+    )
+    versions = checkpointed(
+        sightings.withColumn("block", block_of("agg_trade_id"))
+        .join(broadcast_if_small(suspects), ["symbol", "block"])
+        .where(holds("shared", "agg_trade_id"))
+        .groupBy(*_KEY, *_CONTENT)
+        .agg(F.bit_or("stages").alias("stages"))
+    )
     disputed = (
         versions.groupBy(*_KEY)
         .agg(F.bit_or("stages").alias("any_version"), F.bit_and("stages").alias("all_versions"))
@@ -93,29 +109,48 @@ def gap_recovery(sightings: DataFrame) -> DataFrame:
 
     ``to_refetch`` are those that only the exchange has. Like ``missing`` it is null beyond 64 bits.
     """
-    loaded, trade_id, below = _includes("stages", "curated"), F.col("agg_trade_id"), F.col("below")
-    trades = checkpointed(_holders(sightings, *_KEY))
-    placed = Slices(trades, ["symbol"], ["agg_trade_id"]).scan(
-        trades, below=previous(F.when(loaded, trade_id))
+    blocks = checkpointed(_id_masks(sightings))
+    highest = F.col("block") + F.array_max(set_places("curated"))
+    placed = Slices(blocks, ["symbol"], ["block"]).scan(blocks, earlier=previous(highest))
+
+    # A gap has a piece in every block that it touches: the ids from a place up to the next one
+    # loaded. Each block also opens with a piece, which may be empty and only close a gap.
+    loaded, place = F.col("curated"), F.col("place")
+    openings = F.shiftleft(loaded, 1).bitwiseAND(F.bitwise_not(loaded)).bitwiseOR(1)
+    onward = F.call_function("shiftrightunsigned", loaded, place)
+    borrowed = F.coalesce(F.try_subtract(onward, F.lit(1)), F.bitwise_not(onward))
+    piece = F.call_function("shiftleft", borrowed.bitwiseAND(F.bitwise_not(onward)), place)
+    start, below, above = F.col("block") + place, F.col("below"), F.min("above")
+    pieces = placed.withColumn("place", F.explode(set_places(openings))).withColumns(
+        {
+            "piece": piece,
+            "below": F.when(place > 0, start - 1).otherwise(F.col("earlier")),
+            "above": F.when(onward != 0, start + F.bit_count(piece)),
+        }
     )
-    upstream = ("lake", "topic", "feed")
-    nearest = F.coalesce(*(F.when(_includes("stages", stage), stage) for stage in upstream))
-    above = F.min(F.when(loaded, trade_id))
-    missing = F.try_subtract(above, below + 1)
-    # Of the loaded trades only those that end a gap are kept.
-    gaps = placed.where(below.isNotNull() & (~loaded | (below + 1 < trade_id)))
-    plan = gaps.groupBy("symbol", below).agg(
-        (below + 1).alias("gap_start"),
-        (above - 1).alias("gap_end"),
+
+    unfound, counts = F.col("piece"), {}
+    for stage in ("lake", "topic", "feed"):
+        counts[f"from_{stage}"] = F.sum(F.bit_count(unfound.bitwiseAND(F.col(stage))))
+        unfound = unfound.bitwiseAND(F.bitwise_not(stage))
+    missing = F.try_subtract(above, F.try_add(below, F.lit(1)))
+    plan = pieces.groupBy("symbol", below).agg(
+        F.try_add(below, F.lit(1)).alias("gap_start"),
+        F.try_subtract(above, F.lit(1)).alias("gap_end"),
         missing.alias("missing"),
-        *(F.count_if(~loaded & (nearest == stage)).alias(f"from_{stage}") for stage in upstream),
-        (missing - F.count_if(~loaded)).alias("to_refetch"),
+        *(count.alias(name) for name, count in counts.items()),
+        (missing - sum(counts.values())).alias("to_refetch"),
     )
-    return plan.where(F.isnotnull("gap_end")).drop("below")
+    return plan.where(F.col("gap_start") <= F.col("gap_end")).drop("below")
 
 
-def _holders(sightings: DataFrame, *columns: str) -> DataFrame:
-    return sightings.groupBy(*columns).agg(F.bit_or("stages").alias("stages"))
+def _id_masks(sightings: DataFrame, *more: Column) -> DataFrame:
+    """Sum up each symbol's ``block`` of ids as one mask per stage, and ``more`` aggregates."""
+    masks = [
+        mask_of(F.when(_includes("stages", stage), F.col("agg_trade_id")), stage)
+        for stage in STAGES
+    ]
+    return sightings.groupBy("symbol", block_of("agg_trade_id")).agg(*masks, *more)
 
 
 def _includes(mask: str, stage: str) -> Column:

@@ -8,6 +8,7 @@ from tapeline.operators.intervals import number_runs
 from tapeline.operators.slices import Slices, previous
 from tapeline.plans.topic.records import DEFAULT_SCHEMA_ID, decoded_trades
 from tapeline.schemas import RecordSchema
+from tapeline.session import checkpointed
 
 
 def frame_census(records: DataFrame) -> DataFrame:
@@ -41,15 +42,12 @@ def partition_health(records: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("value_bytes"),
     )
     rank = F.when(F.isnotnull("key"), F.struct((-F.col("records")).alias("shortfall"), "key"))
-    load = per_key.groupBy("partition_no").agg(
-        F.sum("records").alias("records"),
-        F.sum("value_bytes").alias("value_bytes"),
-        F.min(rank).alias("top"),
-    )
+    totals = [F.sum(name).alias(name) for name in ("records", "value_bytes")]
+    load = checkpointed(per_key.groupBy("partition_no").agg(*totals, F.min(rank).alias("top")))
     return load.join(_offset_coverage(records), "partition_no").select(
         "partition_no",
         "records",
-        (F.col("records") / records.select(F.count("*")).scalar()).alias("record_share"),
+        (F.col("records") / load.select(F.sum("records")).scalar()).alias("record_share"),
         "value_bytes",
         "min_offset",
         "max_offset",
@@ -62,7 +60,7 @@ def partition_health(records: DataFrame) -> DataFrame:
 
 def _offset_coverage(records: DataFrame) -> DataFrame:
     """Count the gaps without sorting: a gap lies before each run that no other run touches."""
-    runs = number_runs(records, ["partition_no"], "offset_no")
+    runs = checkpointed(number_runs(records, ["partition_no"], "offset_no"))
     continuations = runs.select(
         "partition_no", F.try_add("high", F.lit(1)).alias("low"), F.lit(True).alias("continues")
     )
@@ -90,7 +88,7 @@ def key_order_audit(records: DataFrame) -> DataFrame:
         (~F.col("key").eqNullSafe(F.col("symbol").cast("binary"))).alias("wrong_key"),
     )
     per_partition = (
-        slices.scan(trades, previous_id=previous("agg_trade_id"))
+        slices.scan(trades, costly=True, previous_id=previous("agg_trade_id"))
         .groupBy("symbol", "partition_no")
         .agg(
             F.count("*").alias("records"),
