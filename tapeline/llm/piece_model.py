@@ -21,12 +21,13 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary, the algorithm that it is meant for, and how white space is normalised."""
+    """A vocabulary, the algorithm that it is meant for, and how texts are normalised."""
 
     pieces: tuple[Piece, ...]
     algorithm: int = UNIGRAM
     add_dummy_prefix: bool = True
     remove_extra_spaces: bool = True
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
@@ -38,12 +39,13 @@ class PieceModel:
             algorithm=trainer.get(3, UNIGRAM),
             add_dummy_prefix=bool(normaliser.get(3, True)),
             remove_extra_spaces=bool(normaliser.get(4, True)),
+            character_map=normaliser.get(2, b""),
         )
+        kinds = {piece.kind for piece in model.pieces}
         unsupported = {
             "word or character models": model.algorithm not in (UNIGRAM, BPE),
-            "character maps": normaliser.get(2),
             "unescaped or trailing space marks": not normaliser.get(5, True) or trainer.get(24),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & {p.kind for p in model.pieces},
+            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & kinds,
         }
         if features := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"not supported: {', '.join(features)}")

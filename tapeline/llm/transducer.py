@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tapeline.llm.arrays import as_lists
+from tapeline.llm.character_map import CharacterMap
 from tapeline.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tapeline.llm.texts import from_utf8, utf8
 
@@ -88,6 +89,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._add_prefix, self._squeeze = model.add_dummy_prefix, model.remove_extra_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._filter = MergeFilter(model) if model.algorithm == BPE else None
         self._weights = [1.0 if self._filter else -piece.score for piece in model.pieces]
         self._fallback_weight = max(self._weights) + 10
@@ -134,13 +136,15 @@ class Encoder:
         return as_lists(ids, starts)
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string())
+        texts = given = texts.cast(pa.string()).fill_null("")
+        if self._character_map:
+            texts = pa.array(map(self._character_map.rewrite, given.to_pylist()), pa.string())
         if self._squeeze:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
         if self._add_prefix:
-            prefixed = pc.binary_join_element_wise("", texts, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+            is_empty = pc.equal(texts if self._squeeze else given, "")
+            texts = pc.if_else(is_empty, "", pc.binary_join_element_wise("", texts, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _paths(self, segments: list[str]) -> list[tuple[int, ...]]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tapeline.llm.piece_model import BPE, UNIGRAM, UNKNOWN, USER_DEFINED, Piece, PieceModel
 from tapeline.llm.queries import read_corpus_table
@@ -65,7 +65,7 @@ def test_made_up_vocabularies_agree_with_the_library(algorithm, seed):
     spellings = {"".join(draw.choices("ab▁", k=draw.randrange(2, 5))) for _ in range(40)}
     # BPE scores get many ties, and need not follow the order in which pieces can be merged.
     score = (lambda: -draw.randrange(6)) if algorithm == BPE else (lambda: -draw.uniform(1, 9))
-    pieces = [Piece(text, round(score() * 2**10) / 2**10) for text in sorted({*"ab▁", *spellings})]
+    pieces = [Piece(text, round(score() * 1024) / 1024) for text in sorted({*"ab▁", *spellings})]
     content = model_file(pieces, algorithm)
     model, library = PieceModel.parse(content), SentencePieceProcessor(model_proto=content)
     texts = ["".join(draw.choices("ab ?", [6, 6, 3, 1], k=draw.randrange(30))) for _ in range(300)]
@@ -74,6 +74,23 @@ def test_made_up_vocabularies_agree_with_the_library(algorithm, seed):
     assert Decoder(model).decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize(("rules", "squeeze"), [("nmt_nfkc_cf", True), ("nmt_nfkc", False)])
+def test_character_maps_agree_with_the_library(rules, squeeze):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=squeeze,
+    )
+    pieces = [Piece(letter, -1) for letter in "▁aAeEéÉfi12⁄가각カガ\u0301\u0308"]
+    content = model_file(pieces, UNIGRAM) + normaliser.serialized_model_proto()
+    draw, letters = random.Random(1), " aAeEÉ\u0301¨ﬁ½Ａ▁\t\x00\x01\u00a0\u1100\u1161\u11a8ｶﾞ"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(9))) for _ in range(3000)]
+    library = SentencePieceProcessor(model_proto=content)
+    ids = Encoder(PieceModel.parse(content)).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library.encode, texts))
+
+
 def test_a_model_that_would_be_encoded_differently_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel.parse(model_file([Piece("<sep>", kind=USER_DEFINED)], BPE))
