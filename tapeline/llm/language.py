@@ -1,8 +1,9 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's sample, which a suffix
-automaton of the sample recognises. ``phrases * log2(sample length) / text length`` estimates the
-cross entropy, and the language with the least wins. Prediction is one scan without a shuffle.
+automaton of the sample recognises. A larger sample yields fewer phrases, so each is charged the
+bits of a place in its sample and of the byte that ends it. That estimates the cross entropy, and
+the language with the least wins. Prediction is one scan without a shuffle.
 """
 
 from collections.abc import Iterable, Mapping
@@ -40,7 +41,7 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
-    """Return each state's moves in the least automaton whose paths spell the sample's substrings."""
+    """Return each state's moves in the least automaton that spells the sample's substrings."""
     moves: list[dict[int, int]] = [{}]
     link, depth, last = [-1], [0], 0
     for symbol in sample:
@@ -107,7 +108,7 @@ class LanguageModel:
         joined = (pa.array([" ".join(["", *samples[name], ""])]) for name in self.languages)
         texts = [normalise(text)[0][:sample_bytes].tobytes() for text in joined]
         self._parsers = [CrossParser(text) for text in texts]
-        self._bits_per_phrase = np.log2([max(len(text), 2) for text in texts])
+        self._bits_per_phrase = np.log2([max(len(text), 1) for text in texts]) + 8
 
     def count_phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the phrases that each text needs in each language, and its normalised length."""
@@ -115,7 +116,7 @@ class LanguageModel:
         lengths = np.diff(offsets)
         counts = -(-lengths // STRETCH_BYTES)
         text = owners(counts)
-        starts = offsets[text] + ranges(np.zeros_like(counts), counts) * STRETCH_BYTES
+        starts = offsets[text] + ranges(0, counts) * STRETCH_BYTES
         stretches = sliding_window_view(np.pad(data, (0, STRETCH_BYTES)), STRETCH_BYTES)[starts]
         stretches *= np.arange(STRETCH_BYTES) < (offsets[text + 1] - starts)[:, None]
         stretches = np.ascontiguousarray(stretches.T)
@@ -132,7 +133,8 @@ class LanguageModel:
             cost = phrases * self._bits_per_phrase / self._bits_per_phrase.mean()
             winner[rows] = cost.argmin(axis=1)
             lead = 1 / np.exp(cost.min(axis=1, keepdims=True) - cost).sum(axis=1)
-            score[rows] = lead * np.minimum(1, 2 - 2 * phrases.min(axis=1) / lengths)
+            needed = phrases[np.arange(len(rows)), winner[rows]]
+            score[rows] = lead * np.minimum(1, 2 - 2 * needed / lengths)
         names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(winner), score], ["lang", "score"])
 
@@ -156,7 +158,7 @@ def fit_languages(
         "lang", "text", F.xxhash64("text").alias("draw")
     )
     by_draw = Window.partitionBy("lang").orderBy("draw")
-    ranked = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(by_draw))
+    ranked = rows.drop("text").distinct().withColumn("place", F.row_number().over(by_draw))
     drawn = checkpointed(ranked.where(F.col("place") <= sample_rows).drop("place"))
     languages = drawn.agg(F.count_distinct("lang")).first()[0]
     allowance = min(sample_bytes, total_sample_bytes // max(languages, 1))

@@ -26,7 +26,8 @@ def normal(text: str) -> bytes:
 def test_the_automaton_finds_the_longest_matches(sample, texts):
     texts = [*texts, texts[0] * 70]
     phrases, _ = LanguageModel({"x": [sample]}).count_phrases(pa.array(texts))
-    assert phrases[:, 0].tolist() == [naive_phrases(normal(t), normal(f" {sample} ")) for t in texts]
+    expected = [naive_phrases(normal(text), normal(f" {sample} ")) for text in texts]
+    assert phrases[:, 0].tolist() == expected
 
 
 def test_case_digits_and_punctuation_are_normalised_away():
@@ -37,7 +38,12 @@ def test_ties_unseen_scripts_and_missing_languages_get_low_scores():
     twins = LanguageModel({"zz": [prose(99, 1)], "aa": [prose(99, 1)]})
     tie, unseen = twins.predict(pa.array([prose(20, 2), "漢字だけの文"])).to_pylist()
     assert (tie, unseen["score"]) == ({"lang": "aa", "score": 0.5}, 0)
-    assert LanguageModel({}).predict(pa.array(["text"])).to_pylist() == [{"lang": "und", "score": 0}]
+    assert LanguageModel({}).predict(pa.array(["a"])).to_pylist() == [{"lang": "und", "score": 0}]
+
+
+def test_a_language_with_next_to_no_sample_does_not_win_by_its_cheap_phrases():
+    model = LanguageModel({"aa": [prose(100, 1)], "stub": ["a"]})
+    assert model.predict(pa.array([prose(20, 2)]))[0]["lang"].as_py() == "aa"
 
 
 def test_held_out_documents_are_identified(spark, larger_dir):
