@@ -8,6 +8,7 @@ The wording is that of the public licence texts, and the names are SPDX identifi
 # A sentence is looked up only if it holds one of these.
 KEYWORDS = (
     "licen",
+    "under",
     "copyright",
     "©",
     "rights",

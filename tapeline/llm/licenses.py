@@ -63,10 +63,9 @@ def _identify(lowered: Column) -> Column:
         return F.coalesce(*fits, F.lit(_OTHER))
 
     def identify(sentence: Column) -> Column:
-        normal = F.trim(reduce(lambda text, step: F.regexp_replace(text, *step), _REWRITES, sentence))
-        return F.when(_has_keyword(sentence), _given(normal, look_up)).when(
-            sentence.rlike(r"\p{L}{2}"), _OTHER
-        )
+        normal = reduce(lambda text, step: F.regexp_replace(text, *step), _REWRITES, sentence)
+        known = F.when(_has_keyword(sentence), _given(F.trim(normal), look_up))
+        return known.when(sentence.rlike(r"\p{L}{2}"), _OTHER)
 
     return _given(lowered, identify)
 
@@ -83,7 +82,5 @@ def _recognise(sequence: Column) -> Column:
 
 def _pattern(rule: str) -> str:
     """Spell a rule as a regular expression over identifiers that each follow a space."""
-    steps = (
-        f"(?: {re.escape(name.rstrip('?'))}(?= )){'?' * name.endswith('?')}" for name in rule.split()
-    )
-    return "".join(steps)
+    steps = (step.partition("?") for step in rule.split())
+    return "".join(f"(?: {re.escape(name)}(?= )){optional}" for name, optional, _ in steps)

@@ -44,7 +44,7 @@ CASES = [
     ("This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"]),
     ("some words\nLicensed under CC BY-NC 4.0.\nmore words", ["CC-BY-NC-4.0"]),
     ("Licenced under a Creative Commons Attribution-ShareAlike 3.0 licence", ["CC-BY-SA-3.0"]),
-    ("RELEASED UNDER THE MIT LICENSE\nLicensed under CC0\nReleased under MIT license", ["CC0-1.0", "MIT"]),
+    ("RELEASED UNDER MIT\nLicensed under CC0\nReleased under MIT", ["CC0-1.0", "MIT"]),
     ("Licensed under the Teapot Licence.", ["LicenseRef-Unknown"]),
     (HOLDER, ["LicenseRef-All-Rights-Reserved"]),
     ("This is not licensed under the MIT License.", []),
