@@ -7,6 +7,7 @@ each table that far retrieves every such code.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -71,10 +72,10 @@ class MultiIndex:
         self._codes = codes
         tables = math.ceil(CODE_BITS / min(max(len(codes).bit_length(), 4), 16))
         cuts = [CODE_BITS * table // tables for table in range(tables + 1)]
-        self._tables = [_SubstringTable(codes, low, high - low) for low, high in zip(cuts, cuts[1:])]
+        self._tables = [_SubstringTable(codes, low, high - low) for low, high in pairwise(cuts)]
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """Return, in order, the rows whose codes differ from ``code`` in ``radius`` bits at most."""
+        """Return, in order, the rows whose codes are within ``radius`` bits of ``code``."""
         share, spare = divmod(radius, len(self._tables))
         probed = np.concatenate(
             [

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import as_lists, eight_bytes, offsets_of, owners, portions, ranges, run_heads
+from tapeline.llm.arrays import (
+    as_lists,
+    eight_bytes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_heads,
+)
 from tapeline.llm.tasks import per_text, share
 from tapeline.llm.texts import from_utf8, utf8
 
@@ -95,7 +103,7 @@ class BenchmarkIndex:
         # Bands are two lanes wide and start at every lane, so one holds any k + 1 diagonals.
         self._lane_bits = int(tolerance.edits(tolerance.passage_chars)).bit_length()
         counts = np.where(self._lengths >= tolerance.min_chars, self._lengths - tolerance.q + 1, 0)
-        item, place = owners(counts), ranges(np.zeros_like(counts), counts)
+        item, place = owners(counts), ranges(0, counts)
         grams = self._grams(self._points)[self._offsets[item] + place]
         order = np.argsort(grams, kind="stable")
         self._gram, self._item, self._place = grams[order], item[order], place[order]
@@ -178,7 +186,7 @@ class BenchmarkIndex:
         return holder, np.minimum(ranges(first, counts) * stride, final_start[holder])
 
     def _align(self, regions: _Regions, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return the fewest edits that turn each passage into a part of its text, within the band."""
+        """Return the fewest edits within its band that turn each passage into a part of a text."""
         width, lengths = 2 << self._lane_bits, self._passage_lengths[regions.item]
         at = regions.text_start + np.arange(lengths.max() + width)[:, None]
         inside = (at >= offsets[regions.text]) & (at < offsets[regions.text + 1])

@@ -112,9 +112,9 @@ def _families(firsts: DataFrame, similarity: Similarity) -> DataFrame:
     out. That empties the buckets which arise from one common passage.
     """
     entries = firsts.select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     return (
-        entries.join(splittable(buckets.where(F.col("size") > 1).drop("size")), "band")
+        entries.join(splittable(buckets.where(F.col("n") > 1).drop("n")), "band")
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared_bands"), F.collect_set("pivot").alias("pivots"))
         .where(F.col("shared_bands") >= similarity.min_shared_bands)
@@ -125,7 +125,8 @@ def _families(firsts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _compare_with_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Tell of each member of a family whether it is ``linked`` with the pivot, and its ``load``."""
-    pairs = members.join(sets, "doc_id").join(sets.toDF("pivot", "pivot_set", "pivot_sketch"), "pivot")
+    pivots = sets.toDF("pivot", "pivot_set", "pivot_sketch")
+    pairs = members.join(sets, "doc_id").join(pivots, "pivot")
     flipped = F.zip_with("sketch", "pivot_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     close = F.aggregate(flipped, F.lit(0), lambda a, b: a + b) <= similarity.max_odd_bits
     common, size, pivot_size = (

@@ -43,7 +43,8 @@ def nearest_neighbours(
     """
     queries, vectors = _usable(queries), _usable(vectors)
     extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
-    (n_queries, query_width), (n_vectors, width) = (t.agg(*extent).first() for t in (queries, vectors))
+    n_queries, query_width = queries.agg(*extent).first()
+    n_vectors, width = vectors.agg(*extent).first()
     sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
     search = _Search.fit(_unit_rows(sample, max(width, query_width)), k, recall)
 
@@ -78,7 +79,7 @@ def _unit_rows(rows: pa.Table, width: int) -> np.ndarray:
     """Return the embeddings as a matrix of doubles, each scaled to length 1."""
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     matrix = np.zeros((len(rows), width))
-    places = owners(lengths), ranges(np.zeros_like(lengths), lengths)
+    places = owners(lengths), ranges(0, lengths)
     matrix[places] = pc.list_flatten(rows["embedding"]).to_numpy()
     # Squaring a very large or small component would overflow or vanish.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)

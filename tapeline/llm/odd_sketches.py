@@ -52,7 +52,8 @@ class Similarity:
 
 def _sure_successes(trials: int, chance: float) -> int:
     """Return the largest count that a binomial falls short of only with :data:`MISS_CHANCE`."""
-    masses = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials))
+    miss = 1 - chance
+    masses = (math.comb(trials, k) * chance**k * miss ** (trials - k) for k in range(trials))
     return sum(below <= MISS_CHANCE for below in accumulate(masses))
 
 

@@ -17,7 +17,7 @@ from tapeline.llm.odd_sketches import Similarity
 from tapeline.llm.repeats import remove_repeats
 from tapeline.llm.tokenization import encode_pieces, load_piece_model
 from tapeline.llm.unigrams import fit_unigrams, score_by_unigrams
-from tapeline.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from tapeline.llm.urls import ALLOW, BLOCK, RuleTrie, UrlRule, judge_urls
 from tapeline.session import with_defaults
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -54,10 +54,13 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter of them out of training."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(2, 4)
     return identify_language(docs, fit_languages(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
     )
 
 
@@ -69,7 +72,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every text by context mixing and by word frequencies, holding a tenth out of training."""
+    """Score every text by context mixing and by word frequencies, with a tenth held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 10)
     unigrams, mixer = fit_unigrams(docs.where(~held_out)), fit_mixing_model(docs.where(~held_out))
     return score_by_mixing(score_by_unigrams(docs, unigrams), mixer).select(
@@ -93,13 +96,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by :data:`URL_RULES`; one that no rule fits is allowed."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES).select("page_id", "judgement.*")
+    return judge_urls(pages, RuleTrie(URL_RULES)).select("page_id", "judgement.*")
 
 
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove runs of 13 words or more that an earlier document holds, and digest what is left."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Return all runs of characters other than ASCII white space, and the texts' offsets in them."""
+    """Return the words between ASCII white space of all texts, and the texts' offsets in them."""
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tapeline.llm.tasks import per_text, share
 
 ALLOW, BLOCK = "allow", "block"
-MAX_RULE_BYTES = 16 * 2**20
+# About 200,000 rules, which take some 150 MB in each Python worker.
+MAX_RULE_BYTES = 4 * 2**20
 _BLOCK_BYTES = 2**20
 _HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
 _JUDGEMENT = pa.struct(dict.fromkeys(["host", "path", "rule", "verdict"], pa.string()))
@@ -81,7 +82,7 @@ class RuleTrie:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW, output: str = "judgement"
+    pages: DataFrame, rules: RuleTrie, default: str = ALLOW, output: str = "judgement"
 ) -> DataFrame:
     """Set the column ``output`` to the ``host``, ``path``, ``rule`` and ``verdict`` of ``url``.
 
@@ -90,7 +91,7 @@ def judge_urls(
     with the longest host and path decides, and blocking wins a tie. Without a rule that fits,
     ``rule`` is null and the verdict is ``default``. All rows and all other columns are kept.
     """
-    trie = share(pages.sparkSession, RuleTrie(rules))
+    trie = share(pages.sparkSession, rules)
 
     def judge(urls: pa.Array) -> pa.Array:
         return pa.array([trie.value.judge(url, default) for url in urls.to_pylist()], _JUDGEMENT)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = {"aa": ["ka", "mo", "ri", "tu", "sen"], "bb": ["él", "pou", "vai", "gne", "oz"]}
-LEAKED_ITEM = "Which of the seven lighthouse keepers counted the most ships on the night of the storm?"
+LEAKED_ITEM = "Which of the seven lighthouse keepers counted the most ships in the storm?"
 # Extra columns, named like those that the operators work with or return.
 CLASHING = (
     "bin shard row host page lines line cuts cleaned draw place before language leaks code unigrams"
@@ -43,8 +43,9 @@ def by_id(result: DataFrame, column: str) -> list:
 def write_odd_corpus(folder: Path, rows: slice = slice(None)) -> None:
     """Write the given rows of tables full of nulls, repeats, extremes and clashing columns."""
     shared, footer = prose(60, 1), "\n  Subscribe to our letter \r"
+    ordinary = enumerate(["aa", "bb"] * 6, start=100)
     docs = [
-        *((n, prose(40, n, lang) + footer, lang, "site") for n, lang in enumerate(["aa", "bb"] * 6, 100)),
+        *((n, prose(40, n, lang) + footer, lang, "site") for n, lang in ordinary),
         (1, shared, "aa", "site"),
         (1, shared, "aa", "site"),
         (2, shared.upper(), "aa", None),

@@ -39,7 +39,8 @@ def test_sketches_are_the_more_precise_the_more_alike_the_texts(edits, tolerance
     copies = [edited(text, edits, draw) for text in originals]
     sketches = describe(pa.array(originals + copies), 5)["sketch"].flatten().to_numpy()
     odd_bits = np.bitwise_count(np.bitwise_xor(*sketches.view(np.uint64).reshape(2, 50, -1)))
-    exact = [len(a & b) / len(a | b) for a, b in zip(map(shingles, originals), map(shingles, copies))]
+    pairs = zip(map(shingles, originals), map(shingles, copies))
+    exact = [len(a & b) / len(a | b) for a, b in pairs]
     assert np.quantile(np.abs(estimate_similarity(odd_bits.sum(axis=1)) - exact), 0.9) <= tolerance
 
 

@@ -71,3 +71,8 @@ def test_spans_are_reported_and_repeats_within_a_document_stay(spark):
         (3, 3, [(0, 3)], ""),
         (3, 3, [(0, 3)], ""),
     ]
+
+
+def test_a_corpus_without_repeats_is_left_alone(spark):
+    texts = [prose(30, seed) for seed in range(5)]
+    assert by_id(remove_repeats(documents(spark, texts)), "text") == texts
