@@ -13,8 +13,25 @@ JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if crosscheck_sql
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
+@pytest.fixture
+def inner_plans(spark, monkeypatch) -> list[str]:
+    """Collect the plans of whatever a job checkpoints or writes on the way to its result."""
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(step):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return step(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
-def test_job_agrees_with_its_sql(spark, data_dir, job):
+def test_job_agrees_with_its_sql(spark, data_dir, job, inner_plans):
     result = job(spark, data_dir)
-    assert re.findall(UNSCALABLE, physical_plan(result)) == []
+    assert re.findall(UNSCALABLE, "\n".join([*inner_plans, physical_plan(result)])) == []
     assert differences(result, run_sql(crosscheck_sql(job), data_dir)) == []
