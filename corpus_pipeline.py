@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     a letter go, and so does everything if no document has a label.
     """
     with_defaults(spark)
-    model, guess = fit_languages(docs.select("doc_id", "text", "lang")), _spare_column(docs)
+    model, guess = fit_languages(docs), _spare_column(docs)
     judged = identify_language(docs, model, output=guess)
     return judged.where(F.col(guess)["score"] >= MIN_LANGUAGE_SCORE).drop(guess)
 
