@@ -10,31 +10,42 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tapeline.schemas import AvroKind
+
 _MAX_VARINT_BYTES = 10
+_FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 
-def encode_batch(columns: Sequence[pa.Array], kinds: Sequence[str]) -> pa.Array:
-    """Encode one record per row in its shortest form; null where a field is null."""
-    pieces = []
-    for values, kind in zip(columns, kinds):
-        if kind == "string":
-            raw = values.cast(pa.binary())
-            pieces += [_varints(pc.binary_length(raw)), raw]
-        elif kind == "long":
-            pieces.append(_varints(values))
-        else:
-            pieces.append(pc.if_else(values, b"\x01", b"\x00"))
-    return pc.binary_join_element_wise(*pieces, b"")
+def encode_batch(columns: Sequence[pa.Array], kinds: Sequence[AvroKind]) -> pa.Array:
+    """Encode one record per row in its shortest form; null where a required field is null."""
+    return pc.binary_join_element_wise(*map(_encode_field, columns, kinds), b"")
 
 
-def decode_batch(payloads: pa.Array, names: Sequence[str], kinds: Sequence[str]) -> pa.Array:
+def decode_batch(payloads: pa.Array, names: Sequence[str], kinds: Sequence[AvroKind]) -> pa.Array:
     """Decode the record at the start of each payload; null unless it is whole and valid."""
     cursor = _Cursor(payloads)
-    readers = {"string": cursor.strings, "long": cursor.longs, "boolean": cursor.booleans}
-    fields = [readers[kind]() for kind in kinds]
+    fields = [cursor.field(kind) for kind in kinds]
     return pa.StructArray.from_arrays(fields, names=names, mask=pa.array(~cursor.sound))
 
 
+def _encode_field(values: pa.Array, kind: AvroKind) -> pa.Array:
+    match kind:
+        case "int" | "long":
+            return _varints(values.cast(pa.int32()) if kind == "int" else values)
+        case "string" | "bytes":
+            raw = values.cast(pa.binary())
+            return pc.binary_join_element_wise(_varints(pc.binary_length(raw)), raw, b"")
+        case "boolean":
+            return pc.if_else(values, b"\x01", b"\x00")
+        case "float" | "double":
+            numbers = values.fill_null(0).to_numpy().astype(_FLOATS[kind])
+            raw = _binary(numbers, np.full(len(numbers), numbers.itemsize))
+            return pc.if_else(values.is_valid(), raw, None)
+    absent = kind.index("null")
+    branch, body = bytes([2 * (1 - absent)]), _encode_field(values, kind[1 - absent])
+    return pc.binary_join_element_wise(branch, body, b"").fill_null(bytes([2 * absent]))
+
+
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -63,6 +74,33 @@ class _Cursor:
         self._data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
         self._at, self._end = bounds[:-1].copy(), bounds[1:]
         self.sound = np.array(payloads.is_valid(), dtype=bool)
+        # False for the payloads in which the optional field being read is null.
+        self._present: np.ndarray | bool = True
+
+    def field(self, kind: AvroKind) -> pa.Array:
+        match kind:
+            case "long":
+                return pa.array(self.longs())
+            case "int":
+                numbers = self.longs()
+                self.sound &= numbers == numbers.astype(np.int32)
+                return pa.array(numbers.astype(np.int32))
+            case "string":
+                return self.strings()
+            case "bytes":
+                return self._next_bytes(self.longs())
+            case "boolean":
+                return pa.array(self.booleans())
+            case "float" | "double":
+                wanted = self.sound & self._present
+                octets = [self._next_byte(wanted) for _ in range(_FLOATS[kind].itemsize)]
+                return pa.array(np.stack(octets, axis=1).view(_FLOATS[kind]).ravel())
+        absent, branch = kind.index("null"), self.longs()
+        self.sound &= (branch == 0) | (branch == 1)
+        self._present = branch != absent
+        values = pc.if_else(self._present, self.field(kind[1 - absent]), None)
+        self._present = True
+        return values
 
     def _next_byte(self, wanted: np.ndarray) -> np.ndarray:
         self.sound &= ~wanted | (self._at < self._end)
@@ -72,13 +110,13 @@ class _Cursor:
         return octets
 
     def booleans(self) -> np.ndarray:
-        octets = self._next_byte(self.sound.copy())
+        octets = self._next_byte(self.sound & self._present)
         self.sound &= octets <= 1
         return octets == 1
 
     def longs(self) -> np.ndarray:
         zigzag = np.zeros(len(self.sound), np.uint64)
-        unfinished = self.sound.copy()
+        unfinished = self.sound & self._present
         for index in range(_MAX_VARINT_BYTES):
             octets = self._next_byte(unfinished)
             zigzag |= (octets & 0x7F).astype(np.uint64) << np.uint64(7 * index)
@@ -90,13 +128,16 @@ class _Cursor:
                 break
         return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64)
 
-    def strings(self) -> pa.Array:
-        lengths = self.longs()
+    def _next_bytes(self, lengths: np.ndarray) -> pa.Array:
         self.sound &= (lengths >= 0) & (lengths <= self._end - self._at)
         lengths = lengths * self.sound
         shift = self._at - (np.cumsum(lengths) - lengths)
         raw = _binary(self._data[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
         self._at += lengths
+        return raw
+
+    def strings(self) -> pa.Array:
+        raw = self._next_bytes(self.longs())
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:

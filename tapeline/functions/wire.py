@@ -37,7 +37,7 @@ def _header_number(value: ColumnOrName, start: int, width: int) -> Column:
 
 
 def encoded(schema: RecordSchema) -> Column:
-    """Encode the columns that ``schema`` names. All are required: any null gives null."""
+    """Encode the columns that ``schema`` names. A null in a required one gives null."""
 
     @F.arrow_udf("binary")
     def encode_avro(*columns: pa.Array) -> pa.Array:

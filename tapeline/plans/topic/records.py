@@ -21,10 +21,14 @@ def encode_trades(
 ) -> DataFrame:
     """Make a binary ``key`` and ``value`` of each trade, beside the columns ``keep``.
 
-    A null field fails the job.
+    A field that the trades lack is null, which fails the job unless the field is optional.
     """
+    schema = schema or RecordSchema.load()
+    for field in schema.struct:
+        if field.name not in trades.columns:
+            trades = trades.withColumn(field.name, F.lit(None).cast(field.dataType))
     body = F.coalesce(
-        wire.encoded(schema or RecordSchema.load()),
+        wire.encoded(schema),
         F.raise_error("a trade lacks a field that the record schema requires"),
     )
     key, value = F.col("symbol").cast("binary"), wire.framed(body, schema_id)

@@ -10,7 +10,17 @@ from pyspark.sql import types as T
 
 _STRING, _LONG, _BOOLEAN = T.StringType(), T.LongType(), T.BooleanType()
 _INT, _DATE, _TIMESTAMP, _BINARY = T.IntegerType(), T.DateType(), T.TimestampType(), T.BinaryType()
-_AVRO_TYPES = {"string": _STRING, "long": _LONG, "boolean": _BOOLEAN}
+_AVRO_TYPES = {
+    "boolean": _BOOLEAN,
+    "int": _INT,
+    "long": _LONG,
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "bytes": _BINARY,
+    "string": _STRING,
+}
+# A primitive Avro type or, for an optional field, its union with "null" in wire order.
+AvroKind = str | tuple[str, str]
 
 # Prices and quantities as numbers, and their sums.
 AMOUNT = T.DecimalType(18, 8)
@@ -66,19 +76,22 @@ class RecordSchema:
     """The Avro record that producers and consumers share: field names and types in wire order."""
 
     names: tuple[str, ...]
-    kinds: tuple[str, ...]
+    kinds: tuple[AvroKind, ...]
 
     @classmethod
     def load(cls, path: str | None = None) -> "RecordSchema":
         """Read the ``.avsc`` file at ``path``, or the packaged trade schema without one."""
         source = Path(path) if path else resources.files(__package__) / "trade.avsc"
         fields = json.loads(source.read_text(encoding="utf-8"))["fields"]
-        for field in fields:
-            if not isinstance(field["type"], str) or field["type"] not in _AVRO_TYPES:
-                raise ValueError(f"field {field['name']} must be one of {', '.join(_AVRO_TYPES)}")
-        return cls(tuple(f["name"] for f in fields), tuple(f["type"] for f in fields))
+        kinds = [tuple(f["type"]) if isinstance(f["type"], list) else f["type"] for f in fields]
+        known = [kind for name in _AVRO_TYPES for kind in (name, ("null", name), (name, "null"))]
+        for field, kind in zip(fields, kinds):
+            if kind not in known:
+                raise ValueError(f"field {field['name']} must be primitive, or that or null")
+        return cls(tuple(field["name"] for field in fields), tuple(kinds))
 
     @property
     def struct(self) -> T.StructType:
         """The record as a Spark type."""
-        return _struct({name: _AVRO_TYPES[kind] for name, kind in zip(self.names, self.kinds)})
+        primitives = (k if isinstance(k, str) else k[1 - k.index("null")] for k in self.kinds)
+        return _struct(dict(zip(self.names, map(_AVRO_TYPES.get, primitives))))

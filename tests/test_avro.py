@@ -100,3 +100,31 @@ def test_a_slice_of_an_array_is_decoded_from_its_own_offset():
     payloads = pa.array([avro_record(trade(number)) for number in range(5)])
     decoded = decode_batch(payloads[2:4], SCHEMA.names, SCHEMA.kinds)
     assert decoded.to_pylist() == [trade(2), trade(3)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "value", "encoding"),
+    [
+        ("int", -3, "05"),
+        ("float", 1.0, "0000803f"),
+        ("double", -2.0, "00000000000000c0"),
+        ("bytes", b"\xff", "02ff"),
+        ("string", "a", "0261"),
+        ("boolean", True, "01"),
+    ],
+)
+def test_every_primitive_can_be_required_or_optional(kind, value, encoding):
+    kinds = [("null", kind), (kind, "null"), kind]
+    columns = [pa.array(values) for values in ([value, None], [None, value], [value, value])]
+    payloads = encode_batch(columns, kinds).to_pylist()
+    assert [payload.hex() for payload in payloads] == [
+        f"02{encoding}02{encoding}",
+        f"0000{encoding}{encoding}",
+    ]
+    third_branch, cut_off = b"\x04" + payloads[0][1:], payloads[1][:-1]
+    assert decode_batch(pa.array([*payloads, third_branch, cut_off]), "abc", kinds).to_pylist() == [
+        {"a": value, "b": None, "c": value},
+        {"a": None, "b": value, "c": value},
+        None,
+        None,
+    ]

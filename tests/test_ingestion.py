@@ -76,13 +76,14 @@ def test_a_text_feed_can_be_limited_to_subscribed_symbols(started, tmp_path):
 def test_producer_and_lake_writer_share_an_overridden_schema(started, tmp_path):
     usual = RecordSchema.load()
     fields = [{"name": name, "type": kind} for name, kind in zip(usual.names, usual.kinds)]
+    fields.append({"name": "venue", "type": ["null", "string"]})
     (tmp_path / "reversed.avsc").write_text(json.dumps({"fields": fields[::-1]}))
     ingestion = started(schema_file=str(tmp_path / "reversed.avsc"), schema_id=7)
     receive(tmp_path, 1)
     ingestion.producer().catch_up()
     ingestion.lake_writer().catch_up()
 
-    body = avro_record(dict(reversed(trade(1).items())))
+    body = b"\x00" + avro_record(dict(reversed(trade(1).items())))
     assert values(ingestion.topic.read(), "value") == [b"\x00\x00\x00\x00\x07" + body]
     assert tuples(ingestion.lake.trades(), *TRADE.names) == [tuple(trade(1).values())]
 

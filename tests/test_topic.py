@@ -65,8 +65,8 @@ def test_the_packaged_schema_is_the_trade():
 
 
 def test_a_schema_with_an_unsupported_type_is_refused(tmp_path):
-    path = tmp_path / "optional.avsc"
-    path.write_text(json.dumps({"fields": [{"name": "note", "type": ["null", "string"]}]}))
+    path = tmp_path / "union.avsc"
+    path.write_text(json.dumps({"fields": [{"name": "note", "type": ["long", "string"]}]}))
     with pytest.raises(ValueError, match="field note"):
         RecordSchema.load(str(path))
 
