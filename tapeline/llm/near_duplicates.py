@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import offsets_of, portions, ranges
-from tapeline.llm.odd_sketches import Similarity, describe
+from tapeline.llm.odd_sketches import Similarity, describe, estimate_similarity
 from tapeline.operators.graphs import connected_components
 from tapeline.operators.lookups import broadcast_if_small, splittable
 from tapeline.session import checkpointed
@@ -128,7 +128,8 @@ def _compare_with_pivots(members: DataFrame, sets: DataFrame, similarity: Simila
     pivots = sets.toDF("pivot", "pivot_set", "pivot_sketch")
     pairs = members.join(sets, "doc_id").join(pivots, "pivot")
     flipped = F.zip_with("sketch", "pivot_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    close = F.aggregate(flipped, F.lit(0), lambda a, b: a + b) <= similarity.max_odd_bits
+    odd_bits = F.aggregate(flipped, F.lit(0), lambda a, b: a + b)
+    close = estimate_similarity(odd_bits) >= similarity.min_estimate
     common, size, pivot_size = (
         F.size(shingles).cast("long")
         for shingles in (F.array_intersect("shingles", "pivot_set"), "shingles", "pivot_set")
@@ -189,9 +190,10 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     lows, highs = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     high_sketches, links = np.ascontiguousarray(sketches[highs].T), []
+    min_estimate = similarity.min_estimate
     for row in lows:
         odd_bits = np.bitwise_count(high_sketches ^ sketches[row, :, None]).sum(0, np.uint16)
-        others = highs[odd_bits <= similarity.max_odd_bits]
+        others = highs[estimate_similarity(odd_bits) >= min_estimate]
         unseen = (others > row) | (block[others] != block[row])
         others = others[unseen & (component[others] != component[row])]
         if not len(others):

@@ -12,6 +12,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import as_lists, offsets_of, ranges, run_heads, scramble
 from tapeline.llm.texts import hash_runs, hash_words, split_words
@@ -23,6 +25,8 @@ SKETCH_BITS = 1024
 # The chance that the bands, or the sketches, turn down a pair that is exactly at the threshold.
 MISS_CHANCE = 1e-6
 
+Numbers = float | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,12 +45,13 @@ class Similarity:
         return _sure_successes(BANDS, (self.percent / 100) ** BAND_SAMPLES)
 
     @property
-    def max_odd_bits(self) -> int:
-        """The XOR population count that the sketches of linked documents all but surely keep to."""
-        return 2 * (SAMPLES - _sure_successes(SAMPLES, self.percent / 100))
+    def min_estimate(self) -> float:
+        """The estimate that the sketches of linked documents all but surely reach."""
+        # Each sample in which two documents differ flips two bits at most.
+        return estimate_similarity(2 * (SAMPLES - _sure_successes(SAMPLES, self.percent / 100)))
 
-    def holds(self, common, size, other_size):
-        """Apply the exact test to set sizes, given as numbers, arrays or columns."""
+    def holds(self, common: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
+        """Apply the exact test to the sizes of two sets and of their intersection."""
         return 100 * common >= self.percent * (size + other_size - common)
 
 
@@ -57,10 +62,14 @@ def _sure_successes(trials: int, chance: float) -> int:
     return sum(below <= MISS_CHANCE for below in accumulate(masses))
 
 
-def estimate_similarity(odd_bits: np.ndarray) -> np.ndarray:
-    """Estimate the Jaccard similarity from the population count of two sketches' XOR."""
-    unflipped = np.maximum(1 - 2 * odd_bits / SKETCH_BITS, 1 / SKETCH_BITS)
-    return np.maximum(1 + SKETCH_BITS / (4 * SAMPLES) * np.log(unflipped), 0)
+def estimate_similarity(odd_bits: Numbers) -> Numbers:
+    """Estimate the Jaccard similarity from the population count of two sketches' XOR.
+
+    The logarithm corrects for flips that have cancelled each other.
+    """
+    # At most half of the bits can be odd, so one more keeps the logarithm finite.
+    log = F.log if isinstance(odd_bits, Column) else np.log
+    return 1 + SKETCH_BITS / (4 * SAMPLES) * log(1 - 2 * odd_bits / (SKETCH_BITS + 1))
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
