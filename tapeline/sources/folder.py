@@ -163,7 +163,10 @@ class ParquetFolder:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> Written:
         """Add ``rows``, unless a write with this ``write_id`` has added them already."""
-        home = f"{self.path}/_appends/{write_id or uuid.uuid4().hex}"
+        if write_id is None:
+            with ExitStack() as receipts:
+                return self.append(rows, WriteId(uuid.uuid4().hex, receipts))
+        home = f"{self.path}/_appends/{write_id}"
         if self.storage.exists(f"{home}/sealed.json"):
             return replace(self._publish(home), resumed=True)
         if isinstance(write_id, WriteId) and not self.storage.exists(home):

@@ -61,7 +61,7 @@ def test_a_rewrite_keeps_a_backup_and_spares_files_appended_meanwhile(spark, fol
 def test_an_empty_write_leaves_neither_a_file_nor_a_staging_folder(spark, tmp_path):
     unpartitioned = ParquetFolder(spark, str(tmp_path), COLUMNS)
     assert unpartitioned.append(rows_of(spark, COLUMNS, [])).rows == 0
-    assert data_files(tmp_path) == list(tmp_path.rglob("attempt-*")) == []
+    assert data_files(tmp_path) == list(tmp_path.glob("_appends/*")) == []
 
 
 def test_a_keyed_table_shows_the_newest_rows_before_and_after_folding(spark, tmp_path):
