@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -16,7 +17,7 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the ranges ``start, start + 1, ...`` of the given lengths."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -40,6 +41,25 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(key: str, keys: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
+    """Gather values into one row of lists per key, which is far cheaper to shuffle."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_heads(keys[order]))
+    offsets = np.append(firsts, len(keys))
+    lists = {name: as_lists(column.take(order), offsets) for name, column in values.items()}
+    return pa.table({key: keys[order[firsts]].astype(np.int32), **lists})
+
+
+def unpacked(rows: pa.Table, name: str) -> pa.Array:
+    """Return the values of a column of lists end to end."""
+    return pc.list_flatten(rows[name]).combine_chunks()
+
+
+def beside(rows: pa.Table, key: str, name: str) -> np.ndarray:
+    """Repeat each row's ``key`` for every value in its list ``name``."""
+    return np.repeat(rows[key].to_numpy(), pc.list_value_length(rows[name]).to_numpy())
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one onto evenly spread ones, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

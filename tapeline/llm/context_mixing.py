@@ -9,6 +9,7 @@ total is a true code length, and it does not depend on how texts are spread over
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import as_lists, eight_bytes
+from tapeline.llm.arrays import as_lists, eight_bytes, owners, portions, ranges
 from tapeline.llm.tasks import per_text, share
 from tapeline.llm.texts import blocks, utf8
 
@@ -35,8 +36,9 @@ MIXER_RATE, MAP_RATE, DAMPING = 0.1, 0.3, 1000.0
 MAX_LOGIT = 14
 _PRIOR_COUNT = 0.2
 _STRIPES = 1024
-_LANES = 48
-_COUNTING_BYTES, _SCORING_BYTES = 2 * 2**20, 16 * 2**20
+_LANES = 16
+_GRAM_MASK = np.uint64(256 ** (MAX_ORDER + 1) - 1)
+_SLAB_BYTES, _BLOCK_BYTES = 2**20, 16 * 2**20
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +67,9 @@ def _cells(grams: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray,
 
 def count_contexts(texts: pa.Array, counts: np.ndarray) -> None:
     """Add every byte of the texts to ``counts``, whose size is a power of two."""
-    for block in blocks(texts, _COUNTING_BYTES):
+    for block in blocks(texts, 2 * _SLAB_BYTES):
         grams, offsets = _grams(block)
-        grams = grams[: offsets[-1] - MAX_ORDER] & np.uint64(256 ** (MAX_ORDER + 1) - 1)
+        grams = grams[: offsets[-1] - MAX_ORDER] & _GRAM_MASK
         grams, repeats = np.unique(grams, return_counts=True)
         repeats[_predicted_byte(grams) == START[0]] = 0
         for order in range(1, MAX_ORDER + 1):
@@ -93,72 +95,93 @@ class _Adaptive:
         self.values = np.repeat(initial.astype(np.float32)[None], texts, axis=0)
         self._squares, self._rate = np.full_like(self.values, DAMPING), rate
 
-    def learn(self, gradient: np.ndarray) -> None:
-        """Improve the parameters of the first texts, one for each row of ``gradient``."""
-        squares = self._squares[: len(gradient)]
-        squares += gradient * gradient
-        self.values[: len(gradient)] += self._rate * gradient / np.sqrt(squares)
+    def learn(self, texts: slice, gradient: np.ndarray) -> None:
+        """Move the parameters of some texts against the gradients of their costs."""
+        self._squares[texts] += gradient * gradient
+        self.values[texts] -= self._rate * gradient / np.sqrt(self._squares[texts])
+
+
+class _Mixer:
+    """The gated weights and the refining map of each of many texts."""
+
+    def __init__(self, texts: int) -> None:
+        self._weights = _Adaptive(np.ravel(INITIAL_WEIGHTS), texts, MIXER_RATE)
+        self._map = _Adaptive(np.zeros(2 * MAX_LOGIT + 1), texts, MAP_RATE)
+        self._centres = (np.arange(_LANES, dtype=np.float32)[:, None] + 0.5) * (2 * MAX_LOGIT + 1)
+
+    def step(self, texts: slice, inputs: np.ndarray) -> np.ndarray:
+        """Return what a run of bits costs each text, then learn from it.
+
+        The inputs are logits against the true bits. Mixer and map are odd functions, so flipping
+        the signs flips only their result: they learn nothing of a bit before paying for it.
+        """
+        against = (inputs @ (self._weights.values[texts, :, None] * LOGIT_UNIT))[..., 0]
+        against.clip(-MAX_LOGIT, MAX_LOGIT, out=against)
+        corrections = self._map.values[texts]
+        cell = (against + self._centres[: len(inputs)]).astype(np.intp)
+        against += corrections.take(cell, mode="clip")
+        odds = np.exp(against, out=against)
+        inverse_chance = odds + 1
+        error = np.divide(odds, inverse_chance, out=odds)
+
+        self._weights.learn(texts, (error[:, None] @ inputs)[:, 0] * LOGIT_UNIT)
+        by_cell = np.bincount(cell.ravel(), error.ravel(), corrections.size)
+        by_cell = by_cell.reshape(corrections.shape)
+        self._map.learn(texts, by_cell - by_cell[:, ::-1])
+        return np.log2(inverse_chance, out=inverse_chance).sum(axis=1)
 
 
 class MixingModel:
-    """The bit predictors' logits, and the mixer that turns them into code lengths."""
+    """The bit predictors' logits, from which a mixer works out code lengths."""
 
     def __init__(self, logits: np.ndarray) -> None:
         self._logits = logits
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the bits that each text costs, and its bytes; both include the end mark."""
+        """Return the bits that each text costs, and its bytes; both include the end mark.
+
+        Texts of similar size take their steps side by side. The predictors are asked once for each
+        distinct context and byte in a slab of steps.
+        """
         grams, offsets = _grams(texts)
-        steps, sizes = sliding_window_view(grams, STEP_BYTES), np.diff(offsets) - MAX_ORDER
-        bits, longest_first = np.zeros(len(texts)), np.argsort(-sizes)
-        for first in range(0, len(texts), _LANES):
-            lanes = longest_first[first : first + _LANES]
-            bits[lanes] = self._code_side_by_side(steps, offsets[lanes], sizes[lanes])
-        return bits, sizes
-
-    def predictions(self, grams: np.ndarray) -> np.ndarray:
-        """Look up the logits for a matrix of bytes, by text, context and bit."""
-        found = np.empty((len(grams), MAX_ORDER, grams.shape[1], 2), np.uint32)
-        for order in range(1, MAX_ORDER + 1):
-            for half, cells in enumerate(_cells(grams, order, len(self._logits).bit_length() - 1)):
-                found[:, order - 1, :, half] = self._logits.take(cells, mode="wrap")
-        return found.view(np.int8).reshape(len(grams), MAX_ORDER, -1)
-
-    def _code_side_by_side(
-        self, steps: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-    ) -> np.ndarray:
-        """Predict, pay and learn step by step, for texts in falling order of size."""
-        mixer = _Adaptive(np.array(INITIAL_WEIGHTS), len(sizes), MIXER_RATE)
-        refiner = _Adaptive(np.zeros(2 * MAX_LOGIT + 1), len(sizes), MAP_RATE)
-        map_starts = np.arange(len(sizes))[:, None] * (2 * MAX_LOGIT + 1)
-        gates = np.arange(len(INITIAL_WEIGHTS), dtype=np.int8)[:, None]
-        paid = np.zeros(len(sizes))
-        for done in range(0, sizes[0], STEP_BYTES):
-            live = np.count_nonzero(sizes > done)
-            grams = steps[starts[:live] + done]
-            stored = self.predictions(grams)
-            sureness = np.abs(stored[:, -1:])
-            gate = sum((sureness >= limit).view(np.int8) for limit in GATE_LIMITS)
-            inputs, chosen = stored.astype(np.float32), (gate == gates).astype(np.float32)
-
-            by_gate = (mixer.values[:live] * LOGIT_UNIT) @ inputs
-            logit = np.einsum("tgb,tgb->tb", by_gate, chosen).clip(-MAX_LOGIT, MAX_LOGIT)
-            cell = (logit + (MAX_LOGIT + 0.5)).astype(np.int32) + map_starts[:live]
-            logit += refiner.values.take(cell, mode="clip")
-            sign = 1 - 2 * np.unpackbits(_predicted_byte(grams), axis=1).view(np.int8)
-            odds_against = np.exp(logit * sign)
-            inverse_chance = odds_against + 1
-
-            cost = np.log2(inverse_chance)
-            for lane in np.flatnonzero(sizes[:live] - done < STEP_BYTES):
-                cost[lane, 8 * (sizes[lane] - done) :] = 0
-            paid[:live] += cost.sum(axis=1)
-            error = odds_against / inverse_chance * -sign
-            chosen *= error[:, None]
-            mixer.learn(chosen @ inputs.transpose(0, 2, 1) * LOGIT_UNIT)
-            by_cell = np.bincount(cell.ravel(), error.ravel(), refiner.values[:live].size)
-            refiner.learn(by_cell.reshape(live, -1))
-        return paid
+        windows, sizes = sliding_window_view(grams, STEP_BYTES), np.diff(offsets) - MAX_ORDER
+        longest_first = np.argsort(-sizes)
+        step_counts = -(-sizes[longest_first] // STEP_BYTES)
+        lane, done = owners(step_counts), ranges(0, step_counts) * STEP_BYTES
+        order = np.lexsort((done, lane // _LANES))
+        lane, done, text = lane[order], done[order], longest_first[lane[order]]
+        bounds = np.append(np.flatnonzero(lane % _LANES == 0), len(lane))
+
+        mixer, costs = _Mixer(len(texts)), np.zeros(len(lane))
+        for slab in portions(np.diff(bounds), _SLAB_BYTES // STEP_BYTES):
+            rows = slice(bounds[slab.start], bounds[slab.stop])
+            seen = windows[offsets[text[rows]] + done[rows]] & _GRAM_MASK
+            distinct = pc.dictionary_encode(seen.ravel())
+            inputs = self._gated_inputs(distinct.dictionary.to_numpy())
+            within = np.arange(STEP_BYTES) < (sizes[text[rows]] - done[rows])[:, None]
+            numbers = (distinct.indices.to_numpy().reshape(seen.shape) + 1) * within
+            for start, end in pairwise(bounds[slab.start : slab.stop + 1].tolist()):
+                gathered = inputs.take(numbers[start - rows.start : end - rows.start], axis=0)
+                by_bit = gathered.reshape(end - start, 8 * STEP_BYTES, -1).astype(np.float32)
+                costs[start:end] = mixer.step(slice(lane[start], lane[end - 1] + 1), by_bit)
+        # Past a text's end all inputs are zero, so each bit there has cost exactly one.
+        return np.bincount(text, costs, len(texts)) - 8 * (-sizes % STEP_BYTES), sizes
+
+    def _gated_inputs(self, grams: np.ndarray) -> np.ndarray:
+        """Return a row of zeros, then each gram's logits against its bits, by bit, gate and order.
+
+        The inputs of the gates that a bit does not pass are zero.
+        """
+        table_bits, orders = len(self._logits).bit_length() - 1, range(1, MAX_ORDER + 1)
+        signs = 1 - 2 * np.unpackbits(_predicted_byte(grams)).view(np.int8)
+        cells = (np.stack(_cells(grams, order, table_bits), axis=1).ravel() for order in orders)
+        logits = [self._logits.take(cell, mode="wrap").view(np.int8) * signs for cell in cells]
+        gate = sum((np.abs(logits[-1]) >= limit).view(np.int8) for limit in GATE_LIMITS)
+        all_orders = np.stack(logits, axis=1).view(f"u{MAX_ORDER}").ravel()
+        inputs = np.zeros((8 * (len(grams) + 1), len(INITIAL_WEIGHTS)), all_orders.dtype)
+        for number in range(len(INITIAL_WEIGHTS)):
+            inputs[8:, number] = all_orders * (gate == number)
+        return inputs.view(np.int8).reshape(len(grams) + 1, -1)
 
 
 def fit_mixing_model(training: DataFrame, table_bits: int = 23) -> MixingModel:
@@ -187,7 +210,8 @@ def fit_mixing_model(training: DataFrame, table_bits: int = 23) -> MixingModel:
         counts = np.zeros(stripe_cells, np.int64)
         for batch in batches:
             np.add.at(counts, *(batch[name].flatten().to_numpy() for name in ("cells", "counts")))
-        yield pa.record_batch({"stripe": [key[0].as_py()], "logits": [bit_logits(counts).tobytes()]})
+        logits = bit_logits(counts).tobytes()
+        yield pa.record_batch({"stripe": [key[0].as_py()], "logits": [logits]})
 
     stripes = (
         training.select("text")
@@ -215,4 +239,4 @@ def score_by_mixing(docs: DataFrame, model: MixingModel, output: str = "code") -
         return pa.StructArray.from_arrays(figures, ["bits", "bits_per_byte", "log10_probability"])
 
     fields = "bits double, bits_per_byte double, log10_probability double"
-    return docs.withColumn(output, per_text(score, F.col("text"), fields, _SCORING_BYTES))
+    return docs.withColumn(output, per_text(score, F.col("text"), fields, _BLOCK_BYTES))

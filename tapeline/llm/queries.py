@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text by context mixing and by word frequencies, with a tenth held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 10)
     unigrams, mixer = fit_unigrams(docs.where(~held_out)), fit_mixing_model(docs.where(~held_out))
-    return score_by_mixing(score_by_unigrams(docs, unigrams), mixer).select(
+    return score_by_unigrams(score_by_mixing(docs, mixer), unigrams, keep=["code"]).select(
         "doc_id",
         held_out.alias("held_out"),
         "unigrams.n_tokens",

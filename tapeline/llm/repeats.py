@@ -23,16 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import as_lists, offsets_of, owners, portions, ranges, run_heads, scramble
+from tapeline.llm.arrays import (
+    as_lists,
+    beside,
+    offsets_of,
+    owners,
+    packed,
+    portions,
+    ranges,
+    run_heads,
+    scramble,
+    unpacked,
+)
 from tapeline.llm.fm_index import FmIndex
-from tapeline.llm.tasks import into_bins
+from tapeline.llm.tasks import by_number, into_bins
 from tapeline.llm.texts import hash_runs, hash_words, join_words, split_words
 
 _STREAMED_WORDS = 2**18
-_ANCHORS = "shard long, bin long, anchors array<long>, counts array<int>"
-_SHARED_ANCHORS = "bin long, anchors array<long>, hot array<boolean>"
-_PASSAGES = "shard long, bin long, start long, doc_id long, text string"
-_INTERVALS = "bin long, starts array<long>, lengths array<int>"
+_ANCHORS = "shard int, bin int, anchors array<long>, counts array<int>"
+_SHARED = "bin int, anchors array<long>, hot array<boolean>"
+_PASSAGES = "shard int, bin int, start long, doc_id long, text string"
+_INTERVALS = "bin int, starts array<long>, lengths array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long,"
     " removed array<struct<start: long, end: long>>, text string"
@@ -52,15 +63,15 @@ def remove_repeats(
     null id neither loses words nor causes a loss. Other columns are ignored. ``bin_bytes`` and
     ``hot_passages``, the count from which an anchor is frequent, affect only how work is spread.
     """
-    binned, shards = into_bins(docs.select(F.col("doc_id").cast("long"), "text"), bin_bytes)
-    steps, bins = _Steps(window, shards, hot_passages), binned.groupBy("bin")
-    anchors = bins.applyInArrow(lambda rows: steps.anchors(rows), _ANCHORS)
-    shared = anchors.groupBy("shard").applyInArrow(lambda rows: steps.shared(rows), _SHARED_ANCHORS)
-    passages = bins.cogroup(shared.groupBy("bin")).applyInArrow(
+    bins, shards = into_bins(docs.select(F.col("doc_id").cast("long"), "text"), bin_bytes)
+    steps = _Steps(window, shards, hot_passages)
+    anchors = by_number(bins.applyInArrow(lambda rows: steps.anchors(rows), _ANCHORS), "shard")
+    shared = by_number(anchors.applyInArrow(lambda rows: steps.shared(rows), _SHARED), "bin")
+    passages = bins.cogroup(shared).applyInArrow(
         lambda rows, answers: steps.passages(rows, answers), _PASSAGES
     )
-    intervals = passages.groupBy("shard").applyInArrow(lambda rows: steps.search(rows), _INTERVALS)
-    return bins.cogroup(intervals.groupBy("bin")).applyInArrow(_cut_out, _RESULT)
+    found = by_number(passages, "shard").applyInArrow(lambda rows: steps.search(rows), _INTERVALS)
+    return bins.cogroup(by_number(found, "bin")).applyInArrow(_cut_out, _RESULT)
 
 
 class _Bin:
@@ -68,7 +79,7 @@ class _Bin:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["bin"][0].as_py(), rows["doc_id"].combine_chunks()
+        self.number, self.doc_ids = rows["bin"].to_numpy()[0], rows["doc_id"].combine_chunks()
         self.words, self.offsets = split_words(rows["text"].combine_chunks())
 
     def anchored_runs(self, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -89,10 +100,10 @@ class _Bin:
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.ChunkedArray:
         """Return runs of words as texts."""
-        parts = [
-            join_words(self.words.take(ranges(starts[part], lengths[part])), offsets_of(lengths[part]))
-            for part in portions(lengths, _STREAMED_WORDS)
-        ]
+        parts = []
+        for part in portions(lengths, _STREAMED_WORDS):
+            words = self.words.take(ranges(starts[part], lengths[part]))
+            parts.append(join_words(words, offsets_of(lengths[part])))
         return pa.chunked_array(parts, pa.string())
 
 
@@ -107,32 +118,32 @@ class _Steps:
         held = _Bin(rows)
         *_, anchors = held.anchored_runs(hash_words(held.words), self.window)
         anchors, counts = np.unique(anchors, return_counts=True)
-        table = _packed("shard", anchors % self.shards, anchors=anchors, counts=counts.astype("i4"))
+        table = packed("shard", anchors % self.shards, anchors=anchors, counts=counts.astype("i4"))
         return table.append_column("bin", pa.repeat(held.number, len(table)))
 
     def shared(self, reports: pa.Table) -> pa.Table:
         """Tell the bins which of their anchors in this shard occur twice, and which are hot."""
-        anchors = _unpacked(reports["anchors"])
-        bins = np.repeat(reports["bin"].to_numpy(), pc.list_value_length(reports["anchors"]))
+        anchors = unpacked(reports, "anchors").to_numpy()
+        bins = beside(reports, "bin", "anchors")
         _, number = np.unique(anchors, return_inverse=True)
-        totals = np.bincount(number, _unpacked(reports["counts"]))[number]
+        totals = np.bincount(number, unpacked(reports, "counts").to_numpy())[number]
         twice = totals > 1
         hot = totals[twice] >= self.hot_passages
-        return _packed("bin", bins[twice], anchors=anchors[twice], hot=hot)
+        return packed("bin", bins[twice], anchors=anchors[twice], hot=hot)
 
     def passages(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Address a bin's passages with a shared anchor to their shards."""
         held = _Bin(rows)
         hashes = hash_words(held.words)
         starts, windows, anchors = held.anchored_runs(hashes, self.window)
-        answer = pc.index_in(anchors, pc.list_flatten(answers["anchors"]))
-        is_hot = pc.list_flatten(answers["hot"]).take(answer)
-        hot, calm = (flag.fill_null(False).to_numpy() for flag in (is_hot, pc.invert(is_hot)))
+        answer = pc.index_in(anchors, unpacked(answers, "anchors"))
+        is_hot = unpacked(answers, "hot").take(answer)
+        hot, calm = (np.asarray(flag.fill_null(False)) for flag in (is_hot, pc.invert(is_hot)))
         singles = ranges(starts[hot], windows[hot])
         starts = np.concatenate([starts[calm], singles])
         lengths = np.concatenate([windows[calm], np.ones_like(singles)]) + self.window - 1
         own_hashes = hash_runs(hashes, self.window)[singles].view(np.int64)
-        home = np.concatenate([anchors[calm], own_hashes]) % self.shards
+        home = (np.concatenate([anchors[calm], own_hashes]) % self.shards).astype(np.int32)
 
         texts = held.excerpts(starts, lengths).combine_chunks()
         copy_of = pc.dictionary_encode(texts).indices.to_numpy()
@@ -181,14 +192,14 @@ class _Steps:
         row, match = owners(counts), matches[ranges(firsts[stand_in], counts)]
         starts = passages["start"].to_numpy()[row] + match - bounds[stand_in[row]]
         bins = passages["bin"].to_numpy()[row]
-        return _packed("bin", bins, starts=starts, lengths=statistics[match])
+        return packed("bin", bins, starts=starts, lengths=statistics[match])
 
 
 def _cut_out(rows: pa.Table, intervals: pa.Table) -> pa.Table:
     """Remove the words that the intervals cover from a bin's documents."""
     held = _Bin(rows)
-    size, starts = len(held.words) + 1, _unpacked(intervals["starts"])
-    ends = starts + _unpacked(intervals["lengths"])
+    size, starts = len(held.words) + 1, unpacked(intervals, "starts").to_numpy()
+    ends = starts + unpacked(intervals, "lengths").to_numpy()
     covered = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
     kept = np.flatnonzero(~covered[:-1])
     kept_offsets = np.searchsorted(kept, held.offsets)
@@ -209,16 +220,3 @@ def _cut_out(rows: pa.Table, intervals: pa.Table) -> pa.Table:
             "text": join_words(held.words.filter(~covered[:-1]), kept_offsets),
         }
     )
-
-
-def _packed(key: str, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """Gather values into one row of lists per key, which is far cheaper to shuffle."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_heads(keys[order]))
-    offsets = np.append(firsts, len(keys))
-    lists = {name: as_lists(column[order], offsets) for name, column in values.items()}
-    return pa.table({key: keys[order[firsts]], **lists})
-
-
-def _unpacked(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.texts import blocks
@@ -39,15 +39,23 @@ def per_text(
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
 
-def into_bins(rows: DataFrame, bin_bytes: int) -> tuple[DataFrame, int]:
+def into_bins(rows: DataFrame, bin_bytes: int) -> tuple[GroupedData, int]:
     """Deal rows with a ``doc_id`` and a ``text`` into bins of about ``bin_bytes`` of text.
 
-    Returns the rows, shuffled by their new ``bin`` column, and the number of bins. A bin speaks
+    Returns the rows, grouped by their new ``bin`` column, and the number of bins. A bin speaks
     for all its documents: it asks about a word or passage once, however often that occurs, and
     gets the answers by a cogroup. All passes of one query reuse the one shuffle of the texts.
     """
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(math.ceil(size / bin_bytes), partitions)
-    binned = rows.withColumn("bin", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    return binned.repartition(partitions, "bin"), count
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
+    count = math.ceil(size / bin_bytes / _partitions(rows)) * _partitions(rows)
+    number = F.pmod(F.hash("doc_id", "text"), F.lit(count))
+    return by_number(rows.withColumn("bin", number), "bin"), count
+
+
+def by_number(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by bin or shard. These go to the tasks in turn, as hashing would be uneven."""
+    return rows.repartitionById(_partitions(rows), F.col(number)).groupBy(number)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

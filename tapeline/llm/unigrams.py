@@ -4,7 +4,7 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 The vocabulary stays a distributed table; it is never cut or broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,17 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tapeline.llm.arrays import owners
-from tapeline.llm.tasks import into_bins
-from tapeline.llm.texts import blocks, split_words
+from tapeline.llm.arrays import beside, owners, packed, unpacked
+from tapeline.llm.tasks import by_number, into_bins
+from tapeline.llm.texts import blocks, hash_words, split_words
 from tapeline.session import checkpointed
 
 SMOOTHING = 0.1
-# No word is empty, so the empty string can stand for the end of a text.
-_END = ""
+# No word holds a space, so one can stand for the end of a text.
+_END = " "
 _BIN_BYTES = 12 * 2**20
+_COUNTS = "token string, address int, count long"
+_QUESTIONS = "shard int, bin int, tokens array<string>"
+_ANSWERS = "bin int, tokens array<string>, counts array<long>"
 _SCORES = "struct<n_tokens: long, n_known: long, log10_probability: double>"
 
 
@@ -37,50 +39,66 @@ class UnigramModel:
 
 def fit_unigrams(training: DataFrame) -> UnigramModel:
     """Count the tokens of every ``text``; a null text has only its end token."""
-    partial = training.select("text").mapInArrow(_count_tokens, "token string, count long")
-    counts = checkpointed(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    partial = training.select("text").mapInArrow(_count_tokens, _COUNTS)
+    counts = checkpointed(partial.groupBy("token", "address").agg(F.sum("count").alias("count")))
     tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
     return UnigramModel(counts, tokens or 0, vocabulary)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"token": [_END], "count": [len(batch)]})
-        for texts in blocks(batch["text"], _BIN_BYTES):
-            counted = pc.value_counts(split_words(pc.ascii_lower(texts))[0].cast(pa.string()))
-            yield pa.record_batch(counted.flatten(), ["token", "count"])
+        for texts in blocks(batch["text"], 2 * _BIN_BYTES):
+            tokens, counts = pc.value_counts(_tokens(texts)[0]).flatten()
+            yield pa.record_batch({"token": tokens, "address": _addresses(tokens), "count": counts})
 
 
-def score_by_unigrams(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """Return the ``doc_id`` and ``text`` of every row, with its scores in the struct ``unigrams``.
+def score_by_unigrams(docs: DataFrame, model: UnigramModel, keep: Sequence[str] = ()) -> DataFrame:
+    """Return every row's ``doc_id``, the columns ``keep`` and scores in the struct ``unigrams``.
 
     These are ``n_tokens``, ``n_known`` (tokens seen in training) and ``log10_probability``, where a
     token's probability is ``(count + 0.1) / (tokens + 0.1 * (vocabulary + 1))``. A null text is
-    scored as an empty one. Other columns are ignored.
+    scored as an empty one. Each bin of documents asks each shard of the vocabulary once.
     """
-    binned, _ = into_bins(docs.select("doc_id", "text"), _BIN_BYTES)
-    asked = binned.groupBy("bin").applyInArrow(_distinct_tokens, "token string, bin long")
+    bins, shards = into_bins(docs.select("doc_id", "text", *keep), _BIN_BYTES)
     mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
 
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        words, offsets = split_words(pc.ascii_lower(rows["text"].combine_chunks()))
-        tokens = pa.chunked_array([words, pa.repeat(pa.scalar(_END, words.type), len(rows))])
-        text = np.concatenate([owners(np.diff(offsets)), np.arange(len(rows))])
-        counts = known["count"].take(pc.index_in(tokens, known["token"])).fill_null(0).to_numpy()
+    def ask(rows: pa.Table) -> pa.Table:
+        tokens = pc.unique(_tokens(rows["text"].combine_chunks())[0])
+        questions = packed("shard", _addresses(tokens) % shards, tokens=tokens)
+        return questions.append_column("bin", pa.repeat(rows["bin"][0], len(questions)))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, lengths = _tokens(rows["text"].combine_chunks())
+        text = np.concatenate([owners(lengths), np.arange(len(rows))])
+        answer = pc.index_in(tokens, unpacked(answers, "tokens")).to_numpy()
+        counts = unpacked(answers, "counts").to_numpy()
         figures = [
-            np.diff(offsets) + 1,
-            np.bincount(text[counts > 0], minlength=len(rows)),
-            np.bincount(text, np.log10((counts + SMOOTHING) / mass)),
+            lengths + 1,
+            np.bincount(text[(counts > 0)[answer]], minlength=len(rows)),
+            np.bincount(text, np.log10((counts + SMOOTHING) / mass)[answer]),
         ]
         scores = pa.StructArray.from_arrays(figures, ["n_tokens", "n_known", "log10_probability"])
-        return rows.select(["doc_id", "text"]).append_column("unigrams", scores)
+        return rows.select(["doc_id", *keep]).append_column("unigrams", scores)
+
+    asked = by_number(bins.applyInArrow(ask, _QUESTIONS), "shard")
+    known = model.counts.select("token", "count", (F.col("address") % shards).alias("shard"))
+    answered = asked.cogroup(by_number(known, "shard")).applyInArrow(_answer, _ANSWERS)
+    schema = docs.select("doc_id", *keep, F.lit(None).cast(_SCORES).alias("unigrams")).schema
+    return bins.cogroup(by_number(answered, "bin")).applyInArrow(score, schema)
+
+
+def _answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+    tokens = unpacked(questions, "tokens")
+    counts = known["count"].take(pc.index_in(tokens, known["token"])).fill_null(0).to_numpy()
+    return packed("bin", beside(questions, "bin", "tokens"), tokens=tokens, counts=counts)
+
 
-    schema = StructType(binned.drop("bin").schema.fields).add("unigrams", StructType.fromDDL(_SCORES))
-    answers = asked.join(model.counts, "token").groupBy("bin")
-    return binned.groupBy("bin").cogroup(answers).applyInArrow(score, schema)
+def _tokens(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Return the words of all texts followed by their end tokens, and the words in each."""
+    words, offsets = split_words(pc.ascii_lower(texts.cast(pa.string())))
+    return pa.chunked_array([words, pa.repeat(_END, len(texts))]), np.diff(offsets)
 
 
-def _distinct_tokens(rows: pa.Table) -> pa.Table:
-    words, _ = split_words(pc.ascii_lower(rows["text"].combine_chunks()))
-    tokens = pa.concat_arrays([pc.unique(words).cast(pa.string()), pa.array([_END])])
-    return pa.table({"token": tokens, "bin": pa.repeat(rows["bin"][0], len(tokens))})
+def _addresses(tokens: pa.Array) -> np.ndarray:
+    """Hash tokens to the numbers from which their shards follow."""
+    return (hash_words(tokens) >> 40).astype(np.int32)

@@ -50,6 +50,7 @@ def naive_code_length(text: str, training: list[str]) -> float:
             paid -= math.log2(one if bit else 1 - one)
             gradients[0][gate] += (bit - one) * units * mixing.LOGIT_UNIT
             gradients[1][cell] += bit - one
+            gradients[1][-1 - cell] -= bit - one
         for part, rate in enumerate([mixing.MIXER_RATE, mixing.MAP_RATE]):
             squares[part] += gradients[part] ** 2
             values[part] += rate * gradients[part] / np.sqrt(squares[part])

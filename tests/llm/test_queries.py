@@ -68,4 +68,5 @@ def test_work_on_single_rows_shuffles_nothing(spark, empty_corpus, query):
 def test_all_passes_share_one_shuffle_of_the_texts(spark, sample_dir, query):
     result = query(spark, sample_dir)
     result.collect()
-    assert physical_plan(result).split("Initial Plan")[0].count("FileScan") == 1
+    plan = physical_plan(result).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in plan, plan
