@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2 ** 64 divided by the golden ratio, for multiplicative hashing.
+GOLDEN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Return where each row starts, followed by the total length."""
@@ -30,6 +33,14 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def squeezed(values: np.ndarray, offsets: np.ndarray, value: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shorten every run of ``value`` within a row to one; return the new values and offsets."""
+    surplus = np.zeros(len(values) + 1, bool)
+    surplus[1:-1] = (values[1:] == value) & (values[:-1] == value)
+    surplus[offsets] = False
+    return values[~surplus[:-1]], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices that exceed ``limit`` in size by their last row at most."""
     starts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit)).tolist()

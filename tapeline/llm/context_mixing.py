@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import as_lists, eight_bytes, owners, portions, ranges
+from tapeline.llm.arrays import GOLDEN_FACTOR, as_lists, eight_bytes, owners, portions, ranges
 from tapeline.llm.tasks import per_text, share
 from tapeline.llm.texts import blocks, utf8
 
@@ -59,7 +59,7 @@ def _cells(grams: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray,
     low half one of the sixteen after it. Addresses past the table's end wrap around.
     """
     context = grams & np.uint64(256**MAX_ORDER - 256 ** (MAX_ORDER - order))
-    hashed = (context | np.uint64(order << 8 * MAX_ORDER)) * np.uint64(0x9E3779B97F4A7C15)
+    hashed = (context | np.uint64(order << 8 * MAX_ORDER)) * GOLDEN_FACTOR
     slot = (hashed >> (68 - table_bits) << 4).view(np.int64)
     byte = _predicted_byte(grams)
     return slot + (byte >> 4), slot + 16 + byte

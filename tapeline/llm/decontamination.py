@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import (
+    GOLDEN_FACTOR,
     as_lists,
     eight_bytes,
     offsets_of,
@@ -27,12 +28,11 @@ from tapeline.llm.arrays import (
     run_heads,
 )
 from tapeline.llm.tasks import per_text, share
-from tapeline.llm.texts import from_utf8, utf8
+from tapeline.llm.texts import folded, from_utf8, utf8
 
 _BLOCK_BYTES = 2**20
 _SLOT_BITS = 22
-_SPACE = ord(" ")
-_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_HITS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 2**18, 2**13
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,7 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     ASCII characters other than letters and digits separate words.
     """
-    data, offsets = utf8(pc.utf8_lower(texts))
-    folding = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
-    data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
-    surplus = np.zeros(len(data), bool)
-    surplus[1:] = (data[1:] == _SPACE) & (data[:-1] == _SPACE)
-    offsets = offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
-    spaced = pc.ascii_trim(from_utf8(data[~surplus], offsets), " ")
+    spaced = pc.ascii_trim(from_utf8(*folded(texts, str.isalnum)), " ")
     points = np.frombuffer(utf8(spaced)[0].tobytes().decode().encode("utf-32-le"), np.int32)
     return points, offsets_of(pc.utf8_length(spaced).to_numpy())
 
@@ -112,7 +106,7 @@ class BenchmarkIndex:
 
     def _grams(self, points: np.ndarray) -> np.ndarray:
         """Hash the q-gram at each position by its characters' low bytes; a clash only adds hits."""
-        factor = np.uint64((int(_ODD_FACTOR) << (64 - 8 * self._tolerance.q)) % 2**64)
+        factor = np.uint64((int(GOLDEN_FACTOR) << (64 - 8 * self._tolerance.q)) % 2**64)
         return eight_bytes(points.astype(np.uint8)) * factor
 
     @staticmethod
@@ -125,7 +119,7 @@ class BenchmarkIndex:
         found = [np.empty((0, 3), np.int64)]
         for position, entry in self._hits(points):
             regions = self._regions(position, entry, offsets)
-            for part in portions(np.ones_like(regions.item), 2**13):
+            for part in portions(np.ones_like(regions.item), _ALIGNMENTS_AT_ONCE):
                 some = _Regions(*(values[part] for values in regions))
                 edits = self._align(some, points, offsets)
                 allowed = edits <= self._tolerance.edits(self._passage_lengths[some.item])
@@ -144,7 +138,7 @@ class BenchmarkIndex:
         slots = self._slots(grams[positions])
         firsts = self._slot_offsets[slots]
         counts = self._slot_offsets[slots + 1] - firsts
-        for part in portions(counts, 2**20):
+        for part in portions(counts, _HITS_AT_ONCE):
             reach = positions[part.stop - 1] + 2 * self._tolerance.passage_chars
             part = slice(part.start, np.searchsorted(positions, reach))
             position = np.repeat(positions[part], counts[part])

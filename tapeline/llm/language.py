@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import owners, ranges
 from tapeline.llm.tasks import per_text, share
-from tapeline.llm.texts import utf8
+from tapeline.llm.texts import folded
 from tapeline.operators.lookups import broadcast_if_small
 from tapeline.session import checkpointed
 
@@ -25,19 +25,12 @@ UNDETERMINED = "und"
 # A new phrase opens at least this often, so that all stretches of a text are parsed side by side.
 STRETCH_BYTES = 512
 _BLOCK_BYTES = 2 * 2**20
-_SPACE = ord(" ")
 _PADDING_COLUMN, _UNSEEN_COLUMN = 0, 1
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case texts and turn each run of ASCII non-letters into a space; give bytes, offsets."""
-    data, offsets = utf8(pc.utf8_lower(texts))
-    folding = bytes(byte if byte > 127 or chr(byte).islower() else _SPACE for byte in range(256))
-    data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
-    surplus = np.zeros(len(data) + 1, bool)
-    surplus[1:-1] = (data[1:] == _SPACE) & (data[:-1] == _SPACE)
-    surplus[offsets] = False
-    return data[~surplus[:-1]], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
+    return folded(texts, str.isalpha)
 
 
 def suffix_automaton(sample: bytes) -> list[dict[int, int]]:

@@ -1,16 +1,23 @@
 """Bytes, words and word hashes of many texts at once. A null text counts as an empty one."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tapeline.llm.arrays import as_lists, eight_bytes, offsets_of, portions, scramble
+from tapeline.llm.arrays import (
+    GOLDEN_FACTOR,
+    as_lists,
+    eight_bytes,
+    offsets_of,
+    portions,
+    scramble,
+    squeezed,
+)
 
 _LONG_WORD_BYTES = 32
-_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,6 +34,13 @@ def from_utf8(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def folded(texts: pa.Array, is_kept: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Return :func:`utf8` of lower-cased texts, with one space for each run of unkept ASCII."""
+    data, offsets = utf8(pc.utf8_lower(texts))
+    folding = bytes(byte if byte > 127 or is_kept(chr(byte)) else ord(" ") for byte in range(256))
+    return squeezed(np.frombuffer(data.tobytes().translate(folding), np.uint8), offsets, ord(" "))
+
+
 def blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
     """Split a batch between texts, so that work on it needs little memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -55,7 +69,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
         chunk = loads[starts[rows] + done] & masks.take(lengths[rows] - done, mode="clip")
         return scramble(hashes ^ chunk)
 
-    hashes = absorb(lengths.astype(np.uint64) * _ODD_FACTOR, slice(None), 0)
+    hashes = absorb(lengths.astype(np.uint64) * GOLDEN_FACTOR, slice(None), 0)
     rows = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         hashes[rows] = absorb(hashes[rows], rows, done)

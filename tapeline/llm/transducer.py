@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tapeline.llm.arrays import as_lists
+from tapeline.llm.arrays import as_lists, squeezed
 from tapeline.llm.character_map import CharacterMap
 from tapeline.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tapeline.llm.texts import from_utf8, utf8
@@ -132,7 +132,7 @@ class Encoder:
         ids = spelled.values.to_numpy()
         starts = spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         if not self._byte_ids:
-            ids, starts = self._fuse_unknowns(ids, starts)
+            ids, starts = squeezed(ids, starts, self._unknown)
         return as_lists(ids, starts)
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
@@ -196,13 +196,6 @@ class Encoder:
             return [self._unknown]
         return [self._byte_ids[byte] for byte in character.encode()]
 
-    def _fuse_unknowns(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Write one unknown piece for a whole run of unknown characters."""
-        repeated = np.zeros(len(ids) + 1, bool)
-        repeated[1:-1] = (ids[1:] == self._unknown) & (ids[:-1] == self._unknown)
-        repeated[starts] = False
-        return ids[~repeated[:-1]], starts - np.searchsorted(np.flatnonzero(repeated), starts)
-
 
 class Decoder:
     """The inverse transducer, which is deterministic: each id writes fixed bytes."""
