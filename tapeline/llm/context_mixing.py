@@ -118,7 +118,7 @@ class _Mixer:
         against = (inputs @ (self._weights.values[texts, :, None] * LOGIT_UNIT))[..., 0]
         against.clip(-MAX_LOGIT, MAX_LOGIT, out=against)
         corrections = self._map.values[texts]
-        cell = (against + self._centres[: len(inputs)]).astype(np.intp)
+        cell = (np.rint(against) + self._centres[: len(inputs)]).astype(np.intp)
         against += corrections.take(cell, mode="clip")
         odds = np.exp(against, out=against)
         inverse_chance = odds + 1

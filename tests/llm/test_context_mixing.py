@@ -84,7 +84,7 @@ def test_a_score_does_not_depend_on_the_other_texts(model):
     texts = [prose(size, size) for size in range(70)]
     together, _ = model.code_lengths(pa.array(texts))
     alone = [model.code_lengths(pa.array([text]))[0][0] for text in texts]
-    assert together == pytest.approx(alone, rel=1e-6)
+    assert together.tolist() == alone
 
 
 def test_counts_from_several_tasks_add_up_to_the_same_model(spark, model):
