@@ -84,6 +84,6 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     count = max(len(hashes) - length + 1, 0)
     combined = hashes[:count].copy()
     for shift in range(1, length):
-        combined *= _ODD_FACTOR
+        combined *= GOLDEN_FACTOR
         combined += hashes[shift : shift + count]
     return scramble(combined)
