@@ -53,8 +53,8 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def packed(key: str, keys: np.ndarray, **values: np.ndarray | pa.Array) -> pa.Table:
-    """Gather values into one row of lists per key, which is far cheaper to shuffle."""
-    order = np.argsort(keys)
+    """Gather values, in order, into one row of lists per key, which is far cheaper to shuffle."""
+    order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(run_heads(keys[order]))
     offsets = np.append(firsts, len(keys))
     lists = {name: as_lists(column.take(order), offsets) for name, column in values.items()}

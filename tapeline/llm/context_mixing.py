@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -34,9 +35,10 @@ GATE_LIMITS = (1, 40)
 INITIAL_WEIGHTS = ((0.2, 0.3, 0.4, 0.0), (0.0, 0.05, 0.2, 0.75), (0.0, 0.05, 0.2, 0.75))
 MIXER_RATE, MAP_RATE, DAMPING = 0.1, 0.3, 1000.0
 MAX_LOGIT = 14
+_GATE_BOUNDS = np.array([0, *GATE_LIMITS, 128], np.uint8)[:, None]
 _PRIOR_COUNT = 0.2
 _STRIPES = 1024
-_LANES = 16
+_LANES = 48
 _GRAM_MASK = np.uint64(256 ** (MAX_ORDER + 1) - 1)
 _SLAB_BYTES, _BLOCK_BYTES = 2**20, 16 * 2**20
 
@@ -115,7 +117,7 @@ class _Mixer:
         The inputs are logits against the true bits. Mixer and map are odd functions, so flipping
         the signs flips only their result: they learn nothing of a bit before paying for it.
         """
-        against = (inputs @ (self._weights.values[texts, :, None] * LOGIT_UNIT))[..., 0]
+        against = ((self._weights.values[texts, None] * LOGIT_UNIT) @ inputs)[:, 0]
         against.clip(-MAX_LOGIT, MAX_LOGIT, out=against)
         corrections = self._map.values[texts]
         cell = (np.rint(against) + self._centres[: len(inputs)]).astype(np.intp)
@@ -124,7 +126,7 @@ class _Mixer:
         inverse_chance = odds + 1
         error = np.divide(odds, inverse_chance, out=odds)
 
-        self._weights.learn(texts, (error[:, None] @ inputs)[:, 0] * LOGIT_UNIT)
+        self._weights.learn(texts, (inputs @ error[..., None])[..., 0] * LOGIT_UNIT)
         by_cell = np.bincount(cell.ravel(), error.ravel(), corrections.size)
         by_cell = by_cell.reshape(corrections.shape)
         self._map.learn(texts, by_cell - by_cell[:, ::-1])
@@ -156,32 +158,35 @@ class MixingModel:
         for slab in portions(np.diff(bounds), _SLAB_BYTES // STEP_BYTES):
             rows = slice(bounds[slab.start], bounds[slab.stop])
             seen = windows[offsets[text[rows]] + done[rows]] & _GRAM_MASK
-            distinct = pc.dictionary_encode(seen.ravel())
-            inputs = self._gated_inputs(distinct.dictionary.to_numpy())
+            numbers, distinct = pd.factorize(seen.ravel(), size_hint=2**16)
+            predictions = self._predictions(distinct)
             within = np.arange(STEP_BYTES) < (sizes[text[rows]] - done[rows])[:, None]
-            numbers = (distinct.indices.to_numpy().reshape(seen.shape) + 1) * within
+            numbers = np.where(within, numbers.reshape(seen.shape), len(distinct))
             for start, end in pairwise(bounds[slab.start : slab.stop + 1].tolist()):
-                gathered = inputs.take(numbers[start - rows.start : end - rows.start], axis=0)
-                by_bit = gathered.reshape(end - start, 8 * STEP_BYTES, -1).astype(np.float32)
-                costs[start:end] = mixer.step(slice(lane[start], lane[end - 1] + 1), by_bit)
+                logits = predictions.take(numbers[start - rows.start : end - rows.start], axis=0)
+                costs[start:end] = mixer.step(slice(lane[start], lane[end - 1] + 1), _gated(logits))
         # Past a text's end all inputs are zero, so each bit there has cost exactly one.
         return np.bincount(text, costs, len(texts)) - 8 * (-sizes % STEP_BYTES), sizes
 
-    def _gated_inputs(self, grams: np.ndarray) -> np.ndarray:
-        """Return a row of zeros, then each gram's logits against its bits, by bit, gate and order.
-
-        The inputs of the gates that a bit does not pass are zero.
-        """
-        table_bits, orders = len(self._logits).bit_length() - 1, range(1, MAX_ORDER + 1)
+    def _predictions(self, grams: np.ndarray) -> np.ndarray:
+        """Return each gram's logits against its eight bits, as one number per order; then zeros."""
+        table_bits = len(self._logits).bit_length() - 1
         signs = 1 - 2 * np.unpackbits(_predicted_byte(grams)).view(np.int8)
-        cells = (np.stack(_cells(grams, order, table_bits), axis=1).ravel() for order in orders)
-        logits = [self._logits.take(cell, mode="wrap").view(np.int8) * signs for cell in cells]
-        gate = sum((np.abs(logits[-1]) >= limit).view(np.int8) for limit in GATE_LIMITS)
-        all_orders = np.stack(logits, axis=1).view(f"u{MAX_ORDER}").ravel()
-        inputs = np.zeros((8 * (len(grams) + 1), len(INITIAL_WEIGHTS)), all_orders.dtype)
-        for number in range(len(INITIAL_WEIGHTS)):
-            inputs[8:, number] = all_orders * (gate == number)
-        return inputs.view(np.int8).reshape(len(grams) + 1, -1)
+        predictions = np.zeros((len(grams) + 1, MAX_ORDER), np.uint64)
+        for order in range(1, MAX_ORDER + 1):
+            cells = np.stack(_cells(grams, order, table_bits), axis=1).ravel()
+            logits = self._logits.take(cells, mode="wrap").view(np.int8) * signs
+            predictions[:-1, order - 1] = logits.view(np.uint64)
+        return predictions
+
+
+def _gated(predictions: np.ndarray) -> np.ndarray:
+    """Arrange predictions by text, then gate and order, then bit; a closed gate passes zeros."""
+    logits = np.ascontiguousarray(predictions.transpose(0, 2, 1)).view(np.int8)
+    sureness = np.abs(logits[:, -1:]).view(np.uint8)
+    is_open = (sureness >= _GATE_BOUNDS[:-1]) & (sureness < _GATE_BOUNDS[1:])
+    inputs = is_open.view(np.int8)[:, :, None] * logits[:, None]
+    return inputs.reshape(len(inputs), -1, inputs.shape[-1]).astype(np.float32)
 
 
 def fit_mixing_model(training: DataFrame, table_bits: int = 23) -> MixingModel:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import beside, owners, packed, unpacked
+from tapeline.llm.arrays import as_lists, offsets_of, owners, packed, unpacked
 from tapeline.llm.tasks import by_number, into_bins
 from tapeline.llm.texts import blocks, hash_words, split_words
 from tapeline.session import checkpointed
@@ -22,9 +22,8 @@ SMOOTHING = 0.1
 # No word holds a space, so one can stand for the end of a text.
 _END = " "
 _BIN_BYTES = 12 * 2**20
-_COUNTS = "token string, address int, count long"
 _QUESTIONS = "shard int, bin int, tokens array<string>"
-_ANSWERS = "bin int, tokens array<string>, counts array<long>"
+_ANSWERS = "shard int, bin int, counts array<long>"
 _SCORES = "struct<n_tokens: long, n_known: long, log10_probability: double>"
 
 
@@ -39,8 +38,8 @@ class UnigramModel:
 
 def fit_unigrams(training: DataFrame) -> UnigramModel:
     """Count the tokens of every ``text``; a null text has only its end token."""
-    partial = training.select("text").mapInArrow(_count_tokens, _COUNTS)
-    counts = checkpointed(partial.groupBy("token", "address").agg(F.sum("count").alias("count")))
+    partial = training.select("text").mapInArrow(_count_tokens, "token string, count long")
+    counts = checkpointed(partial.groupBy("token").agg(F.sum("count").alias("count")))
     tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
     return UnigramModel(counts, tokens or 0, vocabulary)
 
@@ -48,8 +47,7 @@ def fit_unigrams(training: DataFrame) -> UnigramModel:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in blocks(batch["text"], 2 * _BIN_BYTES):
-            tokens, counts = pc.value_counts(_tokens(texts)[0]).flatten()
-            yield pa.record_batch({"token": tokens, "address": _addresses(tokens), "count": counts})
+            yield pa.record_batch(pc.value_counts(_tokens(texts)[0]).flatten(), ["token", "count"])
 
 
 def score_by_unigrams(docs: DataFrame, model: UnigramModel, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,43 +60,62 @@ def score_by_unigrams(docs: DataFrame, model: UnigramModel, keep: Sequence[str]
     bins, shards = into_bins(docs.select("doc_id", "text", *keep), _BIN_BYTES)
     mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
 
+    @F.arrow_udf("int")
+    def home(tokens: pa.Array) -> pa.Array:
+        return pa.array(_shards_of(tokens, shards))
+
     def ask(rows: pa.Table) -> pa.Table:
-        tokens = pc.unique(_tokens(rows["text"].combine_chunks())[0])
-        questions = packed("shard", _addresses(tokens) % shards, tokens=tokens)
+        tokens = _Bin(rows).tokens
+        questions = packed("shard", _shards_of(tokens, shards), tokens=tokens)
         return questions.append_column("bin", pa.repeat(rows["bin"][0], len(questions)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, lengths = _tokens(rows["text"].combine_chunks())
-        text = np.concatenate([owners(lengths), np.arange(len(rows))])
-        answer = pc.index_in(tokens, unpacked(answers, "tokens")).to_numpy()
-        counts = unpacked(answers, "counts").to_numpy()
+        held = _Bin(rows)
+        as_asked = np.argsort(_shards_of(held.tokens, shards), kind="stable")
+        counts = np.empty(len(held.tokens))
+        counts[as_asked] = unpacked(answers.sort_by("shard"), "counts")
         figures = [
-            lengths + 1,
-            np.bincount(text[(counts > 0)[answer]], minlength=len(rows)),
-            np.bincount(text, np.log10((counts + SMOOTHING) / mass)[answer]),
+            held.word_counts + 1,
+            held.sum_by_text(counts > 0).astype(np.int64),
+            held.sum_by_text(np.log10((counts + SMOOTHING) / mass)),
         ]
         scores = pa.StructArray.from_arrays(figures, ["n_tokens", "n_known", "log10_probability"])
-        return rows.select(["doc_id", *keep]).append_column("unigrams", scores)
+        return held.rows.select(["doc_id", *keep]).append_column("unigrams", scores)
 
     asked = by_number(bins.applyInArrow(ask, _QUESTIONS), "shard")
-    known = model.counts.select("token", "count", (F.col("address") % shards).alias("shard"))
-    answered = asked.cogroup(by_number(known, "shard")).applyInArrow(_answer, _ANSWERS)
+    known = by_number(model.counts.withColumn("shard", home("token")), "shard")
+    answered = by_number(asked.cogroup(known).applyInArrow(_answer, _ANSWERS), "bin")
     schema = docs.select("doc_id", *keep, F.lit(None).cast(_SCORES).alias("unigrams")).schema
-    return bins.cogroup(by_number(answered, "bin")).applyInArrow(score, schema)
+    return bins.cogroup(answered).applyInArrow(score, schema)
+
+
+class _Bin:
+    """A bin's rows and distinct tokens in a fixed order, so that answers need not name tokens."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        tokens, self.word_counts = _tokens(self.rows["text"].combine_chunks())
+        numbered = pc.dictionary_encode(tokens)
+        self.tokens, self._numbers = numbered.dictionary, numbered.indices.to_numpy()
+        self._texts = np.concatenate([owners(self.word_counts), np.arange(len(rows))])
+
+    def sum_by_text(self, by_token: np.ndarray) -> np.ndarray:
+        """Add up, for each row, the values of its words and its end."""
+        return np.bincount(self._texts, by_token.take(self._numbers))
 
 
 def _answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-    tokens = unpacked(questions, "tokens")
-    counts = known["count"].take(pc.index_in(tokens, known["token"])).fill_null(0).to_numpy()
-    return packed("bin", beside(questions, "bin", "tokens"), tokens=tokens, counts=counts)
+    found = pc.index_in(unpacked(questions, "tokens"), known["token"])
+    counts = known["count"].take(found).fill_null(0).to_numpy()
+    offsets = offsets_of(pc.list_value_length(questions["tokens"]).to_numpy())
+    return questions.drop_columns("tokens").append_column("counts", as_lists(counts, offsets))
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words of all texts followed by their end tokens, and the words in each."""
     words, offsets = split_words(pc.ascii_lower(texts.cast(pa.string())))
-    return pa.chunked_array([words, pa.repeat(_END, len(texts))]), np.diff(offsets)
+    return pa.concat_arrays([words, pa.repeat(_END, len(texts))]), np.diff(offsets)
 
 
-def _addresses(tokens: pa.Array) -> np.ndarray:
-    """Hash tokens to the numbers from which their shards follow."""
-    return (hash_words(tokens) >> 40).astype(np.int32)
+def _shards_of(tokens: pa.Array, shards: int) -> np.ndarray:
+    return (hash_words(tokens) % shards).astype(np.int32)
