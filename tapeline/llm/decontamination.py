@@ -9,11 +9,13 @@ reach the bound are aligned. The filter loses no match.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from tapeline.llm.arrays import (
 )
 from tapeline.llm.tasks import per_text, share
 from tapeline.llm.texts import folded, from_utf8, utf8
+from tapeline.operators.lookups import splittable
+from tapeline.session import checkpointed
 
 _BLOCK_BYTES = 2**20
 _SLOT_BITS = 22
@@ -214,22 +218,36 @@ def find_leaks(
     ``benchmark`` has an ``item_id`` and a ``text``. The result is a sorted array of ``item_id`` and
     ``edits``, the fewest of any passage. Case, ASCII punctuation and spacing are ignored. Null and
     empty texts match nothing, on either side, and an item that is repeated counts once. All rows
-    and all other columns are kept.
+    and all other columns are kept; with an empty benchmark every array is empty.
 
-    The documents are not shuffled. The benchmark is indexed and broadcast in blocks of about
-    ``index_chars`` characters, and every document passes every block.
+    A benchmark of up to ``index_chars`` characters is broadcast, and the documents are not
+    shuffled. A larger one is searched for in blocks of that size, one broadcast and scan at a time,
+    and the findings are joined back.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 1
-    blocks = math.ceil(size / index_chars)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_search(items.where(block == number), tolerance) for number in range(blocks)]
-    return docs.withColumn(output, F.sort_array(F.concat(*found)))
+    items = items.where(F.length("text") > 0).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / index_chars)
+    if blocks == 1:
+        return docs.withColumn(output, F.sort_array(_search(_shared_index(items, tolerance))))
 
+    digest, findings = F.sha2("text", 256).alias("digest"), []
+    for number in range(blocks):
+        index = _shared_index(items.where(F.pmod(F.hash("*"), F.lit(blocks)) == number), tolerance)
+        findings.append(checkpointed(docs.select(digest, F.explode(_search(index)).alias("leak"))))
+        index.unpersist()
+    by_text = reduce(DataFrame.union, findings).groupBy("digest")
+    found = splittable(by_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    marked = docs.select(F.struct("*").alias("row"), digest).join(found, "digest", "left")
+    row = F.col("row").withField(output, F.coalesce("leaks", F.array()))
+    return marked.select(F.inline(F.array(row)))
 
-def _search(items: DataFrame, tolerance: Tolerance) -> Column:
-    ids, texts = (column.combine_chunks() for column in items.distinct().toArrow().columns)
-    index = share(items.sparkSession, BenchmarkIndex(ids, texts, tolerance))
+
+def _shared_index(items: DataFrame, tolerance: Tolerance) -> Broadcast:
+    ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    return share(items.sparkSession, BenchmarkIndex(ids, texts, tolerance))
+
+
+def _search(index: Broadcast) -> Column:
     return per_text(
         lambda block: index.value.search(block),
         F.make_valid_utf8("text"),

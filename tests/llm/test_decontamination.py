@@ -74,9 +74,15 @@ def test_a_budget_that_defeats_the_lemma_is_refused():
 def test_a_large_benchmark_is_searched_in_blocks(spark):
     items = [prose(15, seed) for seed in range(6)]
     benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
-    docs = documents(spark, [" ".join(items), prose(90, 9)])
+    docs = documents(spark, [" ".join(items), prose(90, 9), None])
+    docs = docs.withColumns(dict.fromkeys(["leaks", "digest", "row"], docs["doc_id"]))
     found = by_id(find_leaks(docs, benchmark, index_chars=400), "leaks")
-    assert found == [[(item, 0) for item in range(6)], []]
+    assert found == [[(item, 0) for item in range(6)], [], []]
+
+
+def test_an_empty_benchmark_leaks_nowhere(spark, empty_corpus):
+    benchmark = read_corpus_table(spark, empty_corpus, "benchmark")
+    assert by_id(find_leaks(documents(spark, [LEAKED_ITEM]), benchmark), "leaks") == [[]]
 
 
 def test_odd_documents_and_items_match_nothing(spark, odd_corpus):
