@@ -1 +1,5 @@
-"""Prepare text corpora for language models: filter, deduplicate, score, search and tokenize."""
+"""Prepare text corpora for language models: filter, deduplicate, score, search and tokenize.
+
+Every operator reads texts whole, however long they are. One with an ``output`` parameter adds that
+column, or replaces one of the same name, and passes all others through whatever they are called.
+"""

@@ -25,6 +25,7 @@ def remove_boilerplate(
     Every row is a page, repeated rows and those with a null or empty text included. Such texts
     stay as they are, and a null one has no lines. Pages with a null host belong to no site and are
     not changed. All rows and all other columns are kept.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     keyed = pages.select(
         F.struct("*").alias("row"),

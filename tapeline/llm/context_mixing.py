@@ -235,6 +235,7 @@ def score_by_mixing(docs: DataFrame, model: MixingModel, output: str = "code") -
 
     They cover the whole ``text`` in UTF-8 with A-Z lower-cased, plus one byte that marks its end.
     A null text is scored as an empty one. All rows and all other columns are kept.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
 

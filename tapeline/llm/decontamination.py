@@ -219,6 +219,7 @@ def find_leaks(
     ``edits``, the fewest of any passage. Case, ASCII punctuation and spacing are ignored. Null and
     empty texts match nothing, on either side, and an item that is repeated counts once. All rows
     and all other columns are kept; with an empty benchmark every array is empty.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
 
     A benchmark of up to ``index_chars`` characters is broadcast, and the documents are not
     shuffled. A larger one is searched for in blocks of that size, one broadcast and scan at a time,

@@ -179,6 +179,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, output: str = "lang
     It falls to 0 as phrases shrink from two bytes to one, as they do in a script never seen. Ties
     go to the first language in the alphabet. A null text, one without a letter, and any text under
     a model without languages give ``und`` and 0. All rows and all other columns are kept.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     guess = per_text(

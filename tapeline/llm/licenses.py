@@ -39,6 +39,7 @@ def scan_licenses(docs: DataFrame, output: str = "licensing") -> DataFrame:
     ``LicenseRef-Unknown``, and reserved rights without a grant right after them are
     ``LicenseRef-All-Rights-Reserved``. ``sentences`` holds the identifiers in the text's order, as
     evidence. Both are empty for a null or empty text. All rows and all other columns are kept.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     identifiers = F.transform(F.split("text", _SENTENCE_END), lambda s: _identify(F.lower(s)))
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))

@@ -48,6 +48,7 @@ def group_near_duplicates(
     A null text or one without words has no shingles and no links. Rows with the same id are one
     node with the links of them all. A row with a null id has no links and a null component, and is
     kept. Other columns are ignored. ``tile_shingles`` affects only how work is spread.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = checkpointed(_described(texts, similarity, "n_shingles", "digest", "bands"))

@@ -39,7 +39,7 @@ def nearest_neighbours(
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
     take no part. Shorter vectors are padded with zeros. A repeated id counts once, with its best
-    score.
+    score. Without queries or without other vectors the result is empty.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]

@@ -62,6 +62,7 @@ def remove_repeats(
     A null text has no words. Rows with the same id take nothing from each other, and a row with a
     null id neither loses words nor causes a loss. Other columns are ignored. ``bin_bytes`` and
     ``hot_passages``, the count from which an anchor is frequent, affect only how work is spread.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     bins, shards = into_bins(docs.select(F.col("doc_id").cast("long"), "text"), bin_bytes)
     steps = _Steps(window, shards, hot_passages)

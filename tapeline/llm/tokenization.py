@@ -29,6 +29,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, output: str = "pieces") ->
     loses something, such as a literal space mark. No start or end ids are added. Null and empty
     texts have no ids and pass the round trip; invalid UTF-8 is read as U+FFFD. All rows and all
     other columns are kept.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, (Encoder(model), Decoder(model)))
 

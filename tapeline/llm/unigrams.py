@@ -56,6 +56,7 @@ def score_by_unigrams(docs: DataFrame, model: UnigramModel, keep: Sequence[str]
     These are ``n_tokens``, ``n_known`` (tokens seen in training) and ``log10_probability``, where a
     token's probability is ``(count + 0.1) / (tokens + 0.1 * (vocabulary + 1))``. A null text is
     scored as an empty one. Each bin of documents asks each shard of the vocabulary once.
+    A long text is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     bins, shards = into_bins(docs.select("doc_id", "text", *keep), _BIN_BYTES)
     mass = model.tokens + SMOOTHING * (model.vocabulary + 1)

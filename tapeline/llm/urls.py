@@ -90,6 +90,7 @@ def judge_urls(
     follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The rule
     with the longest host and path decides, and blocking wins a tie. Without a rule that fits,
     ``rule`` is null and the verdict is ``default``. All rows and all other columns are kept.
+    A long URL is read whole, a repeated row stays repeated, and an empty table stays empty.
     """
     trie = share(pages.sparkSession, rules)
 
