@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.texts import blocks
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 
 class _ByValue:
     """Unpickles as the wrapped model, also on executors that lack this package."""
@@ -23,7 +25,12 @@ class _ByValue:
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model whose size the caller has bounded; each worker loads it once."""
+    """Broadcast a model whose size the caller has bounded; each worker loads it once.
+
+    Unless the session says otherwise, it gets Arrow batches small enough to leave room for models.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
@@ -33,7 +40,10 @@ def per_text(
     """Apply a kernel that maps texts to one value each, about ``block_bytes`` at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(block) for block in blocks(texts, block_bytes)])
+        results = pa.concat_arrays([kernel(block) for block in blocks(texts, block_bytes)])
+        # Workers outlive a job, and Arrow's pool would keep what the next one needs for NumPy.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Without this mark, Catalyst runs the kernel once more for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)

@@ -26,7 +26,8 @@ from tapeline.llm.texts import from_utf8, utf8
 _UNKNOWN_SURFACE = " ⁇ "
 _NO_PIECE = -1
 # Limits for what a worker remembers; forgetting costs only time.
-_MAX_REMEMBERED_PAIRS, _MAX_REMEMBERED_CHARS = 2**20, 2**22
+_MAX_REMEMBERED_PAIRS, _MAX_REMEMBERED_BYTES = 2**19, 12 * 2**20
+_PATHS = pa.schema({"segment": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 
 class MergeFilter:
@@ -95,8 +96,7 @@ class Encoder:
         self._fallback_weight = max(self._weights) + 10
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
         self._byte_ids: dict[int, int] = {}
-        self._remembered: dict[str, tuple[int, ...]] = {}
-        self._remembered_chars = 0
+        self._remembered = _PATHS.empty_table()
         # An arc is a list of the piece that ends there, if any, and the arcs that lead on.
         self._root: dict[str, list] = {}
         self._spanned = np.zeros((256, 256), bool)
@@ -127,8 +127,7 @@ class Encoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         segments = pc.dictionary_encode(from_utf8(data, cuts))
-        paths = pa.array(self._paths(segments.dictionary.to_pylist()), pa.list_(pa.int32()))
-        spelled = paths.take(segments.indices)
+        spelled = self._paths(segments.dictionary).take(segments.indices)
         ids = spelled.values.to_numpy()
         starts = spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         if not self._byte_ids:
@@ -147,17 +146,20 @@ class Encoder:
             texts = pc.if_else(is_empty, "", pc.binary_join_element_wise("", texts, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
-    def _paths(self, segments: list[str]) -> list[tuple[int, ...]]:
-        if self._remembered_chars > _MAX_REMEMBERED_CHARS:
-            self._remembered, self._remembered_chars = {}, 0
-        paths = list(map(self._remembered.get, segments))
-        for index, segment in enumerate(segments):
-            if paths[index] is None:
-                paths[index] = self._remembered[segment] = self.shortest_path(segment)
-                self._remembered_chars += len(segment)
-        return paths
-
-    def shortest_path(self, segment: str) -> tuple[int, ...]:
+    def _paths(self, segments: pa.Array) -> pa.ListArray:
+        """Return the ids of distinct segments, searching only those not seen recently."""
+        known = self._remembered
+        if known.nbytes > _MAX_REMEMBERED_BYTES:
+            # Frequent segments turn up first, so the older half is the one worth keeping.
+            known = known[: len(known) // 2]
+        place = pc.index_in(segments, known["segment"]).fill_null(-1).to_numpy().copy()
+        new = segments.filter(place < 0)
+        place[place < 0] = len(known) + np.arange(len(new))
+        found = pa.table([new, list(map(self.shortest_path, new.to_pylist()))], schema=_PATHS)
+        self._remembered = pa.concat_tables([known, found]).combine_chunks()
+        return self._remembered["ids"].take(place).combine_chunks()
+
+    def shortest_path(self, segment: str) -> list[int]:
         """Compose a normalised segment with the lexicon and return the output of the best path.
 
         Each prefix has only one BPE encoding, so one state of the filter is live per position.
@@ -189,7 +191,7 @@ class Encoder:
             else:
                 ids.extend(reversed(self._fallback(segment[end - 1])))
             end = origin[end]
-        return tuple(ids[::-1])
+        return ids[::-1]
 
     def _fallback(self, character: str) -> list[int]:
         if not self._byte_ids:
