@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.lookups import splittable
 from tapeline.session import checkpointed
 
 
@@ -18,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     while not links.isEmpty():
         hooks = links.groupBy("a").agg(F.min(F.least("a", "b"))).toDF("node", "parent")
-        roots = _flattened(hooks)
+        roots = _flattened(splittable(hooks))
         labels = _renamed(labels, "component", roots)
         contracted = _renamed(_renamed(links, "a", roots), "b", roots)
         links = checkpointed(contracted.where(F.col("a") != F.col("b")).distinct())
