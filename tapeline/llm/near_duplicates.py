@@ -7,7 +7,7 @@ sets confirm it. No step lists the pairs of a group:
 2. The documents of a band's bucket are compared with its first, the pivot. Buckets with the same
    pivot form a family. This settles a group of close copies in linear time, however large it is.
 3. Members that are not yet known to hang together with most of their family are compared with all
-   of it, in tiles of bounded size. A tile reports only links that join two components.
+   of it, in tiles of bounded size. A tile reports its components as stars.
 """
 
 from collections.abc import Iterator
@@ -175,14 +175,14 @@ def _compare_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity)
         .withColumn("partners", F.explode("partners"))
         .withColumns({"low": F.least("block", "partners"), "high": F.greatest("block", "partners")})
         .groupBy("pivot", "low", "high")
-        .applyInArrow(lambda tile: _spanning_links(tile, similarity), "a long, b long")
+        .applyInArrow(lambda tile: _connect_tile(tile, similarity), "a long, b long")
     )
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Find enough links between a tile's two blocks to connect all that its links connect."""
-    doc_ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-    component = tile["label"].to_numpy().copy()
+def _connect_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Compare a tile's two blocks, and link each label to the least one that it is connected to."""
+    labels, block = tile["label"].to_numpy(), tile["block"].to_numpy()
+    component = labels.copy()
     sketches = pc.list_flatten(tile["sketch"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
     numbered = pc.dictionary_encode(pc.list_flatten(tile["shingles"]).combine_chunks())
@@ -190,8 +190,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     held = np.zeros(len(numbered.dictionary), np.uint8)
 
     lows, highs = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    high_sketches, links = np.ascontiguousarray(sketches[highs].T), []
-    min_estimate = similarity.min_estimate
+    high_sketches, min_estimate = np.ascontiguousarray(sketches[highs].T), similarity.min_estimate
     for row in lows:
         odd_bits = np.bitwise_count(high_sketches ^ sketches[row, :, None]).sum(0, np.uint16)
         others = highs[estimate_similarity(odd_bits) >= min_estimate]
@@ -205,7 +204,6 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         held[own] = 0
         common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
         linked = others[similarity.holds(common, sizes[row], sizes[others])]
-        joined, firsts = np.unique(component[linked], return_index=True)
-        links += [(doc_ids[row], other) for other in doc_ids[linked[firsts]]]
-        component[np.isin(component, joined)] = component[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        joined = np.unique(component[np.append(linked, row)])
+        component[np.isin(component, joined)] = joined[0]
+    return pa.table({"a": labels, "b": component}).group_by(["a", "b"]).aggregate([])
