@@ -141,7 +141,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit a model on a bounded sample of the columns ``text`` and ``lang``.
 
-    Each language gives up to ``sample_rows`` distinct texts, picked by hash from the whole table,
+    Each language gives about ``sample_rows`` distinct texts, picked by hash from the whole table,
     and each text an excerpt of ``excerpt_chars`` from a place picked likewise. Of these,
     ``sample_bytes`` are kept, or an equal share of ``total_sample_bytes`` if that is less. The
     model takes at most 8 bytes per sample byte and letter of the alphabet. Rows without a label or
@@ -150,17 +150,16 @@ def fit_languages(
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64("text").alias("draw")
     )
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    ranked = rows.drop("text").distinct().withColumn("place", F.row_number().over(by_draw))
-    drawn = checkpointed(ranked.where(F.col("place") <= sample_rows).drop("place"))
-    languages = drawn.agg(F.count_distinct("lang")).first()[0]
-    allowance = min(sample_bytes, total_sample_bytes // max(languages, 1))
+    sizes = checkpointed(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    allowance = min(sample_bytes, total_sample_bytes // max(sizes.count(), 1))
 
+    by_draw = Window.partitionBy("lang").orderBy("draw")
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
     excerpt = F.make_valid_utf8(F.substr("text", start, F.lit(excerpt_chars)))
     # Normalising shortens the excerpts, so twice the allowance is fetched.
     needed = (
-        rows.join(broadcast_if_small(drawn), ["lang", "draw"])
+        rows.join(broadcast_if_small(sizes), "lang")
+        .where(F.pmod("draw", "texts") < sample_rows)
         .withColumn("text", excerpt)
         .distinct()
         .withColumn("before", F.sum(F.octet_length("text")).over(by_draw) - F.octet_length("text"))
