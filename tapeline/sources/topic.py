@@ -4,17 +4,20 @@ Both give records the columns of :data:`~tapeline.schemas.TOPIC_RECORD`, and bot
 going when records expire before they were read.
 """
 
+import json
 from bisect import bisect_left
+from collections import Counter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.slices import Slices, running_sum
 from tapeline.schemas import TOPIC_RECORD
 from tapeline.session import cached
 from tapeline.sources.folder import ParquetFolder, file_stream
 
 FOLDER_PARTITIONS = 12
+# Bounds the counts, one per task and partition, from which offsets are worked out.
+MAX_PUBLISHING_TASKS = 16_384
 
 
 class FolderTopic:
@@ -30,19 +33,32 @@ class FolderTopic:
     def publish(self, records: DataFrame, write_id: str | None = None) -> int:
         """Append binary ``key`` and ``value`` once per ``write_id``; return how many.
 
-        A partition's offsets count on without gaps, in the order of any further columns.
+        A partition's offsets count on without gaps, and without a shuffle. They follow any further
+        columns within each task's records, and the tasks follow their first records.
         """
-        order = [*(name for name in records.columns if name not in ("key", "value")), "_arrival"]
+        order = [name for name in records.columns if name not in ("key", "value")]
         partition = F.coalesce(F.crc32("key") % FOLDER_PARTITIONS, F.lit(0))
-        placed = {"partition_no": partition, "_arrival": F.monotonically_increasing_id()}
-        with cached(records.withColumns(placed)) as rows:
-            sizes = dict(rows.groupBy("partition_no").count().collect())
-            if not sizes:
+        # A run is what one task sends to one partition.
+        run_no = F.spark_partition_id() * FOLDER_PARTITIONS + F.col("partition_no")
+        numbered = (
+            records.coalesce(MAX_PUBLISHING_TASKS)
+            .withColumn("partition_no", partition)
+            .sortWithinPartitions("partition_no", *order)
+            .withColumns({"_run": run_no, "_row": F.monotonically_increasing_id()})
+        )
+        with cached(numbered) as rows:
+            figures = [F.min("_row").alias("first"), F.count("*").alias("size"), *map(F.min, order)]
+            runs = rows.groupBy("_run", "partition_no").agg(*figures).collect()
+            if not runs:
                 return 0
-            starts = F.lit(self._reserve_offsets(sizes, write_id))[F.col("partition_no")]
-            numbered = Slices(rows, ["partition_no"], order).scan(rows, _nth=running_sum(F.lit(1)))
-            stamps = {"offset_no": starts + F.col("_nth") - 1, "sent_at": F.current_timestamp()}
-            return self._folder.append(numbered.withColumns(stamps), write_id).rows
+            sizes, shifts = Counter(), [0] * (max(run["_run"] for run in runs) + 1)
+            for run in sorted(runs, key=lambda r: [(v is None, v) for v in (*r[4:], r.first)]):
+                shifts[run["_run"]] = sizes[run.partition_no] - run.first
+                sizes[run.partition_no] += run.size
+            start = F.lit(self._reserve_offsets(sizes, write_id))[F.col("partition_no")]
+            shift = F.from_json(F.lit(json.dumps(shifts)), "array<long>")[F.col("_run")]
+            stamps = {"offset_no": start + shift + F.col("_row"), "sent_at": F.current_timestamp()}
+            return self._folder.append(rows.withColumns(stamps), write_id).rows
 
     def _reserve_offsets(self, sizes: dict[int, int], write_id: str | None) -> list[int]:
         """Return each partition's first offset for a write; a repeated write gets the same ones."""
