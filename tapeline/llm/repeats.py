@@ -42,7 +42,7 @@ from tapeline.llm.texts import hash_runs, hash_words, join_words, split_words
 _STREAMED_WORDS = 2**18
 _ANCHORS = "shard int, bin int, anchors array<long>, counts array<int>"
 _SHARED = "bin int, anchors array<long>, hot array<boolean>"
-_PASSAGES = "shard int, bin int, start long, doc_id long, text string"
+_PASSAGES = "shard int, bin int, starts array<long>, doc_id long, text string"
 _INTERVALS = "bin int, starts array<long>, lengths array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long,"
@@ -151,16 +151,19 @@ class _Steps:
         first_copy = np.unique(copy_of, return_index=True)[1][copy_of]
         doc_ids = held.doc_ids.take(np.searchsorted(held.offsets, starts, "right") - 1).to_numpy()
         is_later = doc_ids > doc_ids[first_copy]
-        away = np.flatnonzero(~is_later)
-        local = np.union1d(np.flatnonzero(is_later), first_copy[is_later])
-        sent = np.concatenate([away, local])
+        # A passage makes one row for its copies in the first document, and one for all later ones.
+        kinds = 2 * copy_of + is_later
+        one = np.unique(kinds, return_index=True)[1]
+        shard = np.where(is_later[one], held.number, home[one])
+        witnesses = np.flatnonzero(is_later[one]) - 1
+        sent = np.concatenate([np.arange(len(one)), witnesses])
         return pa.table(
             {
-                "shard": np.concatenate([home[away], np.full(len(local), held.number)]),
+                "shard": np.concatenate([shard, np.full(len(witnesses), held.number)]),
                 "bin": np.full(len(sent), held.number),
-                "start": starts[sent],
-                "doc_id": doc_ids[sent],
-                "text": texts.take(sent),
+                "starts": packed("kind", kinds, starts=starts)["starts"].take(sent),
+                "doc_id": doc_ids[one[sent]],
+                "text": texts.take(one[sent]),
             }
         )
 
@@ -189,10 +192,11 @@ class _Steps:
         opens_match = statistics >= np.maximum(np.roll(statistics, 1), self.window)
         matches, bounds = np.flatnonzero(opens_match), offsets_of(sizes)
         firsts = np.searchsorted(matches, bounds)
+        stand_in = np.repeat(stand_in, pc.list_value_length(passages["starts"]).to_numpy())
         counts = np.diff(firsts)[stand_in]
         row, match = owners(counts), matches[ranges(firsts[stand_in], counts)]
-        starts = passages["start"].to_numpy()[row] + match - bounds[stand_in[row]]
-        bins = passages["bin"].to_numpy()[row]
+        starts = unpacked(passages, "starts").to_numpy()[row] + match - bounds[stand_in[row]]
+        bins = beside(passages, "bin", "starts")[row]
         return packed("bin", bins, starts=starts, lengths=statistics[match])
 
 
