@@ -14,13 +14,15 @@ def remove_boilerplate(
     max_share: float = 0.01,
     min_pages: int = 5,
     output: str = "cleaned",
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop every line of ``text`` that is found on more than ``max_share`` of its host's pages.
 
     The column ``output`` is set to the remaining ``text``, ``n_lines`` and ``n_lines_removed``.
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines end at
     a line feed and are compared without surrounding blanks, by a 64-bit hash. Blank lines stay.
-    A line counts once per page and goes wherever it stands.
+    A line counts once per page and goes wherever it stands. Without ``count_copies``, a host's
+    pages with the same lines count as one, so that a much copied article is not taken for a footer.
 
     Every row is a page, repeated rows and those with a null or empty text included. Such texts
     stay as they are, and a null one has no lines. Pages with a null host belong to no site and are
@@ -34,10 +36,11 @@ def remove_boilerplate(
     )
     lines = F.split("row.text", "\n")
     hosted = keyed.where(F.col("host").isNotNull()).select("host", "page", lines.alias("lines"))
+    frequent = _boilerplate_lines(hosted, max_share, min_pages, count_copies)
     cuts = (
         hosted.select("host", "page", F.posexplode_outer("lines").alias("position", "line"))
         .select("host", "page", "position", _line_key(F.col("line")).alias("line"))
-        .join(splittable(_boilerplate_lines(hosted, max_share, min_pages)), ["host", "line"])
+        .join(splittable(frequent), ["host", "line"])
         .groupBy("host", "page")
         .agg(F.collect_set("position").alias("cuts"))
     )
@@ -58,13 +61,17 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _boilerplate_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+def _boilerplate_lines(
+    hosted: DataFrame, max_share: float, min_pages: int, count_copies: bool
+) -> DataFrame:
     """Return the ``host`` and the key of each ``line`` that is too frequent there."""
+    pages = hosted.select("host", F.array_distinct(F.transform("lines", _line_key)).alias("keys"))
+    if not count_copies:
+        pages = pages.withColumn("keys", F.array_compact("keys")).distinct()
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    # A plain explode would have the keys computed twice, to filter out empty arrays first.
     return (
-        pages.select("host", F.array_distinct(F.transform("lines", _line_key)).alias("keys"))
-        # A plain explode would have the keys computed twice, to filter out empty arrays first.
-        .select("host", F.explode_outer("keys").alias("line"))
+        pages.select("host", F.explode_outer("keys").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)

@@ -24,3 +24,11 @@ def test_the_share_is_relative_to_the_host_and_counts_pages(spark):
     cleaned = remove_boilerplate(docs, host="site", max_share=0.5, min_pages=2)
     assert cleaned.columns == [*docs.columns, "cleaned"]
     assert by_id(cleaned, "cleaned.text") == [expected for *_, expected in pages]
+
+
+def test_copies_can_count_as_one_page_both_for_a_line_and_for_the_total(spark):
+    texts = ["story", "story", " story\n\n", "story", "menu\none", "menu\ntwo"]
+    rows = [(number, "site", text) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    cleaned = remove_boilerplate(docs, max_share=0.5, min_pages=2, count_copies=False)
+    assert by_id(cleaned, "cleaned.text") == [*texts[:4], "one", "two"]
