@@ -32,13 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop the documents that held nothing else.
 
+    Copies of a document count as one page: they are left to the next stage, which keeps one.
     ``n_chars`` is set anew where the text changes. Null and empty texts pass as they are.
     """
     name = _spare_column(docs)
     text, changed = F.col(name)["text"], F.col(name)["n_lines_removed"] > 0
     n_chars = F.when(changed, F.length(text)).otherwise(F.col("n_chars"))
     return (
-        remove_boilerplate(docs, output=name)
+        remove_boilerplate(docs, output=name, count_copies=False)
         .where(~changed | text.rlike(r"\S"))
         .withColumns({"text": text, "n_chars": n_chars})
         .drop(name)
