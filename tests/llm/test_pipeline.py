@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tapeline.llm.queries import read_corpus_table
-from tests.llm.corpora import CLASHING
+from tests.llm.corpora import CLASHING, prose
 
 
 def test_each_stage_drops_just_what_it_is_there_for(spark, odd_corpus, tmp_path, model_path):
@@ -33,6 +33,16 @@ def test_each_stage_drops_just_what_it_is_there_for(spark, odd_corpus, tmp_path,
     assert sorted(row.token_ids for row in tokens) == sorted(library.encode(r.text) for r in rows)
 
 
+def test_one_of_many_copies_outlives_line_dedup_and_near_dedup(spark):
+    articles = [f"{prose(20, n)}\n{prose(20, 100 + n)}" for n in range(8)]
+    texts = [f"{article}\nBack to the top" for article in articles + articles[-1:] * 10]
+    rows = [(number, text, "site", len(text)) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, "")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, stripped.checkpoint(), "")
+    assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(articles))
+
+
 def test_an_empty_corpus_passes_all_stages(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"]
