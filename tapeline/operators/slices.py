@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from tapeline.functions.columns import ColumnOrName, column, evaluated_once
+from tapeline.functions.times import plus_seconds
 
 SLICE, CARRY = "_slice", "_carry"
 
@@ -199,6 +200,38 @@ class Slices:
         computed = self.distribute(extended).withColumns(columns)
         return computed.where(~F.col("_is_context")).drop(SLICE, "_is_context")
 
+    def look_ahead(
+        self, rows: DataFrame, seconds: int, value: str, /, **columns: Column
+    ) -> DataFrame:
+        """Add window expressions that read ``value`` as of at most ``seconds`` after each row.
+
+        The order must begin with a timestamp and have no ties. Besides its own rows, a slice sees
+        the last row of each instant within reach and the last row of each of its keys. Those hold
+        only the keys, the order and ``value``.
+        """
+        time, *ties = self.order
+        labelled = self.label(rows)
+        last = F.struct(*self.order, value).alias("_last")
+        earliest_askers = self.of_cut_keys(labelled).select(
+            *self.keys,
+            plus_seconds(time, -seconds).alias(time),
+            *(F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in ties),
+            F.col(SLICE).alias("_own"),
+            last,
+        )
+        # Rows that no earlier slice can reach share one group, which only finds the key's last row.
+        instant = F.when(F.col(SLICE) < F.col("_own"), F.col("_last")[time])
+        span = [F.min(SLICE).alias(SLICE), *(F.max(name).alias(name) for name in ("_own", "_last"))]
+        instants = self.label(earliest_askers).groupBy(*self.keys, instant.alias(time)).agg(*span)
+        offered = instants.drop(time).union(instants.groupBy(*self.keys).agg(*span))
+        reached = F.array_remove(F.sequence(SLICE, "_own"), F.col("_own"))
+        context = offered.select(*self.keys, "_last.*", F.explode(reached).alias(SLICE))
+        extended = labelled.withColumn("_is_context", F.lit(False)).unionByName(
+            context.withColumn("_is_context", F.lit(True)), allowMissingColumns=True
+        )
+        computed = self.distribute(extended).withColumns(columns)
+        return computed.where(~F.col("_is_context")).drop(SLICE, "_is_context")
+
     def _carries(self, labelled: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Summarise what each slice of a key must know about the key's other slices."""
         # Spark aggregates by hashing if the order is a plain column, and by sorting otherwise.

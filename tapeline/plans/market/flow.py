@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.amounts import exact_sum, ratio, summand
-from tapeline.functions.times import MINUTE, plus_seconds
-from tapeline.operators.slices import Slices, Span, latest, running_max, running_sum
+from tapeline.functions.times import MICROS, MINUTE, plus_seconds
+from tapeline.operators.slices import running_sum
 from tapeline.plans.market.trades import (
+    TRADE_ORDER,
     bought,
     clean_trades,
     closing,
@@ -99,27 +100,30 @@ def taker_sweeps(curated: DataFrame) -> DataFrame:
 def markouts(curated: DataFrame, horizons: Sequence[int] = (1, 10, 60)) -> DataFrame:
     """Value each taker's trade at the last price ``horizons`` seconds later, summed per day.
 
-    Each trade enters its symbol's timeline once as a quote, with horizon 0, and once per horizon
-    as a question. Horizons that end after the symbol's last trade are left out.
+    Trades are sorted once, and each horizon is a window frame over that order. Horizons that end
+    after the symbol's last trade are left out.
     """
-    horizon = F.col("horizon_seconds")
-
-    def timeline(trades: DataFrame) -> DataFrame:
-        entries = trades.withColumn("horizon_seconds", F.explode(F.lit([0, *horizons])))
-        return entries.withColumn("moment", plus_seconds("trade_time", horizon))
+    slices = trade_slices(curated)
+    by_time = slices.window.orderBy(F.unix_micros("trade_time"))
+    quote = F.max(F.struct(*TRADE_ORDER, "price"))
 
-    def of_quote(name: str) -> Column:
-        return F.when(horizon == 0, F.col(name))
+    def mark(seconds: int) -> Column:
+        until = by_time.rangeBetween(Window.unboundedPreceding, seconds * MICROS)
+        price = quote.over(until)["price"]
+        return F.struct(F.lit(seconds).alias("horizon_seconds"), price.alias("mark"))
 
-    slices = Slices(curated, ["symbol"], ["moment", "horizon_seconds", "agg_trade_id"], timeline)
-    marked = slices.scan(
-        timeline(clean_trades(curated)),
-        mark=latest(of_quote("price")),
-        last_traded=running_max(of_quote("moment"), Span.WHOLE),
-    )
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = slices.look_ahead(
+        clean_trades(curated),
+        max(horizons),
+        "price",
+        marks=F.array(*map(mark, horizons)),
+        last_traded=F.max("trade_time").over(whole),
+    ).select("*", F.inline_outer("marks"))
+    horizon = F.col("horizon_seconds")
     gain = (F.col("mark") - F.col("price")).cast("double") * F.coalesce(bought(), -sold())
     return (
-        marked.where((horizon > 0) & (F.col("moment") <= F.col("last_traded")))
+        marked.where(plus_seconds("trade_time", horizon) <= F.col("last_traded"))
         .groupBy("symbol", "date", horizon)
         .agg(
             F.count("*").alias("trades"),

@@ -79,3 +79,25 @@ def test_cuts_from_an_empty_source_still_give_right_results(rows):
     cut = Slices(rows.limit(0), ["key"], ["time", "id"])
     expected = rows.withColumn("total", F.sum("value").over(whole_key()))
     assert tuples(cut.scan(rows, total=slices.running_sum("value"))) == tuples(expected)
+
+
+@pytest.mark.parametrize("count", [2, 64])
+def test_looking_ahead_equals_a_whole_window_across_gaps_and_crowded_instants(
+    rows, configure, count
+):
+    configure(SLICES_SETTING, count)
+    timed = rows.withColumn("time", F.timestamp_seconds(F.col("time") * F.abs("time")))
+
+    def ahead(window: WindowSpec) -> dict:
+        by_time, start = window.orderBy(F.unix_seconds("time")), Window.unboundedPreceding
+        last = F.max(F.struct("time", "id", "value"))
+        reaches = {"now": 0, "soon": 24, "final": Window.unboundedFollowing}
+        return {
+            f"{name}_{field}": last.over(by_time.rangeBetween(start, end))[field]
+            for name, end in reaches.items()
+            for field in ("id", "value")
+        }
+
+    sliced = Slices(timed, ["key"], ["time", "id"])
+    found = sliced.look_ahead(timed, 24, "value", **ahead(sliced.window))
+    assert tuples(found) == tuples(timed.withColumns(ahead(whole_key())))
