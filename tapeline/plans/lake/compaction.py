@@ -16,7 +16,7 @@ from tapeline.functions.folders import (
 )
 from tapeline.operators.lookups import broadcast_if_small
 from tapeline.schemas import LAKE_FILE
-from tapeline.session import checkpointed
+from tapeline.session import checkpointed, new_workspace
 from tapeline.sources.folder import ParquetFolder
 from tapeline.sources.lake import (
     LAKE_FOLDER,
@@ -28,8 +28,10 @@ from tapeline.sources.lake import (
 from tapeline.sources.storage import Storage
 
 TARGET_FILE_BYTES = 256 * 2**20
-# What a lake row takes in Snappy Parquet, for turning a file size into a number of rows.
-BYTES_PER_ROW = 40
+# So many rows are written on trial, to learn how well the lake compresses.
+TRIAL_ROWS = 2**17
+# What a row takes unencoded besides its two texts: five longs, two lengths and a flag.
+_FIXED_ROW_BYTES = 49
 
 # A relative path that stays below its root, that Hadoop accepts and that Spark does not hide.
 _PLAIN_NAME = r"\A[^._:\x00][^:\x00]*(?<!\._COPYING_)\z"
@@ -53,7 +55,7 @@ class Compaction:
         self._storage = Storage(self._spark, target)
         self._target = self._storage.qualified(target)
         self._rows = lake_rows.withColumn("origin", parent_folder("file_path"))
-        self._folders = checkpointed(self._plan(lake_rows, target_file_bytes))
+        self._folders = self._plan(lake_rows, target_file_bytes)
 
     def run(self) -> None:
         """Write the compacted files."""
@@ -102,11 +104,16 @@ class Compaction:
 
     def _plan(self, lake_rows: DataFrame, target_file_bytes: int) -> DataFrame:
         """Decide for each folder how many files it gets and where they are written."""
-        files = lake_rows.groupBy("file_path").count()
-        by_size = F.ceil(F.sum("count") * BYTES_PER_ROW / target_file_bytes)
-        folders = files.groupBy(parent_folder("file_path").alias("origin")).agg(
-            F.count("*").alias("files_before"), F.least(by_size, F.count("*")).alias("slots")
+        files = lake_rows.groupBy("file_path").agg(_plain_bytes().alias("bytes"))
+        folders = checkpointed(
+            files.groupBy(parent_folder("file_path").alias("origin")).agg(
+                F.count("*").alias("files_before"), F.sum("bytes").alias("bytes")
+            )
         )
+        size, largest = folders.agg(F.max("bytes"), F.max_by("origin", "bytes")).first()
+        ratio = self._compression(largest) if (size or 0) > target_file_bytes else 1.0
+        by_size = F.ceil(F.col("bytes") * ratio / target_file_bytes)
+        folders = folders.withColumn("slots", F.least(by_size, "files_before"))
         folder = F.col("origin")
         levels = [F.concat(F.lit(f"{key}="), folder_spelling(key)) for key in PARTITION_COLUMNS]
         respelled = F.concat_ws("/", F.lit(LAKE_FOLDER), *levels)
@@ -116,6 +123,16 @@ class Compaction:
         values = {key: unescaped(path_value(folder, key)) for key in PARTITION_COLUMNS}
         return folders.withColumns(values).withColumn("in_layout", (folder == respelled) & is_tame)
 
+    def _compression(self, folder: str) -> float:
+        """Measure the share of their plain size that rows of ``folder`` take in Snappy Parquet."""
+        rows = self._rows.where(F.col("origin") == folder).select(*LAKE_FILE.names)
+        workspace = new_workspace(self._spark, "compaction_trial")
+        storage = Storage(self._spark, workspace)
+        with storage.own_folder(workspace) as trial:
+            rows.limit(TRIAL_ROWS).write.parquet(trial, compression="snappy")
+            (plain,) = self._spark.read.parquet(trial).agg(_plain_bytes()).first()
+            return storage.size(trial) / plain
+
     def _write(self, folders: DataFrame, root: str, partition_by: Sequence[str]) -> None:
         schema = StructType([*LAKE_FILE, *(StructField(key, StringType()) for key in partition_by)])
         # Each slot of a folder goes to a task of its own and becomes one file.
@@ -130,6 +147,11 @@ class Compaction:
         output.append(rows, write_id="compaction")
 
 
+def _plain_bytes() -> Column:
+    """Aggregate lake rows to their size without encoding or compression."""
+    return F.sum(F.octet_length(F.concat_ws("", "price", "quantity")) + _FIXED_ROW_BYTES)
+
+
 def _is_storable(folder: Column) -> Column:
     """Tell whether a folder can be stored, and will be found again, under its own name."""
     names = F.split(folder, "/")

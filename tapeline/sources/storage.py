@@ -37,6 +37,10 @@ class Storage:
         """Tell whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Return the bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._files.mkdirs(self._path(path))

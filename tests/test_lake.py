@@ -1,11 +1,12 @@
 """The lake's layout, backfill and compaction."""
 
+import random
+
 import pyarrow.parquet as pq
 
 from tapeline.crosscheck import crosscheck_sql
 from tapeline.plans.lake import jobs
 from tapeline.plans.lake.backfill import backfill
-from tapeline.plans.lake.compaction import BYTES_PER_ROW
 from tapeline.schemas import LAKE_FILE, TRADE
 from tapeline.sources.lake import Lake, rows_with_paths, with_path_symbol
 from tapeline.sources.tables import read_table
@@ -86,10 +87,23 @@ def test_a_folder_beyond_the_target_size_is_split(spark, tmp_path):
     folder = "lake/trades/symbol=A/date=2024-12-30/hour=0"
     rows = [lake_row(f"{folder}/{number % 50}.parquet", number) for number in range(9_000)]
     add_rows(tmp_path, "lake_rows", rows)
-    report = jobs.lake_compaction(spark, str(tmp_path), target_file_bytes=1_500 * BYTES_PER_ROW)
+    jobs.lake_compaction(spark, str(tmp_path), str(tmp_path / "whole"))
+    (whole,) = (tmp_path / "whole" / folder).glob("*.parquet")
+    target = int(whole.stat().st_size / 5.5)
+    report = jobs.lake_compaction(spark, str(tmp_path), target_file_bytes=target)
     (described,) = report.collect()
     assert (described.files_before, described.row_count) == (50, 9_000)
-    assert 1 < described.files_after <= 6
+    assert described.files_after == 6
+
+
+def test_files_of_wide_rows_come_out_near_the_target_size(spark, tmp_path):
+    folder, chance, target = "lake/trades/symbol=A/date=2024-12-30/hour=0", random.Random(3), 2**18
+    prices = (str(chance.getrandbits(1_000)) for _ in range(4_000))
+    rows = [lake_row(f"{folder}/{n % 50}.parquet", n, price=p) for n, p in enumerate(prices)]
+    add_rows(tmp_path, "lake_rows", rows)
+    jobs.lake_compaction(spark, str(tmp_path), str(tmp_path / "compacted"), target)
+    sizes = [file.stat().st_size for file in (tmp_path / "compacted" / folder).glob("*.parquet")]
+    assert 0.7 * target < min(sizes) and max(sizes) < 1.15 * target
 
 
 ODD_FOLDERS = [
